@@ -1 +1 @@
-"""Column expressions, all built from Spark's own functions."""
+"""Column expressions that the operators share."""

@@ -1,8 +1,12 @@
 """UTC days and hours that do not depend on the session's time zone."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EPOCH = date(1970, 1, 1)
+
 
 def utc_day(column: str) -> Column:
     """The UTC date of a timestamp."""
@@ -12,3 +16,12 @@ def utc_day(column: str) -> Column:
 def utc_hour(column: str) -> Column:
     """The start of the UTC hour that holds a timestamp."""
     return F.expr(f"timestamp_seconds(floor(unix_seconds(`{column}`) / 3600) * 3600)")
+
+
+def day_number(day: date) -> int:
+    """Days since 1970-01-01, as ``unix_date`` counts them."""
+    return (day - _EPOCH).days
+
+
+def day_of_number(number: int) -> date:
+    return _EPOCH + timedelta(number)

@@ -1,29 +1,35 @@
-"""The one definition of a word that every text operator shares."""
+"""The one definition of a word that every text operator shares.
+
+A text is cut into lines at CRLF, CR or LF, and each line at every single space. Trailing spaces
+give no words, whereas a leading or doubled space and an empty line each give the empty word.
+Case, punctuation and all other white space stay as they are.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_LINES = r"""
+if(contains({0}, '\n') OR contains({0}, '\r'),
+   split(replace(replace({0}, '\r\n', '\n'), '\r', '\n'), '\n'),
+   array({0}))"""
 
-def words(column: str) -> Column:
-    """The words of a text, in order, as an array; null for a null text.
+_LINE_WORDS = "if({0} != '' AND rtrim({0}) = '', array(), split(rtrim({0}), ' '))"
 
-    The text is cut into lines at CRLF, CR or LF, and each line at every single space. Trailing
-    spaces give no words, whereas a leading or doubled space and an empty line each give the
-    empty word. Case, punctuation and all other white space stay as they are.
-    """
-    text = f"`{column}`"
-    return F.expr(
-        rf"""
-        if(contains({text}, '\n') OR contains({text}, '\r'),
-           flatten(transform(split(replace(replace({text}, '\r\n', '\n'), '\r', '\n'), '\n'),
-                             line -> {_words_of_line("line")})),
-           {_words_of_line(text)})
-        """
-    )
 
+def text_lines(column: str) -> Column:
+    """The lines of a text, as an array."""
+    return F.expr(_LINES.format(f"`{column}`"))
 
-def _words_of_line(line: str) -> str:
-    return f"if({line} != '' AND rtrim({line}) = '', array(), split(rtrim({line}), ' '))"
+
+def line_words(column: str) -> Column:
+    """The words of a single line, as an array; null for null."""
+    return F.expr(_LINE_WORDS.format(f"`{column}`"))
+
+
+def words(column: str) -> Column:
+    """The words of a whole text, in order, as an array; null for null."""
+    lines = _LINES.format(f"`{column}`")
+    return F.expr(f"flatten(transform({lines}, line -> {_LINE_WORDS.format('line')}))")
 
 
 def utf16_length(column: str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallypoint.arguments import require_integer
 from tallypoint.operators.coreset import default_parts, fit_through_coresets, frame_of_coreset_fit
 from tallypoint.operators.fitting import FitSpec, fit_points, frame_of_fits
-from tallypoint.operators.points import declare_dimension, dimension_of, points_by_content
+from tallypoint.operators.points import declare_dimension, dimension_of
 from tallypoint.sources.text_files import (
     commonest_dimension,
     fail_unless,
@@ -93,8 +93,11 @@ def coreset_kmedian_job(
 
 
 def _points_of(lines: DataFrame, dimension: int | None, strict: bool) -> DataFrame:
+    """One row per distinct line, identified by its hash, so that draws follow the content."""
     if dimension is None:
         dimension = commonest_dimension(lines)
-    parsed, is_point = parse_vectors(lines, dimension), F.expr("status = 'ok'")
-    vectors = fail_unless(parsed, is_point, "raw_line") if strict else parsed.where(is_point)
-    return declare_dimension(points_by_content(vectors), dimension)
+    distinct = lines.groupBy("raw_line").agg(F.expr("count(*) AS copies"))
+    parsed, is_point = parse_vectors(distinct, dimension), F.expr("status = 'ok'")
+    accepted = fail_unless(parsed, is_point, "raw_line") if strict else parsed.where(is_point)
+    points = accepted.selectExpr("xxhash64(raw_line) AS point_id", "copies", "vector")
+    return declare_dimension(points, dimension)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallypoint.arguments import require_integer
-from tallypoint.functions.times import utc_day
+from tallypoint.functions.times import day_number, utc_day
 from tallypoint.operators.fitting import FitSpec
 from tallypoint.operators.kmeans import fit_groups
 from tallypoint.operators.points import declare_dimension, dimension_of
@@ -19,7 +19,7 @@ from tallypoint.storage.tables import PartitionedTable
 class DailyCoresets:
     """For each UTC ``day``, at most ``most_rows`` weighted vectors that stand for its points."""
 
-    def __init__(self, spark: SparkSession, store: str, most_rows: int = 1000):
+    def __init__(self, spark: SparkSession, store: str, most_rows: int = 128):
         self._most_rows = most_rows
         self._log = CommitLog(spark, store)
         self._table = PartitionedTable(
@@ -37,7 +37,9 @@ class DailyCoresets:
         dated = points.where(f"`{time}` IS NOT NULL").withColumn("day", utc_day(time))
         if days is not None:
             dated = dated.where(F.col("day").isin(list(days)))
-        coresets = summarize_points(dated, self._most_rows, seed, by=["day"])
+        numbered = dated.withColumn("day", F.unix_date("day"))
+        coresets = summarize_points(numbered, self._most_rows, seed, by="day")
+        coresets = coresets.withColumn("day", F.date_from_unix_date("day"))
         self._log.commit(self._table.replace(coresets, days or ()))
 
     def read(self) -> DataFrame:
@@ -52,10 +54,10 @@ class DailyCoresets:
         it and the ``window_points``. Each window keeps the best of its ``restarts``.
         """
         require_integer("window_days", window_days, 1)
-        coresets = self.read().withColumn("day_no", F.unix_date("day"))
-        last_days = F.expr(f"explode(sequence(day_no, day_no + {window_days - 1}))")
-        stored_days = [(date.fromisoformat(day) - date(1970, 1, 1)).days for day in self._table.values()]
-        windows = coresets.withColumn("last_day", last_days).where(F.col("last_day").isin(stored_days))
+        stored_days = [day_number(date.fromisoformat(day)) for day in self._table.values()]
+        last_day = F.expr(f"explode(sequence(unix_date(day), unix_date(day) + {window_days - 1}))")
+        windows = self.read().withColumn("last_day", last_day)
+        windows = windows.where(F.col("last_day").isin(stored_days))
         fits = fit_groups(windows, "last_day", FitSpec(k, iterations, seed).restarted(restarts))
         place = "dense_rank() OVER (PARTITION BY last_day ORDER BY weighted_distance, run_no)"
         return (

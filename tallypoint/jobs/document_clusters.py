@@ -9,6 +9,7 @@ from tallypoint.operators.features import document_vectors
 from tallypoint.operators.fitting import FitSpec
 from tallypoint.operators.frames import frame_of_rows
 from tallypoint.operators.points import dimension_of
+from tallypoint.operators.scans import SparkScan
 from tallypoint.operators.summaries import fit_through_summary
 
 
@@ -24,7 +25,8 @@ def cluster_documents(
     spark, spec = documents.sparkSession, FitSpec(k, iterations, seed)
     vectors = document_vectors(documents, terms).persist()
     try:
-        fits = fit_through_summary(vectors, [spec])
+        with SparkScan.cached(vectors) as scan:
+            fits = fit_through_summary(scan, [spec])
         centers = Centers.numbered(fits[0].centers if fits else [], dimension_of(vectors))
         members = assign_clusters(vectors, centers).selectExpr(
             "point_id AS doc_id", "cluster_no", "distance"

@@ -4,6 +4,7 @@ Distances are Euclidean and unsquared, and a tie goes to the lowest ``cluster_no
 travel to the points, which are never shuffled and never paired with more than their winners.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
@@ -11,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallypoint.functions.evaluation import over_arrow
 from tallypoint.kernels.block import to_column, to_finite_matrix
 from tallypoint.kernels.nearest import nearest, ranked_nearest
 from tallypoint.operators.centers import (
@@ -22,9 +24,6 @@ from tallypoint.operators.centers import (
 )
 from tallypoint.storage.scratch import checkpointed
 
-# Sorting by these fields in turn ranks the centers.
-_MATCH = "struct<distance: double, cluster_no: int>"
-
 
 def assign_clusters(
     points: DataFrame, centers: DataFrame | Centers, runner_up: bool = False
@@ -35,53 +34,56 @@ def assign_clusters(
     A row whose vector is null gets nulls throughout. Centers too many to broadcast at once are
     visited page by page.
     """
-    places = 2 if runner_up else 1
+    prefixes = ("", "second_") if runner_up else ("",)
     try:
         held = centers if isinstance(centers, Centers) else collect_centers(centers)
     except TooManyCenters:
-        matched = _match_page_by_page(points, centers, places)
-    else:
-        matched = points.withColumn("matches", _matches(held, places))
-        matched = matched if held.size else matched.where("false")
-    added = [
-        f"get(matches, {place}).{field} AS {prefix}{field}"
-        for place, prefix in enumerate(["", "second_"][:places])
-        for field in ("cluster_no", "distance")
-    ]
-    return matched.selectExpr("* EXCEPT (matches)", *added)
+        return _assign_page_by_page(points, centers, prefixes)
+    matched = points.withColumn("match", _match(held, prefixes))
+    assigned = matched.selectExpr("* EXCEPT (match)", "match.*")
+    return assigned if held.size else assigned.where("false")
 
 
-def _matches(centers: Centers, places: int) -> Column:
-    """The best ``places`` matches of each ``vector``, as an array."""
-    places = min(places, centers.size)
+def _match(centers: Centers, prefixes: Sequence[str]) -> Column:
+    """A struct with a ``cluster_no`` and a ``distance`` for each place, named by its prefix."""
+    places = min(len(prefixes), centers.size)
 
     def best_matches(vectors: pa.Array) -> pa.Array:
         present = vectors.is_valid().to_numpy(zero_copy_only=False)
         matrix = to_finite_matrix(vectors.drop_null())
         position, distance = ranked_nearest(matrix, centers.vectors, places)
-        matches = pa.StructArray.from_arrays(
-            [distance.T.ravel(), centers.numbers[position.T.ravel()]], ["distance", "cluster_no"]
-        )
-        offsets = np.concatenate([[0], np.cumsum(present) * places]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, matches)
+        fields = {}
+        for place, prefix in enumerate(prefixes):
+            found, is_missing = min(place, places - 1), np.full(len(matrix), place >= places)
+            fields[f"{prefix}cluster_no"] = pa.array(centers.numbers[position[found]], mask=is_missing)
+            fields[f"{prefix}distance"] = pa.array(distance[found], mask=is_missing)
+        matches = pa.record_batch(fields).to_struct_array()
+        return matches.take(pa.array(np.cumsum(present) - 1, mask=~present))
 
-    return evaluated_in_place(best_matches, f"array<{_MATCH}>")
+    schema = ", ".join(f"{prefix}cluster_no int, {prefix}distance double" for prefix in prefixes)
+    return over_arrow(best_matches, "vector", schema)
 
 
-def evaluated_in_place(function, result_type: str) -> Column:
-    """``function`` applied to Arrow batches of ``vector``, exactly where the plan names it.
-
-    Declaring it non-deterministic stops Catalyst from repeating it inside a later filter.
-    """
-    return F.arrow_udf(function, result_type).asNondeterministic()("vector")
-
-
-def _match_page_by_page(points: DataFrame, centers: DataFrame, places: int) -> DataFrame:
-    matched = points.withColumn("matches", F.expr(f"CAST(array() AS array<{_MATCH}>)"))
+def _assign_page_by_page(
+    points: DataFrame, centers: DataFrame, prefixes: Sequence[str]
+) -> DataFrame:
+    """One pass per page, each keeping the best matches so far; structs sort field by field."""
+    found = ", ".join(
+        f"struct(match.{prefix}distance AS distance, match.{prefix}cluster_no AS cluster_no)"
+        for prefix in prefixes
+    )
+    candidates = f"filter(concat(best, array({found})), match -> match.cluster_no IS NOT NULL)"
+    best = F.expr(f"slice(sort_array({candidates}), 1, {len(prefixes)})")
+    matched = points.withColumn("best", F.array())
     for page in center_pages(checkpointed(centers)):
-        best = F.slice(F.sort_array(F.concat("matches", _matches(page, places))), 1, places)
-        matched = checkpointed(matched.withColumn("matches", best))
-    return matched
+        matched = matched.withColumn("match", _match(page, prefixes)).withColumn("best", best)
+        matched = checkpointed(matched.drop("match"))
+    added = [
+        f"get(best, {place}).{field} AS {prefix}{field}"
+        for place, prefix in enumerate(prefixes)
+        for field in ("cluster_no", "distance")
+    ]
+    return matched.selectExpr("* EXCEPT (best)", *added)
 
 
 def cluster_sizes(points: DataFrame, centers: DataFrame) -> DataFrame:
@@ -113,7 +115,7 @@ def distances_to_sets(points: DataFrame, center_sets: DataFrame) -> DataFrame:
     names = F.lit(list(sets)).cast("array<string>")
     return (
         points.where(F.lit(bool(sets)))
-        .withColumn("distances", evaluated_in_place(distance_per_set, "array<double>"))
+        .withColumn("distances", over_arrow(distance_per_set, "vector", "array<double>"))
         .selectExpr("* EXCEPT (distances)", "posexplode(distances) AS (set_no, distance)")
         .withColumn("set_name", names[F.col("set_no")])
         .drop("set_no")

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from tallypoint import limits
 from tallypoint.arguments import require_fraction
 from tallypoint.functions.draws import uniform
+from tallypoint.functions.evaluation import over_arrow
 from tallypoint.kernels.block import Block, positions_by_key, to_finite_matrix
 from tallypoint.kernels.nearest import distances, nearest
-from tallypoint.operators.assignment import assign_clusters, evaluated_in_place
+from tallypoint.operators.assignment import assign_clusters
 from tallypoint.operators.centers import TooManyCenters, collect_centers
 from tallypoint.operators.fitting import FitSpec, fit_models, runs_of
 from tallypoint.operators.scans import TaskScan
@@ -25,8 +26,8 @@ _LEAST_CENTERS = 64
 class CellIndex:
     """Centers grouped into about ``sqrt(k)`` cells around anchors.
 
-    A point searches the cell of its nearest anchor, widened by ``margin``: a center takes part if
-    that anchor is at most so much farther from it than its own anchor is.
+    A point searches the cell of its nearest anchor, widened by a margin: a center is one of
+    its ``members`` if that anchor is at most so much farther from it than its own anchor is.
     """
 
     def __init__(self, centers: np.ndarray, seed: int):
@@ -35,8 +36,7 @@ class CellIndex:
         (cells,) = fit_models(scan, runs_of([FitSpec(isqrt(len(centers)), 5, seed)])).values()
         self.centers = centers
         self.anchors = cells.centers[cells.tally.n > 0]
-        self.margin = np.inf
-        self._members = [np.arange(len(centers))] * len(self.anchors)
+        self.members = [np.arange(len(centers))] * len(self.anchors)
         self._to_own_anchor = nearest(centers, self.anchors)[1]
 
     def calibrate(self, sample: np.ndarray, recall: float, excess: float) -> None:
@@ -50,8 +50,7 @@ class CellIndex:
                 return
 
     def _widen(self, margin: float) -> None:
-        self.margin = margin
-        self._members = [
+        self.members = [
             np.flatnonzero(~(distances(self.centers, anchor) - self._to_own_anchor > margin))
             for anchor in self.anchors
         ]
@@ -60,7 +59,7 @@ class CellIndex:
         """Like ``nearest``, among the centers of each vector's widened cell."""
         position, distance = np.empty(len(vectors), dtype=np.int64), np.empty(len(vectors))
         for cell, rows in positions_by_key(nearest(vectors, self.anchors)[0]):
-            members = self._members[cell]
+            members = self.members[cell]
             winner, distance[rows] = nearest(vectors[rows], self.centers[members])
             position[rows] = members[winner]
         return position, distance
@@ -99,5 +98,5 @@ def approx_assign_clusters(
         position, distance = index.search(to_finite_matrix(vectors))
         return pa.StructArray.from_arrays([numbers[position], distance], ["cluster_no", "distance"])
 
-    match = evaluated_in_place(near_match, "struct<cluster_no: int, distance: double>")
+    match = over_arrow(near_match, "vector", "cluster_no int, distance double")
     return points.withColumn("match", match).selectExpr("* EXCEPT (match)", "match.*")

@@ -16,11 +16,11 @@ from tallypoint.functions.draws import random_bucket
 from tallypoint.operators.fitting import Fit, FitSpec, fit_models, frame_of_fits, rescored
 from tallypoint.operators.kmeans import fit_groups, fit_in_tasks, task_capacity
 from tallypoint.operators.points import count_points, declare_dimension, dimension_of, point_columns
-from tallypoint.operators.scans import Model, scan_summary
+from tallypoint.operators.scans import Model, SparkScan, scan_summary
 from tallypoint.stopwatch import Stopwatch
 
 # Coordinates in a part whose size the library chooses: 8 MB, well within a task's capacity.
-PART_COORDINATES = 2**20
+_PART_COORDINATES = 2**20
 
 # Even a small input gets this many parts, as long as they do not become tiny.
 _USUAL_PARTS = 16
@@ -28,7 +28,7 @@ _USUAL_PARTS = 16
 
 def default_parts(rows: int, dimension: int, k: int) -> int:
     """A number of parts, at least 2, that grows with the input so that their size does not."""
-    return max(2, min(_USUAL_PARTS, isqrt(rows // k)), ceil(rows * dimension / PART_COORDINATES))
+    return max(2, min(_USUAL_PARTS, isqrt(rows // k)), ceil(rows * dimension / _PART_COORDINATES))
 
 
 def split_into_parts(points: DataFrame, parts: int, seed: int = 0) -> DataFrame:
@@ -132,7 +132,7 @@ def fit_through_coresets(
             models = {Model(group=run): spec.reseeded("final") for run, spec in enumerate(specs)}
             fits = list(fit_models(scan, models).values())
     with stopwatch.step("scoring"):
-        return rescored(points, fits)
+        return rescored(SparkScan.once(points), fits)
 
 
 def frame_of_coreset_fit(points: DataFrame, fits: list[Fit], parts: int) -> DataFrame:

@@ -1,14 +1,18 @@
 """Numbers and documents as points that can be clustered."""
 
+from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallypoint.arguments import require_integer
+from tallypoint.functions.evaluation import evaluated_once
 from tallypoint.functions.numbers import is_finite
+from tallypoint.functions.words import words
 from tallypoint.operators.kmeans import weighted_kmeans
 from tallypoint.operators.numbers import value_counts
 from tallypoint.operators.points import declare_dimension
-from tallypoint.operators.words import occurrences, word_count
+from tallypoint.operators.words import word_count
 
 
 def cluster_values(
@@ -41,15 +45,10 @@ def document_vectors(documents: DataFrame, terms: int) -> DataFrame:
     require_integer("terms", terms, 1)
     frequent = word_count(documents).orderBy(F.desc("n"), "word").limit(terms)
     vocabulary = [row["word"] for row in frequent.collect()] or [""]
-    position = F.map_from_arrays(F.lit(vocabulary), F.expr(f"sequence(0, {len(vocabulary) - 1})"))
-    counts = ", ".join(f"double(count_if(term = {term}))" for term in range(len(vocabulary)))
-    vectors = (
-        occurrences(documents, "doc_id")
-        .where(F.col("word").isin(vocabulary))
-        .withColumn("term", position[F.col("word")])
-        .groupBy(F.expr("doc_id AS point_id"))
-        .agg(F.expr(f"array({counts}) AS counts"))
-        .withColumn("norm", F.expr("sqrt(aggregate(counts, 0D, (total, n) -> total + n * n))"))
-        .selectExpr("point_id", "transform(counts, n -> n / norm) AS vector")
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts")
+    scaler = Normalizer(inputCol="counts", outputCol="scaled")
+    texts = documents.where("body IS NOT NULL").select("doc_id", words("body").alias("words"))
+    vectors = scaler.transform(counter.transform(texts)).select(
+        F.expr("doc_id AS point_id"), evaluated_once(vector_to_array("scaled")).alias("vector")
     )
-    return declare_dimension(vectors, len(vocabulary))
+    return declare_dimension(vectors.where("array_max(vector) > 0"), len(vocabulary))

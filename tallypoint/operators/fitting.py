@@ -135,10 +135,10 @@ def fit_points(points: DataFrame, specs: Sequence[FitSpec]) -> dict[Model, Fit]:
         return fit_models(scan, runs_of(specs))
 
 
-def rescored(points: DataFrame, fits: Sequence[Fit]) -> list[Fit]:
-    """The same fits, tallied against ``points`` in one pass."""
+def rescored(scan: Scan, fits: Sequence[Fit]) -> list[Fit]:
+    """The same fits, tallied against the points of ``scan`` in one pass."""
     centers = {Model(run=run): fit.centers for run, fit in enumerate(fits)}
-    tallies = SparkScan.once(points).tallies(centers).values()
+    tallies = scan.tallies(centers).values()
     return [fit._replace(tally=tally) for fit, tally in zip(fits, tallies)]
 
 

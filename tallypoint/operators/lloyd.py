@@ -3,14 +3,13 @@
 A center whose points weigh nothing stays where it is. Cluster numbers are kept as given.
 """
 
-from datetime import date, timedelta
+from itertools import repeat
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallypoint.arguments import require_integer
-from tallypoint.functions.times import utc_day
+from tallypoint.functions.times import day_of_number, utc_day
 from tallypoint.functions.vectors import vector_sum
 from tallypoint.operators.assignment import assign_clusters
 from tallypoint.operators.centers import TooManyCenters, collect_centers
@@ -20,6 +19,9 @@ from tallypoint.operators.points import declare_dimension, dimension_of, point_c
 from tallypoint.operators.scans import PACKED_SCHEMA, Model, SparkScan, pack
 from tallypoint.storage.scratch import checkpointed, temporary_folder
 
+# A packed row holds thousands of points, so Parquet must check sizes often to keep files splittable.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 1}
+
 
 def update_centroids(
     points: DataFrame, centers: DataFrame, carry_previous: bool = False
@@ -95,13 +97,13 @@ def track_centers_daily(points: DataFrame, centers: DataFrame, time: str) -> Dat
     dated = points.where(f"`{time}` IS NOT NULL").withColumn("day", utc_day(time))
     rows = []
     with temporary_folder(spark, "points-by-day") as folder:
-        pack(dated, "unix_date(day)").write.partitionBy("group_no").parquet(str(folder))
+        writer = pack(dated, "unix_date(day)").write.options(**_SMALL_ROW_GROUPS)
+        writer.partitionBy("group_no").parquet(str(folder))
         stored = spark.read.schema(PACKED_SCHEMA).parquet(str(folder))
         day_numbers = [int(name.partition("=")[2]) for name in folder.names() if "=" in name]
         for day_no in sorted(day_numbers):
             scan = SparkScan.of_packed(stored.where(f"group_no = {day_no}"), dimension)
             (tally,) = scan.tallies({Model(day_no): vectors}).values()
             vectors = tally.centroids(vectors)
-            days = np.full(len(numbers), date(1970, 1, 1) + timedelta(day_no))
-            rows.extend(zip(days, numbers, vectors, tally.weight))
+            rows.extend(zip(repeat(day_of_number(day_no)), numbers, vectors, tally.weight))
     return frame_of_rows(spark, rows, schema)

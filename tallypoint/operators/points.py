@@ -86,12 +86,3 @@ def collapse_repeated_points(points: DataFrame) -> DataFrame:
         )
         .select("point_id", "vector", "copies", "weight")
     )
-
-
-def points_by_content(vectors: DataFrame) -> DataFrame:
-    """A point frame for vectors without a key: each distinct one is identified by its hash.
-
-    Random draws follow the id, so they do not depend on the order of the rows or their files.
-    """
-    distinct = vectors.groupBy("vector").agg(F.expr("count(*) AS copies"))
-    return distinct.withColumn("point_id", F.xxhash64("vector"))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tallypoint.arguments import require_fraction, require_integer
 from tallypoint.functions.draws import uniform
+from tallypoint.functions.evaluation import evaluated_once
+from tallypoint.functions.vectors import vector_sum
 from tallypoint.operators.assignment import distances_to_sets, score_center_sets
 from tallypoint.operators.points import dimension_of
 from tallypoint.storage.scratch import checkpointed
@@ -16,6 +18,9 @@ from tallypoint.storage.scratch import checkpointed
 _RISK = 1e-4
 _SAMPLE_GROWTH = 8
 
+# Covers the cancellation in a variance taken as the difference of two large sums.
+_ROUNDING = 1e-9
+
 
 def approx_score_center_sets(
     points: DataFrame,
@@ -34,34 +39,37 @@ def approx_score_center_sets(
     require_fraction("tolerance", tolerance)
     require_integer("first_sample", first_sample, 1)
     total, mean, variance = _moments(points)
-    offsets = [f"(vector[{dim}] - double('{value}'))" for dim, value in enumerate(mean)]
-    squares = " + ".join(f"{offset} * {offset}" for offset in offsets)
+    squares = " + ".join(f"pow(vector[{dim}] - double('{x}'), 2)" for dim, x in enumerate(mean))
     remoteness = f"({squares}) / double('{variance}')" if variance else "1"
 
     results, size = [], first_sample
     while size < total:
         chance = F.expr(f"least(1D, {size / total / 2}D * (1 + {remoteness}))")
-        sample = points.withColumn("chance", chance).where(uniform(seed, "point_id") < F.col("chance"))
+        sample = points.withColumn("chance", evaluated_once(chance))
+        sample = sample.where(uniform(seed, "point_id") < F.col("chance"))
         estimates = _estimates(sample, center_sets, total, largest_term=3 * sqrt(variance) / size)
         accepted = checkpointed(estimates.where(f"error <= {tolerance}D * (objective - error)"))
         results.append(accepted.drop("error"))
         center_sets = center_sets.join(accepted, "set_name", "left_anti")
         if center_sets.isEmpty():
-            break
+            return reduce(DataFrame.unionByName, results)
         size *= _SAMPLE_GROWTH
-    else:
-        exact = score_center_sets(points, center_sets)
-        results.append(exact.selectExpr("set_name", "total_points", "total_points AS points_used", "objective"))
-    return reduce(DataFrame.unionByName, results)
+    exact = score_center_sets(points, center_sets).selectExpr(
+        "set_name", "total_points", "total_points AS points_used", "objective"
+    )
+    return reduce(DataFrame.unionByName, [*results, exact])
 
 
 def _moments(points: DataFrame) -> tuple[int, list[float], float]:
-    """The number of points, their mean and their mean squared distance from it."""
-    dims = range(dimension_of(points))
-    means = ", ".join(f"avg(vector[{dim}])" for dim in dims)
-    variances = ", ".join(f"var_pop(vector[{dim}])" for dim in dims)
-    ((total, mean, variance),) = points.selectExpr("count(*)", f"array({means})", f"array({variances})").collect()
-    return total, mean, sum(variance) if total else 0.0
+    """The number of points, their mean, and a bound on their mean squared distance from it."""
+    dimension = dimension_of(points)
+    squares = " + ".join(f"pow(vector[{dim}], 2)" for dim in range(dimension))
+    sums = points.agg(F.count("*"), vector_sum("vector", dimension), F.expr(f"avg({squares})"))
+    ((total, coordinate_sums, mean_square),) = sums.collect()
+    if not total:
+        return 0, [], 0.0
+    mean = [coordinate_sum / total for coordinate_sum in coordinate_sums]
+    return total, mean, (1 + _ROUNDING) * mean_square - sum(x * x for x in mean)
 
 
 def _estimates(

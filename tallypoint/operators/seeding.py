@@ -12,10 +12,11 @@ from tallypoint.functions.draws import uniform
 from tallypoint.kernels.block import to_batch
 from tallypoint.kernels.nearest import distances
 from tallypoint.operators.assignment import assign_clusters
-from tallypoint.operators.fitting import FitSpec, fit_points, frame_of_fits, runs_of, seed_models
+from tallypoint.operators.fitting import FitSpec, frame_of_fits, runs_of, seed_models
 from tallypoint.operators.frames import frame_of_rows
 from tallypoint.operators.points import point_columns
 from tallypoint.operators.scans import Batches, Blocks, Model, SparkScan
+from tallypoint.operators.summaries import best_fits
 from tallypoint.storage.scratch import checkpointed
 
 _SEED_SCHEMA = (
@@ -60,7 +61,8 @@ def _total_mass_per_turn(scan: SparkScan, picks: np.ndarray) -> dict[int, float]
                 masses[turn] += block.weight @ least
         yield to_batch(turn=np.arange(len(picks)), mass=masses)
 
-    return dict(scan.map(task_masses, "turn bigint, mass double").groupBy("turn").sum("mass").collect())
+    partials = scan.map(task_masses, "turn bigint, mass double")
+    return dict(partials.groupBy("turn").sum("mass").collect())
 
 
 def seed_many_centers(points: DataFrame, k: int, seed: int = 0, attempts: int = 2) -> DataFrame:
@@ -68,9 +70,10 @@ def seed_many_centers(points: DataFrame, k: int, seed: int = 0, attempts: int =
 
     One row per pick: ``cluster_no``, ``point_id``, ``center``, ``total_points`` and ``objective``.
     """
-    fits = fit_points(points, FitSpec(k, 0, seed).restarted(attempts))
-    best = sorted(fits.items(), key=lambda item: item[1].weighted_distance)[:1]
-    return frame_of_fits(points.sparkSession, dict(best)).selectExpr(
+    spec = FitSpec(k, 0, seed)
+    with SparkScan.cached(points) as scan:
+        fits = best_fits(scan, [spec], attempts)
+    return frame_of_fits(points.sparkSession, {Model(): fit for fit in fits}).selectExpr(
         "cluster_no", "start_point_id AS point_id", "center", "total_points", "objective"
     )
 

@@ -51,7 +51,8 @@ def cost_by_k(
     specs = [FitSpec(k, iterations, seed) for k in sorted(set(ks))]
     if not specs:
         raise ValueError("at least one value of k is required")
-    fits = rescored(points, fit_through_summary(points, specs))
+    with SparkScan.cached(points) as scan:
+        fits = rescored(scan, fit_through_summary(scan, specs))
     base = fits[0].tally.objective if fits else None
     rows = [
         (spec.k, fit.centers.tolist(), fit.tally.n.sum(), fit.tally.objective)
@@ -77,12 +78,12 @@ def holdout_scores(
     is_test = f"{micros} > {newest - latest // timedelta(microseconds=1)}"
 
     rows = []
-    for fit in fit_through_summary(dated.where(f"NOT {is_test}"), [FitSpec(k, iterations, seed)]):
-        both = {Model(group=0): fit.centers, Model(group=1): fit.centers}
-        train, test = SparkScan.once(dated, is_test).tallies(both).values()
-        overall = (train.n.sum(), test.n.sum(), train.objective, test.objective)
-        per_center = zip(range(k), fit.centers, train.n, test.n)
-        rows = [(*center, *overall) for center in per_center]
+    with SparkScan.cached(dated, group=is_test) as scan:
+        for fit in fit_through_summary(scan, [FitSpec(k, iterations, seed)], group=0):
+            both = {Model(group=0): fit.centers, Model(group=1): fit.centers}
+            train, test = scan.tallies(both).values()
+            overall = (train.n.sum(), test.n.sum(), train.objective, test.objective)
+            rows = [(*own, *overall) for own in zip(range(k), fit.centers, train.n, test.n)]
     schema = (
         "cluster_no int, center array<double>, train_n bigint, test_n bigint, "
         "train_points bigint, test_points bigint, train_objective double, test_objective double"

@@ -12,10 +12,15 @@ from tallypoint.arguments import require_fraction
 from tallypoint.functions.numbers import is_finite
 from tallypoint.functions.words import utf16_length, words
 from tallypoint.operators.words import occurrences
+from tallypoint.settings import session_defaults
+from tallypoint.storage.scratch import checkpointed
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _LOG_REGISTERS = 14
 
+# Beyond 128 sketches, a task would by default give up hashing and sort all its words instead.
+_MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384"}
+
 
 def approx_quantiles(
     rows: DataFrame,
@@ -57,6 +62,8 @@ def approx_vocabulary(documents: DataFrame, by: str) -> DataFrame:
             F.expr(f"hll_sketch_agg(xxhash64(word), {_LOG_REGISTERS}) AS sketch"),
         )
     )
+    with session_defaults(documents.sparkSession, _MANY_SKETCHES):
+        sketches = checkpointed(sketches)
     lengths = sketches.groupingSets([[by, "length"], ["length"]], by, "length").agg(
         F.grouping_id().alias("level"),
         F.expr("sum(n) AS n"),

@@ -1,79 +1,58 @@
 """Weighted summaries of a fixed size, and clusterings fitted to them alone.
 
-A summary is itself a point frame. It keeps the total weight and the mean of what it stands for,
-and a union of summaries can be summarised again.
+Many points are picked by weight and distance, and each is replaced by the mean of the points
+nearest to it. The summary is itself a point frame: it keeps the count, the weight and the mean of
+what it stands for, and a union of summaries can be summarised again.
 """
 
 from collections.abc import Sequence
-from math import ceil
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallypoint.arguments import require_integer
-from tallypoint.functions.draws import random_bucket
-from tallypoint.operators.coreset import PART_COORDINATES
+from tallypoint.kernels.block import Block
 from tallypoint.operators.fitting import Fit, FitSpec, fit_models, runs_of
-from tallypoint.operators.frames import GroupTotals
-from tallypoint.operators.kmeans import fit_in_tasks
-from tallypoint.operators.points import declare_dimension, dimension_of, point_columns
-from tallypoint.operators.scans import scan_summary
+from tallypoint.operators.kmeans import kmeans_per_group, weighted_kmeans
+from tallypoint.operators.points import declare_dimension, dimension_of
+from tallypoint.operators.scans import Scan, TaskScan
 
-# A summary is the union of up to this many reduced parts.
-_FINAL_PARTS = 8
-
-# Rows per wanted center in a reduced part: enough to follow the shape of each cluster.
+# Enough summary rows per wanted center to follow the shape of each cluster.
 _ROWS_PER_CENTER = 8
+_LEAST_ROWS = 128
 
 
 def summarize_points(
-    points: DataFrame, most_rows: int, seed: int = 0, by: Sequence[str] = ()
+    points: DataFrame, most_rows: int, seed: int = 0, by: str | None = None
 ) -> DataFrame:
-    """At most ``most_rows`` weighted means in place of the points, overall or per group.
-
-    Each group is cut into as many parts as it needs, and every part is reduced by clustering it.
-    Reduced parts are merged and reduced again, level by level, until few enough are left. The
-    points are counted once and shuffled once; each level handles a small fraction of the last.
-    """
-    require_integer("most_rows", most_rows, 1)
-    dimension = dimension_of(points)
-    reduction = FitSpec(max(most_rows // _FINAL_PARTS, 1), iterations=0, seed=seed)
-    fan_in = max(PART_COORDINATES // dimension // reduction.k, _FINAL_PARTS)
-    part_rows = fan_in * reduction.k
-
-    points = point_columns(points, *by)
-    sizes = GroupTotals(points, by, group_parts=f"ceil(count(*) / {part_rows})")
-    part_no = random_bucket(F.col("group_parts"), seed, "point_id")
-    summary = sizes.joined_to(points).withColumn("part_no", part_no)
-    parts = ceil(sizes.largest_group / part_rows)
-    while True:
-        summary = fit_in_tasks(summary, [*by, "part_no"], [reduction.reseeded(parts)]).selectExpr(
-            *by,
-            f"part_no div {fan_in} AS part_no",
-            "start_point_id AS point_id",
-            "centroid AS vector",
-            "n AS copies",
-            "weight",
-        )
-        if parts * reduction.k <= most_rows:
-            return declare_dimension(summary.drop("part_no"), dimension)
-        parts = ceil(parts / fan_in)
-
-
-def fit_summary(
-    summary: DataFrame, most_rows: int, specs: Sequence[FitSpec], restarts: int = 5
-) -> list[Fit]:
-    """For each spec, the best of several fits to a summary; nothing if the summary is empty."""
+    """At most ``most_rows`` weighted means, overall or per value of the integer column ``by``."""
+    if by is None:
+        cells, keys = weighted_kmeans(points, most_rows, iterations=0, seed=seed), []
+    else:
+        cells, keys = kmeans_per_group(points, by, most_rows, iterations=0, seed=seed), [by]
+    summary = cells.selectExpr(
+        *keys, "start_point_id AS point_id", "centroid AS vector", "n AS copies", "weight"
+    )
+    return declare_dimension(summary, dimension_of(points))
+
+
+def best_fits(scan: Scan, specs: Sequence[FitSpec], restarts: int = 5) -> list[Fit]:
+    """For each spec, the restart with the least weighted distance; nothing without points."""
     attempts = [attempt for spec in specs for attempt in spec.restarted(restarts)]
-    with scan_summary(summary, most_rows) as scan:
-        fits = list(fit_models(scan, runs_of(attempts)).values())
+    fits = list(fit_models(scan, runs_of(attempts)).values())
     return [
         min(fits[first : first + restarts], key=lambda fit: fit.weighted_distance)
         for first in range(0, len(fits), restarts)
     ]
 
 
-def fit_through_summary(points: DataFrame, specs: Sequence[FitSpec]) -> list[Fit]:
-    """``fit_summary`` on one summary of ``points`` that is fine enough for all ``specs``."""
-    most_rows = _FINAL_PARTS * _ROWS_PER_CENTER * max(16, *(spec.k for spec in specs))
-    return fit_summary(summarize_points(points, most_rows, specs[0].seed), most_rows, specs)
+def fit_through_summary(scan: Scan, specs: Sequence[FitSpec], group: int = 0) -> list[Fit]:
+    """``best_fits`` on one summary of a group's points, a few rows for each wanted center.
+
+    The points take three passes, however many specs, restarts and iterations follow.
+    """
+    rows = max(_LEAST_ROWS, _ROWS_PER_CENTER * max(spec.k for spec in specs))
+    reduced = fit_models(scan, runs_of([FitSpec(rows, 0, specs[0].seed)], group))
+    summary = [
+        Block(fit.start_point_ids, fit.tally.n, fit.tally.weight, fit.tally.centroids(fit.centers))
+        for fit in reduced.values()
+    ]
+    return best_fits(TaskScan([(0, block) for block in summary]), specs)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallypoint.arguments import require_integer
 from tallypoint.functions.draws import random_bucket
-from tallypoint.functions.words import utf16_length, words
+from tallypoint.functions.words import line_words, text_lines, utf16_length, words
 
 
 def distinct_documents(documents: DataFrame) -> DataFrame:
@@ -21,7 +21,9 @@ def distinct_documents(documents: DataFrame) -> DataFrame:
 
 def occurrences(documents: DataFrame, *keep: str) -> DataFrame:
     """One row per ``word`` of the running text, with the columns named in ``keep``."""
-    return documents.select(*keep, F.explode(words("body")).alias("word"))
+    # Line by line rather than through ``words``, whose lambda would not be compiled.
+    lines = documents.select(*keep, F.explode(text_lines("body")).alias("line"))
+    return lines.select(*keep, F.explode(line_words("line")).alias("word"))
 
 
 def tokenize(documents: DataFrame) -> DataFrame:
@@ -75,7 +77,8 @@ def document_statistics(documents: DataFrame) -> DataFrame:
     ``sum_of_squares`` and ``avg_length``. A document without words has two zeros and three nulls.
     """
     counts = (
-        documents.select("doc_id", F.explode_outer(words("body")).alias("word"))
+        documents.select("doc_id", words("body").alias("words"))
+        .selectExpr("doc_id", "explode_outer(words) AS word")
         .groupBy("doc_id", "word")
         .agg(F.expr("nullif(count(word), 0) AS n"))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallypoint.arguments import require_integer
+from tallypoint.functions.evaluation import evaluated_once
 from tallypoint.functions.numbers import is_finite, number_tokens, parse_number
 from tallypoint.functions.vectors import all_finite, parse_vector
 from tallypoint.storage.paths import SharedPath
@@ -79,7 +80,7 @@ def parse_numbers(lines: DataFrame, keep_blank: bool = False) -> DataFrame:
         .when(F.expr("token IS NOT NULL"), "malformed")
     )
     tokens = lines.withColumn("token", explode(number_tokens("raw_line"))).drop("raw_line")
-    values = tokens.withColumn("value", _evaluated_once(parse_number(F.col("token"))))
+    values = tokens.withColumn("value", evaluated_once(parse_number(F.col("token"))))
     return values.withColumn("status", status)
 
 
@@ -98,7 +99,7 @@ def parse_vectors(lines: DataFrame, dimension: int) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        lines.withColumn("vector", _evaluated_once(parse_vector(F.col("raw_line"))))
+        lines.withColumn("vector", evaluated_once(parse_vector(F.col("raw_line"))))
         .withColumn("status", status)
         .withColumn("vector", F.expr("if(status = 'ok', vector, NULL)"))
     )
@@ -106,7 +107,7 @@ def parse_vectors(lines: DataFrame, dimension: int) -> DataFrame:
 
 def commonest_dimension(lines: DataFrame) -> int:
     """The number of coordinates that most well-formed lines have; 1 if there are none."""
-    sizes = lines.select(_evaluated_once(F.array_size(parse_vector(F.col("raw_line")))))
+    sizes = lines.select(evaluated_once(F.array_size(parse_vector(F.col("raw_line")))))
     counts = sizes.toDF("dimension").dropna().groupBy("dimension").count()
     commonest = counts.orderBy(F.desc("count"), "dimension").first()
     return commonest["dimension"] if commonest else 1
@@ -125,8 +126,3 @@ def _numbered(lines: DataFrame, id_column: str, partitions: int | None) -> DataF
         return lines
     require_integer("partitions", partitions, 1)
     return lines.repartition(partitions)
-
-
-def _evaluated_once(costly: Column) -> Column:
-    """The same value out of a generator, which Catalyst does not copy into later filters."""
-    return F.explode(F.array(costly))

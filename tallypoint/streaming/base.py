@@ -2,13 +2,13 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallypoint.settings import session_defaults
 from tallypoint.storage.commits import Change, CommitLog
 
 # State kept on disk rather than on the heap. A value already set in the session takes precedence.
@@ -38,7 +38,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Run in the background; ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
         writer = self._writer(stream).option("checkpointLocation", f"{self._store}/checkpoint")
-        with _session_defaults(self._spark, _STATE_DEFAULTS):
+        with session_defaults(self._spark, _STATE_DEFAULTS):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -95,16 +95,3 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
             yield batch.take(np.unique(batch["line_id"].to_numpy(), return_index=True)[1])
 
     return lines.mapInArrow(thin_out, lines.schema).dropDuplicates(["line_id"])
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Apply settings just while a query starts, which takes its own copy of them."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

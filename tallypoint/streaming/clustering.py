@@ -15,8 +15,8 @@ from tallypoint.operators.points import (
     valid_vectors,
     valid_weights,
 )
-from tallypoint.operators.scans import Model, SparkScan
-from tallypoint.operators.summaries import fit_summary, summarize_points
+from tallypoint.operators.scans import Model, SparkScan, scan_summary
+from tallypoint.operators.summaries import best_fits, summarize_points
 from tallypoint.storage.commits import Change
 from tallypoint.storage.tables import GrowingTable
 from tallypoint.streaming.base import FoldingJob
@@ -29,7 +29,7 @@ class CoresetStream(FoldingJob):
     """
 
     def __init__(
-        self, spark: SparkSession, store: str, dimension: int, most_rows: int = 2000, seed: int = 0
+        self, spark: SparkSession, store: str, dimension: int, most_rows: int = 256, seed: int = 0
     ):
         super().__init__(spark, store)
         self._dimension, self._most_rows, self._seed = dimension, most_rows, seed
@@ -51,7 +51,8 @@ class CoresetStream(FoldingJob):
 
     def fit(self, k: int, iterations: int = 10) -> DataFrame:
         """Centers from the summary alone: ``cluster_no``, ``center``, ``weight``, ``total_points``."""
-        fits = fit_summary(self.read(), self._most_rows, [FitSpec(k, iterations, self._seed)])
+        with scan_summary(self.read(), self._most_rows) as scan:
+            fits = best_fits(scan, [FitSpec(k, iterations, self._seed)])
         centers = frame_of_fits(self._spark, {Model(): fit for fit in fits})
         return centers.select("cluster_no", "center", "weight", "total_points")
 

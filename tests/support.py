@@ -46,6 +46,17 @@ def setting(spark, name, value):
             spark.conf.set(name, before)
 
 
+def text_file(folder, content, name="input.txt"):
+    path = folder / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content.encode())
+    return str(path)
+
+
+def document_frame(spark, texts):
+    return frame_of_rows(spark, enumerate(texts), "doc_id bigint, body string")
+
+
 def point_frame(spark, vectors, weights=None, dimension=None):
     """Points numbered from 0, with a weight column only if ``weights`` are given."""
     columns = [range(len(vectors)), [[float(x) for x in vector] for vector in vectors]]
