@@ -21,6 +21,7 @@ from tallypoint.sources.text_files import (
     read_lines,
 )
 from tallypoint.stopwatch import Stopwatch
+from tallypoint.storage.scratch import cached
 
 _log = logging.getLogger(__name__)
 
@@ -79,12 +80,9 @@ def coreset_kmedian_job(
         require_integer("parts", parts, 1)
     lines = read_lines(spark, path)
     line_count = lines.count()
-    points = _points_of(lines, dimension, strict).persist()
-    try:
+    with cached(_points_of(lines, dimension, strict)) as points:
         parts = parts or default_parts(line_count, dimension_of(points), k)
         fits = fit_through_coresets(points, [spec], parts, line_count, stopwatch)
-    finally:
-        points.unpersist()
     total = sum(int(fit.tally.n.sum()) for fit in fits)
     _log.info("clustered %d points in %d parts with %s", total, parts, spec)
     return frame_of_coreset_fit(points, fits, parts).selectExpr(

@@ -11,6 +11,7 @@ from tallypoint.operators.frames import frame_of_rows
 from tallypoint.operators.points import dimension_of
 from tallypoint.operators.scans import SparkScan
 from tallypoint.operators.summaries import fit_through_summary
+from tallypoint.storage.scratch import cached
 
 
 def cluster_documents(
@@ -23,8 +24,7 @@ def cluster_documents(
     and ``objective``.
     """
     spark, spec = documents.sparkSession, FitSpec(k, iterations, seed)
-    vectors = document_vectors(documents, terms).persist()
-    try:
+    with cached(document_vectors(documents, terms)) as vectors:
         with SparkScan.cached(vectors) as scan:
             fits = fit_through_summary(scan, [spec])
         centers = Centers.numbered(fits[0].centers if fits else [], dimension_of(vectors))
@@ -32,8 +32,6 @@ def cluster_documents(
             "point_id AS doc_id", "cluster_no", "distance"
         )
         members.write.parquet(output)
-    finally:
-        vectors.unpersist()
 
     written = spark.read.schema(members.schema).parquet(output)
     sums = written.groupBy("cluster_no").agg(F.count("*"), F.sum("distance")).collect()

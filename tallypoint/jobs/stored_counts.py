@@ -9,6 +9,7 @@ from tallypoint.operators.numbers import normalize_counts
 from tallypoint.operators.words import term_frequencies
 from tallypoint.sources.text_files import parse_numbers
 from tallypoint.storage.commits import CommitLog
+from tallypoint.storage.scratch import cached
 from tallypoint.storage.tables import GrowingTable
 
 
@@ -37,14 +38,11 @@ class StoredCounts(ABC):
 
     def apply(self, load: DataFrame) -> int:
         """Upsert the counts of the rows not seen before, and return the number of those rows."""
-        fresh = self._unseen(load).persist()
-        try:
+        with cached(self._unseen(load)) as fresh:
             rows = fresh.count()
             if rows:
                 self._log.commit(self._counts.add(self._count(fresh)), self._ledger.add(fresh))
-            return rows
-        finally:
-            fresh.unpersist()
+        return rows
 
     def read(self) -> DataFrame:
         return self._counts.read()

@@ -46,21 +46,23 @@ def assign_clusters(
 
 def _match(centers: Centers, prefixes: Sequence[str]) -> Column:
     """A struct with a ``cluster_no`` and a ``distance`` for each place, named by its prefix."""
-    places = min(len(prefixes), centers.size)
+    places, (numbers, center_vectors) = min(len(prefixes), centers.size), centers
 
     def best_matches(vectors: pa.Array) -> pa.Array:
         present = vectors.is_valid().to_numpy(zero_copy_only=False)
         matrix = to_finite_matrix(vectors.drop_null())
-        position, distance = ranked_nearest(matrix, centers.vectors, places)
-        fields = {}
-        for place, prefix in enumerate(prefixes):
-            found, is_missing = min(place, places - 1), np.full(len(matrix), place >= places)
-            fields[f"{prefix}cluster_no"] = pa.array(centers.numbers[position[found]], mask=is_missing)
-            fields[f"{prefix}distance"] = pa.array(distance[found], mask=is_missing)
+        ranked, fields = ranked_nearest(matrix, center_vectors, places), {}
+        for prefix, position, distance in zip(prefixes, *ranked):
+            fields |= {f"{prefix}cluster_no": numbers[position], f"{prefix}distance": distance}
+        for prefix in prefixes[places:]:
+            fields[f"{prefix}cluster_no"] = pa.nulls(len(matrix), pa.int32())
+            fields[f"{prefix}distance"] = pa.nulls(len(matrix), pa.float64())
         matches = pa.record_batch(fields).to_struct_array()
         return matches.take(pa.array(np.cumsum(present) - 1, mask=~present))
 
     schema = ", ".join(f"{prefix}cluster_no int, {prefix}distance double" for prefix in prefixes)
+    if not centers.size:
+        return F.expr(f"CAST(NULL AS struct<{schema}>)")
     return over_arrow(best_matches, "vector", schema)
 
 

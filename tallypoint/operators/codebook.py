@@ -1,4 +1,4 @@
-"""Nearly exact assignment to a large set of centers, comparing each point with only a few."""
+"""Nearly exact assignment to a large set of centers, comparing most points with only a few."""
 
 from math import isqrt
 
@@ -6,9 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallypoint import limits
 from tallypoint.arguments import require_fraction
-from tallypoint.functions.draws import uniform
 from tallypoint.functions.evaluation import over_arrow
 from tallypoint.kernels.block import Block, positions_by_key, to_finite_matrix
 from tallypoint.kernels.nearest import distances, nearest
@@ -17,85 +15,65 @@ from tallypoint.operators.centers import TooManyCenters, collect_centers
 from tallypoint.operators.fitting import FitSpec, fit_models, runs_of
 from tallypoint.operators.scans import TaskScan
 
-_CALIBRATION_POINTS = 4096
+# With fewer centers, finding the anchor would cost as much as it saves.
+_LEAST_CENTERS = 256
 
-# With fewer centers, finding the cell would cost as much as it saves.
-_LEAST_CENTERS = 64
+# Each center is on this many shortlists, on average.
+_OVERLAP = 5
 
 
-class CellIndex:
-    """Centers grouped into about ``sqrt(k)`` cells around anchors.
+class Shortlists:
+    """About ``sqrt(k)`` anchors spread over the centers, each with the centers closest to it."""
 
-    A point searches the cell of its nearest anchor, widened by a margin: a center is one of
-    its ``members`` if that anchor is at most so much farther from it than its own anchor is.
-    """
-
-    def __init__(self, centers: np.ndarray, seed: int):
+    def __init__(self, centers: np.ndarray):
         ones = np.ones(len(centers), dtype=np.int64)
         scan = TaskScan([(0, Block(np.arange(len(centers)), ones, ones, centers))])
-        (cells,) = fit_models(scan, runs_of([FitSpec(isqrt(len(centers)), 5, seed)])).values()
-        self.centers = centers
-        self.anchors = cells.centers[cells.tally.n > 0]
-        self.members = [np.arange(len(centers))] * len(self.anchors)
-        self._to_own_anchor = nearest(centers, self.anchors)[1]
-
-    def calibrate(self, sample: np.ndarray, recall: float, excess: float) -> None:
-        """Take the least margin that meets ``recall`` and ``excess`` on the sampled points."""
-        winner, least = nearest(sample, self.centers)
-        anchor = self.anchors[nearest(sample, self.anchors)[0]]
-        needed = distances(self.centers[winner], anchor) - self._to_own_anchor[winner]
-        for share in np.linspace(recall, 1, 4):
-            self._widen(np.quantile(needed, share, method="higher"))
-            if self.search(sample)[1].sum() <= (1 + excess) * least.sum():
-                return
-
-    def _widen(self, margin: float) -> None:
-        self.members = [
-            np.flatnonzero(~(distances(self.centers, anchor) - self._to_own_anchor > margin))
-            for anchor in self.anchors
-        ]
-
-    def search(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Like ``nearest``, among the centers of each vector's widened cell."""
-        position, distance = np.empty(len(vectors), dtype=np.int64), np.empty(len(vectors))
-        for cell, rows in positions_by_key(nearest(vectors, self.anchors)[0]):
-            members = self.members[cell]
-            winner, distance[rows] = nearest(vectors[rows], self.centers[members])
+        (cells,) = fit_models(scan, runs_of([FitSpec(isqrt(len(centers)), iterations=5)])).values()
+        self._centers, self._anchors = centers, cells.centers
+        self._members, self._reach = [], []
+        length = _OVERLAP * isqrt(len(centers))
+        for anchor in self._anchors:
+            to_anchor = distances(centers, anchor)
+            order = np.argpartition(to_anchor, length)
+            self._members.append(np.sort(order[:length]))
+            self._reach.append(to_anchor[order[length]])
+
+    def search(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Like ``nearest``, on the shortlist of each vector's nearest anchor.
+
+        The third array is a distance that no center off that list can undercut, by the triangle
+        inequality.
+        """
+        cell, to_anchor = nearest(vectors, self._anchors)
+        position, distance = np.empty_like(cell), np.empty_like(to_anchor)
+        for anchor, rows in positions_by_key(cell):
+            members = self._members[anchor]
+            winner, distance[rows] = nearest(vectors[rows], self._centers[members])
             position[rows] = members[winner]
-        return position, distance
+        return position, distance, np.take(self._reach, cell) - to_anchor
 
 
-def approx_assign_clusters(
-    points: DataFrame,
-    centers: DataFrame,
-    recall: float = 0.98,
-    excess: float = 0.003,
-    seed: int = 0,
-) -> DataFrame:
-    """Like ``assign_clusters``, but only about the share ``recall`` gets its nearest center.
+def approx_assign_clusters(points: DataFrame, centers: DataFrame, tolerance: float) -> DataFrame:
+    """Like ``assign_clusters``, but a center may be ``1 + tolerance`` times as far as the nearest.
 
-    ``distance`` is the true distance to the chosen center, and its mean exceeds the exact one by
-    about ``excess`` at most. Both are calibrated on a fixed-size random sample of the points.
+    That holds for every point on any data: one for which its shortlist cannot prove it is compared
+    with all centers. ``distance`` is the true distance to the chosen center.
     """
-    require_fraction("recall", recall)
-    require_fraction("excess", excess)
+    require_fraction("tolerance", tolerance)
     try:
         codebook = collect_centers(centers)
     except TooManyCenters:
         return assign_clusters(points, centers)
     if codebook.size < _LEAST_CENTERS:
         return assign_clusters(points, codebook)
-
-    most_points = limits.BROADCAST_VALUES.of(points) // codebook.dimension
-    sample = points.orderBy(uniform(seed, "point_id")).limit(min(_CALIBRATION_POINTS, most_points))
-    sampled = to_finite_matrix(sample.select("vector").toArrow()["vector"])
-    index = CellIndex(codebook.vectors, seed)
-    if len(sampled):
-        index.calibrate(sampled, recall, excess)
-    numbers = codebook.numbers
+    numbers, all_centers = codebook
+    shortlists = Shortlists(all_centers)
 
     def near_match(vectors: pa.Array) -> pa.Array:
-        position, distance = index.search(to_finite_matrix(vectors))
+        matrix = to_finite_matrix(vectors)
+        position, distance, others_at_least = shortlists.search(matrix)
+        unproven = ~(distance <= (1 + tolerance) * others_at_least)
+        position[unproven], distance[unproven] = nearest(matrix[unproven], all_centers)
         return pa.StructArray.from_arrays([numbers[position], distance], ["cluster_no", "distance"])
 
     match = over_arrow(near_match, "vector", "cluster_no int, distance double")

@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallypoint import limits
+from tallypoint.storage.scratch import checkpointed
 
 
 def frame_of_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -21,8 +22,8 @@ def frame_of_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 class GroupTotals:
     """Aggregates per group, to be joined back onto the rows without suffering from hot groups.
 
-    The totals of the largest groups, up to a fixed number, are broadcast. Any further groups take
-    a shuffle join, in which none can hold more than a tiny share of the rows.
+    Up to ``limits.BROADCAST_GROUPS`` groups are broadcast. If there are more, only those with over
+    one in that many of the rows are, and the rest take a shuffle join that cannot be skewed.
     """
 
     def __init__(self, rows: DataFrame, by: Sequence[str], **aggregates: str):
@@ -33,13 +34,12 @@ class GroupTotals:
         named = [F.expr(f"{sql} AS `{name}`") for name, sql in aggregates.items()]
         self._totals = rows.groupBy(*keys).agg(F.expr("count(*) AS group_rows"), *named)
         limit = limits.BROADCAST_GROUPS.of(rows)
-        self._largest = self._totals.orderBy(F.desc("group_rows")).limit(limit + 1).toArrow()
+        self._largest = self._totals.limit(limit + 1).toArrow()
         self._has_more = self._largest.num_rows > limit
-
-    @property
-    def largest_group(self) -> int:
-        """Rows in the largest group."""
-        return self._largest["group_rows"][0].as_py() if self._largest.num_rows else 0
+        if self._has_more:
+            self._totals = checkpointed(self._totals)
+            all_rows = self._totals.agg(F.sum("group_rows")).scalar()
+            self._largest = self._totals.where(F.col("group_rows") > all_rows / limit).toArrow()
 
     def joined_to(self, rows: DataFrame) -> DataFrame:
         """Add each group's aggregates to its ``rows``; a null key is a group like any other."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallypoint import limits
 from tallypoint.functions.draws import random_bucket
+from tallypoint.kernels.race import derive_seed
 from tallypoint.operators.fitting import (
     FIT_SCHEMA,
     FitSpec,
@@ -103,7 +104,7 @@ def _fit_in_waves(points: DataFrame, key: str, specs: Sequence[FitSpec], waves:
     results = scratch_folder(spark, "group-fits")
     with temporary_folder(spark, "points-by-wave") as folder:
         # A share that still has too many large groups must be dealt out differently.
-        wave_no = random_bucket(waves, hash(folder.name), key)
+        wave_no = random_bucket(waves, derive_seed(folder.name), key)
         points.withColumn("wave_no", wave_no).write.partitionBy("wave_no").parquet(str(folder))
         for name in folder.names():
             if name.startswith("wave_no="):

@@ -25,6 +25,7 @@ from tallypoint.kernels.race import Race
 from tallypoint.kernels.tally import Tally
 from tallypoint.operators.centers import TooManyCenters
 from tallypoint.operators.points import dimension_of, point_columns
+from tallypoint.storage import scratch
 
 PACKED_SCHEMA = "group_no bigint, point_id binary, copies binary, weight binary, vector binary"
 _LEADER_SCHEMA = (
@@ -110,12 +111,9 @@ class SparkScan:
     @classmethod
     @contextmanager
     def cached(cls, points: DataFrame, group: str | None = None) -> Iterator[SparkScan]:
-        """For several passes. A cached block that is lost is recomputed from its source."""
-        packed = pack(points, group).persist()
-        try:
+        """For several passes, over a packed copy that is cached where the points were read."""
+        with scratch.cached(pack(points, group)) as packed:
             yield cls.of_packed(packed, dimension_of(points))
-        finally:
-            packed.unpersist()
 
     def map(self, function: Callable[[Blocks], Batches], schema: str) -> DataFrame:
         """The rows that ``function`` makes of each task's blocks."""
@@ -137,7 +135,8 @@ class SparkScan:
 
         def combine(partials: DataFrame) -> DataFrame:
             # Two levels, so that no task receives the leaders of all the others.
-            for keys in (f"model, pmod(hash(point_id), {isqrt(self._tasks or 1)})", "model"):
+            salts = isqrt(self._tasks or partials.sparkSession.sparkContext.defaultParallelism)
+            for keys in (f"model, pmod(hash(point_id), {salts})", "model"):
                 place = f"row_number() OVER (PARTITION BY {keys} ORDER BY time_left, point_id)"
                 partials = partials.withColumn("place", F.expr(place)).where(f"place <= {wanted}")
             return partials

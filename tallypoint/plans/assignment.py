@@ -75,6 +75,6 @@ FROM best
 
 
 def approx_assign_codebook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every point with a codebook center that is nearly always its nearest."""
+    """Every point with a codebook center that is at most 1% farther than its nearest."""
     points, centers = unit_points(spark, data_dir), center_set(spark, data_dir, "codebook")
-    return codebook.approx_assign_clusters(points, centers, seed=SEED).select(*_ASSIGNMENT)
+    return codebook.approx_assign_clusters(points, centers, tolerance=0.01).select(*_ASSIGNMENT)

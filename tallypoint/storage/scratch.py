@@ -7,10 +7,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallypoint.settings import session_defaults
 from tallypoint.storage.paths import OwnedFolder, SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Without this, a small cached result keeps one partition per configured shuffle partition.
+_COALESCED_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def scratch_root(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
@@ -45,3 +49,14 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, now, and return it with its lineage cut."""
     scratch_root(frame.sparkSession)
     return frame.checkpoint()
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``frame`` within the block. Its lineage stays, so a lost partition is recomputed."""
+    with session_defaults(frame.sparkSession, _COALESCED_CACHE):
+        frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()

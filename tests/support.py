@@ -5,6 +5,7 @@ import os
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 from pyspark.sql import SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import SparkSession
 from tallypoint.operators.frames import frame_of_rows
 from tallypoint.operators.points import declare_dimension
 from tallypoint.sources.tables import SCHEMAS
+from tallypoint.storage.commits import CommitLog
 
 
 def start_session():
@@ -46,6 +48,24 @@ def setting(spark, name, value):
             spark.conf.set(name, before)
 
 
+class Stopped(Exception):
+    """Stands in for the loss of the application."""
+
+
+def stop_at_commit(version, after=False):
+    """Stop a job just before, or just ``after``, it publishes the commit numbered ``version``."""
+    commit = CommitLog.commit
+
+    def commit_or_stop(log, *changes, **values):
+        stops = log.version + 1 == version
+        if after or not stops:
+            commit(log, *changes, **values)
+        if stops:
+            raise Stopped
+
+    return mock.patch.object(CommitLog, "commit", commit_or_stop)
+
+
 def text_file(folder, content, name="input.txt"):
     path = folder / name
     path.parent.mkdir(parents=True, exist_ok=True)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallypoint.operators import sketches
-from tallypoint.operators.codebook import CellIndex, approx_assign_clusters
+from tallypoint.operators.codebook import Shortlists, approx_assign_clusters
 from tallypoint.operators.frames import frame_of_rows
 from tallypoint.operators.sampled_scores import approx_score_center_sets
 from tests import brute_force
@@ -58,22 +58,23 @@ def test_near_assignment_holds_with_and_without_structure(spark, spread):
         for size in (600, 9000)
     )
     points = np.vstack([points, points[:1000]])
-    assigned = approx_assign_clusters(point_frame(spark, points), center_frame(spark, centers))
-    found = assigned.toArrow().sort_by("point_id")
+    frames = point_frame(spark, points), center_frame(spark, centers)
+    found = approx_assign_clusters(*frames, tolerance=0.01).toArrow().sort_by("point_id")
     cluster, distance = found["cluster_no"].to_numpy(), found["distance"].to_numpy()
     exact_cluster, exact_distance = brute_force.nearest(points, centers)
     assert distance == pytest.approx(np.linalg.norm(points - centers[cluster], axis=1))
     assert (cluster == exact_cluster).mean() >= 0.95
-    assert distance.mean() <= 1.01 * exact_distance.mean()
+    assert (distance <= 1.01 * exact_distance).all()
     assert np.array_equal(cluster[:1000], cluster[-1000:])
 
 
-def test_the_cell_index_searches_few_centers_of_a_structured_codebook():
+def test_shortlists_settle_most_points_of_a_structured_codebook():
     random = np.random.default_rng(0)
-    centers, sample = random.uniform(size=(1024, 3)), random.uniform(size=(2000, 3))
-    index = CellIndex(centers, seed=0)
-    index.calibrate(sample, recall=0.98, excess=0.003)
-    assert np.mean([len(members) for members in index.members]) < 1024 / 8
+    centers, points = random.uniform(size=(1024, 3)), random.uniform(size=(2000, 3))
+    position, distance, others_at_least = Shortlists(centers).search(points)
+    settled = distance < others_at_least
+    assert settled.mean() > 0.9
+    assert np.array_equal(position[settled], brute_force.nearest(points, centers)[0][settled])
 
 
 def estimate_of(spark, points, centers):

@@ -1,0 +1,34 @@
+"""Every query that has an SQL equivalent, against DuckDB."""
+
+import sys
+
+import pytest
+
+from tallypoint.cli import QUERIES
+from tests.support import assert_matches_sql, tables_at
+
+EQUIVALENTS = {
+    name: sql
+    for name, query in QUERIES.items()
+    if (sql := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
+}
+
+
+@pytest.fixture
+def given_tables():
+    return tables_at("sf0.001")
+
+
+@pytest.mark.parametrize("name", EQUIVALENTS)
+@pytest.mark.parametrize("tables", ["given_tables", "odd_tables", "empty_tables"])
+def test_query_equals_its_sql(spark, request, tables, name):
+    data_dir = request.getfixturevalue(tables)
+    assert_matches_sql(QUERIES[name](spark, data_dir), EQUIVALENTS[name], data_dir)
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - EQUIVALENTS.keys()))
+def test_other_queries_accept_empty_tables(spark, empty_tables, name):
+    rows_without_data = {"approx_kmedian_objective": 5, "kmedian_requested_runs": 6}
+    rows = QUERIES[name](spark, empty_tables).collect()
+    assert len(rows) == rows_without_data.get(name, 0)
+    assert all(row.objective is None for row in rows)

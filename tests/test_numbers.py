@@ -44,11 +44,12 @@ def test_division_by_the_signed_maximum(spark, readings, expected):
     assert_rows(numbers.normalize_by_max(values(spark, readings), "x"), zip(readings, expected))
 
 
-def test_groups_beyond_the_broadcast_limit_are_joined_all_the_same(spark):
+@pytest.mark.parametrize("limit", [1, 2])
+def test_groups_beyond_the_broadcast_limit_are_joined_all_the_same(spark, limit):
     keys = [0] * 30 + [1, 1, 2, 3, 4, None, None]
     rows = frame_of_rows(spark, zip(keys, range(1, 38)), "key int, x double")
     maxima = dict(zip(keys, range(1, 38)))
-    with setting(spark, limits.BROADCAST_GROUPS.setting, 1):
+    with setting(spark, limits.BROADCAST_GROUPS.setting, limit):
         normalized = numbers.normalize_by_max(rows, "x", by=["key"])
     assert_rows(normalized, [(key, x, x / maxima[key]) for x, key in enumerate(keys, start=1)])
 
