@@ -1,5 +1,6 @@
 """Argument checks that fail before any Spark job starts."""
 
+from collections.abc import Sequence
 from numbers import Integral
 
 
@@ -13,3 +14,9 @@ def require_fraction(name: str, value: float) -> None:
     """Raise ``ValueError`` unless ``value`` lies strictly between 0 and 1."""
     if not 0 < value < 1:
         raise ValueError(f"{name} must lie strictly between 0 and 1, got {value!r}")
+
+
+def require_percentiles(percentiles: Sequence[int]) -> None:
+    """Raise ``ValueError`` unless there are percentiles and all are whole numbers up to 100."""
+    if not percentiles or any(percentile not in range(101) for percentile in percentiles):
+        raise ValueError(f"percentiles must be integers from 0 to 100, got {percentiles!r}")

@@ -1,4 +1,4 @@
-"""A small stored coreset per day, from which any stretch of days is clustered without the points."""
+"""A stored coreset per day, from which any stretch of days is clustered without the points."""
 
 from collections.abc import Collection
 from datetime import date

@@ -33,7 +33,7 @@ def number_statistics_job(spark: SparkSession, path: str, strict: bool = False)
         total="sum(if(value IS NULL, 0, count))",
         rejected="sum(if(value IS NULL, count, 0))",
     )
-    # Distinct numbers can round to the same quotient, hence the second grouping.
+    # Distinct numbers can give the same quotient, hence the second grouping.
     quotients = (
         totals.joined_to(counts.where("value IS NOT NULL"))
         .groupBy(F.expr("try_divide(value, maximum) AS normalized"))

@@ -3,8 +3,8 @@
 import numpy as np
 
 # Bounds on one slice of points, chosen so that its intermediate arrays stay in the CPU cache.
-_SLICE_PAIRS = 2**17
-_SLICE_COORDINATES = 2**15
+_SLICE_PAIRS = 2**18
+_SLICE_COORDINATES = 2**16
 
 
 def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -24,66 +24,81 @@ def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def nearest(vectors: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Position of each vector's nearest center, the lowest on ties, and the distance to it."""
-    position, distance = ranked_nearest(vectors, centers, 1)
-    return position[0], distance[0]
+    return CenterSearch(centers).nearest(vectors)
 
 
-def ranked_nearest(
-    vectors: np.ndarray, centers: np.ndarray, places: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ``places`` nearest centers of each vector: positions and distances, a row per place.
+class CenterSearch:
+    """Finds the ``places`` nearest centers of many vectors.
 
-    A single-precision matrix product scores all pairs, too coarsely to settle close calls. So it
-    only rules centers out: those within its error bound of the best score are measured directly.
-    """
-    count, dimension = len(vectors), centers.shape[1]
-    if count and vectors.shape[1] != dimension:
-        raise ValueError(f"points have {vectors.shape[1]} dimensions, centers {dimension}")
-    position = np.full((places, count), len(centers))
-    distance = np.full((places, count), np.inf)
-    screen = _Screen(centers, places)
-
-    step = max(64, min(_SLICE_PAIRS // len(centers), _SLICE_COORDINATES // dimension))
-    for start in range(0, count, step):
-        rows = slice(start, start + step)
-        points = vectors[rows]
-        scores, slack = screen.score(points)
-        for place in range(places):
-            taken = position[:place, rows], np.arange(len(points))
-            scores[taken] = -np.inf
-            ruled_out = scores < scores.max(axis=0) - slack
-            ruled_out[taken] = True
-            center, point = np.divmod(np.flatnonzero(~ruled_out), len(points))
-            measured = distances(points.take(point, axis=0), centers.take(center, axis=0))
-            least = distance[place, rows]
-            np.minimum.at(least, point, measured)
-            tied = ~(measured > least[point])
-            np.minimum.at(position[place, rows], point[tied], center[tied])
-    return position, distance
-
-
-class _Screen:
-    """Scores ``x.c - |c|^2 / 2``, which are highest for the nearest center, with an error bound.
+    A single-precision matrix product gives every pair the score ``x.c - |c|^2 / 2``, which is
+    highest for the nearest center. That is too coarse to settle close calls, so centers whose
+    scores lie within the error bound of the best are measured directly.
 
     Coordinates are taken relative to a central center. No center that can win a place is then
-    much farther from the origin than the point is, so remote centers do not widen the bound.
+    much farther from the origin than the vector is, so remote centers do not widen the bound.
     """
 
-    def __init__(self, centers: np.ndarray, places: int):
-        self.origin = centers[_squared_norms(centers - centers.mean(axis=0)).argmin()]
-        shifted = centers - self.origin
+    def __init__(self, centers: np.ndarray, places: int = 1):
+        self._centers, self._places = centers, places
+        self._origin = centers[_squared_norms(centers - centers.mean(axis=0)).argmin()]
+        shifted = centers - self._origin
         norms = _squared_norms(shifted)
-        self.factors = np.column_stack([shifted, -norms / 2]).astype(np.float32)
-        self.reach = np.float32(np.partition(norms, places - 1)[places - 1])
-
-    def score(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A score per center and point, and per point how far its winner may trail the best."""
+        self._factors = np.vstack([shifted.T, -norms / 2]).astype(np.float32, order="C")
+        self._reach = np.float32(np.partition(norms, places - 1)[places - 1])
+
+    def nearest(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        position, distance = self.ranked(vectors)
+        return position[0], distance[0]
+
+    def ranked(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions and distances of the nearest centers, with one row per place."""
+        count, (center_count, dimension) = len(vectors), self._centers.shape
+        if count and vectors.shape[1] != dimension:
+            raise ValueError(f"points have {vectors.shape[1]} dimensions, centers {dimension}")
+        position = np.empty((self._places, count), dtype=np.int64)
+        distance = np.empty(position.shape)
+        step = max(16, min(_SLICE_PAIRS // center_count, _SLICE_COORDINATES // dimension))
+        for start in range(0, count, step):
+            span = slice(start, start + step)
+            points = vectors[span]
+            scores, slack = self._score(points)
+            for place in range(self._places):
+                best = self._best(points, scores, slack, taken=position[:place, span])
+                position[place, span] = best
+                distance[place, span] = distances(points, self._centers.take(best, axis=0))
+        return position, distance
+
+    def _score(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A score per point and center, and per point how far its winner may trail the best."""
         count, dimension = points.shape
         extended = np.ones((count, dimension + 1), dtype=np.float32)
-        extended[:, :-1] = points - self.origin
-        magnitude = 8 * (_squared_norms(extended[:, :-1]) + self.reach)
+        extended[:, :-1] = points - self._origin
+        magnitude = 8 * (_squared_norms(extended[:, :-1]) + self._reach)
         single = np.finfo(np.float32)
-        return self.factors @ extended.T, (dimension + 4) * (single.eps * magnitude + single.tiny)
+        return extended @ self._factors, (dimension + 4) * (single.eps * magnitude + single.tiny)
+
+    def _best(
+        self, points: np.ndarray, scores: np.ndarray, slack: np.ndarray, taken: np.ndarray
+    ) -> np.ndarray:
+        """Each point's nearest center among those not ``taken`` by its earlier places."""
+        rows = np.arange(len(points))
+        scores[rows, taken] = -np.inf
+        best = scores.argmax(axis=1)
+        best_score = scores[rows, best]
+        scores[rows, best] = -np.inf
+        next_score = scores[rows, scores.argmax(axis=1)]
+        scores[rows, best] = best_score
+
+        # Negated comparisons, so that the NaN of an overflowing score also counts as close.
+        floor = best_score - slack
+        close = np.flatnonzero(~(next_score < floor))
+        if len(close):
+            contenders = ~(scores[close] < floor[close, None])
+            contenders[np.arange(len(close)), taken[:, close]] = False
+            row, center = np.divmod(np.flatnonzero(contenders), len(self._centers))
+            order = np.lexsort((distances(points[close[row]], self._centers[center]), row))
+            best[close] = center[order[np.searchsorted(row, np.arange(len(close)))]]
+        return best
 
 
 def _squared_norms(vectors: np.ndarray) -> np.ndarray:

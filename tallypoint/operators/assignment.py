@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallypoint.functions.evaluation import over_arrow
 from tallypoint.kernels.block import to_column, to_finite_matrix
-from tallypoint.kernels.nearest import nearest, ranked_nearest
+from tallypoint.kernels.nearest import CenterSearch, nearest
 from tallypoint.operators.centers import (
     Centers,
     TooManyCenters,
@@ -46,23 +46,23 @@ def assign_clusters(
 
 def _match(centers: Centers, prefixes: Sequence[str]) -> Column:
     """A struct with a ``cluster_no`` and a ``distance`` for each place, named by its prefix."""
-    places, (numbers, center_vectors) = min(len(prefixes), centers.size), centers
+    schema = ", ".join(f"{prefix}cluster_no int, {prefix}distance double" for prefix in prefixes)
+    if not centers.size:
+        return F.expr(f"CAST(NULL AS struct<{schema}>)")
+    places = min(len(prefixes), centers.size)
+    numbers, search = centers.numbers, CenterSearch(centers.vectors, places)
 
     def best_matches(vectors: pa.Array) -> pa.Array:
-        present = vectors.is_valid().to_numpy(zero_copy_only=False)
-        matrix = to_finite_matrix(vectors.drop_null())
-        ranked, fields = ranked_nearest(matrix, center_vectors, places), {}
-        for prefix, position, distance in zip(prefixes, *ranked):
+        matrix, fields = to_finite_matrix(vectors.drop_null()), {}
+        for prefix, position, distance in zip(prefixes, *search.ranked(matrix)):
             fields |= {f"{prefix}cluster_no": numbers[position], f"{prefix}distance": distance}
         for prefix in prefixes[places:]:
             fields[f"{prefix}cluster_no"] = pa.nulls(len(matrix), pa.int32())
             fields[f"{prefix}distance"] = pa.nulls(len(matrix), pa.float64())
-        matches = pa.record_batch(fields).to_struct_array()
-        return matches.take(pa.array(np.cumsum(present) - 1, mask=~present))
+        present = vectors.is_valid().to_numpy(zero_copy_only=False)
+        rows = pa.array(np.cumsum(present) - 1, mask=~present)
+        return pa.record_batch(fields).to_struct_array().take(rows)
 
-    schema = ", ".join(f"{prefix}cluster_no int, {prefix}distance double" for prefix in prefixes)
-    if not centers.size:
-        return F.expr(f"CAST(NULL AS struct<{schema}>)")
     return over_arrow(best_matches, "vector", schema)
 
 

@@ -6,10 +6,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tallypoint import limits
 from tallypoint.arguments import require_fraction
 from tallypoint.functions.evaluation import over_arrow
 from tallypoint.kernels.block import Block, positions_by_key, to_finite_matrix
-from tallypoint.kernels.nearest import distances, nearest
+from tallypoint.kernels.nearest import CenterSearch, distances
 from tallypoint.operators.assignment import assign_clusters
 from tallypoint.operators.centers import TooManyCenters, collect_centers
 from tallypoint.operators.fitting import FitSpec, fit_models, runs_of
@@ -19,7 +20,7 @@ from tallypoint.operators.scans import TaskScan
 _LEAST_CENTERS = 256
 
 # Each center is on this many shortlists, on average.
-_OVERLAP = 5
+_OVERLAP = 6
 
 
 class Shortlists:
@@ -29,14 +30,15 @@ class Shortlists:
         ones = np.ones(len(centers), dtype=np.int64)
         scan = TaskScan([(0, Block(np.arange(len(centers)), ones, ones, centers))])
         (cells,) = fit_models(scan, runs_of([FitSpec(isqrt(len(centers)), iterations=5)])).values()
-        self._centers, self._anchors = centers, cells.centers
+        self._anchors = CenterSearch(cells.centers)
         self._members, self._reach = [], []
         length = _OVERLAP * isqrt(len(centers))
-        for anchor in self._anchors:
+        for anchor in cells.centers:
             to_anchor = distances(centers, anchor)
             order = np.argpartition(to_anchor, length)
             self._members.append(np.sort(order[:length]))
             self._reach.append(to_anchor[order[length]])
+        self._searches = [CenterSearch(centers[members]) for members in self._members]
 
     def search(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Like ``nearest``, on the shortlist of each vector's nearest anchor.
@@ -44,12 +46,11 @@ class Shortlists:
         The third array is a distance that no center off that list can undercut, by the triangle
         inequality.
         """
-        cell, to_anchor = nearest(vectors, self._anchors)
+        cell, to_anchor = self._anchors.nearest(vectors)
         position, distance = np.empty_like(cell), np.empty_like(to_anchor)
         for anchor, rows in positions_by_key(cell):
-            members = self._members[anchor]
-            winner, distance[rows] = nearest(vectors[rows], self._centers[members])
-            position[rows] = members[winner]
+            winner, distance[rows] = self._searches[anchor].nearest(vectors[rows])
+            position[rows] = self._members[anchor][winner]
         return position, distance, np.take(self._reach, cell) - to_anchor
 
 
@@ -64,16 +65,17 @@ def approx_assign_clusters(points: DataFrame, centers: DataFrame, tolerance: flo
         codebook = collect_centers(centers)
     except TooManyCenters:
         return assign_clusters(points, centers)
-    if codebook.size < _LEAST_CENTERS:
+    index_values = 2 * _OVERLAP * codebook.vectors.size
+    if codebook.size < _LEAST_CENTERS or index_values > limits.BROADCAST_VALUES.of(points):
         return assign_clusters(points, codebook)
-    numbers, all_centers = codebook
-    shortlists = Shortlists(all_centers)
+    numbers, center_vectors = codebook
+    shortlists, full_search = Shortlists(center_vectors), CenterSearch(center_vectors)
 
     def near_match(vectors: pa.Array) -> pa.Array:
         matrix = to_finite_matrix(vectors)
         position, distance, others_at_least = shortlists.search(matrix)
         unproven = ~(distance <= (1 + tolerance) * others_at_least)
-        position[unproven], distance[unproven] = nearest(matrix[unproven], all_centers)
+        position[unproven], distance[unproven] = full_search.nearest(matrix[unproven])
         return pa.StructArray.from_arrays([numbers[position], distance], ["cluster_no", "distance"])
 
     match = over_arrow(near_match, "vector", "cluster_no int, distance double")

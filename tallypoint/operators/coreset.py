@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallypoint.arguments import require_integer
 from tallypoint.functions.draws import random_bucket
+from tallypoint.operators.assignment import distances_to_sets, score_center_sets
 from tallypoint.operators.fitting import Fit, FitSpec, fit_models, frame_of_fits, rescored
 from tallypoint.operators.kmeans import fit_groups, fit_in_tasks, task_capacity
 from tallypoint.operators.points import count_points, declare_dimension, dimension_of, point_columns
@@ -76,6 +77,22 @@ def build_coreset(
     )
 
 
+def coreset_distortion(points: DataFrame, coreset: DataFrame, center_sets: DataFrame) -> DataFrame:
+    """How far the result of ``build_coreset`` can stand in for the points when scoring centers.
+
+    Per ``set_name``: ``k``, the true ``objective``, the weighted ``coreset_objective`` and their
+    ``ratio``, which tends to lie below 1 because a mean hides the spread of its points.
+    """
+    weighted = coreset.selectExpr("center AS vector", "weight")
+    estimates = (
+        distances_to_sets(weighted, center_sets)
+        .groupBy("set_name")
+        .agg(F.expr("sum(weight * distance) / sum(weight) AS coreset_objective"))
+    )
+    scores = score_center_sets(points, center_sets).drop("total_points").join(estimates, "set_name")
+    return scores.withColumn("ratio", F.try_divide("coreset_objective", "objective"))
+
+
 def coreset_kmedian(
     points: DataFrame,
     k: int,

@@ -93,13 +93,6 @@ def run_races(scan: Scan, races: Mapping[Model, Race]) -> None:
             race.advance(leaders.get(model))
 
 
-def seed_models(scan: Scan, specs: Mapping[Model, FitSpec]) -> dict[Model, Race]:
-    """The starting centers of every model that has points."""
-    races = {model: Race(spec.k, spec.seed) for model, spec in specs.items()}
-    run_races(scan, races)
-    return {model: race for model, race in races.items() if race.vectors}
-
-
 def refine_models(
     scan: Scan, centers: Mapping[Model, np.ndarray], specs: Mapping[Model, FitSpec]
 ) -> dict[Model, np.ndarray]:
@@ -120,8 +113,9 @@ def refine_models(
 
 def fit_models(scan: Scan, specs: Mapping[Model, FitSpec]) -> dict[Model, Fit]:
     """Seed, refine and score every model that has points."""
-    races = seed_models(scan, specs)
-    starts = {model: np.array(race.vectors) for model, race in races.items()}
+    races = {model: Race(spec.k, spec.seed) for model, spec in specs.items()}
+    run_races(scan, races)
+    starts = {model: np.array(race.vectors) for model, race in races.items() if race.vectors}
     centers = refine_models(scan, starts, specs)
     return {
         model: Fit(np.array(races[model].point_ids), starts[model], centers[model], tally)

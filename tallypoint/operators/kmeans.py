@@ -59,13 +59,15 @@ def fit_groups(points: DataFrame, key: str, specs: Sequence[FitSpec]) -> DataFra
     points = point_columns(points, key)
     large = points.groupBy(key).count().where(f"count > {task_capacity(points)}").select(key)
     center_values = sum(spec.k for spec in specs) * dimension_of(points)
-    wave_size = min(max(limits.BROADCAST_VALUES.of(points) // center_values, 1), _MAX_GROUPS_PER_WAVE)
+    wave_size = min(limits.BROADCAST_VALUES.of(points) // center_values, _MAX_GROUPS_PER_WAVE) or 1
     groups = [row[key] for row in large.take(wave_size + 1)]
     if not groups:
         return fit_in_tasks(points, [key], specs)
+    if None in groups:
+        raise ValueError(f"too many points have a null {key}")
     if len(groups) > wave_size:
         return _fit_in_waves(points, key, specs, ceil(2 * large.count() / wave_size))
-    is_large = F.expr(f"`{key}` IN ({', '.join(map(str, groups))})")
+    is_large = F.expr(f"(`{key}` IN ({', '.join(map(str, groups))})) IS TRUE")
     return fit_in_tasks(points.where(~is_large), [key], specs).unionByName(
         _fit_in_passes(points.where(is_large), key, groups, specs)
     )
@@ -95,7 +97,8 @@ def _fit_in_passes(
         models |= runs_of([spec.reseeded(group) for spec in specs], group)
     with SparkScan.cached(points, f"`{key}`") as scan:
         fits = frame_of_fits(points.sparkSession, fit_models(scan, models))
-    return fits.withColumn(key, F.col("group_no").cast(points.schema[key].dataType)).drop("group_no")
+    group = F.col("group_no").cast(points.schema[key].dataType)
+    return fits.withColumn("group_no", group).withColumnRenamed("group_no", key)
 
 
 def _fit_in_waves(points: DataFrame, key: str, specs: Sequence[FitSpec], waves: int) -> DataFrame:

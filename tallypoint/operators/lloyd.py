@@ -19,7 +19,7 @@ from tallypoint.operators.points import declare_dimension, dimension_of, point_c
 from tallypoint.operators.scans import PACKED_SCHEMA, Model, SparkScan, pack
 from tallypoint.storage.scratch import checkpointed, temporary_folder
 
-# A packed row holds thousands of points, so Parquet must check sizes often to keep files splittable.
+# A packed row holds thousands of points, so files stay splittable only with frequent checks.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 1}
 
 
@@ -35,10 +35,11 @@ def update_centroids(
             vector_sum("vector", dimension_of(points), "weight").alias("sums"),
         )
     )
-    total = "old + total" if carry_previous else "total"
+    total = "(old + total)" if carry_previous else "total"
+    mean = f"zip_with(center, sums, (old, total) -> {total} / weight)"
     return centers.join(sums, "cluster_no", "left").selectExpr(
         "cluster_no",
-        f"if(weight > 0, zip_with(center, sums, (old, total) -> ({total}) / weight), center) center",
+        f"if(weight > 0, {mean}, center) AS center",
         "coalesce(weight, 0) AS total_weight",
     )
 

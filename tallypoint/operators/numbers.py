@@ -4,19 +4,13 @@ Nulls are skipped, NaN ranks above infinity, and ``0.0`` and ``-0.0`` are one va
 """
 
 from collections.abc import Sequence
-from math import inf
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallypoint.arguments import require_integer
 from tallypoint.functions.numbers import is_finite
 from tallypoint.operators.frames import GroupTotals
-from tallypoint.storage.scratch import checkpointed
-
-# A cumulative distribution is summed in at most this many ranges of values.
-_MAX_RANGES = 20_000
 
 
 def count_rows(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -77,33 +71,6 @@ def normalize_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def cumulative_distribution(rows: DataFrame, column: str) -> DataFrame:
-    """Each distinct finite ``value`` with ``n``, ``cumulative_n`` and ``cumulative_probability``.
-
-    The distinct values are cut into even ranges that are summed in parallel. Only the totals of
-    the ranges, a bounded number of rows, meet in one task to become offsets.
-    """
-    counts = checkpointed(value_counts(rows.where(is_finite(column)), column))
-    ranges = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_RANGES)
-    shares = [(index + 1) / ranges for index in range(ranges)]
-    cuts = sorted(set(counts.approxQuantile("value", shares, 0.25 / ranges))) or [0.0]
-    bucketizer = Bucketizer(splits=[-inf, *cuts, inf], inputCol="value", outputCol="range_no")
-    ranged = bucketizer.transform(counts)
-
-    range_totals = ranged.groupBy("range_no").agg(F.expr("sum(n) AS range_n"))
-    offsets = range_totals.selectExpr(
-        "range_no",
-        "sum(range_n) OVER (ORDER BY range_no) - range_n AS below",
-        "sum(range_n) OVER () AS total",
-    )
-    running = "sum(n) OVER (PARTITION BY range_no ORDER BY value ROWS UNBOUNDED PRECEDING)"
-    return (
-        ranged.join(F.broadcast(offsets), "range_no")
-        .withColumn("cumulative_n", F.expr(f"below + {running}"))
-        .selectExpr("value", "n", "cumulative_n", "cumulative_n / total AS cumulative_probability")
-    )
-
-
 def normalized_histogram(
     rows: DataFrame, column: str, bins: int, by: Sequence[str] = ()
 ) -> DataFrame:

@@ -29,7 +29,7 @@ def approx_score_center_sets(
     seed: int = 0,
     first_sample: int = 25_000,
 ) -> DataFrame:
-    """Per ``set_name``: ``total_points``, ``points_used`` and an ``objective`` within ``tolerance``.
+    """Per ``set_name``: ``total_points``, ``points_used`` and ``objective``, within ``tolerance``.
 
     Half of a point's chance of being sampled is uniform and half follows its squared distance from
     the mean (Bachem, Lucic and Krause, "Scalable k-Means Clustering via Lightweight Coresets",

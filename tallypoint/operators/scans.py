@@ -25,6 +25,7 @@ from tallypoint.kernels.race import Race
 from tallypoint.kernels.tally import Tally
 from tallypoint.operators.centers import TooManyCenters
 from tallypoint.operators.points import dimension_of, point_columns
+from tallypoint.settings import session_defaults
 from tallypoint.storage import scratch
 
 PACKED_SCHEMA = "group_no bigint, point_id binary, copies binary, weight binary, vector binary"
@@ -38,6 +39,9 @@ _TALLY_SCHEMA = (
 )
 _BLOCK_ROWS = 10_000
 
+# Packed blocks reach Python twice as fast in small Arrow batches as in the default 64 MB.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2MB"}
+
 Blocks = Iterable[tuple[int, Block]]
 Batches = Iterable[pa.RecordBatch]
 
@@ -93,7 +97,7 @@ class SparkScan:
     def __init__(self, frame: DataFrame, dimension: int, is_packed: bool):
         self._frame = frame
         self._dimension = dimension
-        self._to_blocks = _blocks_of_packed if is_packed else _blocks_of_rows
+        self._is_packed = is_packed
         # Counting the tasks of an arbitrary plan would run its shuffles; packed input has none.
         self._tasks = frame.rdd.getNumPartitions() if is_packed else None
         self._limit = limits.BROADCAST_VALUES.of(frame)
@@ -117,9 +121,14 @@ class SparkScan:
 
     def map(self, function: Callable[[Blocks], Batches], schema: str) -> DataFrame:
         """The rows that ``function`` makes of each task's blocks."""
-        to_blocks = self._to_blocks
+        to_blocks = _blocks_of_packed if self._is_packed else _blocks_of_rows
         return self._frame.mapInArrow(lambda batches: function(to_blocks(batches)), schema)
 
+    def collect(self, result: DataFrame) -> pa.Table:
+        """Run the pass behind ``result``, a bounded aggregate of what ``map`` returned."""
+        with session_defaults(result.sparkSession, _SMALL_BATCHES if self._is_packed else {}):
+            return result.toArrow()
+
     def leaders(self, races: Mapping[Model, Race]) -> dict[Model, Block]:
         """The leading points of each race that has any."""
         models, row_values = list(races), self._dimension + 5
@@ -187,7 +196,7 @@ class SparkScan:
     ) -> Iterator[tuple[Model, pa.Table]]:
         """Collect partial rows, after a combining shuffle unless they are known to be few."""
         are_few = self._tasks is not None and self._tasks * values_per_task <= self._limit
-        rows = (partials if are_few else combine(partials)).toArrow()
+        rows = self.collect(partials if are_few else combine(partials))
         for index, members in positions_by_key(rows["model"].to_numpy()):
             yield models[index], rows.take(members)
 

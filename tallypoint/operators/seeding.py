@@ -1,7 +1,5 @@
 """Choosing centers among the points, each by its mass: weight times unsquared distance."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,10 +9,12 @@ from tallypoint.arguments import require_integer
 from tallypoint.functions.draws import uniform
 from tallypoint.kernels.block import to_batch
 from tallypoint.kernels.nearest import distances
+from tallypoint.kernels.race import Race
 from tallypoint.operators.assignment import assign_clusters
-from tallypoint.operators.fitting import FitSpec, frame_of_fits, runs_of, seed_models
+from tallypoint.operators.centers import Centers, collect_centers
+from tallypoint.operators.fitting import FitSpec, frame_of_fits, run_races
 from tallypoint.operators.frames import frame_of_rows
-from tallypoint.operators.points import point_columns
+from tallypoint.operators.points import dimension_of, point_columns
 from tallypoint.operators.scans import Batches, Blocks, Model, SparkScan
 from tallypoint.operators.summaries import best_fits
 from tallypoint.storage.scratch import checkpointed
@@ -25,44 +25,49 @@ _SEED_SCHEMA = (
 )
 
 
-def seed_centers(points: DataFrame, k: int, seed: int = 0) -> DataFrame:
+def seed_centers(
+    points: DataFrame, k: int, seed: int = 0, existing: DataFrame | None = None
+) -> DataFrame:
     """Pick ``k`` points in turn: the first uniformly, each next in proportion to its mass.
 
     One row per pick: ``cluster_no``, ``point_id``, ``center``, the ``distance`` to the nearest
     earlier pick, the ``probability`` it had, and ``total_points``. Picking stops early when no
-    mass is left.
+    mass is left. ``existing`` centers count as earlier picks, and their numbers are continued.
     """
-    specs = runs_of([FitSpec(k, 0, seed)])
+    require_integer("k", k, 1)
+    nothing = Centers.numbered([], dimension_of(points))
+    given = nothing if existing is None else collect_centers(existing)
+    race, rows = Race(given.size + k, seed, given.vectors), []
     with SparkScan.cached(points) as scan:
-        race = seed_models(scan, specs).get(Model())
-        if race is None:
-            return frame_of_rows(points.sparkSession, [], _SEED_SCHEMA)
-        picks = np.array(race.vectors)
-        totals = _total_mass_per_turn(scan, picks)
-    total_points = round(totals[0])
-    rows = [(0, race.point_ids[0], picks[0], None, 1 / total_points, total_points)]
-    for turn in range(1, len(picks)):
-        distance = distances(picks[:turn], picks[turn]).min()
-        probability = race.weights[turn] * distance / totals[turn]
-        rows.append((turn, race.point_ids[turn], picks[turn], distance, probability, total_points))
+        run_races(scan, {Model(): race})
+        centers = np.array(race.vectors)
+        totals = _total_mass_per_turn(scan, centers) if race.point_ids else []
+
+    first_no = max(given.numbers.tolist(), default=-1) + 1
+    for pick, (point_id, weight) in enumerate(zip(race.point_ids, race.weights)):
+        turn = given.size + pick
+        distance = distances(centers[:turn], centers[turn]).min() if turn else None
+        chance = (weight * distance if turn else 1) / totals[turn]
+        rows.append((first_no + pick, point_id, centers[turn], distance, chance, int(totals[0])))
     return frame_of_rows(points.sparkSession, rows, _SEED_SCHEMA)
 
 
-def _total_mass_per_turn(scan: SparkScan, picks: np.ndarray) -> dict[int, float]:
+def _total_mass_per_turn(scan: SparkScan, centers: np.ndarray) -> list[float]:
     """One pass for all turns; at the first, every point has mass 1."""
 
     def task_masses(blocks: Blocks) -> Batches:
-        masses = np.zeros(len(picks))
+        masses = np.zeros(len(centers))
         for _, block in blocks:
             masses[0] += block.copies.sum()
             least = np.inf
-            for turn, earlier in enumerate(picks[:-1], start=1):
+            for turn, earlier in enumerate(centers[:-1], start=1):
                 least = np.minimum(least, distances(block.vector, earlier))
                 masses[turn] += block.weight @ least
-        yield to_batch(turn=np.arange(len(picks)), mass=masses)
+        yield to_batch(turn=np.arange(len(centers)), mass=masses)
 
     partials = scan.map(task_masses, "turn bigint, mass double")
-    return dict(partials.groupBy("turn").sum("mass").collect())
+    totals = scan.collect(partials.groupBy("turn").agg(F.expr("sum(mass) AS mass")))
+    return totals.sort_by("turn")["mass"].to_pylist()
 
 
 def seed_many_centers(points: DataFrame, k: int, seed: int = 0, attempts: int = 2) -> DataFrame:
@@ -99,7 +104,7 @@ def distance_weighted_sample(
     """
     require_integer("size", size, 1)
 
-    def task_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def task_candidates(batches: Batches) -> Batches:
         seen = 0.0
         for batch in batches:
             mass = batch["mass"].to_numpy()

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallypoint.arguments import require_fraction
+from tallypoint.arguments import require_fraction, require_percentiles
 from tallypoint.functions.numbers import is_finite
 from tallypoint.functions.words import utf16_length, words
 from tallypoint.operators.words import occurrences
@@ -33,6 +33,7 @@ def approx_quantiles(
 
     Only finite values count. The rank of ``value`` is off by at most ``rank_error * n``.
     """
+    require_percentiles(percentiles)
     require_fraction("rank_error", rank_error)
     shares = [percentile / 100 for percentile in percentiles]
     groups = (

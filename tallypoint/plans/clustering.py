@@ -9,7 +9,7 @@ from tallypoint.jobs.daily_coresets import DailyCoresets
 from tallypoint.jobs.requested_runs import run_requests
 from tallypoint.operators import coreset, features, kmeans, selection
 from tallypoint.operators.words import distinct_documents
-from tallypoint.plans.inputs import SEED, embeddings, unit_points, weighted_points
+from tallypoint.plans.inputs import SEED, center_sets, embeddings, unit_points, weighted_points
 from tallypoint.sources.tables import read_table
 from tallypoint.storage.scratch import scratch_folder
 
@@ -41,6 +41,12 @@ def build_coreset(spark: SparkSession, data_dir: str) -> DataFrame:
     return coreset.build_coreset(points, k=10, parts=64, iterations=3, seed=SEED)
 
 
+def coreset_distortion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every center set scored on the points and on their coreset, to show what the latter loses."""
+    points, sets = unit_points(spark, data_dir), center_sets(spark, data_dir)
+    return coreset.coreset_distortion(points, build_coreset(spark, data_dir), sets)
+
+
 def coreset_kmedian(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five centers for the embeddings, found through a weighted coreset."""
     points = embeddings(spark, data_dir)

@@ -112,7 +112,8 @@ means AS (
     SELECT label, dim, avg(x) AS mean
     FROM (SELECT label, generate_subscripts(vector, 1) AS dim, unnest(vector) AS x FROM points)
     GROUP BY label, dim),
-centroids AS (SELECT label AS nearest_label, list(mean ORDER BY dim) AS center FROM means GROUP BY 1),
+centroids AS (
+    SELECT label AS nearest_label, list(mean ORDER BY dim) AS center FROM means GROUP BY 1),
 assigned AS (
     SELECT label, nearest_label, list_distance(vector, center) AS distance
     FROM points JOIN centroids ON true

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallypoint.functions.numbers import is_finite
-from tallypoint.operators import inventory, numbers, sketches
+from tallypoint.operators import inventory, numbers, ranks, sketches
 from tallypoint.sources.tables import read_table
 
+_PERCENTILES = [1, 25, 50, 75, 99]
+
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "number_values").drop("created_at", "received_at")
@@ -89,7 +91,7 @@ FROM number_values WHERE reading IS NOT NULL GROUP BY dataset_id, value
 
 def cumulative_value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact cumulative distribution of all finite readings."""
-    return numbers.cumulative_distribution(_readings(spark, data_dir), "reading")
+    return ranks.cumulative_distribution(_readings(spark, data_dir), "reading")
 
 
 CUMULATIVE_VALUE_DISTRIBUTION_SQL = """
@@ -116,7 +118,24 @@ FROM finite WHERE maximum > 0 GROUP BY event_type, bin
 """
 
 
+def exact_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five exact percentiles of the finite readings of every dataset."""
+    readings = _readings(spark, data_dir)
+    return ranks.exact_quantiles(readings, "reading", _PERCENTILES, by=["dataset_id"])
+
+
+EXACT_VALUE_QUANTILES_SQL = f"""
+WITH ranked AS (
+    SELECT dataset_id, reading, count(*) OVER (PARTITION BY dataset_id) AS n,
+           row_number() OVER (PARTITION BY dataset_id ORDER BY reading) AS place
+    FROM number_values WHERE isfinite(reading))
+SELECT dataset_id, percentile, n, min(if(reading = 0, 0, reading)) AS value
+FROM ranked JOIN unnest({_PERCENTILES}) AS wanted(percentile) ON 100 * place >= percentile * n
+GROUP BY ALL
+"""
+
+
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five approximate percentiles of the finite readings of every dataset."""
     readings = _readings(spark, data_dir)
-    return sketches.approx_quantiles(readings, "reading", [1, 25, 50, 75, 99], by=["dataset_id"])
+    return sketches.approx_quantiles(readings, "reading", _PERCENTILES, by=["dataset_id"])

@@ -1,9 +1,9 @@
-"""Queries that move the supplied centers to the means of their points."""
+"""Queries that move the supplied centers to the middle of their points."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallypoint.jobs.refinement import Refinement
-from tallypoint.operators import lloyd
+from tallypoint.operators import lloyd, medians
 from tallypoint.operators.centers import coordinates
 from tallypoint.plans.inputs import (
     POINT_DIMENSION,
@@ -129,6 +129,12 @@ FROM (SELECT {_COORDINATES_SQL}, unnest(divisors) AS divisor FROM steps, scale W
 """
 
 
+def median_refine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The base centers after three steps towards geometric medians, none raising the cost."""
+    points, centers = weighted_points(spark, data_dir), center_set(spark, data_dir)
+    return coordinates(medians.median_refine(points, centers, iterations=3))
+
+
 def daily_center_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base centers followed from day to day, each day moving them once."""
     points, centers = weighted_points(spark, data_dir), center_set(spark, data_dir)

@@ -17,6 +17,12 @@ def seed_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     return seeding.seed_centers(weighted_points(spark, data_dir), k=10, seed=SEED)
 
 
+def extend_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five more centers for the base set, drawn where it serves the points badly."""
+    base = center_set(spark, data_dir)
+    return seeding.seed_centers(weighted_points(spark, data_dir), k=5, seed=SEED, existing=base)
+
+
 def seed_many_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two hundred starting centers in three passes over the points."""
     return seeding.seed_many_centers(unit_points(spark, data_dir), k=200, seed=SEED)

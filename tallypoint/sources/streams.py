@@ -23,6 +23,11 @@ def read_document_stream(
     return spark.readStream.options(**_options(files_per_batch)).text(folder).toDF("body")
 
 
-def _options(files_per_batch: int) -> dict[str, int | bool]:
+def _options(files_per_batch: int) -> dict[str, object]:
     require_integer("files_per_batch", files_per_batch, 1)
-    return {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
+    # By default, Spark silently skips a file that was last modified a week before the newest one.
+    return {
+        "maxFilesPerTrigger": files_per_batch,
+        "maxFileAge": "36500d",
+        "recursiveFileLookup": True,
+    }

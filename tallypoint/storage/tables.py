@@ -111,7 +111,8 @@ class PartitionedTable:
     def replace(self, rows: DataFrame, values: Iterable[object] = ()) -> Change:
         """Replace the partitions that occur in ``rows``, and those of ``values`` in any case."""
         folder = self._log.new_folder()
-        rows.selectExpr(*self._schema.names).write.partitionBy(self._partition_by).parquet(str(folder))
+        writer = rows.selectExpr(*self._schema.names).write.partitionBy(self._partition_by)
+        writer.parquet(str(folder))
         prefix = f"{self._partition_by[0]}="
         emptied = {f"{prefix}{value}" for value in values}
         before = self._folder_of_partition

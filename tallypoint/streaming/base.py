@@ -36,7 +36,7 @@ class StreamJob(ABC):
         """The result as of the last finished batch."""
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
-        """Run in the background; ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
+        """Run in the background; ``trigger`` is passed on to ``DataStreamWriter.trigger``."""
         writer = self._writer(stream).option("checkpointLocation", f"{self._store}/checkpoint")
         with session_defaults(self._spark, _STATE_DEFAULTS):
             return (writer.trigger(**trigger) if trigger else writer).start()

@@ -50,7 +50,7 @@ class CoresetStream(FoldingJob):
         return declare_dimension(self._table.read(), self._dimension)
 
     def fit(self, k: int, iterations: int = 10) -> DataFrame:
-        """Centers from the summary alone: ``cluster_no``, ``center``, ``weight``, ``total_points``."""
+        """From the summary alone: ``cluster_no``, ``center``, ``weight``, ``total_points``."""
         with scan_summary(self.read(), self._most_rows) as scan:
             fits = best_fits(scan, [FitSpec(k, iterations, self._seed)])
         centers = frame_of_fits(self._spark, {Model(): fit for fit in fits})

@@ -43,7 +43,7 @@ class LabellingStream(StreamJob):
         return writer.format("parquet").partitionBy("area").option("path", self._output)
 
     def read(self) -> DataFrame:
-        """``line_id``, ``dataset_id``, ``vector``, ``cluster_no`` and ``distance`` of the points."""
+        """``line_id``, ``dataset_id``, ``vector``, ``cluster_no`` and ``distance``."""
         return self._area("points").drop("raw_line", "status")
 
     def quarantine(self) -> DataFrame:

@@ -71,6 +71,20 @@ def lloyd(points, centers, iterations, weights=None):
     return centers
 
 
+def median_steps(points, centers, iterations, weights):
+    centers = np.array(centers, dtype=float)
+    for _ in range(iterations):
+        cluster, distance = nearest(points, centers)
+        for number, center in enumerate(centers):
+            away, on = (cluster == number) & (distance > 0), (cluster == number) & (distance == 0)
+            pulls = weights[away] / distance[away]
+            strength = np.linalg.norm(pulls @ (points[away] - center))
+            if strength > weights[on].sum():
+                target = np.average(points[away], axis=0, weights=pulls)
+                center += (1 - weights[on].sum() / strength) * (target - center)
+    return centers
+
+
 def seed(points, k, random, weights=None):
     picks, least = [points[random.integers(len(points))]], np.inf
     while len(picks) < k:

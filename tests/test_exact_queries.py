@@ -13,6 +13,13 @@ EQUIVALENTS = {
     if (sql := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
 }
 
+# One row per center set, per request, and per coordinate of the five base centers.
+ROWS_WITHOUT_DATA = {
+    "approx_kmedian_objective": 5,
+    "kmedian_requested_runs": 6,
+    "median_refine": 5 * 16,
+}
+
 
 @pytest.fixture
 def given_tables():
@@ -28,7 +35,6 @@ def test_query_equals_its_sql(spark, request, tables, name):
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - EQUIVALENTS.keys()))
 def test_other_queries_accept_empty_tables(spark, empty_tables, name):
-    rows_without_data = {"approx_kmedian_objective": 5, "kmedian_requested_runs": 6}
     rows = QUERIES[name](spark, empty_tables).collect()
-    assert len(rows) == rows_without_data.get(name, 0)
-    assert all(row.objective is None for row in rows)
+    assert len(rows) == ROWS_WITHOUT_DATA.get(name, 0)
+    assert all(row.asDict().get("objective") is None for row in rows)

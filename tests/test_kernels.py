@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from tallypoint.kernels.block import Block, to_finite_matrix
-from tallypoint.kernels.nearest import distances, nearest, ranked_nearest
+from tallypoint.kernels.nearest import CenterSearch, distances, nearest
 from tallypoint.kernels.race import Race
 from tallypoint.kernels.tally import Tally
 from tests import brute_force
@@ -48,7 +48,7 @@ def test_screening_never_changes_the_two_nearest(points, centers, scale, offset)
     points, centers = (points + offset) * scale, (centers + offset) * scale
     every = distances(points[:, None], centers[None])
     ranking = np.argsort(every, axis=1, kind="stable")[:, :2]
-    position, distance = ranked_nearest(points, centers, 2)
+    position, distance = CenterSearch(centers, places=2).ranked(points)
     assert np.array_equal(position.T, ranking)
     assert np.array_equal(distance.T, np.take_along_axis(every, ranking, axis=1))
 

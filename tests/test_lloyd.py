@@ -1,7 +1,10 @@
+import numpy as np
 import pytest
 
 from tallypoint import limits
 from tallypoint.operators import lloyd
+from tallypoint.operators.medians import median_refine
+from tests import brute_force
 from tests.support import assert_rows, center_frame, point_frame, setting
 
 
@@ -60,3 +63,19 @@ def test_normalising_lets_a_small_axis_decide(spark):
         for dim, (divisor, coordinate) in enumerate(zip([1000, 1, 1], center))
     ]
     assert_rows(lloyd.lloyd_on_normalized_points(points, centers, 3), expected)
+
+
+def test_a_median_step_is_held_back_by_the_weight_on_the_center(points, centers):
+    expected = [(2, [0, 4 / 3]), (5, [10, 0]), (9, [100, 100])]
+    assert_rows(median_refine(points, centers, 1), expected)
+
+
+def test_median_steps_lower_the_cost_where_an_outlier_makes_means_raise_it(spark):
+    vectors = np.vstack([np.random.default_rng(0).normal(size=(50, 2)), [[1e4, 0]]])
+    points, centers = point_frame(spark, vectors), center_frame(spark, [[2, 2]])
+
+    def cost(refined):
+        return brute_force.objective(vectors, [row.center for row in refined.collect()])
+
+    costs = [cost(median_refine(points, centers, iterations)) for iterations in range(3)]
+    assert cost(lloyd.lloyd_refine(points, centers, 1)) > costs[0] > costs[1] > costs[2]

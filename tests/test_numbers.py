@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tallypoint import limits
-from tallypoint.operators import numbers
+from tallypoint.operators import numbers, ranks
 from tallypoint.operators.frames import frame_of_rows
 from tests.support import assert_rows, setting
 
@@ -70,11 +70,24 @@ def test_cumulative_counts_run_on_across_the_ranges(spark, distinct):
     readings = [*np.random.default_rng(0).integers(distinct, size=8000).tolist(), *[0] * 4000]
     levels, counts = np.unique(readings, return_counts=True)
     assert_rows(
-        numbers.cumulative_distribution(values(spark, [*readings, nan, inf, None]), "x"),
+        ranks.cumulative_distribution(values(spark, [*readings, nan, inf, None]), "x"),
         zip(levels, counts, counts.cumsum(), counts.cumsum() / 12000),
     )
 
 
+def test_exact_quantiles_of_a_hot_group_a_null_group_and_a_single_value(spark):
+    rows = [*((1, x) for x in range(1, 1001)), (None, 3), (None, 5), (2, 7), (3, nan)]
+    frame = frame_of_rows(spark, rows, "key int, x double")
+    expected = {(1, 1000): [1, 500, 510, 1000], (None, 2): [3, 3, 5, 5], (2, 1): [7, 7, 7, 7]}
+    percentiles = [0, 50, 51, 100]
+    assert_rows(
+        ranks.exact_quantiles(frame, "x", percentiles, by=["key"]),
+        [(key, p, n, x) for (key, n), xs in expected.items() for p, x in zip(percentiles, xs)],
+    )
+    with pytest.raises(ValueError, match="percentiles must be"):
+        ranks.exact_quantiles(frame, "x", [0.5])
+
+
 def test_histogram_edges(spark):
     histogram = numbers.normalized_histogram(values(spark, [-1e-300, -0.0, 4.9, 5, 10]), "x", 2)
     assert_rows(histogram, [(-1, 1, 0.2), (0, 2, 0.4), (1, 2, 0.4)])

@@ -1,4 +1,4 @@
-"""Queries with random draws or estimates, against brute force.
+"""The queries that have no SQL equivalent, against brute force.
 
 Whatever follows from a query's picks is recomputed from them, and the quality of the picks is
 compared with that of independent runs.
@@ -10,7 +10,15 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from tallypoint.plans import assignment, clustering, diagnostics, numbers, seeding, words
+from tallypoint.plans import (
+    assignment,
+    clustering,
+    diagnostics,
+    numbers,
+    refinement,
+    seeding,
+    words,
+)
 from tests import brute_force
 from tests.support import tables_at
 
@@ -75,6 +83,27 @@ def test_seed_centers(spark, data_dir):
         assert 0 < row.probability == pytest.approx(mass[own][0] / mass.sum())
 
 
+def test_extend_centers(spark, data_dir):
+    table = brute_force.point_table(data_dir, weighted=True)
+    centers = brute_force.center_sets(data_dir)["base"]
+    rows = ordered(seeding.extend_centers(spark, data_dir))
+    assert [row.cluster_no - max(centers) for row in rows] == [1, 2, 3, 4, 5]
+    for row in rows:
+        mass = table["weight"] * brute_force.nearest(table["vector"], centers.values())[1]
+        own = table["point_id"] == row.point_id
+        assert row.center == table["vector"][own][0].tolist()
+        assert 0 < row.probability == pytest.approx(mass[own][0] / mass.sum())
+        centers[row.cluster_no] = row.center
+
+
+def test_median_refine(spark, data_dir):
+    table = brute_force.point_table(data_dir, weighted=True)
+    base = list(brute_force.center_sets(data_dir)["base"].values())
+    expected = brute_force.median_steps(table["vector"], base, 3, table["weight"])
+    rows = sorted(refinement.median_refine(spark, data_dir).collect())
+    assert [row.coordinate for row in rows] == pytest.approx(expected.ravel().tolist())
+
+
 def test_seed_many_centers(spark, data_dir, assert_good):
     table = brute_force.point_table(data_dir)
     points, rows = table["vector"], ordered(seeding.seed_many_centers(spark, data_dir))
@@ -155,6 +184,18 @@ def test_build_coreset(spark, data_dir):
             assert centers == pytest.approx(brute_force.lloyd(points, starts, 3))
 
 
+def test_coreset_distortion(spark, data_dir):
+    points, sets = brute_force.point_table(data_dir)["vector"], brute_force.center_sets(data_dir)
+    coreset = clustering.build_coreset(spark, data_dir).collect()
+    rows = clustering.coreset_distortion(spark, data_dir).collect()
+    assert sorted(row.set_name for row in rows) == sorted(sets)
+    for name, *scores in rows:
+        distance = brute_force.nearest(centers_of(coreset), sets[name].values())[1]
+        estimate = np.average(distance, weights=[row.weight for row in coreset])
+        exact = brute_force.objective(points, sets[name].values())
+        assert scores == pytest.approx([len(sets[name]), exact, estimate, estimate / exact])
+
+
 def test_coreset_kmedian(spark, data_dir, assert_good):
     embeddings = (row["embedding"] for row in brute_force.table_rows(data_dir, "embeddings"))
     points = np.array([vector for vector in embeddings if brute_force.is_vector(vector, 64)])
