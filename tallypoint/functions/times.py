@@ -1,5 +1,6 @@
 """UTC days and hours that do not depend on the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -18,6 +19,16 @@ def utc_hour(column: str) -> Column:
     return F.expr(f"timestamp_seconds(floor(unix_seconds(`{column}`) / 3600) * 3600)")
 
 
+def within_utc_days(column: str, days: Iterable[date]) -> Column:
+    """Whether a timestamp falls on one of ``days``, with a range that Parquet can skip by."""
+    numbers = sorted(map(day_number, days))
+    if not numbers:
+        return F.lit(False)
+    start, end = (f"timestamp_seconds({day * 86400})" for day in (numbers[0], numbers[-1] + 1))
+    in_range = F.expr(f"`{column}` >= {start} AND `{column}` < {end}")
+    return in_range & F.unix_date(utc_day(column)).isin(numbers)
+
+
 def day_number(day: date) -> int:
     """Days since 1970-01-01, as ``unix_date`` counts them."""
     return (day - _EPOCH).days

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallypoint.arguments import require_integer
-from tallypoint.functions.times import day_number, utc_day
+from tallypoint.functions.times import day_number, utc_day, within_utc_days
 from tallypoint.operators.fitting import FitSpec
 from tallypoint.operators.kmeans import fit_groups
 from tallypoint.operators.points import declare_dimension, dimension_of
@@ -34,11 +34,10 @@ class DailyCoresets:
     ) -> None:
         """Replace the coresets of ``days``; by default, of every day on which there are points."""
         self._log.require_settings(dimension=dimension_of(points))
-        dated = points.where(f"`{time}` IS NOT NULL").withColumn("day", utc_day(time))
+        dated = points.where(f"`{time}` IS NOT NULL").withColumn("day", F.unix_date(utc_day(time)))
         if days is not None:
-            dated = dated.where(F.col("day").isin(list(days)))
-        numbered = dated.withColumn("day", F.unix_date("day"))
-        coresets = summarize_points(numbered, self._most_rows, seed, by="day")
+            dated = dated.where(within_utc_days(time, days))
+        coresets = summarize_points(dated, self._most_rows, seed, by="day")
         coresets = coresets.withColumn("day", F.date_from_unix_date("day"))
         self._log.commit(self._table.replace(coresets, days or ()))
 

@@ -39,6 +39,12 @@ _TALLY_SCHEMA = (
 )
 _BLOCK_ROWS = 10_000
 
+# Partial results of this many numbers in all are cheaper to collect than to shuffle first.
+_FEW_VALUES = 250_000
+
+# One task combines the leaders of at most this many others directly.
+DIRECT_FAN_IN = 64
+
 # Packed blocks reach Python twice as fast in small Arrow batches as in the default 64 MB.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2MB"}
 
@@ -65,6 +71,7 @@ class TaskScan:
         return cls(list(_blocks_of_rows(points.sort_by("point_id").to_batches(_BLOCK_ROWS))))
 
     def leaders(self, races: Mapping[Model, Race]) -> dict[Model, Block]:
+        """The leading points of each race whose group has points here."""
         found = {}
         for model, block in self._visits(races):
             leaders = races[model].leaders(block)
@@ -76,6 +83,7 @@ class TaskScan:
     def tallies(
         self, centers: Mapping[Model, np.ndarray], previous: np.ndarray | None = None
     ) -> dict[Model, Tally]:
+        """The tally of each model's points against its ``centers``."""
         totals = {model: Tally.empty(vectors) for model, vectors in centers.items()}
         for model, block in self._visits(centers):
             totals[model] = totals[model].plus(Tally.of(block, centers[model], previous))
@@ -98,7 +106,7 @@ class SparkScan:
         self._frame = frame
         self._dimension = dimension
         self._is_packed = is_packed
-        # Counting the tasks of an arbitrary plan would run its shuffles; packed input has none.
+        # Counting the tasks of an arbitrary plan would run its shuffles an extra time.
         self._tasks = frame.rdd.getNumPartitions() if is_packed else None
         self._limit = limits.BROADCAST_VALUES.of(frame)
 
@@ -130,7 +138,7 @@ class SparkScan:
             return result.toArrow()
 
     def leaders(self, races: Mapping[Model, Race]) -> dict[Model, Block]:
-        """The leading points of each race that has any."""
+        """``TaskScan.leaders`` over all tasks. Races make do with fewer to respect the limit."""
         models, row_values = list(races), self._dimension + 5
         self._check_size(sum(len(race.vectors) for race in races.values()))
         for race in races.values():
@@ -143,9 +151,10 @@ class SparkScan:
                 yield to_batch(model=models.index(model), time_left=time_left, **block._asdict())
 
         def combine(partials: DataFrame) -> DataFrame:
-            # Two levels, so that no task receives the leaders of all the others.
-            salts = isqrt(self._tasks or partials.sparkSession.sparkContext.defaultParallelism)
-            for keys in (f"model, pmod(hash(point_id), {salts})", "model"):
+            # Many tasks are combined in two levels, so that none receives the leaders of all.
+            tasks = self._tasks or partials.sparkSession.sparkContext.defaultParallelism
+            salted = f"model, pmod(hash(point_id), {isqrt(tasks)})"
+            for keys in (salted, "model") if tasks > DIRECT_FAN_IN else ("model",):
                 place = f"row_number() OVER (PARTITION BY {keys} ORDER BY time_left, point_id)"
                 partials = partials.withColumn("place", F.expr(place)).where(f"place <= {wanted}")
             return partials
@@ -157,7 +166,7 @@ class SparkScan:
     def tallies(
         self, centers: Mapping[Model, np.ndarray], previous: np.ndarray | None = None
     ) -> dict[Model, Tally]:
-        """The tally of each model's points against its ``centers``."""
+        """``TaskScan.tallies`` over all tasks."""
         models, center_count = list(centers), sum(map(len, centers.values()))
         self._check_size(center_count)
 
@@ -195,7 +204,8 @@ class SparkScan:
         values_per_task: int,
     ) -> Iterator[tuple[Model, pa.Table]]:
         """Collect partial rows, after a combining shuffle unless they are known to be few."""
-        are_few = self._tasks is not None and self._tasks * values_per_task <= self._limit
+        few = min(_FEW_VALUES, self._limit)
+        are_few = self._tasks is not None and self._tasks * values_per_task <= few
         rows = self.collect(partials if are_few else combine(partials))
         for index, members in positions_by_key(rows["model"].to_numpy()):
             yield models[index], rows.take(members)

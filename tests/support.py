@@ -17,9 +17,9 @@ from tallypoint.storage.commits import CommitLog
 
 
 def start_session():
-    """A local session in a time zone far from UTC, so that any use of it shows."""
+    """A local session that retries a task once, in a time zone whose use would show."""
     spark = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.ui.enabled", "false")

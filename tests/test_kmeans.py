@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallypoint import limits
-from tallypoint.operators import kmeans, seeding, selection
+from tallypoint.operators import kmeans, scans, seeding, selection
 from tallypoint.operators.centers import TooManyCenters
 from tests.support import assert_rows, center_frame, point_frame, rows_of, setting
 
@@ -37,11 +37,12 @@ def test_seeding_refuses_k_below_one(cloud):
         seeding.seed_centers(cloud, 0)
 
 
-def test_the_seed_alone_decides_the_result(spark, cloud):
+def test_the_seed_alone_decides_the_result(spark, cloud, monkeypatch):
     expected = rows_of(kmeans.weighted_kmeans(cloud, 5, 2, seed=1))
     assert_rows(kmeans.weighted_kmeans(cloud.repartition(3), 5, 2, seed=1), expected)
+    monkeypatch.setattr(scans, "DIRECT_FAN_IN", 1)
     with setting(spark, limits.BROADCAST_VALUES.setting, 20):
-        assert_rows(kmeans.weighted_kmeans(cloud, 5, 2, seed=1), expected)
+        assert_rows(kmeans.weighted_kmeans(cloud.repartition(9), 5, 2, seed=1), expected)
     assert rows_of(kmeans.weighted_kmeans(cloud, 5, 2, seed=2)) != expected
 
 
