@@ -1,17 +1,13 @@
 """Grouping documents by how they use the most frequent words."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallypoint.operators.assignment import assign_clusters
 from tallypoint.operators.centers import Centers
 from tallypoint.operators.features import document_vectors
-from tallypoint.operators.fitting import FitSpec
-from tallypoint.operators.frames import frame_of_rows
+from tallypoint.operators.fitting import FitSpec, frame_of_fits, rescored
 from tallypoint.operators.points import dimension_of
 from tallypoint.operators.scans import SparkScan
 from tallypoint.operators.summaries import fit_through_summary
-from tallypoint.storage.scratch import cached
 
 
 def cluster_documents(
@@ -23,23 +19,11 @@ def cluster_documents(
     row per center: ``cluster_no``, ``center``, its ``n`` documents, and the overall ``total_docs``
     and ``objective``.
     """
-    spark, spec = documents.sparkSession, FitSpec(k, iterations, seed)
-    with cached(document_vectors(documents, terms)) as vectors:
-        with SparkScan.cached(vectors) as scan:
-            fits = fit_through_summary(scan, [spec])
+    spec, vectors = FitSpec(k, iterations, seed), document_vectors(documents, terms)
+    with SparkScan.cached(vectors) as scan:
+        fits = rescored(scan, fit_through_summary(scan, [spec]))
         centers = Centers.numbered(fits[0].centers if fits else [], dimension_of(vectors))
-        members = assign_clusters(vectors, centers).selectExpr(
-            "point_id AS doc_id", "cluster_no", "distance"
-        )
-        members.write.parquet(output)
-
-    written = spark.read.schema(members.schema).parquet(output)
-    sums = written.groupBy("cluster_no").agg(F.count("*"), F.sum("distance")).collect()
-    sizes = {cluster_no: n for cluster_no, n, _ in sums}
-    total, distance_sum = sum(sizes.values()), sum(distance for _, _, distance in sums)
-    rows = [
-        (cluster_no, center, sizes.get(cluster_no, 0), total, distance_sum / total)
-        for cluster_no, center in zip(*centers)
-    ]
-    schema = "cluster_no int, center array<double>, n bigint, total_docs bigint, objective double"
-    return frame_of_rows(spark, rows, schema)
+        scan.labels(centers).withColumnRenamed("point_id", "doc_id").write.parquet(output)
+    return frame_of_fits(documents.sparkSession, fits).selectExpr(
+        "cluster_no", "center", "n", "total_points AS total_docs", "objective"
+    )

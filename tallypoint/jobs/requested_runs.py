@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallypoint.operators.coreset import fit_through_coresets
 from tallypoint.operators.fitting import FitSpec
 from tallypoint.operators.frames import frame_of_rows
+from tallypoint.operators.kmeans import task_capacity
 from tallypoint.operators.points import count_points
 from tallypoint.storage.commits import CommitLog
 from tallypoint.storage.tables import GrowingTable
@@ -25,6 +26,9 @@ _ARGUMENTS_PATTERN = r"\A *+([+-]?[0-9]++) ++([+-]?[0-9]++) ++([+-]?[0-9]++) *+\
 # Unfinished settings are fetched this many at a time.
 _SETTINGS_PER_FETCH = 64
 
+# Large runs go one at a time, since each holds its own shuffled or cached copy of the points.
+_SMALL_RUNS_AT_ONCE = 4
+
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Read each ``arg_line`` as ``k``, ``parts`` and ``iterations``; all null if it is invalid.
@@ -42,9 +46,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def run_requests(
-    requests: DataFrame, points: DataFrame, store: str, seed: int = 0, concurrency: int = 4
-) -> DataFrame:
+def run_requests(requests: DataFrame, points: DataFrame, store: str, seed: int = 0) -> DataFrame:
     """Run every valid request whose result is not in ``store`` yet, and report all requests.
 
     One row per ``run_id``: ``status`` (``done`` or ``refused``), the three arguments,
@@ -58,7 +60,7 @@ def run_requests(
         specs_by_parts = defaultdict(list)
         for k, parts, iterations in unfinished:
             specs_by_parts[parts].append(FitSpec(k, iterations, seed))
-        runs.run_all(specs_by_parts, concurrency)
+        runs.run_all(specs_by_parts)
         if len(unfinished) < _SETTINGS_PER_FETCH:
             break
     return parsed.join(runs.read(), _SETTING, "left").selectExpr(
@@ -80,10 +82,13 @@ class _StoredRuns:
     def read(self) -> DataFrame:
         return self._results.read()
 
-    def run_all(self, specs_by_parts: dict[int, list[FitSpec]], concurrency: int) -> None:
+    def run_all(self, specs_by_parts: dict[int, list[FitSpec]]) -> None:
         """A failure is raised only after the other runs have finished and been stored."""
-        with ThreadPoolExecutor(concurrency) as pool:
-            in_session = inheritable_thread_target(self._points.sparkSession)
+        spark = self._points.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        fills_cluster = self._total > cores * task_capacity(self._points)
+        in_session = inheritable_thread_target(spark)
+        with ThreadPoolExecutor(1 if fills_cluster else _SMALL_RUNS_AT_ONCE) as pool:
             started = [pool.submit(in_session(self._run), *item) for item in specs_by_parts.items()]
         for future in started:
             future.result()

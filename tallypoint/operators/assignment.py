@@ -44,7 +44,26 @@ def assign_clusters(
     return assigned if held.size else assigned.where("false")
 
 
-def _match(centers: Centers, prefixes: Sequence[str]) -> Column:
+def assign_twice(points: DataFrame, first: DataFrame, second: DataFrame) -> DataFrame:
+    """Add two structs of ``cluster_no`` and ``distance``, named ``first`` and ``second``.
+
+    Sets that can be broadcast share one transfer of the vectors to Python. If either set is
+    empty, there are no rows.
+    """
+    sets = {"first": first, "second": second}
+    try:
+        held = {name: collect_centers(centers) for name, centers in sets.items()}
+    except TooManyCenters:
+        for name, centers in sets.items():
+            points = assign_clusters(points, centers).selectExpr(
+                "* EXCEPT (cluster_no, distance)", f"struct(cluster_no, distance) AS {name}"
+            )
+        return points
+    assigned = points.withColumns({name: _match(centers) for name, centers in held.items()})
+    return assigned.where(F.lit(all(centers.size for centers in held.values())))
+
+
+def _match(centers: Centers, prefixes: Sequence[str] = ("",)) -> Column:
     """A struct with a ``cluster_no`` and a ``distance`` for each place, named by its prefix."""
     schema = ", ".join(f"{prefix}cluster_no int, {prefix}distance double" for prefix in prefixes)
     if not centers.size:

@@ -29,7 +29,7 @@ class Shortlists:
     def __init__(self, centers: np.ndarray):
         ones = np.ones(len(centers), dtype=np.int64)
         scan = TaskScan([(0, Block(np.arange(len(centers)), ones, ones, centers))])
-        (cells,) = fit_models(scan, runs_of([FitSpec(isqrt(len(centers)), iterations=5)])).values()
+        (cells,) = fit_models(scan, runs_of([FitSpec(isqrt(len(centers)), iterations=5)]))
         self._anchors = CenterSearch(cells.centers)
         self._members, self._reach = [], []
         length = _OVERLAP * isqrt(len(centers))

@@ -126,34 +126,38 @@ def fit_through_coresets(
     ``most_points`` is an upper bound on the number of points, copies included.
     """
     stopwatch = stopwatch or Stopwatch()
-    parted = split_into_parts(points, parts, specs[0].seed)
-    mean_part = most_points / parts
-    # Ten standard deviations above the mean: no random part is larger, so none need be counted.
-    parts_are_small = mean_part + 10 * sqrt(mean_part) + 30 <= task_capacity(points)
     with ExitStack() as held:
         with stopwatch.step("summarising"):
-            if parts_are_small:
-                part_fits = fit_in_tasks(parted, ["part_no"], specs)
-            else:
-                part_fits = fit_groups(parted, "part_no", specs)
-            coresets = part_fits.where("weight > 0").selectExpr(
-                "run_no",
-                "shiftleft(bigint(part_no), 32) + cluster_no AS point_id",
-                "center AS vector",
-                "weight",
-            )
-            coresets = declare_dimension(coresets, dimension_of(points))
+            coresets = _coresets_by_run(points, specs, parts, most_points)
             most_rows = sum(min(spec.k * parts, most_points) for spec in specs)
             scan = held.enter_context(scan_summary(coresets, most_rows, "run_no"))
         with stopwatch.step("final fit"):
             models = {Model(group=run): spec.reseeded("final") for run, spec in enumerate(specs)}
-            fits = list(fit_models(scan, models).values())
+            fits = fit_models(scan, models)
     with stopwatch.step("scoring"):
         return rescored(SparkScan.once(points), fits)
 
 
+def _coresets_by_run(
+    points: DataFrame, specs: Sequence[FitSpec], parts: int, most_points: int
+) -> DataFrame:
+    """The weighted centers of all parts as a point frame, with the ``run_no`` of their spec."""
+    mean_part = most_points / parts
+    # Ten standard deviations above the mean: no random part is larger, so none need be counted.
+    parts_are_small = mean_part + 10 * sqrt(mean_part) + 30 <= task_capacity(points)
+    fit_parts = fit_in_tasks if parts_are_small else fit_groups
+    centers = fit_parts(split_into_parts(points, parts, specs[0].seed), "part_no", specs)
+    coresets = centers.where("weight > 0").selectExpr(
+        "run_no",
+        "shiftleft(bigint(part_no), 32) + cluster_no AS point_id",
+        "center AS vector",
+        "weight",
+    )
+    return declare_dimension(coresets, dimension_of(points))
+
+
 def frame_of_coreset_fit(points: DataFrame, fits: list[Fit], parts: int) -> DataFrame:
     """The result of ``coreset_kmedian``, from its fit if there is one."""
-    return frame_of_fits(points.sparkSession, {Model(): fit for fit in fits}).selectExpr(
+    return frame_of_fits(points.sparkSession, fits).selectExpr(
         "cluster_no", "center", "n", f"int({parts}) AS parts", "total_points", "objective"
     )

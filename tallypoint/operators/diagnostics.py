@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallypoint.arguments import require_integer
 from tallypoint.functions.vectors import vector_sum
-from tallypoint.operators.assignment import assign_clusters
+from tallypoint.operators.assignment import assign_clusters, assign_twice
 from tallypoint.operators.frames import GroupTotals
 from tallypoint.operators.points import declare_dimension, dimension_of
 from tallypoint.storage.scratch import checkpointed
@@ -71,16 +71,14 @@ def cluster_migration(points: DataFrame, base: DataFrame, alt: DataFrame) -> Dat
     Per ``base_cluster`` and ``alt_cluster``: ``n``, its ``share`` of the base cluster, and the mean
     ``base_distance`` and ``alt_distance``.
     """
-    before = assign_clusters(points, base).selectExpr(
-        "vector", "cluster_no AS base_cluster", "distance AS base_distance"
-    )
     flows = (
-        assign_clusters(before, alt)
-        .groupBy("base_cluster", F.expr("cluster_no AS alt_cluster"))
+        assign_twice(points, base, alt)
+        .selectExpr("*", "first.cluster_no AS base_cluster", "second.cluster_no AS alt_cluster")
+        .groupBy("base_cluster", "alt_cluster")
         .agg(
             F.expr("count(*) AS n"),
-            F.expr("avg(base_distance) AS base_distance"),
-            F.expr("avg(distance) AS alt_distance"),
+            F.expr("avg(first.distance) AS base_distance"),
+            F.expr("avg(second.distance) AS alt_distance"),
         )
     )
     share = "n / sum(n) OVER (PARTITION BY base_cluster) AS share"

@@ -53,6 +53,7 @@ class FitSpec:
 class Fit(NamedTuple):
     """A finished model: its picks, its centers, and the tally of its points against those."""
 
+    model: Model
     start_point_ids: np.ndarray
     start_points: np.ndarray
     centers: np.ndarray
@@ -62,10 +63,10 @@ class Fit(NamedTuple):
     def weighted_distance(self) -> float:
         return float(self.tally.weighted_distance_sum.sum())
 
-    def to_batch(self, run_no: int) -> pa.RecordBatch:
+    def to_batch(self) -> pa.RecordBatch:
         """A row of ``FIT_SCHEMA`` per center; ``centroid`` is the mean of the points nearest it."""
         return to_batch(
-            run_no=np.int32(run_no),
+            run_no=np.int32(self.model.run),
             cluster_no=np.arange(len(self.centers), dtype=np.int32),
             start_point_id=self.start_point_ids,
             start_point=self.start_points,
@@ -111,19 +112,19 @@ def refine_models(
     return centers
 
 
-def fit_models(scan: Scan, specs: Mapping[Model, FitSpec]) -> dict[Model, Fit]:
-    """Seed, refine and score every model that has points."""
+def fit_models(scan: Scan, specs: Mapping[Model, FitSpec]) -> list[Fit]:
+    """Seed, refine and score every model that has points, in the order of ``specs``."""
     races = {model: Race(spec.k, spec.seed) for model, spec in specs.items()}
     run_races(scan, races)
     starts = {model: np.array(race.vectors) for model, race in races.items() if race.vectors}
     centers = refine_models(scan, starts, specs)
-    return {
-        model: Fit(np.array(races[model].point_ids), starts[model], centers[model], tally)
+    return [
+        Fit(model, np.array(races[model].point_ids), starts[model], centers[model], tally)
         for model, tally in scan.tallies(centers).items()
-    }
+    ]
 
 
-def fit_points(points: DataFrame, specs: Sequence[FitSpec]) -> dict[Model, Fit]:
+def fit_points(points: DataFrame, specs: Sequence[FitSpec]) -> list[Fit]:
     """Fit every spec to all points, which are cached where they lie and never shuffled."""
     with SparkScan.cached(points) as scan:
         return fit_models(scan, runs_of(specs))
@@ -136,13 +137,13 @@ def rescored(scan: Scan, fits: Sequence[Fit]) -> list[Fit]:
     return [fit._replace(tally=tally) for fit, tally in zip(fits, tallies)]
 
 
-def frame_of_fits(spark: SparkSession, fits: Mapping[Model, Fit]) -> DataFrame:
+def frame_of_fits(spark: SparkSession, fits: Sequence[Fit]) -> DataFrame:
     """The rows of ``FIT_SCHEMA`` for all ``fits``, each with its model's ``group_no``."""
     schema = f"{FIT_SCHEMA}, group_no bigint"
     if not fits:
         return frame_of_rows(spark, [], schema)
     batches = [
-        fit.to_batch(model.run).append_column("group_no", pa.repeat(model.group, len(fit.centers)))
-        for model, fit in fits.items()
+        fit.to_batch().append_column("group_no", pa.repeat(fit.model.group, len(fit.centers)))
+        for fit in fits
     ]
     return spark.createDataFrame(pa.Table.from_batches(batches), schema)

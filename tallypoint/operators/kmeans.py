@@ -57,36 +57,37 @@ def fit_groups(points: DataFrame, key: str, specs: Sequence[FitSpec]) -> DataFra
     Both ways make the same picks.
     """
     points = point_columns(points, key)
-    large = points.groupBy(key).count().where(f"count > {task_capacity(points)}").select(key)
-    center_values = sum(spec.k for spec in specs) * dimension_of(points)
+    capacity, center_values = task_capacity(points), sum(s.k for s in specs) * dimension_of(points)
     wave_size = min(limits.BROADCAST_VALUES.of(points) // center_values, _MAX_GROUPS_PER_WAVE) or 1
-    groups = [row[key] for row in large.take(wave_size + 1)]
-    if not groups:
-        return fit_in_tasks(points, [key], specs)
-    if None in groups:
+    sizes = points.groupBy(key).count()
+    largest = sizes.orderBy(F.desc("count")).take(wave_size + 1)
+    large = [group for group, count in largest if count > capacity]
+    if not large:
+        return fit_in_tasks(points, key, specs)
+    if None in large:
         raise ValueError(f"too many points have a null {key}")
-    if len(groups) > wave_size:
-        return _fit_in_waves(points, key, specs, ceil(2 * large.count() / wave_size))
-    is_large = F.expr(f"(`{key}` IN ({', '.join(map(str, groups))})) IS TRUE")
-    return fit_in_tasks(points.where(~is_large), [key], specs).unionByName(
-        _fit_in_passes(points.where(is_large), key, groups, specs)
-    )
+    if len(large) > wave_size:
+        half_full_waves = ceil(2 * sizes.where(f"count > {capacity}").count() / wave_size)
+        return _fit_in_waves(points, key, specs, half_full_waves)
+    is_large = F.expr(f"(`{key}` IN ({', '.join(map(str, large))})) IS TRUE")
+    fits = _fit_in_passes(points.where(is_large), key, large, specs)
+    if len(large) == len(largest):
+        return fits
+    return fits.unionByName(fit_in_tasks(points.where(~is_large), key, specs))
 
 
-def fit_in_tasks(points: DataFrame, keys: Sequence[str], specs: Sequence[FitSpec]) -> DataFrame:
+def fit_in_tasks(points: DataFrame, key: str, specs: Sequence[FitSpec]) -> DataFrame:
     """``fit_groups`` for groups that the caller knows to be within ``task_capacity``."""
 
-    def fit_group(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
-        own_specs = [spec.reseeded(*(value.as_py() for value in key)) for spec in specs]
-        fits = fit_models(TaskScan.of_table(members), runs_of(own_specs))
-        rows = pa.Table.from_batches([fit.to_batch(model.run) for model, fit in fits.items()])
-        for name, value in zip(keys, key):
-            rows = rows.append_column(name, pa.repeat(value, rows.num_rows))
-        return rows
+    def fit_group(members: pa.Table) -> pa.Table:
+        group = members[key][0]
+        own_specs = [spec.reseeded(group.as_py()) for spec in specs]
+        fits = fit_models(TaskScan.of_table(members.drop_columns(key)), runs_of(own_specs))
+        rows = pa.Table.from_batches([fit.to_batch() for fit in fits])
+        return rows.append_column(key, pa.repeat(group, rows.num_rows))
 
-    points = point_columns(points, *keys)
-    schema = f"{FIT_SCHEMA}, {points.select(*keys).schema.toNullable().toDDL()}"
-    return points.groupBy(*keys).applyInArrow(fit_group, schema)
+    schema = f"{FIT_SCHEMA}, `{key}` {dict(points.dtypes)[key]}"
+    return point_columns(points, key).groupBy(key).applyInArrow(fit_group, schema)
 
 
 def _fit_in_passes(
@@ -95,7 +96,7 @@ def _fit_in_passes(
     models = {}
     for group in groups:
         models |= runs_of([spec.reseeded(group) for spec in specs], group)
-    with SparkScan.cached(points, f"`{key}`") as scan:
+    with SparkScan.cached(points, f"`{key}`", len(groups)) as scan:
         fits = frame_of_fits(points.sparkSession, fit_models(scan, models))
     group = F.col("group_no").cast(points.schema[key].dataType)
     return fits.withColumn("group_no", group).withColumnRenamed("group_no", key)

@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from tallypoint import limits
 from tallypoint.functions.vectors import vector_sum
 from tallypoint.kernels.block import Block, positions_by_key, to_batch, to_matrix
+from tallypoint.kernels.nearest import nearest
 from tallypoint.kernels.race import Race
 from tallypoint.kernels.tally import Tally
-from tallypoint.operators.centers import TooManyCenters
+from tallypoint.operators.centers import Centers, TooManyCenters
 from tallypoint.operators.points import dimension_of, point_columns
 from tallypoint.settings import session_defaults
 from tallypoint.storage import scratch
@@ -38,6 +39,7 @@ _TALLY_SCHEMA = (
     "weighted_distance_sum double, squared_error double, vector_sum array<double>"
 )
 _BLOCK_ROWS = 10_000
+_UNSORTED_GROUPS = 4
 
 # Partial results of this many numbers in all are cheaper to collect than to shuffle first.
 _FEW_VALUES = 250_000
@@ -122,9 +124,11 @@ class SparkScan:
 
     @classmethod
     @contextmanager
-    def cached(cls, points: DataFrame, group: str | None = None) -> Iterator[SparkScan]:
-        """For several passes, over a packed copy that is cached where the points were read."""
-        with scratch.cached(pack(points, group)) as packed:
+    def cached(
+        cls, points: DataFrame, group: str | None = None, groups: int | None = None
+    ) -> Iterator[SparkScan]:
+        """For several passes, over the result of ``pack``, cached where the points were read."""
+        with scratch.cached(pack(points, group, groups)) as packed:
             yield cls.of_packed(packed, dimension_of(points))
 
     def map(self, function: Callable[[Blocks], Batches], schema: str) -> DataFrame:
@@ -192,6 +196,19 @@ class SparkScan:
             totals[model] = partial.summed_at(rows["position"].to_numpy(), centers[model])
         return totals
 
+    def labels(self, centers: Centers) -> DataFrame:
+        """``point_id``, ``cluster_no`` and ``distance``, as ``assign_clusters`` gives them."""
+        numbers, vectors = centers
+
+        def task_labels(blocks: Blocks) -> Batches:
+            for _, block in blocks:
+                position, distance = nearest(block.vector, vectors)
+                cluster_no = numbers[position]
+                yield to_batch(point_id=block.point_id, cluster_no=cluster_no, distance=distance)
+
+        labels = self.map(task_labels, "point_id bigint, cluster_no int, distance double")
+        return labels if centers.size else labels.limit(0)
+
     def _check_size(self, center_count: int) -> None:
         if center_count * self._dimension > self._limit:
             raise TooManyCenters(self._limit // self._dimension)
@@ -227,8 +244,12 @@ def scan_summary(summary: DataFrame, most_rows: int, group: str | None = None) -
             yield scan
 
 
-def pack(points: DataFrame, group: str | None = None) -> DataFrame:
-    """Points as one row of raw arrays per block, which NumPy can read without conversion."""
+def pack(points: DataFrame, group: str | None = None, groups: int | None = None) -> DataFrame:
+    """Points as one row of raw arrays per block, which NumPy can read without conversion.
+
+    A block holds one group. Unless the number of ``groups`` is known to be small, each task sorts
+    its points by group so that blocks stay large.
+    """
 
     def pack_blocks(batches: Batches) -> Batches:
         for group_no, block in _blocks_of_rows(batches):
@@ -236,7 +257,7 @@ def pack(points: DataFrame, group: str | None = None) -> DataFrame:
             yield pa.record_batch({"group_no": [group_no], **arrays})
 
     rows = _grouped_rows(points, group)
-    if group:
+    if group and (groups is None or groups > _UNSORTED_GROUPS):
         rows = rows.sortWithinPartitions("group_no")
     return rows.mapInArrow(pack_blocks, PACKED_SCHEMA)
 

@@ -78,7 +78,7 @@ def seed_many_centers(points: DataFrame, k: int, seed: int = 0, attempts: int =
     spec = FitSpec(k, 0, seed)
     with SparkScan.cached(points) as scan:
         fits = best_fits(scan, [spec], attempts)
-    return frame_of_fits(points.sparkSession, {Model(): fit for fit in fits}).selectExpr(
+    return frame_of_fits(points.sparkSession, fits).selectExpr(
         "cluster_no", "start_point_id AS point_id", "center", "total_points", "objective"
     )
 

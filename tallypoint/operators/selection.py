@@ -20,18 +20,18 @@ def best_of_restarts(
     One row per ``run_no``: ``start_point_ids``, ``centers``, ``total_points``, ``objective`` and
     whether it is the ``best``, the earliest on ties.
     """
-    fits = list(fit_points(points, FitSpec(k, iterations, seed).restarted(restarts)).values())
+    fits = fit_points(points, FitSpec(k, iterations, seed).restarted(restarts))
     best = min(fits, key=lambda fit: fit.tally.objective, default=None)
     rows = [
         (
-            run_no,
+            fit.model.run,
             fit.start_point_ids,
             fit.centers.tolist(),
             fit.tally.n.sum(),
             fit.tally.objective,
             fit is best,
         )
-        for run_no, fit in enumerate(fits)
+        for fit in fits
     ]
     schema = (
         "run_no int, start_point_ids array<bigint>, centers array<array<double>>, "
@@ -78,7 +78,7 @@ def holdout_scores(
     is_test = f"{micros} > {newest - latest // timedelta(microseconds=1)}"
 
     rows = []
-    with SparkScan.cached(dated, group=is_test) as scan:
+    with SparkScan.cached(dated, group=is_test, groups=2) as scan:
         for fit in fit_through_summary(scan, [FitSpec(k, iterations, seed)], group=0):
             both = {Model(group=0): fit.centers, Model(group=1): fit.centers}
             train, test = scan.tallies(both).values()

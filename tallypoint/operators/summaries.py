@@ -37,7 +37,7 @@ def summarize_points(
 def best_fits(scan: Scan, specs: Sequence[FitSpec], restarts: int = 5) -> list[Fit]:
     """For each spec, the restart with the least weighted distance; nothing without points."""
     attempts = [attempt for spec in specs for attempt in spec.restarted(restarts)]
-    fits = list(fit_models(scan, runs_of(attempts)).values())
+    fits = fit_models(scan, runs_of(attempts))
     return [
         min(fits[first : first + restarts], key=lambda fit: fit.weighted_distance)
         for first in range(0, len(fits), restarts)
@@ -53,6 +53,6 @@ def fit_through_summary(scan: Scan, specs: Sequence[FitSpec], group: int = 0) ->
     reduced = fit_models(scan, runs_of([FitSpec(rows, 0, specs[0].seed)], group))
     summary = [
         Block(fit.start_point_ids, fit.tally.n, fit.tally.weight, fit.tally.centroids(fit.centers))
-        for fit in reduced.values()
+        for fit in reduced
     ]
     return best_fits(TaskScan([(0, block) for block in summary]), specs)

@@ -11,8 +11,8 @@ EMBEDDING_DIMENSION = 64
 SEED = 42
 
 # Stored bytes that are worth a task of their own, by how much work each byte takes.
-HEAVY_WORK = 2**19
-LIGHT_WORK = 2**22
+HEAVY_WORK = 2**18
+LIGHT_WORK = 2**20
 
 
 def corpus(spark: SparkSession, data_dir: str) -> DataFrame:

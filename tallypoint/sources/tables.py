@@ -6,7 +6,6 @@ from tallypoint.storage.paths import SharedPath
 
 _TIMES = "created_at timestamp_ltz, received_at timestamp_ltz"
 
-# The first column of each table identifies its rows.
 SCHEMAS = {
     "number_lines": f"line_id bigint, dataset_id bigint, raw_line string, {_TIMES}",
     "number_values": f"value_id bigint, dataset_id bigint, reading double, {_TIMES}",
@@ -23,6 +22,13 @@ SCHEMAS = {
     "events": "event_id bigint, event_type string, value double",
 }
 
+_UNIQUE_IDS = {
+    "number_values": "value_id",
+    "weighted_points": "point_id",
+    "documents": "doc_id",
+    "embeddings": "vec_id",
+}
+
 
 def read_table(
     spark: SparkSession, folder: str, name: str, bytes_per_task: int | None = None
@@ -38,9 +44,11 @@ def read_table(
     if bytes_per_task is None:
         return table
     tasks = min(spark.sparkContext.defaultParallelism, path.size() // bytes_per_task)
-    if tasks > 2 and _has_fewer_row_groups(table, tasks // 2):
-        return table.repartition(tasks)
-    return table
+    if tasks <= 2 or not _has_fewer_row_groups(table, tasks // 2):
+        return table
+    # Dealing rows out in turn costs a sort, which hashing a unique id avoids.
+    unique_id = _UNIQUE_IDS.get(name)
+    return table.repartition(tasks, unique_id) if unique_id else table.repartition(tasks)
 
 
 def _has_fewer_row_groups(table: DataFrame, most: int) -> bool:

@@ -2,11 +2,11 @@
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallypoint.arguments import require_fraction
 from tallypoint.kernels.race import Race, derive_seed
 from tallypoint.kernels.tally import Tally
-from tallypoint.operators.assignment import assign_clusters
 from tallypoint.operators.centers import Centers, collect_centers
 from tallypoint.operators.fitting import FitSpec, frame_of_fits, run_races
 from tallypoint.operators.points import (
@@ -53,7 +53,7 @@ class CoresetStream(FoldingJob):
         """From the summary alone: ``cluster_no``, ``center``, ``weight``, ``total_points``."""
         with scan_summary(self.read(), self._most_rows) as scan:
             fits = best_fits(scan, [FitSpec(k, iterations, self._seed)])
-        centers = frame_of_fits(self._spark, {Model(): fit for fit in fits})
+        centers = frame_of_fits(self._spark, fits)
         return centers.select("cluster_no", "center", "weight", "total_points")
 
 
@@ -87,14 +87,14 @@ class AdaptiveKMeansStream(FoldingJob):
 
     def _fold(self, batch: DataFrame, batch_no: int) -> Change:
         current = self._current_centers()
-        labels = assign_clusters(batch, current).selectExpr("*", f"{batch_no}L AS batch_no")
-        change = self._labels.add(labels)
-        if not current.size:
-            return change
-        scan = SparkScan.once(declare_dimension(batch, current.dimension))
-        (tally,) = scan.tallies({Model(): current.vectors}).values()
-        vectors, weights = self._blended(current.vectors, tally)
-        self._reseed_dying(scan, vectors, weights, derive_seed(self._seed, batch_no))
+        with SparkScan.cached(declare_dimension(batch, current.dimension)) as scan:
+            labels = scan.labels(current).withColumn("batch_no", F.lit(batch_no).cast("bigint"))
+            change = self._labels.add(labels)
+            if not current.size:
+                return change
+            (tally,) = scan.tallies({Model(): current.vectors}).values()
+            vectors, weights = self._blended(current.vectors, tally)
+            self._reseed_dying(scan, vectors, weights, derive_seed(self._seed, batch_no))
         return change.with_state(centers=vectors.tolist(), weights=weights.tolist())
 
     def _blended(self, vectors: np.ndarray, tally: Tally) -> tuple[np.ndarray, np.ndarray]:

@@ -59,6 +59,14 @@ def test_sets_are_scored_together_or_one_by_one(spark, limit):
     assert_rows(scores, [("pair", 2, 4, 1.0), ("single", 1, 4, 26**0.5)])
 
 
+@pytest.mark.parametrize("limit", [2, 1000])
+def test_migration_between_small_or_paged_sets(spark, limit):
+    base, alt = center_frame(spark, [[5, 1]]), center_frame(spark, [[0, 0], [10, 2]])
+    with setting(spark, limits.BROADCAST_VALUES.setting, limit):
+        flows = diagnostics.cluster_migration(point_frame(spark, SQUARE), base, alt)
+    assert_rows(flows, [(0, alt_cluster, 2, 0.5, 26**0.5, 1.0) for alt_cluster in (0, 1)])
+
+
 def test_invalid_vectors_are_left_out(spark):
     points = valid_vectors(raw_points(spark, [[1.0, 2.0], *INVALID_VECTORS]), 2)
     assert_rows(points, [(0, [1.0, 2.0])])

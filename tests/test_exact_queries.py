@@ -1,10 +1,12 @@
 """Every query that has an SQL equivalent, against DuckDB."""
 
+import inspect
 import sys
 
 import pytest
 
 from tallypoint.cli import QUERIES
+from tests.odd_tables import write_odd_tables
 from tests.support import assert_matches_sql, tables_at
 
 EQUIVALENTS = {
@@ -13,6 +15,10 @@ EQUIVALENTS = {
     if (sql := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
 }
 
+QUERIES_OF_GIVEN_CENTERS = [
+    name for name, query in QUERIES.items() if "center_set" in inspect.getsource(query)
+]
+
 # One row per center set, per request, and per coordinate of the five base centers.
 ROWS_WITHOUT_DATA = {
     "approx_kmedian_objective": 5,
@@ -38,3 +44,8 @@ def test_other_queries_accept_empty_tables(spark, empty_tables, name):
     rows = QUERIES[name](spark, empty_tables).collect()
     assert len(rows) == ROWS_WITHOUT_DATA.get(name, 0)
     assert all(row.asDict().get("objective") is None for row in rows)
+
+
+@pytest.mark.parametrize("name", QUERIES_OF_GIVEN_CENTERS)
+def test_no_centers_give_no_rows(spark, tmp_path, name):
+    assert QUERIES[name](spark, write_odd_tables(tmp_path, center_sets=[])).collect() == []

@@ -44,7 +44,9 @@ def test_top_rows_are_trimmed_before_the_shuffle(plan_of, name):
     assert re.search("WindowGroupLimit.*Partial", plan_of(name))
 
 
-@pytest.mark.parametrize("name", ["kmedian_objective", "approx_distance_quantiles"])
+@pytest.mark.parametrize(
+    "name", ["kmedian_objective", "approx_distance_quantiles", "cluster_migration"]
+)
 def test_distances_are_computed_once(plan_of, name):
     assert plan_of(name).count("ArrowEvalPython") == 1
 
