@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallypoint import limits
 from tallypoint.operators.numbers import normalize_counts
 from tallypoint.operators.words import term_frequencies
 from tallypoint.sources.text_files import parse_numbers
@@ -53,8 +54,11 @@ class StoredCounts(ABC):
         if self._ledger.is_new:
             return rows
         # Ids tend to rise with time, so this range lets Parquet skip most of a long ledger.
-        ((lowest, highest),) = load.selectExpr(f"min({key})", f"max({key})").collect()
+        ((lowest, highest, size),) = load.agg(F.min(key), F.max(key), F.count(key)).collect()
         known = self._ledger.read().where(F.col(key).between(lowest, highest))
+        if self._ledger.is_large and size <= limits.BROADCAST_VALUES.of(load):
+            # A small load filters the ledger where it lies, instead of having it shuffled.
+            known = known.join(F.broadcast(load.select(key)), key, "left_semi")
         return rows.join(known, key, "left_anti")
 
 

@@ -32,11 +32,14 @@ def seed_centers(
 
     One row per pick: ``cluster_no``, ``point_id``, ``center``, the ``distance`` to the nearest
     earlier pick, the ``probability`` it had, and ``total_points``. Picking stops early when no
-    mass is left. ``existing`` centers count as earlier picks, and their numbers are continued.
+    mass is left. ``existing`` centers count as earlier picks, and their numbers are continued;
+    as with all given centers, an empty set of them gives no rows.
     """
     require_integer("k", k, 1)
     nothing = Centers.numbered([], dimension_of(points))
     given = nothing if existing is None else collect_centers(existing)
+    if existing is not None and not given.size:
+        return frame_of_rows(points.sparkSession, [], _SEED_SCHEMA)
     race, rows = Race(given.size + k, seed, given.vectors), []
     with SparkScan.cached(points) as scan:
         run_races(scan, {Model(): race})

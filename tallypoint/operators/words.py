@@ -28,7 +28,13 @@ def occurrences(documents: DataFrame, *keep: str) -> DataFrame:
 
 def tokenize(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``pos`` from 0 and ``word`` for every word of every document."""
-    return documents.select("doc_id", F.posexplode(words("body")).alias("pos", "word"))
+    return _tokens_or_null(documents).where("pos IS NOT NULL")
+
+
+def _tokens_or_null(documents: DataFrame) -> DataFrame:
+    """Like ``tokenize``, with one row of nulls for a document without words."""
+    texts = documents.select("doc_id", words("body").alias("words"))
+    return texts.selectExpr("doc_id", "posexplode_outer(words) AS (pos, word)")
 
 
 def word_count(documents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -77,8 +83,7 @@ def document_statistics(documents: DataFrame) -> DataFrame:
     ``sum_of_squares`` and ``avg_length``. A document without words has two zeros and three nulls.
     """
     counts = (
-        documents.select("doc_id", words("body").alias("words"))
-        .selectExpr("doc_id", "explode_outer(words) AS word")
+        _tokens_or_null(documents)
         .groupBy("doc_id", "word")
         .agg(F.expr("nullif(count(word), 0) AS n"))
     )

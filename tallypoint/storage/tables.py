@@ -37,6 +37,10 @@ class GrowingTable:
     def is_new(self) -> bool:
         return not self._segments
 
+    @property
+    def is_large(self) -> bool:
+        return sum(segment["bytes"] for segment in self._segments) > SMALL_SEGMENT_BYTES
+
     def read(self) -> DataFrame:
         rows = self._scan(self._segments)
         return self._merged(rows) if len(self._segments) > 1 else rows

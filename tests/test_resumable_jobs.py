@@ -11,6 +11,7 @@ from tallypoint.jobs.daily_coresets import DailyCoresets
 from tallypoint.jobs.refinement import Refinement
 from tallypoint.jobs.stored_counts import StoredValueCounts, StoredWordCounts
 from tallypoint.operators.frames import frame_of_rows
+from tallypoint.storage import tables
 from tallypoint.storage.commits import CommitLog
 from tests import brute_force
 from tests.support import Stopped, assert_rows, center_frame, point_frame, rows_of, stop_at_commit
@@ -18,7 +19,9 @@ from tests.support import Stopped, assert_rows, center_frame, point_frame, rows_
 CLOUD = np.random.default_rng(0).normal(size=(300, 2))
 
 
-def test_each_document_counts_once_across_loads_stops_and_repeats(spark, store):
+@pytest.mark.parametrize("small_bytes", [2**20, 0], ids=["small store", "large store"])
+def test_each_document_counts_once_across_stops_and_repeats(spark, store, monkeypatch, small_bytes):
+    monkeypatch.setattr(tables, "SMALL_SEGMENT_BYTES", small_bytes)
     schema = "doc_id bigint, body string"
     first = frame_of_rows(spark, [(1, "a a b"), (1, "a a b"), (9, None)], schema)
     second = frame_of_rows(spark, [(1, "a a b"), (2, "a a b"), (3, "c")], schema)
