@@ -57,8 +57,8 @@ class LabelledPoints:
         lines = read_lines(self._spark, path)
         if datasets is None:
             datasets = dataset_ids(self._spark, path)
-            if not datasets and not lines.isEmpty():
-                raise ValueError(f"{path} has no folders named dataset_id=<n>")
+            refusal = F.raise_error(f"{path} holds lines outside folders named dataset_id=<n>")
+            lines = lines.withColumn("dataset_id", F.coalesce("dataset_id", refusal))
         else:
             lines = lines.where(F.col("dataset_id").isin(list(datasets)))
         parsed = parse_vectors(lines, dimension_of(centers, "center"))

@@ -18,6 +18,7 @@ from tallypoint.operators.fitting import Fit, FitSpec, fit_models, frame_of_fits
 from tallypoint.operators.kmeans import fit_groups, fit_in_tasks, task_capacity
 from tallypoint.operators.points import count_points, declare_dimension, dimension_of, point_columns
 from tallypoint.operators.scans import Model, SparkScan, scan_summary
+from tallypoint.settings import shuffle_partitions
 from tallypoint.stopwatch import Stopwatch
 
 # Coordinates in a part whose size the library chooses: 8 MB, well within a task's capacity.
@@ -142,11 +143,14 @@ def _coresets_by_run(
     points: DataFrame, specs: Sequence[FitSpec], parts: int, most_points: int
 ) -> DataFrame:
     """The weighted centers of all parts as a point frame, with the ``run_no`` of their spec."""
-    mean_part = most_points / parts
+    parted, mean_part = split_into_parts(points, parts, specs[0].seed), most_points / parts
     # Ten standard deviations above the mean: no random part is larger, so none need be counted.
-    parts_are_small = mean_part + 10 * sqrt(mean_part) + 30 <= task_capacity(points)
-    fit_parts = fit_in_tasks if parts_are_small else fit_groups
-    centers = fit_parts(split_into_parts(points, parts, specs[0].seed), "part_no", specs)
+    if mean_part + 10 * sqrt(mean_part) + 30 <= task_capacity(points):
+        # Parts are dealt to the tasks by number; hashing would give some tasks twice their share.
+        tasks = min(parts, shuffle_partitions(points.sparkSession))
+        centers = fit_in_tasks(parted.repartitionById(tasks, "part_no"), "part_no", specs)
+    else:
+        centers = fit_groups(parted, "part_no", specs)
     coresets = centers.where("weight > 0").selectExpr(
         "run_no",
         "shiftleft(bigint(part_no), 32) + cluster_no AS point_id",

@@ -23,7 +23,7 @@ from tallypoint.operators.fitting import (
 )
 from tallypoint.operators.points import dimension_of, point_columns
 from tallypoint.operators.scans import SparkScan, TaskScan
-from tallypoint.storage.scratch import scratch_folder, temporary_folder
+from tallypoint.storage.scratch import scratch_folder
 
 # With more groups sharing a pass, a task's block of each would be too small to be efficient.
 _MAX_GROUPS_PER_WAVE = 1024
@@ -106,7 +106,7 @@ def _fit_in_waves(points: DataFrame, key: str, specs: Sequence[FitSpec], waves:
     """Deal the groups out to ``waves`` stored shares, and fit one share after the other."""
     spark = points.sparkSession
     results = scratch_folder(spark, "group-fits")
-    with temporary_folder(spark, "points-by-wave") as folder:
+    with scratch_folder(spark, "points-by-wave") as folder:
         # A share that still has too many large groups must be dealt out differently.
         wave_no = random_bucket(waves, derive_seed(folder.name), key)
         points.withColumn("wave_no", wave_no).write.partitionBy("wave_no").parquet(str(folder))

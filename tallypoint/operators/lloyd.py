@@ -17,7 +17,7 @@ from tallypoint.operators.fitting import FitSpec, refine_models, runs_of
 from tallypoint.operators.frames import frame_of_rows
 from tallypoint.operators.points import declare_dimension, dimension_of, point_columns
 from tallypoint.operators.scans import PACKED_SCHEMA, Model, SparkScan, pack
-from tallypoint.storage.scratch import checkpointed, temporary_folder
+from tallypoint.storage.scratch import checkpointed, scratch_folder
 
 # A packed row holds thousands of points, so files stay splittable only with frequent checks.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 1}
@@ -97,7 +97,7 @@ def track_centers_daily(points: DataFrame, centers: DataFrame, time: str) -> Dat
         return frame_of_rows(spark, [], schema)
     dated = points.where(f"`{time}` IS NOT NULL").withColumn("day", utc_day(time))
     rows = []
-    with temporary_folder(spark, "points-by-day") as folder:
+    with scratch_folder(spark, "points-by-day") as folder:
         writer = pack(dated, "unix_date(day)").write.options(**_SMALL_ROW_GROUPS)
         writer.partitionBy("group_no").parquet(str(folder))
         stored = spark.read.schema(PACKED_SCHEMA).parquet(str(folder))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallypoint.arguments import require_percentiles
 from tallypoint.functions.numbers import is_finite
 from tallypoint.operators.numbers import value_counts
+from tallypoint.settings import shuffle_partitions
 from tallypoint.storage.scratch import checkpointed
 
 # Ranges are hashed to tasks; several per task even out the collisions.
@@ -64,8 +65,7 @@ def _running_counts(rows: DataFrame, column: str, by: Sequence[str]) -> DataFram
 
 def _with_range_no(counts: DataFrame) -> DataFrame:
     """Number consecutive ranges of ``value`` that hold about equally many rows."""
-    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = min(_RANGES_PER_TASK * tasks, _MAX_RANGES)
+    ranges = min(_RANGES_PER_TASK * shuffle_partitions(counts.sparkSession), _MAX_RANGES)
     shares = [(index + 1) / ranges for index in range(ranges)]
     cuts = sorted(set(counts.approxQuantile("value", shares, 0.25 / ranges))) or [0.0]
     bucketizer = Bucketizer(splits=[-inf, *cuts, inf], inputCol="value", outputCol="range_no")

@@ -1,4 +1,4 @@
-"""Session settings that a single step needs, without leaving them behind."""
+"""Reading session settings, and applying some to a single step."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -6,6 +6,10 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply ``defaults`` within the block; a value that the user has set takes precedence."""

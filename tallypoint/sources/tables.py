@@ -1,5 +1,7 @@
 """The typed tables, each stored as ``<folder>/<name>.parquet``."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallypoint.storage.paths import SharedPath
@@ -56,4 +58,4 @@ def _has_fewer_row_groups(table: DataFrame, most: int) -> bool:
     files = table.inputFiles()
     if not 0 < len(files) <= most:
         return False
-    return len(files) * SharedPath(table.sparkSession, files[0]).row_groups() <= most
+    return len(files) * SharedPath(table.sparkSession, unquote(files[0])).row_groups() <= most

@@ -19,16 +19,16 @@ _DATASET_PREFIX = "dataset_id="
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line: ``dataset_id`` (null outside dataset folders) and ``raw_line``."""
-    location = SharedPath(spark, path)
-    by_dataset = location.has_match(f"{_DATASET_PREFIX}*")
     try:
-        lines = spark.read.text(str(location), recursiveFileLookup=not by_dataset)
+        lines = spark.read.text(str(SharedPath(spark, path)), recursiveFileLookup=True)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"no such file or folder: {path}") from error
         raise
-    dataset_id = "dataset_id" if "dataset_id" in lines.columns else "NULL"
-    return lines.selectExpr(f"bigint({dataset_id}) AS dataset_id", "value AS raw_line")
+    # Not by partition discovery, which silently skips the files outside partition folders.
+    below_prefix = f"substring_index(_metadata.file_path, '/{_DATASET_PREFIX}', -1)"
+    dataset_id = f"try_cast(substring_index({below_prefix}, '/', 1) AS bigint)"
+    return lines.selectExpr(f"{dataset_id} AS dataset_id", "value AS raw_line")
 
 
 def dataset_ids(spark: SparkSession, path: str) -> list[int]:

@@ -42,10 +42,6 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def has_match(self, pattern: str) -> bool:
-        """Whether this folder holds an entry whose name matches the glob ``pattern``."""
-        return bool(self._system.globStatus((self / pattern)._path))
-
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
@@ -88,11 +84,20 @@ class SharedPath:
 
 
 class OwnedFolder(SharedPath):
-    """A folder under a fresh random name: the only kind of path this library ever deletes."""
+    """A folder under a fresh random name: the only kind of path this library ever deletes.
+
+    As a context manager, it is deleted when the block ends.
+    """
 
     def __init__(self, parent: SharedPath, prefix: str):
         self.name = f"{prefix}{uuid4().hex}"
         super().__init__(parent.spark, f"{parent}/{self.name}")
 
+    def __enter__(self) -> OwnedFolder:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.delete()
+
     def delete(self) -> None:
         self._system.delete(self._path, True)

@@ -31,20 +31,10 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnedFolder:
-    """A new path in the scratch space, for files that a returned DataFrame still reads."""
+    """A new path in the scratch space; use it in a ``with`` block unless a result reads it."""
     return OwnedFolder(SharedPath(spark, scratch_root(spark)), f"{label}-")
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, label: str) -> Iterator[OwnedFolder]:
-    """A new path in the scratch space that is deleted when the block ends."""
-    folder = scratch_folder(spark, label)
-    try:
-        yield folder
-    finally:
-        folder.delete()
-
-
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, now, and return it with its lineage cut."""
     scratch_root(frame.sparkSession)

@@ -83,15 +83,21 @@ class FoldingJob(StreamJob):
             raise RuntimeError(f"the checkpoint in {self._store} does not match its tables")
 
 
-def first_deliveries(lines: DataFrame) -> DataFrame:
+def first_deliveries(lines: DataFrame, forget_after: str | None = None) -> DataFrame:
     """Each ``line_id`` of a stream once, however late its copies come.
 
-    That takes one key of state per line. Copies are first thinned out inside each task, so a line
-    that is delivered millions of times does not flood the task that owns its key.
+    That takes one key of state per line. An interval such as ``forget_after="7 days"`` bounds the
+    state, at a price: a row whose ``received_at`` is that much older than the newest is taken for
+    a copy. Copies are first thinned out inside each task, so a line that is delivered millions of
+    times does not flood the task that owns its key.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.take(np.unique(batch["line_id"].to_numpy(), return_index=True)[1])
 
-    return lines.mapInArrow(thin_out, lines.schema).dropDuplicates(["line_id"])
+    thinned = lines.mapInArrow(thin_out, lines.schema)
+    if forget_after is None:
+        return thinned.dropDuplicates(["line_id"])
+    recent = thinned.withWatermark("received_at", forget_after)
+    return recent.dropDuplicatesWithinWatermark(["line_id"])

@@ -23,17 +23,19 @@ class LabellingStream(StreamJob):
     """Appends each distinct line of ``point_lines`` to a table with its nearest center.
 
     Lines that are not points go to a quarantine. One file sink writes both areas, so they commit
-    together, exactly once.
+    together, exactly once. See ``first_deliveries`` for ``forget_after``.
     """
 
-    def __init__(self, centers: DataFrame, store: str):
+    def __init__(self, centers: DataFrame, store: str, forget_after: str | None = None):
         super().__init__(centers.sparkSession, store)
+        self._forget_after = forget_after
         self._centers = collect_centers(centers)
         self._output = f"{store}/lines"
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        lines = stream.where("raw_line IS NOT NULL").select("line_id", "dataset_id", "raw_line")
-        parsed = parse_vectors(first_deliveries(lines), self._centers.dimension).withColumns(
+        lines = first_deliveries(stream.where("raw_line IS NOT NULL"), self._forget_after)
+        lines = lines.select("line_id", "dataset_id", "raw_line")
+        parsed = parse_vectors(lines, self._centers.dimension).withColumns(
             {
                 "area": F.expr("if(status = 'ok', 'points', 'quarantine')"),
                 "raw_line": F.expr("if(status = 'ok', NULL, raw_line)"),

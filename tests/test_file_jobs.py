@@ -120,5 +120,5 @@ def test_relabelling_a_dataset_replaces_only_its_output(spark, tmp_path, store):
 
 def test_labelling_needs_dataset_folders(spark, tmp_path, store):
     path, centers = text_file(tmp_path, "1"), center_frame(spark, [[0]])
-    with pytest.raises(ValueError, match="dataset_id="):
+    with pytest.raises(PySparkException, match="outside folders named dataset_id="):
         LabelledPoints(spark, store).label_files(path, centers)

@@ -6,7 +6,7 @@ import pytest
 from tallypoint.operators.frames import frame_of_rows
 from tallypoint.storage import tables
 from tallypoint.storage.commits import CommitLog
-from tallypoint.storage.scratch import scratch_root, temporary_folder
+from tallypoint.storage.scratch import scratch_folder, scratch_root
 from tests.support import assert_rows
 
 COUNTS = "key string, n bigint"
@@ -87,7 +87,7 @@ def test_replacing_a_partition_retires_all_of_its_old_rows(spark, store):
 
 
 def test_a_temporary_folder_lies_in_the_scratch_space_and_is_removed(spark):
-    with temporary_folder(spark, "test") as folder:
+    with scratch_folder(spark, "test") as folder:
         (folder / "note").publish_text("é")
         assert (folder / "note").read_text() == "é"
         assert str(folder).startswith(scratch_root(spark))

@@ -1,3 +1,4 @@
+import os
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -63,6 +64,36 @@ def test_number_lines_count_once_across_a_stop(spark, tmp_path, store, after):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+@pytest.mark.parametrize("forget_after, remembered", [(None, 3), ("7 days", 1)])
+def test_old_ids_can_be_forgotten_without_counting_their_copies(
+    spark, tmp_path, store, forget_after, remembered
+):
+    inbox = Inbox(spark, tmp_path, "number_lines")
+    old = [(line_id, 7, "1", START, START) for line_id in (1, 2)]
+    for delivery in ([*old, (3, 7, "1", START, START + timedelta(days=30))], old):
+        inbox.drop(delivery)
+        job = NumberSummaryStream(spark, store, forget_after)
+        query = job.start(inbox.stream(), availableNow=True)
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsTotal == remembered
+    assert_rows(job.read().select("n"), [(3,)])
+
+
+def test_a_running_stream_picks_up_files_of_any_age(spark, tmp_path, store):
+    text_file(tmp_path, "new", "in/1")
+    job = WordCountStream(spark, store)
+    query = job.start(read_document_stream(spark, str(tmp_path / "in")))
+    try:
+        query.processAllAvailable()
+        archived = text_file(tmp_path, "old", "archived")
+        os.utime(archived, (0, 0))
+        os.link(archived, tmp_path / "in" / "2")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.read(), [("new", 1), ("old", 1)])
+
+
 def test_each_line_is_labelled_or_quarantined_once(spark, tmp_path, store):
     inbox, centers = Inbox(spark, tmp_path, "point_lines"), center_frame(spark, [[0], [10]])
     lines = [(no, 7, text, None, START) for no, text in enumerate(["1", "bad", None, "8", "1"])]

@@ -11,7 +11,8 @@ from tallypoint.sources.text_files import (
     read_numbers,
     read_vectors,
 )
-from tests.support import assert_rows, setting, tables_at, text_file
+from tests.odd_tables import write_odd_tables
+from tests.support import assert_rows, setting, text_file
 
 
 def test_numbers_keep_their_token_and_get_a_status(spark, tmp_path):
@@ -62,6 +63,20 @@ def test_plain_subfolders_are_read_too(spark, tmp_path):
     assert_rows(read_lines(spark, str(tmp_path)), [(None, "top"), (None, "deep")])
 
 
+def test_dataset_folders_may_be_nested_and_lie_among_other_files(spark, tmp_path):
+    for name in ("loose", "dataset_id=-1/a", "dataset_id=-1/late/b", "old/dataset_id=2/c"):
+        text_file(tmp_path, name[-1], f"my input/{name}")
+    lines = read_lines(spark, str(tmp_path / "my input"))
+    assert_rows(lines, [(None, "e"), (-1, "a"), (-1, "b"), (2, "c")])
+
+
+def test_a_filter_by_dataset_skips_the_other_files(spark, tmp_path):
+    text_file(tmp_path, "a", "dataset_id=1/lines")
+    # Made up for the test: not a gzip file, so reading it would fail.
+    text_file(tmp_path, "broken", "dataset_id=2/lines.gz")
+    assert_rows(read_lines(spark, str(tmp_path)).where("dataset_id IN (1, 3)"), [(1, "a")])
+
+
 def test_a_missing_path_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_lines(spark, str(tmp_path / "absent"))
@@ -98,10 +113,12 @@ def test_the_commonest_dimension_ignores_malformed_lines(spark, tmp_path):
     assert commonest_dimension(read_lines(spark, path)) == 3
 
 
-def test_a_table_is_spread_only_when_that_pays(spark):
+def test_a_table_is_spread_only_when_that_pays(spark, tmp_path):
+    data_dir = write_odd_tables(tmp_path / "my tables")
+
     def is_shuffled(bytes_per_task):
-        table = read_table(spark, tables_at("sf0.01"), "corpus_lines", bytes_per_task)
+        table = read_table(spark, data_dir, "corpus_lines", bytes_per_task)
         return table.rdd.getNumPartitions() > 1
 
-    assert is_shuffled(1000) == (spark.sparkContext.defaultParallelism > 2)
+    assert is_shuffled(100) == (spark.sparkContext.defaultParallelism > 2)
     assert not is_shuffled(10**9)
