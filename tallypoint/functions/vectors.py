@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from tallypoint.functions.numbers import NUMBER_PATTERN
 
+# Where the metadata of a vector column records its dimension.
+DIMENSION_KEY = "dimension"
+
 _LINE_PATTERN = rf"\A{NUMBER_PATTERN}(?: {NUMBER_PATTERN})*+ *+\z"
 
 

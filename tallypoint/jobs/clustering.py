@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallypoint.arguments import require_integer
 from tallypoint.operators.coreset import default_parts, fit_through_coresets, frame_of_coreset_fit
 from tallypoint.operators.fitting import FitSpec, fit_points, frame_of_fits
-from tallypoint.operators.points import declare_dimension, dimension_of
+from tallypoint.operators.points import dimension_of
 from tallypoint.sources.text_files import (
     commonest_dimension,
     fail_unless,
@@ -73,7 +73,8 @@ def coreset_kmedian_job(
 
     One row per center: ``cluster_no``, ``center``, its ``n`` points, and the overall ``parts``,
     ``total_points``, ``rejected`` and ``objective``. ``parts=None`` sizes the parts to the input.
-    The three steps are timed on ``stopwatch`` and logged along with the parameters.
+    The three steps, the first with the parsing, are timed on ``stopwatch`` and logged along with
+    the number of points and the parameters.
     """
     spec = FitSpec(k, iterations, seed, carry_previous)
     if parts is not None:
@@ -97,5 +98,4 @@ def _points_of(lines: DataFrame, dimension: int | None, strict: bool) -> DataFra
     distinct = lines.groupBy("raw_line").agg(F.expr("count(*) AS copies"))
     parsed, is_point = parse_vectors(distinct, dimension), F.expr("status = 'ok'")
     accepted = fail_unless(parsed, is_point, "raw_line") if strict else parsed.where(is_point)
-    points = accepted.selectExpr("xxhash64(raw_line) AS point_id", "copies", "vector")
-    return declare_dimension(points, dimension)
+    return accepted.selectExpr("xxhash64(raw_line) AS point_id", "copies", "vector")

@@ -24,17 +24,20 @@ from tallypoint.operators.centers import (
 )
 from tallypoint.storage.scratch import checkpointed
 
+_MATCH_FIELDS = ("cluster_no", "distance")
+
 
 def assign_clusters(
     points: DataFrame, centers: DataFrame | Centers, runner_up: bool = False
 ) -> DataFrame:
-    """Add the nearest center's ``cluster_no`` and the ``distance`` to it; no centers, no rows.
+    """Set the nearest center's ``cluster_no`` and the ``distance`` to it; no centers, no rows.
 
     ``runner_up`` adds ``second_cluster_no`` and ``second_distance``, null with a single center.
     A row whose vector is null gets nulls throughout. Centers too many to broadcast at once are
     visited page by page.
     """
     prefixes = ("", "second_") if runner_up else ("",)
+    points = points.drop(*(prefix + field for prefix in prefixes for field in _MATCH_FIELDS))
     try:
         held = centers if isinstance(centers, Centers) else collect_centers(centers)
     except TooManyCenters:
@@ -102,7 +105,7 @@ def _assign_page_by_page(
     added = [
         f"get(best, {place}).{field} AS {prefix}{field}"
         for place, prefix in enumerate(prefixes)
-        for field in ("cluster_no", "distance")
+        for field in _MATCH_FIELDS
     ]
     return matched.selectExpr("* EXCEPT (best)", *added)
 

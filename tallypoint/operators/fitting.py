@@ -17,6 +17,9 @@ from tallypoint.kernels.tally import Tally
 from tallypoint.operators.frames import frame_of_rows
 from tallypoint.operators.scans import Model, Scan, SparkScan
 
+# One row per fitted center. It grew from start_point, and n, weight and centroid describe the
+# points that are now nearest to it. The last four columns hold for the whole fit: objective is the
+# mean distance to the nearest center, and weighted_distance the sum of weight times that distance.
 FIT_SCHEMA = (
     "run_no int, cluster_no int, start_point_id bigint, start_point array<double>, "
     "center array<double>, centroid array<double>, n bigint, weight bigint, "
@@ -64,7 +67,7 @@ class Fit(NamedTuple):
         return float(self.tally.weighted_distance_sum.sum())
 
     def to_batch(self) -> pa.RecordBatch:
-        """A row of ``FIT_SCHEMA`` per center; ``centroid`` is the mean of the points nearest it."""
+        """A row of ``FIT_SCHEMA`` per center."""
         return to_batch(
             run_no=np.int32(self.model.run),
             cluster_no=np.arange(len(self.centers), dtype=np.int32),

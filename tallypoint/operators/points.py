@@ -9,9 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallypoint.arguments import require_integer
-from tallypoint.functions.vectors import all_finite
-
-_DIMENSION = "dimension"
+from tallypoint.functions.vectors import DIMENSION_KEY, all_finite
 
 
 def valid_vectors(
@@ -32,12 +30,12 @@ def valid_vectors(
 def declare_dimension(rows: DataFrame, dimension: int, column: str = "vector") -> DataFrame:
     """Record the known dimension of ``column`` in the schema, where ``dimension_of`` finds it."""
     vector = F.expr(f"CAST(`{column}` AS array<double>)")
-    return rows.withColumn(column, vector).withMetadata(column, {_DIMENSION: dimension})
+    return rows.withColumn(column, vector).withMetadata(column, {DIMENSION_KEY: dimension})
 
 
 def dimension_of(rows: DataFrame, column: str = "vector") -> int:
     """The declared dimension of ``column``, else that of its first row, else 1."""
-    declared = rows.schema[column].metadata.get(_DIMENSION)
+    declared = rows.schema[column].metadata.get(DIMENSION_KEY)
     if declared:
         return declared
     first = rows.select(F.array_size(column)).dropna().first()

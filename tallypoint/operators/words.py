@@ -1,4 +1,4 @@
-"""Exact word counts over documents, which have a ``body`` and, where needed, a ``doc_id``.
+"""Exact word counts over documents with a ``body`` and, where needed, a unique ``doc_id``.
 
 Every count is combined inside the scanning task first, so a frequent word crosses the network
 once per task, however often it occurs.
@@ -28,13 +28,10 @@ def occurrences(documents: DataFrame, *keep: str) -> DataFrame:
 
 def tokenize(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``pos`` from 0 and ``word`` for every word of every document."""
-    return _tokens_or_null(documents).where("pos IS NOT NULL")
-
-
-def _tokens_or_null(documents: DataFrame) -> DataFrame:
-    """Like ``tokenize``, with one row of nulls for a document without words."""
     texts = documents.select("doc_id", words("body").alias("words"))
-    return texts.selectExpr("doc_id", "posexplode_outer(words) AS (pos, word)")
+    # For an inner explode, Catalyst would add a filter that splits every text a second time.
+    tokens = texts.selectExpr("doc_id", "posexplode_outer(words) AS (pos, word)")
+    return tokens.where("pos IS NOT NULL")
 
 
 def word_count(documents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -44,7 +41,24 @@ def word_count(documents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def term_frequencies(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``word`` and its occurrences ``n`` in that document."""
-    return word_count(documents, ["doc_id"])
+    return _frequencies_or_null(documents).where("word IS NOT NULL")
+
+
+def _frequencies_or_null(documents: DataFrame) -> DataFrame:
+    """``term_frequencies``, with one row of nulls for a document without words.
+
+    The counts are the runs in each document's sorted words. That needs no shuffle, and memory for
+    one document, where grouping would hash nearly every word of the task and spill.
+    """
+    edges = "filter(sequence(0, size(sorted)), at -> NOT get(sorted, at - 1) <=> get(sorted, at))"
+    run = "struct(sorted[stop - 1] AS word, bigint(stop - edges[index]) AS n)"
+    runs = f"transform(slice(edges, 2, size(edges)), (stop, index) -> {run})"
+    return (
+        documents.select("doc_id", F.sort_array(words("body")).alias("sorted"))
+        .selectExpr("*", f"{edges} AS edges")
+        .selectExpr("doc_id", f"{runs} AS runs")
+        .selectExpr("doc_id", "inline_outer(runs)")
+    )
 
 
 def word_count_salted(documents: DataFrame, k: int, seed: int = 0) -> DataFrame:
@@ -82,12 +96,8 @@ def document_statistics(documents: DataFrame) -> DataFrame:
     The columns are ``doc_id``, ``total_words``, ``distinct_words``, ``max_count``,
     ``sum_of_squares`` and ``avg_length``. A document without words has two zeros and three nulls.
     """
-    counts = (
-        _tokens_or_null(documents)
-        .groupBy("doc_id", "word")
-        .agg(F.expr("nullif(count(word), 0) AS n"))
-    )
-    return counts.groupBy("doc_id").agg(
+    frequencies = _frequencies_or_null(documents)
+    return frequencies.groupBy("doc_id").agg(
         F.expr("coalesce(sum(n), 0) AS total_words"),
         F.expr("count(word) AS distinct_words"),
         F.expr("max(n) AS max_count"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallypoint.arguments import require_integer
 from tallypoint.functions.evaluation import evaluated_once
 from tallypoint.functions.numbers import is_finite, number_tokens, parse_number
-from tallypoint.functions.vectors import all_finite, parse_vector
+from tallypoint.functions.vectors import DIMENSION_KEY, all_finite, parse_vector
 from tallypoint.storage.paths import SharedPath
 
 _DATASET_PREFIX = "dataset_id="
@@ -102,6 +102,7 @@ def parse_vectors(lines: DataFrame, dimension: int) -> DataFrame:
         lines.withColumn("vector", evaluated_once(parse_vector(F.col("raw_line"))))
         .withColumn("status", status)
         .withColumn("vector", F.expr("if(status = 'ok', vector, NULL)"))
+        .withMetadata("vector", {DIMENSION_KEY: dimension})
     )
 
 

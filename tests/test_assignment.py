@@ -33,6 +33,12 @@ def test_ties_go_to_the_lowest_number_whatever_the_row_order(spark):
     assert_rows(assigned, [(0, 3, 5.0, 5, 5.0), (1, 3, 1.0, 8, 1.0)])
 
 
+def test_assigning_again_replaces_the_earlier_assignment(spark):
+    assigned = assignment.assign_clusters(point_frame(spark, [[1]]), center_frame(spark, [[0]]))
+    reassigned = assignment.assign_clusters(assigned, center_frame(spark, [[4]], numbers=[7]))
+    assert_rows(reassigned, [(0, [1], 7, 3)])
+
+
 def test_one_center_has_no_runner_up_and_none_gives_no_rows(spark):
     points = raw_points(spark, [None, [3.0, 4.0], None])
     assigned = assignment.assign_clusters(points, center_frame(spark, [[0, 0]]), runner_up=True)

@@ -39,6 +39,11 @@ def test_counts_take_one_shuffle_and_no_python(plan_of, name):
     assert plan.count(" Exchange ") == 1 and "Python" not in plan
 
 
+@pytest.mark.parametrize("name", ["tokenize", "term_frequencies", "document_statistics"])
+def test_a_text_is_split_once(plan_of, name):
+    assert plan_of(name).count("flatten(") == 1
+
+
 @pytest.mark.parametrize("name", ["top_words", "cluster_representatives"])
 def test_top_rows_are_trimmed_before_the_shuffle(plan_of, name):
     assert re.search("WindowGroupLimit.*Partial", plan_of(name))
