@@ -1,11 +1,13 @@
-"""Keeping Catalyst from copying a costly expression into every filter that uses its result."""
+"""Control over when costly expressions and Python functions are evaluated."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BURST_BYTES = 128 * 2**20
+
 
 def evaluated_once(costly: Column) -> Column:
     """The same value out of a generator, through which no filter on it can be pushed."""
@@ -14,4 +16,25 @@ def evaluated_once(costly: Column) -> Column:
 
 def over_arrow(function: Callable[[pa.Array], pa.Array], column: str, result_type: str) -> Column:
     """``function`` applied to batches of ``column``, exactly where the plan names it."""
-    return F.arrow_udf(function, result_type).asNondeterministic()(column)
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map_in_bursts(function, batches)
+
+    apply.__name__ = function.__name__
+    return F.arrow_udf(apply, result_type).asNondeterministic()(column)
+
+
+def map_in_bursts(function: Callable, batches: Iterable) -> Iterator:
+    """Like ``map``, but holding results back until ``BURST_BYTES`` of input have been read.
+
+    Spark reads a worker's output only once it can send no more input. Answering batch by batch
+    would keep the socket full in both directions, a state in which the connection can stall.
+    """
+    held, size = [], 0
+    for batch in batches:
+        held.append(function(batch))
+        size += batch.nbytes
+        if size >= BURST_BYTES:
+            yield from held
+            held, size = [], 0
+    yield from held

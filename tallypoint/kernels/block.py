@@ -26,6 +26,10 @@ class Block(NamedTuple):
     def size(self) -> int:
         return len(self.point_id)
 
+    @property
+    def nbytes(self) -> int:
+        return sum(values.nbytes for values in self)
+
     def take(self, rows: np.ndarray | slice) -> Block:
         return Block(*(values[rows] for values in self))
 

@@ -4,12 +4,12 @@ Distances are Euclidean and unsquared, and a tie goes to the lowest ``cluster_no
 travel to the points, which are never shuffled and never paired with more than their winners.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallypoint.functions.evaluation import over_arrow
@@ -26,6 +26,8 @@ from tallypoint.storage.scratch import checkpointed
 
 _MATCH_FIELDS = ("cluster_no", "distance")
 
+Finder = Callable[[pa.Array], pa.Array]
+
 
 def assign_clusters(
     points: DataFrame, centers: DataFrame | Centers, runner_up: bool = False
@@ -42,9 +44,8 @@ def assign_clusters(
         held = centers if isinstance(centers, Centers) else collect_centers(centers)
     except TooManyCenters:
         return _assign_page_by_page(points, centers, prefixes)
-    matched = points.withColumn("match", _match(held, prefixes))
-    assigned = matched.selectExpr("* EXCEPT (match)", "match.*")
-    return assigned if held.size else assigned.where("false")
+    find = _finder(held, prefixes) if held.size else None
+    return _with_match(points, find, _match_type(prefixes))
 
 
 def assign_twice(points: DataFrame, first: DataFrame, second: DataFrame) -> DataFrame:
@@ -62,15 +63,31 @@ def assign_twice(points: DataFrame, first: DataFrame, second: DataFrame) -> Data
                 "* EXCEPT (cluster_no, distance)", f"struct(cluster_no, distance) AS {name}"
             )
         return points
-    assigned = points.withColumns({name: _match(centers) for name, centers in held.items()})
-    return assigned.where(F.lit(all(centers.size for centers in held.values())))
+    finders = [_finder(centers) for centers in held.values() if centers.size]
+
+    def both_matches(vectors: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([find(vectors) for find in finders], ["first", "second"])
+
+    schema = ", ".join(f"{name} {_match_type()}" for name in sets)
+    return _with_match(points, both_matches if len(finders) == 2 else None, f"struct<{schema}>")
+
+
+def _with_match(points: DataFrame, find: Finder | None, match_type: str) -> DataFrame:
+    """Add the fields of the struct that ``find`` gives; without ``find``, only to the schema."""
+    if find is None:
+        matched = points.where("false").withColumn("match", F.lit(None).cast(match_type))
+    else:
+        matched = points.withColumn("match", over_arrow(find, "vector", match_type))
+    return matched.selectExpr("* EXCEPT (match)", "match.*")
+
+
+def _match_type(prefixes: Sequence[str] = ("",)) -> str:
+    fields = ", ".join(f"{prefix}cluster_no int, {prefix}distance double" for prefix in prefixes)
+    return f"struct<{fields}>"
 
 
-def _match(centers: Centers, prefixes: Sequence[str] = ("",)) -> Column:
-    """A struct with a ``cluster_no`` and a ``distance`` for each place, named by its prefix."""
-    schema = ", ".join(f"{prefix}cluster_no int, {prefix}distance double" for prefix in prefixes)
-    if not centers.size:
-        return F.expr(f"CAST(NULL AS struct<{schema}>)")
+def _finder(centers: Centers, prefixes: Sequence[str] = ("",)) -> Finder:
+    """Gives each vector a ``cluster_no`` and a ``distance`` per place, named by its prefix."""
     places = min(len(prefixes), centers.size)
     numbers, search = centers.numbers, CenterSearch(centers.vectors, places)
 
@@ -85,7 +102,7 @@ def _match(centers: Centers, prefixes: Sequence[str] = ("",)) -> Column:
         rows = pa.array(np.cumsum(present) - 1, mask=~present)
         return pa.record_batch(fields).to_struct_array().take(rows)
 
-    return over_arrow(best_matches, "vector", schema)
+    return best_matches
 
 
 def _assign_page_by_page(
@@ -100,7 +117,8 @@ def _assign_page_by_page(
     best = F.expr(f"slice(sort_array({candidates}), 1, {len(prefixes)})")
     matched = points.withColumn("best", F.array())
     for page in center_pages(checkpointed(centers)):
-        matched = matched.withColumn("match", _match(page, prefixes)).withColumn("best", best)
+        match = over_arrow(_finder(page, prefixes), "vector", _match_type(prefixes))
+        matched = matched.withColumn("match", match).withColumn("best", best)
         matched = checkpointed(matched.drop("match"))
     added = [
         f"get(best, {place}).{field} AS {prefix}{field}"

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallypoint import limits
+from tallypoint.functions.evaluation import map_in_bursts
 from tallypoint.functions.vectors import vector_sum
 from tallypoint.kernels.block import Block, positions_by_key, to_batch, to_matrix
 from tallypoint.kernels.nearest import nearest
@@ -200,11 +201,13 @@ class SparkScan:
         """``point_id``, ``cluster_no`` and ``distance``, as ``assign_clusters`` gives them."""
         numbers, vectors = centers
 
+        def block_labels(block: Block) -> pa.RecordBatch:
+            position, distance = nearest(block.vector, vectors)
+            cluster_no = numbers[position]
+            return to_batch(point_id=block.point_id, cluster_no=cluster_no, distance=distance)
+
         def task_labels(blocks: Blocks) -> Batches:
-            for _, block in blocks:
-                position, distance = nearest(block.vector, vectors)
-                cluster_no = numbers[position]
-                yield to_batch(point_id=block.point_id, cluster_no=cluster_no, distance=distance)
+            return map_in_bursts(block_labels, (block for _, block in blocks))
 
         labels = self.map(task_labels, "point_id bigint, cluster_no int, distance double")
         return labels if centers.size else labels.limit(0)
@@ -251,15 +254,18 @@ def pack(points: DataFrame, group: str | None = None, groups: int | None = None)
     its points by group so that blocks stay large.
     """
 
-    def pack_blocks(batches: Batches) -> Batches:
-        for group_no, block in _blocks_of_rows(batches):
-            arrays = {name: [values.tobytes()] for name, values in block._asdict().items()}
-            yield pa.record_batch({"group_no": [group_no], **arrays})
+    def pack_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist(
+            [
+                {"group_no": group_no} | dict(zip(Block._fields, map(np.ndarray.tobytes, block)))
+                for group_no, block in _blocks_of_rows([batch])
+            ]
+        )
 
     rows = _grouped_rows(points, group)
     if group and (groups is None or groups > _UNSORTED_GROUPS):
         rows = rows.sortWithinPartitions("group_no")
-    return rows.mapInArrow(pack_blocks, PACKED_SCHEMA)
+    return rows.mapInArrow(lambda batches: map_in_bursts(pack_batch, batches), PACKED_SCHEMA)
 
 
 def _grouped_rows(points: DataFrame, group: str | None) -> DataFrame:

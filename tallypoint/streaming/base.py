@@ -1,13 +1,13 @@
 """What all stream jobs share: a store that holds both the checkpoint and the result."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallypoint.functions.evaluation import map_in_bursts
 from tallypoint.settings import session_defaults
 from tallypoint.storage.commits import Change, CommitLog
 
@@ -92,11 +92,10 @@ def first_deliveries(lines: DataFrame, forget_after: str | None = None) -> DataF
     times does not flood the task that owns its key.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["line_id"].to_numpy(), return_index=True)[1])
+    def thin_out(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.take(np.unique(batch["line_id"].to_numpy(), return_index=True)[1])
 
-    thinned = lines.mapInArrow(thin_out, lines.schema)
+    thinned = lines.mapInArrow(lambda batches: map_in_bursts(thin_out, batches), lines.schema)
     if forget_after is None:
         return thinned.dropDuplicates(["line_id"])
     recent = thinned.withWatermark("received_at", forget_after)

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
+from tallypoint.functions import evaluation
 from tallypoint.kernels.block import Block, to_finite_matrix
 from tallypoint.kernels.nearest import CenterSearch, distances, nearest
 from tallypoint.kernels.race import Race
@@ -115,3 +116,15 @@ def test_the_mean_of_equal_points_is_exactly_that_point():
     center = np.array([[0.1, 0.7]])
     tally = Tally.of(block_of(np.repeat(center, 1000, axis=0)), center)
     assert np.array_equal(tally.centroids(center), center)
+
+
+def test_bursts_are_bounded_and_lose_nothing(monkeypatch):
+    monkeypatch.setattr(evaluation, "BURST_BYTES", 24)
+    read = []
+
+    def first_value(batch):
+        read.append(batch)
+        return batch[0].as_py()
+
+    results = evaluation.map_in_bursts(first_value, (pa.array([number]) for number in range(8)))
+    assert [(value, len(read)) for value in results] == list(enumerate([3, 3, 3, 6, 6, 6, 8, 8]))
