@@ -13,7 +13,7 @@ _INJECTED_BINS = 12
 _EMPTIEST_BINS = 3
 _RANDOM_BINS = 8
 
-# Partners tried when a founder looks for two items that fill a bin exactly.
+# Sizes tried when a founder looks for two items that fill a bin.
 _PAIR_TRIALS = 24
 
 
@@ -24,7 +24,7 @@ class Island:
         self._sizes, self._capacity, self._random = sizes, capacity, random
 
     def founders(self, count: int) -> list[np.ndarray]:
-        """Best-fit decreasing, so that no result is worse, and packings that fill bins exactly."""
+        """Best-fit decreasing, so that no result is worse, and packings of tightly filled bins."""
         unplaced = np.full(len(self._sizes), -1)
         return [self.best_fit(unplaced), *(self._filled_in_turn() for _ in range(count - 1))]
 
@@ -92,7 +92,7 @@ class Island:
         return np.bincount(packing, self._sizes).astype(np.int64)
 
     def _filled_in_turn(self) -> np.ndarray:
-        """Open each bin with the largest item, and close it with one or two that fit exactly."""
+        """Open each bin with the largest item, and close it with one or two that fit tightly."""
         waiting: dict[int, list[int]] = {}
         order = self._random.permutation(len(self._sizes))
         for item, size in zip(order.tolist(), self._sizes[order].tolist()):
@@ -107,15 +107,26 @@ class Island:
                 continue
             size = sizes[fitting - 1]
             if size < gap < self._capacity:
-                half = bisect_right(sizes, gap // 2)
-                trials = sizes[half : min(half + _PAIR_TRIALS, fitting)]
-                size = next((larger for larger in trials if gap - larger in waiting), size)
+                size = self._tightest(sizes, fitting, gap)
             packing[waiting[size].pop()] = number
             gap -= size
             if not waiting[size]:
                 del waiting[size], sizes[bisect_left(sizes, size)]
         return packing
 
+    def _tightest(self, sizes: list[int], fitting: int, gap: int) -> int:
+        """The largest size that fits, unless a random one and a partner would leave less room."""
+        best, least_room = sizes[fitting - 1], gap - sizes[fitting - 1]
+        pairable = bisect_right(sizes, gap - sizes[0])
+        for draw in self._random.random(min(_PAIR_TRIALS, pairable)).tolist():
+            size = sizes[int(draw * pairable)]
+            room = gap - size - sizes[bisect_right(sizes, gap - size) - 1]
+            if room < least_room:
+                best, least_room = size, room
+            if not room:
+                break
+        return best
+
 
 def lower_bound(sizes: np.ndarray, capacity: int) -> int:
     """Bins that any packing needs: the bound L2 of Martello and Toth (1990)."""
