@@ -223,7 +223,8 @@ FORMATS = {
         _iban,
     ),
     "card": Format(
-        r"[2-6][0-9]{3}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5})(?![0-9])",
+        r"(?:[2-6][0-9]{12,18}|[0-9]{4}(?:[ -]?[0-9]{4}){3}|3[0-9]{3}[ -][0-9]{6}[ -][0-9]{4,5})"
+        r"(?![0-9])",
         _card,
     ),
     "ssn": Format(r"[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])", _ssn),
