@@ -1,5 +1,7 @@
 """The corpus operators with their production parameters, applied to whole tables."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,6 +89,24 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, rules, unwanted).drop("url")
 
 
+URL_VERDICTS_SQL = f"""
+WITH rules(host, path, verdict) AS (VALUES {", ".join(map(str, URL_RULES))}),
+parsed AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     '{ascii_uppercase}', '{ascii_lowercase}') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, p.host, p.path, r.host || r.path AS rule,
+       coalesce(r.verdict, if(list_has_any(regexp_split_to_array(p.host, '[.-]'),
+                                           {UNWANTED_SITE_WORDS}), 'block', 'allow')) AS verdict
+FROM parsed p
+LEFT JOIN rules r ON ends_with('.' || p.host, '.' || r.host) AND starts_with(p.path, r.path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its log10 probability under models that never saw a ``held_out`` tenth."""
     docs = read_table(spark, data_dir, "documents")
@@ -96,3 +116,33 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text without the lines that an earlier line repeats within two edits."""
     return dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+DEDUPLICATED_LINES_SQL = r"""
+WITH split AS (SELECT doc_id, string_split(text, chr(10)) AS raws FROM documents),
+lines AS (
+    SELECT *, regexp_replace(raw, '^[ \t\r\v\f]+|[ \t\r\v\f]+$', '', 'g') AS line,
+           row_number() OVER (ORDER BY doc_id, line_no) AS place
+    FROM (SELECT doc_id, unnest(raws) AS raw, generate_subscripts(raws, 1) AS line_no FROM split)
+),
+firsts AS (SELECT line, length(line) AS size, min(place) AS first FROM lines GROUP BY line),
+near AS (
+    SELECT a.first
+    FROM (SELECT *, unnest(range(size - 2, size + 3)) AS other_size FROM firsts) a
+    JOIN firsts b ON b.size = a.other_size AND b.first < a.first
+    WHERE least(a.size, b.size) >= 20
+      AND CASE WHEN levenshtein(a.line[:16], b.line[:16]) <= 4
+               THEN levenshtein(a.line, b.line) <= 2 END
+),
+judged AS (
+    SELECT *, line != '' AND place > first AS is_exact, place IN (FROM near) AS is_near
+    FROM lines JOIN firsts USING (line)
+)
+SELECT doc_id,
+       coalesce(string_agg(raw, chr(10) ORDER BY place) FILTER (NOT is_exact AND NOT is_near),
+                any_value(text)[:0]) AS text,
+       count(*) FILTER (is_exact) AS n_exact_lines,
+       count(*) FILTER (is_near) AS n_near_lines
+FROM documents LEFT JOIN judged USING (doc_id)
+GROUP BY doc_id
+"""
