@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallypoint.functions.evaluation import map_in_bursts
+from tallypoint.functions.evaluation import over_arrow
 from tallypoint.settings import session_defaults
 from tallypoint.storage.commits import Change, CommitLog
 
@@ -83,20 +83,17 @@ class FoldingJob(StreamJob):
             raise RuntimeError(f"the checkpoint in {self._store} does not match its tables")
 
 
-def first_deliveries(lines: DataFrame, forget_after: str | None = None) -> DataFrame:
-    """Each ``line_id`` of a stream once, however late its copies come.
+def first_deliveries(lines: DataFrame) -> DataFrame:
+    """Each ``line_id`` of a stream once, however late it or its copies come.
 
-    That takes one key of state per line. An interval such as ``forget_after="7 days"`` bounds the
-    state, at a price: a row whose ``received_at`` is that much older than the newest is taken for
-    a copy. Copies are first thinned out inside each task, so a line that is delivered millions of
-    times does not flood the task that owns its key.
+    That takes one key of state per line. Copies are first thinned out inside each task, by their
+    ids alone, so a line that is delivered millions of times does not flood the owner of its key.
     """
 
-    def thin_out(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return batch.take(np.unique(batch["line_id"].to_numpy(), return_index=True)[1])
+    def is_first_in_batch(ids: pa.Array) -> pa.Array:
+        is_first = np.zeros(len(ids), bool)
+        is_first[np.unique(ids.to_numpy(), return_index=True)[1]] = True
+        return pa.array(is_first)
 
-    thinned = lines.mapInArrow(lambda batches: map_in_bursts(thin_out, batches), lines.schema)
-    if forget_after is None:
-        return thinned.dropDuplicates(["line_id"])
-    recent = thinned.withWatermark("received_at", forget_after)
-    return recent.dropDuplicatesWithinWatermark(["line_id"])
+    thinned = lines.where(over_arrow(is_first_in_batch, "line_id", "boolean"))
+    return thinned.dropDuplicates(["line_id"])

@@ -15,12 +15,11 @@ class NumberSummaryStream(FoldingJob):
     """From ``number_lines``: ``n``, ``rejected``, ``maximum`` and ``sum_of_squares``.
 
     There is a row per ``dataset_id`` and UTC ``day`` of ``created_at``, which may be null. A
-    repeated ``line_id`` counts once; see ``first_deliveries`` for ``forget_after``.
+    repeated ``line_id`` counts once.
     """
 
-    def __init__(self, spark: SparkSession, store: str, forget_after: str | None = None):
+    def __init__(self, spark: SparkSession, store: str):
         super().__init__(spark, store)
-        self._forget_after = forget_after
         self._table = GrowingTable(
             self._log,
             "summary",
@@ -31,8 +30,8 @@ class NumberSummaryStream(FoldingJob):
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         day = utc_day("created_at").alias("day")
-        lines = stream.select("line_id", "received_at", "dataset_id", "raw_line", day)
-        return first_deliveries(lines, self._forget_after)
+        lines = stream.select("line_id", "dataset_id", "raw_line", day)
+        return first_deliveries(lines)
 
     def _fold(self, batch: DataFrame, batch_no: int) -> Change:
         tokens = parse_numbers(batch, keep_blank=True).selectExpr(

@@ -64,18 +64,13 @@ def test_number_lines_count_once_across_a_stop(spark, tmp_path, store, after):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-@pytest.mark.parametrize("forget_after, remembered", [(None, 3), ("7 days", 1)])
-def test_old_ids_can_be_forgotten_without_counting_their_copies(
-    spark, tmp_path, store, forget_after, remembered
-):
+def test_a_first_delivery_counts_however_old_it_is(spark, tmp_path, store):
     inbox = Inbox(spark, tmp_path, "number_lines")
     old = [(line_id, 7, "1", START, START) for line_id in (1, 2)]
-    for delivery in ([*old, (3, 7, "1", START, START + timedelta(days=30))], old):
+    for delivery in ([old[0], (3, 7, "1", START, START + timedelta(days=3000))], old):
         inbox.drop(delivery)
-        job = NumberSummaryStream(spark, store, forget_after)
-        query = job.start(inbox.stream(), availableNow=True)
-        query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numRowsTotal == remembered
+        job = NumberSummaryStream(spark, store)
+        job.catch_up(inbox.stream())
     assert_rows(job.read().select("n"), [(3,)])
 
 
