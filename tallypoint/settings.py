@@ -1,10 +1,16 @@
 """Reading session settings, and applying some to a single step."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
+# How many open blocks rely on each default of each session.
+_users: Counter[tuple[SparkSession, str]] = Counter()
+_changing = Lock()
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -12,12 +18,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``defaults`` within the block; a value that the user has set takes precedence."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+    """Apply ``defaults`` within the block; a value that the user has set takes precedence.
+
+    Blocks may overlap in several threads. A default then stays until the last of them ends.
+    """
+    with _changing:
+        own = [name for name in defaults if _users[spark, name] or not spark.conf.get(name, None)]
+        for name in own:
+            spark.conf.set(name, defaults[name])
+            _users[spark, name] += 1
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _changing:
+            for name in own:
+                _users[spark, name] -= 1
+                if not _users[spark, name]:
+                    del _users[spark, name]
+                    spark.conf.unset(name)

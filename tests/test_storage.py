@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from tallypoint.operators.frames import frame_of_rows
+from tallypoint.settings import session_defaults
 from tallypoint.storage import tables
 from tallypoint.storage.commits import CommitLog
 from tallypoint.storage.scratch import scratch_folder, scratch_root
@@ -99,3 +100,13 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_default_setting_lasts_until_its_last_user_is_done(spark):
+    name = "spark.tallypoint.example"
+    first, second = (session_defaults(spark, {name: "on"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(name) == "on"
+    assert spark.conf.get(name, None) is None
