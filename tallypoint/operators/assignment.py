@@ -5,7 +5,7 @@ travel to the points, which are never shuffled and never paired with more than t
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,12 +39,22 @@ def assign_clusters(
     visited page by page.
     """
     prefixes = ("", "second_") if runner_up else ("",)
+    return assign_by_search(points, centers, partial(_finder, prefixes=prefixes), prefixes)
+
+
+def assign_by_search(
+    points: DataFrame,
+    centers: DataFrame | Centers,
+    finder_of: Callable[[Centers], Finder],
+    prefixes: Sequence[str] = ("",),
+) -> DataFrame:
+    """``assign_clusters`` with the search that ``finder_of`` builds for each page of centers."""
     points = points.drop(*(prefix + field for prefix in prefixes for field in _MATCH_FIELDS))
     try:
         held = centers if isinstance(centers, Centers) else collect_centers(centers)
     except TooManyCenters:
-        return _assign_page_by_page(points, centers, prefixes)
-    find = _finder(held, prefixes) if held.size else None
+        return _assign_page_by_page(points, centers, finder_of, prefixes)
+    find = finder_of(held) if held.size else None
     return _with_match(points, find, _match_type(prefixes))
 
 
@@ -106,7 +116,10 @@ def _finder(centers: Centers, prefixes: Sequence[str] = ("",)) -> Finder:
 
 
 def _assign_page_by_page(
-    points: DataFrame, centers: DataFrame, prefixes: Sequence[str]
+    points: DataFrame,
+    centers: DataFrame,
+    finder_of: Callable[[Centers], Finder],
+    prefixes: Sequence[str],
 ) -> DataFrame:
     """One pass per page, each keeping the best matches so far; structs sort field by field."""
     found = ", ".join(
@@ -117,7 +130,7 @@ def _assign_page_by_page(
     best = F.expr(f"slice(sort_array({candidates}), 1, {len(prefixes)})")
     matched = points.withColumn("best", F.array())
     for page in center_pages(checkpointed(centers)):
-        match = over_arrow(_finder(page, prefixes), "vector", _match_type(prefixes))
+        match = over_arrow(finder_of(page), "vector", _match_type(prefixes))
         matched = matched.withColumn("match", match).withColumn("best", best)
         matched = checkpointed(matched.drop("match"))
     added = [

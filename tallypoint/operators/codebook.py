@@ -1,44 +1,44 @@
 """Nearly exact assignment to a large set of centers, comparing most points with only a few."""
 
+from functools import partial
 from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallypoint import limits
 from tallypoint.arguments import require_fraction
-from tallypoint.functions.evaluation import over_arrow
 from tallypoint.kernels.block import Block, positions_by_key, to_finite_matrix
-from tallypoint.kernels.nearest import CenterSearch, distances
-from tallypoint.operators.assignment import assign_clusters
-from tallypoint.operators.centers import TooManyCenters, collect_centers
+from tallypoint.kernels.nearest import CenterSearch, distances, nearest
+from tallypoint.operators.assignment import Finder, assign_by_search
+from tallypoint.operators.centers import Centers
 from tallypoint.operators.fitting import FitSpec, fit_models, runs_of
 from tallypoint.operators.scans import TaskScan
 
-# With fewer centers, finding the anchor would cost as much as it saves.
-_LEAST_CENTERS = 256
-
 # Each center is on this many shortlists, on average.
 _OVERLAP = 6
 
+_FARTHEST = np.finfo(float).max
+
 
 class Shortlists:
-    """About ``sqrt(k)`` anchors spread over the centers, each with the centers closest to it."""
+    """About ``sqrt(k)`` anchors spread over the centers, each with the centers closest to it.
+
+    A shortlist holds positions in the one matrix of centers, so the index adds little to its size.
+    """
 
     def __init__(self, centers: np.ndarray):
         ones = np.ones(len(centers), dtype=np.int64)
         scan = TaskScan([(0, Block(np.arange(len(centers)), ones, ones, centers))])
         (cells,) = fit_models(scan, runs_of([FitSpec(isqrt(len(centers)), iterations=5)]))
         self._anchors = CenterSearch(cells.centers)
-        self._members, self._reach = [], []
-        length = _OVERLAP * isqrt(len(centers))
+        self._centers, self._members, self._reach = centers, [], []
+        length = min(_OVERLAP * isqrt(len(centers)), len(centers))
         for anchor in cells.centers:
-            to_anchor = distances(centers, anchor)
+            to_anchor = np.append(distances(centers, anchor).clip(max=_FARTHEST), np.inf)
             order = np.argpartition(to_anchor, length)
-            self._members.append(np.sort(order[:length]))
+            self._members.append(np.sort(order[:length]).astype(np.int32))
             self._reach.append(to_anchor[order[length]])
-        self._searches = [CenterSearch(centers[members]) for members in self._members]
 
     def search(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Like ``nearest``, on the shortlist of each vector's nearest anchor.
@@ -49,8 +49,9 @@ class Shortlists:
         cell, to_anchor = self._anchors.nearest(vectors)
         position, distance = np.empty_like(cell), np.empty_like(to_anchor)
         for anchor, rows in positions_by_key(cell):
-            winner, distance[rows] = self._searches[anchor].nearest(vectors[rows])
-            position[rows] = self._members[anchor][winner]
+            members = self._members[anchor]
+            winner, distance[rows] = nearest(vectors[rows], self._centers[members])
+            position[rows] = members[winner]
         return position, distance, np.take(self._reach, cell) - to_anchor
 
 
@@ -61,14 +62,11 @@ def approx_assign_clusters(points: DataFrame, centers: DataFrame, tolerance: flo
     with all centers. ``distance`` is the true distance to the chosen center.
     """
     require_fraction("tolerance", tolerance)
-    try:
-        codebook = collect_centers(centers)
-    except TooManyCenters:
-        return assign_clusters(points, centers)
-    index_values = 2 * _OVERLAP * codebook.vectors.size
-    if codebook.size < _LEAST_CENTERS or index_values > limits.BROADCAST_VALUES.of(points):
-        return assign_clusters(points, codebook)
-    numbers, center_vectors = codebook
+    return assign_by_search(points, centers, partial(_near_finder, tolerance=tolerance))
+
+
+def _near_finder(centers: Centers, tolerance: float) -> Finder:
+    numbers, center_vectors = centers
     shortlists, full_search = Shortlists(center_vectors), CenterSearch(center_vectors)
 
     def near_match(vectors: pa.Array) -> pa.Array:
@@ -78,5 +76,4 @@ def approx_assign_clusters(points: DataFrame, centers: DataFrame, tolerance: flo
         position[unproven], distance[unproven] = full_search.nearest(matrix[unproven])
         return pa.StructArray.from_arrays([numbers[position], distance], ["cluster_no", "distance"])
 
-    match = over_arrow(near_match, "vector", "cluster_no int, distance double")
-    return points.withColumn("match", match).selectExpr("* EXCEPT (match)", "match.*")
+    return near_match

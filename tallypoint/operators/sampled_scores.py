@@ -1,25 +1,24 @@
 """Scores of center sets from a sample that grows until its error bound is met."""
 
-from functools import reduce
 from math import log, sqrt
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallypoint.arguments import require_fraction, require_integer
 from tallypoint.functions.draws import uniform
-from tallypoint.functions.evaluation import evaluated_once
-from tallypoint.functions.vectors import vector_sum
 from tallypoint.operators.assignment import distances_to_sets, score_center_sets
-from tallypoint.operators.points import dimension_of
-from tallypoint.storage.scratch import checkpointed
+from tallypoint.operators.frames import frame_of_rows
+
+_SCHEMA = "set_name string, total_points bigint, points_used bigint, objective double"
 
 # The chance that an accepted estimate misses its tolerance.
 _RISK = 1e-4
 _SAMPLE_GROWTH = 8
 
-# Covers the cancellation in a variance taken as the difference of two large sums.
-_ROUNDING = 1e-9
+# The first points, which show roughly where the rest lie. A poor guess costs time, not accuracy.
+_PILOT_POINTS = 1000
 
 
 def approx_score_center_sets(
@@ -28,69 +27,73 @@ def approx_score_center_sets(
     tolerance: float,
     seed: int = 0,
     first_sample: int = 25_000,
+    expected_points: int | None = None,
 ) -> DataFrame:
     """Per ``set_name``: ``total_points``, ``points_used`` and ``objective``, within ``tolerance``.
 
     Half of a point's chance of being sampled is uniform and half follows its squared distance from
-    the mean (Bachem, Lucic and Krause, "Scalable k-Means Clustering via Lightweight Coresets",
+    the middle (Bachem, Lucic and Krause, "Scalable k-Means Clustering via Lightweight Coresets",
     2018). That bounds what any one point can add to the error, however far out it lies. A set
     whose Bernstein bound is too wide is scored again on a larger sample, and at last on all points.
+
+    One scan both counts and samples, given a rough number of ``expected_points`` such as the row
+    count of their table.
     """
     require_fraction("tolerance", tolerance)
     require_integer("first_sample", first_sample, 1)
-    total, mean, variance = _moments(points)
-    squares = " + ".join(f"pow(vector[{dim}] - double('{x}'), 2)" for dim, x in enumerate(mean))
-    remoteness = f"({squares}) / double('{variance}')" if variance else "1"
-
-    results, size = [], first_sample
-    while size < total:
-        chance = F.expr(f"least(1D, {size / total / 2}D * (1 + {remoteness}))")
-        sample = points.withColumn("chance", evaluated_once(chance))
-        sample = sample.where(uniform(seed, "point_id") < F.col("chance"))
-        estimates = _estimates(sample, center_sets, total, largest_term=3 * sqrt(variance) / size)
-        accepted = checkpointed(estimates.where(f"error <= {tolerance}D * (objective - error)"))
-        results.append(accepted.drop("error"))
-        center_sets = center_sets.join(accepted, "set_name", "left_anti")
-        if center_sets.isEmpty():
-            return reduce(DataFrame.unionByName, results)
-        size *= _SAMPLE_GROWTH
+    rate = first_sample / max(points.count() if expected_points is None else expected_points, 1)
+    pilot = [row.vector for row in points.select("vector").take(_PILOT_POINTS if rate < 1 else 0)]
+    accepted = []
+    while pilot and rate < 1:
+        estimates = _estimates(points, center_sets, np.array(pilot), rate, seed)
+        is_close = f"error <= {tolerance}D * (objective - error) AS is_close"
+        judged = estimates.selectExpr("* EXCEPT (error)", is_close).collect()
+        accepted += [row[:-1] for row in judged if row.is_close]
+        if all(row.is_close for row in judged):
+            return frame_of_rows(points.sparkSession, accepted, _SCHEMA)
+        center_sets = center_sets.where(~F.col("set_name").isin([row[0] for row in accepted]))
+        rate *= _SAMPLE_GROWTH
     exact = score_center_sets(points, center_sets).selectExpr(
         "set_name", "total_points", "total_points AS points_used", "objective"
     )
-    return reduce(DataFrame.unionByName, [*results, exact])
-
-
-def _moments(points: DataFrame) -> tuple[int, list[float], float]:
-    """The number of points, their mean, and a bound on their mean squared distance from it."""
-    dimension = dimension_of(points)
-    squares = " + ".join(f"pow(vector[{dim}], 2)" for dim in range(dimension))
-    sums = points.agg(F.count("*"), vector_sum("vector", dimension), F.expr(f"avg({squares})"))
-    ((total, coordinate_sums, mean_square),) = sums.collect()
-    if not total:
-        return 0, [], 0.0
-    mean = [coordinate_sum / total for coordinate_sum in coordinate_sums]
-    return total, mean, (1 + _ROUNDING) * mean_square - sum(x * x for x in mean)
+    return exact.unionByName(frame_of_rows(points.sparkSession, accepted, _SCHEMA))
 
 
 def _estimates(
-    sample: DataFrame, center_sets: DataFrame, total: int, largest_term: float
+    points: DataFrame, center_sets: DataFrame, pilot: np.ndarray, rate: float, seed: int
 ) -> DataFrame:
-    """Each set's ratio estimate from the sample, with the bound on its ``error``."""
-    noise = "(1 - chance) / (chance * chance)"
+    """Each set's ratio estimate from a sample, with the bound on its ``error``.
+
+    The points that are not drawn become one row at the middle, with a null ``chance``. That row
+    counts them, and its distance bounds theirs by the triangle inequality.
+    """
+    middle = [f"double('{x}')" for x in pilot.mean(axis=0)]
+    variance = max(pilot.var(axis=0).sum(), np.finfo(float).tiny)
+    squares = " + ".join(f"pow(vector[{dim}] - {x}, 2)" for dim, x in enumerate(middle))
+    chance = f"least(1D, {rate / 2}D * (1 + ({squares}) / double('{variance}'))) AS chance"
+    is_drawn = uniform(seed, "point_id") < F.col("chance")
+    sample = (
+        points.selectExpr("point_id", "vector", chance)
+        .groupBy(*(F.when(is_drawn, F.col(name)).alias(name) for name in ("vector", "chance")))
+        .agg(F.expr("count(*) AS n"))
+        .withColumn("vector", F.expr(f"nvl(vector, array({', '.join(middle)}))"))
+    )
+    noise = "n * (1 - chance) / (chance * chance)"
     sums = (
         distances_to_sets(sample, center_sets)
         .groupBy("set_name")
         .agg(
-            F.expr("count(*) AS points_used"),
-            F.expr("sum(distance / chance) / sum(1 / chance) AS objective"),
+            F.expr("sum(n) AS total_points"),
+            F.expr("sum(nvl2(chance, n, 0)) AS points_used"),
+            F.expr("sum(n * distance / chance) / sum(n / chance) AS objective"),
+            F.expr("max(nvl2(chance, 0, distance)) AS from_middle"),
             F.expr(f"sum({noise}) AS noise_0"),
             F.expr(f"sum({noise} * distance) AS noise_1"),
             F.expr(f"sum({noise} * distance * distance) AS noise_2"),
         )
     )
     spread = "greatest(noise_2 - 2 * objective * noise_1 + objective * objective * noise_0, 0)"
+    largest_term = f"(double('{sqrt(variance)}') + 2 * abs(from_middle - objective)) / {rate}D"
     caution = log(2 / _RISK)
-    error = f"sqrt({2 * caution}D * {spread}) / {total} + double('{caution * largest_term}')"
-    return sums.selectExpr(
-        "set_name", f"{total}L AS total_points", "points_used", "objective", f"{error} AS error"
-    )
+    error = f"(sqrt({2 * caution}D * {spread}) + {caution}D * {largest_term}) / total_points"
+    return sums.selectExpr("set_name", "total_points", "points_used", "objective", f"{error} error")

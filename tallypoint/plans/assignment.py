@@ -11,6 +11,7 @@ from tallypoint.plans.inputs import (
     center_sets,
     unit_points,
 )
+from tallypoint.sources.tables import read_table
 
 _ASSIGNMENT = ("point_id", "cluster_no", "distance")
 
@@ -53,7 +54,8 @@ FROM nearest GROUP BY set_name, k
 def approx_kmedian_objective(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every center set's score to within 2%, from a sample of the points."""
     points, sets = unit_points(spark, data_dir, work=None), center_sets(spark, data_dir)
-    return sampled_scores.approx_score_center_sets(points, sets, tolerance=0.02, seed=SEED)
+    rows = read_table(spark, data_dir, "weighted_points").count()
+    return sampled_scores.approx_score_center_sets(points, sets, 0.02, SEED, expected_points=rows)
 
 
 def assign_codebook(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallypoint.operators import sketches
+from tallypoint import limits
+from tallypoint.operators import codebook, sketches
 from tallypoint.operators.codebook import Shortlists, approx_assign_clusters
 from tallypoint.operators.frames import frame_of_rows
 from tallypoint.operators.sampled_scores import approx_score_center_sets
+from tallypoint.plans import assignment
 from tests import brute_force
-from tests.support import center_frame, document_frame, point_frame, setting
+from tests.support import center_frame, document_frame, point_frame, setting, tables_at
 
 
 def test_quantiles_hold_for_groups_of_every_size(spark):
@@ -77,6 +79,27 @@ def test_shortlists_settle_most_points_of_a_structured_codebook():
     assert np.array_equal(position[settled], brute_force.nearest(points, centers)[0][settled])
 
 
+@pytest.mark.parametrize("limit, pages", [(4_000_000, [50_000]), (480_000, [30_000, 20_000])])
+def test_a_large_codebook_is_still_searched_by_shortlists(spark, monkeypatch, limit, pages):
+    random, built = np.random.default_rng(0), []
+    centers, points = (random.random((size, 3)) @ np.eye(3, 16) for size in (50_000, 50))
+    monkeypatch.setattr(codebook, "Shortlists", lambda own: built.append(own) or Shortlists(own))
+    with setting(spark, limits.BROADCAST_VALUES.setting, limit):
+        frames = point_frame(spark, points).coalesce(1), center_frame(spark, centers)
+        found = approx_assign_clusters(*frames, tolerance=0.01).toArrow().sort_by("point_id")
+    assert list(map(len, built)) == pages
+    assert (found["distance"].to_numpy() <= 1.01 * brute_force.nearest(points, centers)[1]).all()
+
+
+def test_the_sampled_objectives_are_within_two_percent(spark):
+    exact = assignment.kmedian_objective(spark, tables_at("sf0.1")).collect()
+    estimates = assignment.approx_kmedian_objective(spark, tables_at("sf0.1")).collect()
+    assert len(estimates) == len(exact)
+    for truth, row in zip(sorted(exact), sorted(estimates)):
+        assert row.points_used < row.total_points == truth.total_points
+        assert row.objective == pytest.approx(truth.objective, rel=0.02)
+
+
 def estimate_of(spark, points, centers):
     center_sets = center_frame(spark, centers).withColumn("set_name", F.lit("only"))
     frame = point_frame(spark, points)
