@@ -10,7 +10,7 @@ from tallypoint.operators.vocabulary import vocabulary_summary
 from tallypoint.operators.words import word_count, word_count_partitioned, word_count_salted
 from tallypoint.sources.text_files import read_documents
 from tallypoint.stopwatch import Stopwatch
-from tallypoint.storage.scratch import scratch_folder
+from tallypoint.storage.scratch import cached, scratch_folder
 
 
 def word_count_job(
@@ -22,12 +22,12 @@ def word_count_job(
 ) -> DataFrame:
     """Count the words directly, through ``k`` random buckets and through ``k`` document groups.
 
-    Each ``method`` is timed as it writes its counts to the new folder ``<output>/<method>``, by
-    default in the scratch space. It gets one row, made from those counts: ``total_words``,
-    ``distinct_words`` and the latter's ``avg_length``.
+    The documents are loaded first, so that only the counting is timed. Each ``method`` then writes
+    its counts to the new folder ``<output>/<method>``, by default in the scratch space, and gets
+    one row made from them: ``total_words``, ``distinct_words`` and the latter's ``avg_length``.
     """
     require_integer("k", k, 1)
-    documents = read_documents(spark, path)
+    documents = read_documents(spark, path).select("doc_id", "body")
     output = output or scratch_folder(spark, "word-counts")
     stopwatch = stopwatch or Stopwatch()
     methods = {
@@ -36,9 +36,13 @@ def word_count_job(
         "partitions": word_count_partitioned(documents, k),
     }
     summaries = []
-    for method, counts in methods.items():
-        with stopwatch.step(method):
-            counts.write.parquet(f"{output}/{method}")
-        written = spark.read.schema(counts.schema).parquet(f"{output}/{method}")
-        summaries.append(vocabulary_summary(written).select(F.lit(method).alias("method"), "*"))
+    with cached(documents):
+        documents.count()
+        for method, counts in methods.items():
+            with cached(counts):
+                with stopwatch.step(method):
+                    counts.write.format("noop").mode("append").save()
+                counts.write.parquet(f"{output}/{method}")
+            written = spark.read.schema(counts.schema).parquet(f"{output}/{method}")
+            summaries.append(vocabulary_summary(written).select(F.lit(method).alias("method"), "*"))
     return reduce(DataFrame.unionByName, summaries)
