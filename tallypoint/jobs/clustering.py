@@ -1,8 +1,9 @@
 """Clustering text files of points.
 
 A line that is not ``dimension`` finite numbers is counted as ``rejected``, or fails the job if
-``strict``. Without a ``dimension``, an extra pass finds the commonest one. The result depends on
-the lines and the seed, but not on how the lines are ordered or spread over files.
+``strict``. Without a ``dimension``, an extra pass finds the commonest one. Otherwise the files
+are scanned once and their text is never shuffled. Draws follow a line's position, so the same
+files, splits and seed give the same result.
 """
 
 import logging
@@ -12,14 +13,10 @@ from pyspark.sql import functions as F
 
 from tallypoint.arguments import require_integer
 from tallypoint.operators.coreset import default_parts, fit_through_coresets, frame_of_coreset_fit
-from tallypoint.operators.fitting import FitSpec, fit_points, frame_of_fits
-from tallypoint.operators.points import dimension_of
-from tallypoint.sources.text_files import (
-    commonest_dimension,
-    fail_unless,
-    parse_vectors,
-    read_lines,
-)
+from tallypoint.operators.fitting import FitSpec, fit_models, frame_of_fits, runs_of
+from tallypoint.operators.points import declare_dimension, dimension_of
+from tallypoint.operators.scans import SparkScan
+from tallypoint.sources.text_files import commonest_dimension, read_lines, read_vectors
 from tallypoint.stopwatch import Stopwatch
 from tallypoint.storage.scratch import cached
 
@@ -43,15 +40,20 @@ def kmeans_job(
     overall ``total_points``, ``rejected`` and ``objective``.
     """
     spec = FitSpec(k, iterations, seed, carry_previous)
-    lines = read_lines(spark, path)
-    fits = fit_points(_points_of(lines, dimension, strict), [spec])
+    lines = _parsed_lines(spark, path, dimension, strict)
+    dimension = dimension_of(lines)
+    # Rejected lines are cached as a second group, at the origin, only to be counted.
+    vector = F.coalesce("vector", F.array_repeat(F.lit(0.0), dimension))
+    marked = lines.withColumns({"is_rejected": F.isnull("vector"), "vector": vector})
+    with SparkScan.cached(declare_dimension(marked, dimension), "is_rejected", groups=2) as scan:
+        fits, rejected = fit_models(scan, runs_of([spec])), scan.count(group=1)
     return frame_of_fits(spark, fits).selectExpr(
         "cluster_no",
         "start_point",
         "center",
         "n",
         "total_points",
-        f"{lines.count()} - total_points AS rejected",
+        f"{rejected}L AS rejected",
         "objective",
     )
 
@@ -72,30 +74,28 @@ def coreset_kmedian_job(
     """Reduce the points to a weighted coreset, cluster that, and score the centers on all points.
 
     One row per center: ``cluster_no``, ``center``, its ``n`` points, and the overall ``parts``,
-    ``total_points``, ``rejected`` and ``objective``. ``parts=None`` sizes the parts to the input.
-    The three steps, the first with the parsing, are timed on ``stopwatch`` and logged along with
-    the number of points and the parameters.
+    ``total_points``, ``rejected`` and ``objective``. ``parts=None`` takes ``default_parts``.
+    The three steps that follow the parsing are timed on ``stopwatch`` and logged along with the
+    number of points and the parameters.
     """
     spec = FitSpec(k, iterations, seed, carry_previous)
     if parts is not None:
         require_integer("parts", parts, 1)
-    lines = read_lines(spark, path)
-    line_count = lines.count()
-    with cached(_points_of(lines, dimension, strict)) as points:
-        parts = parts or default_parts(line_count, dimension_of(points), k)
-        fits = fit_through_coresets(points, [spec], parts, line_count, stopwatch)
-    total = sum(int(fit.tally.n.sum()) for fit in fits)
+    with cached(_parsed_lines(spark, path, dimension, strict).select("vector")) as lines:
+        ((line_count, total),) = lines.selectExpr("count(*)", "count(vector)").collect()
+        # Numbered without the rejected lines, so that those do not change the draws.
+        accepted = lines.where("vector IS NOT NULL")
+        points = accepted.withColumn("point_id", F.monotonically_increasing_id())
+        parts = parts or default_parts(total, dimension_of(points))
+        fits = fit_through_coresets(points, [spec], parts, total, stopwatch)
     _log.info("clustered %d points in %d parts with %s", total, parts, spec)
     return frame_of_coreset_fit(points, fits, parts).selectExpr(
         "* EXCEPT (objective)", f"{line_count - total}L AS rejected", "objective"
     )
 
 
-def _points_of(lines: DataFrame, dimension: int | None, strict: bool) -> DataFrame:
-    """One row per distinct line, identified by its hash, so that draws follow the content."""
+def _parsed_lines(spark: SparkSession, path: str, dimension: int | None, strict: bool) -> DataFrame:
+    """Every line with its position as ``point_id``, and a ``vector`` unless it is rejected."""
     if dimension is None:
-        dimension = commonest_dimension(lines)
-    distinct = lines.groupBy("raw_line").agg(F.expr("count(*) AS copies"))
-    parsed, is_point = parse_vectors(distinct, dimension), F.expr("status = 'ok'")
-    accepted = fail_unless(parsed, is_point, "raw_line") if strict else parsed.where(is_point)
-    return accepted.selectExpr("xxhash64(raw_line) AS point_id", "copies", "vector")
+        dimension = commonest_dimension(read_lines(spark, path))
+    return read_vectors(spark, path, dimension, strict).select("point_id", "vector")

@@ -4,14 +4,20 @@ from pyspark.sql import DataFrame
 
 from tallypoint.operators.centers import Centers
 from tallypoint.operators.features import document_vectors
-from tallypoint.operators.fitting import FitSpec, frame_of_fits, rescored
+from tallypoint.operators.fitting import FitSpec, frame_of_fits, refine_best_seedings
 from tallypoint.operators.points import dimension_of
 from tallypoint.operators.scans import SparkScan
-from tallypoint.operators.summaries import fit_through_summary
+from tallypoint.storage.scratch import cached
 
 
 def cluster_documents(
-    documents: DataFrame, output: str, k: int, terms: int, iterations: int = 10, seed: int = 0
+    documents: DataFrame,
+    output: str,
+    k: int,
+    terms: int,
+    iterations: int = 10,
+    seed: int = 0,
+    seedings: int = 5,
 ) -> DataFrame:
     """Cluster the ``document_vectors`` of distinct documents, and write where each belongs.
 
@@ -19,9 +25,13 @@ def cluster_documents(
     row per center: ``cluster_no``, ``center``, its ``n`` documents, and the overall ``total_docs``
     and ``objective``.
     """
-    spec, vectors = FitSpec(k, iterations, seed), document_vectors(documents, terms)
-    with SparkScan.cached(vectors) as scan:
-        fits = rescored(scan, fit_through_summary(scan, [spec]))
+    spec = FitSpec(k, iterations, seed)
+    # The texts are needed twice, and making them distinct has usually cost a shuffle.
+    with (
+        cached(documents.select("doc_id", "body")) as texts,
+        SparkScan.cached(vectors := document_vectors(texts, terms)) as scan,
+    ):
+        fits = refine_best_seedings(scan, [spec], seedings)
         centers = Centers.numbered(fits[0].centers if fits else [], dimension_of(vectors))
         scan.labels(centers).withColumnRenamed("point_id", "doc_id").write.parquet(output)
     return frame_of_fits(documents.sparkSession, fits).selectExpr(

@@ -27,6 +27,15 @@ def nearest(vectors: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.nd
     return CenterSearch(centers).nearest(vectors)
 
 
+def nearest_so_far(
+    vectors: np.ndarray, page: np.ndarray, first: int, earlier: np.ndarray | None
+) -> np.ndarray:
+    """Rows of positions and of distances, after one more ``page`` of centers from ``first`` on."""
+    position, distance = nearest(vectors, page)
+    found = np.stack([position + first, distance])
+    return found if earlier is None else np.where(distance < earlier[1], found, earlier)
+
+
 class CenterSearch:
     """Finds the ``places`` nearest centers of many vectors.
 

@@ -11,7 +11,8 @@ kept or on how the points are partitioned.
 """
 
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 
@@ -37,9 +38,14 @@ def _mix(bits: np.ndarray) -> np.ndarray:
     return bits
 
 
-def _budgets(ids: np.ndarray, seed: int) -> np.ndarray:
+def uniform_draws(ids: np.ndarray, seed: int) -> np.ndarray:
+    """A number strictly between 0 and 1 for each id, the same wherever it is drawn."""
     bits = _mix(_mix(ids.astype(np.uint64)) + np.uint64(seed))
-    return -np.log(((bits >> np.uint64(12)) + 0.5) / 2**52)
+    return ((bits >> np.uint64(12)) + 0.5) / 2**52
+
+
+def _budgets(ids: np.ndarray, seed: int) -> np.ndarray:
+    return -np.log(uniform_draws(ids, seed))
 
 
 class Race:
@@ -67,16 +73,17 @@ class Race:
         """When each point would finish if nothing else were picked; infinite at rate zero."""
         if not self.vectors:
             return _budgets(block.point_id, derive_seed(self.seed, "first")) / block.copies
-        return _time_left(*self._standing(block))
+        return time_to_finish(*self._standing(block))
 
     def leaders(self, block: Block) -> Block:
         """The points of ``block`` closest to finishing, in that order."""
-        times, wanted = self.time_left(block), self.wanted_leaders
-        rows = np.flatnonzero(np.isfinite(times))
-        if len(rows) > wanted:
-            rows = np.flatnonzero(times <= np.partition(times, wanted)[wanted])
-        order = np.lexsort((block.point_id[rows], times[rows]))
-        return block.take(rows[order[:wanted]])
+        return block.take(leading_rows(block, self.time_left(block), self.wanted_leaders))
+
+    def replays(self, picks: int) -> Iterator[Callable]:
+        """Steps of at most ``picks`` each that, in turn, give a block its budgets and rates."""
+        for start in range(0, len(self.vectors), picks):
+            page = slice(start, start + picks)
+            yield partial(_replay, self.seed, self.vectors[page], self._waits[page])
 
     def advance(self, leaders: Block | None) -> None:
         """Make every pick that the leaders of the whole input decide; always at least one."""
@@ -88,9 +95,9 @@ class Race:
             return
         budget, rate = self._standing(leaders)
         has_followers = leaders.size == self.wanted_leaders
-        horizon = _time_left(budget, rate).max() if has_followers else np.inf
+        horizon = time_to_finish(budget, rate).max() if has_followers else np.inf
         while not self.finished:
-            times = _time_left(budget, rate)
+            times = time_to_finish(budget, rate)
             row = times.argmin()
             wait = times[row]
             if wait > horizon or wait == np.inf:
@@ -108,12 +115,31 @@ class Race:
         self.finished = len(self.vectors) == self.k
 
     def _standing(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """Remaining budget and current rate of each point, found by replaying the picks."""
-        budget = _budgets(block.point_id, derive_seed(self.seed, "later"))
-        rate = block.weight * _FARTHEST
-        for vector, wait in zip(self.vectors, self._waits):
-            budget, rate = _after_pick(block, budget, rate, vector, wait)
-        return budget, rate
+        return _replay(self.seed, self.vectors, self._waits, block)
+
+
+def leading_rows(block: Block, times: np.ndarray, wanted: int) -> np.ndarray:
+    """The rows of the ``wanted`` least finite ``times``, in that order."""
+    rows = np.flatnonzero(np.isfinite(times))
+    if len(rows) > wanted:
+        rows = np.flatnonzero(times <= np.partition(times, wanted)[wanted])
+    return rows[np.lexsort((block.point_id[rows], times[rows]))[:wanted]]
+
+
+def _replay(
+    seed: int,
+    vectors: list[np.ndarray],
+    waits: list[float],
+    block: Block,
+    standing: np.ndarray | None = None,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Remaining budget and current rate of each point after these further picks."""
+    if standing is None:
+        standing = _budgets(block.point_id, derive_seed(seed, "later")), block.weight * _FARTHEST
+    budget, rate = standing
+    for vector, wait in zip(vectors, waits):
+        budget, rate = _after_pick(block, budget, rate, vector, wait)
+    return budget, rate
 
 
 def _after_pick(
@@ -123,5 +149,5 @@ def _after_pick(
     return np.maximum(budget - wait * rate, 0), np.minimum(rate, block.weight * distance)
 
 
-def _time_left(budget: np.ndarray, rate: np.ndarray) -> np.ndarray:
+def time_to_finish(budget: np.ndarray, rate: np.ndarray) -> np.ndarray:
     return np.divide(budget, rate, out=np.full(len(rate), np.inf), where=rate > 0)

@@ -31,8 +31,15 @@ class Tally(NamedTuple):
         """Tally ``block``; ``moved`` counts the points that ``previous`` assigns elsewhere."""
         position, distance = nearest(block.vector, centers)
         changed = previous is not None and position != nearest(block.vector, previous)[0]
+        return cls.per_point(block, distance, changed).summed_at(position, centers)
+
+    @classmethod
+    def per_point(
+        cls, block: Block, distance: np.ndarray, changed: np.ndarray | bool = False
+    ) -> Tally:
+        """What each point adds to the sums of a center at ``distance``."""
         weighted_distance = block.weight * distance
-        per_point = cls(
+        return cls(
             n=block.copies,
             weight=block.weight,
             moved=block.copies * changed,
@@ -41,7 +48,6 @@ class Tally(NamedTuple):
             squared_error=weighted_distance * distance,
             vector_sum=block.vector * block.weight.astype(float)[:, None],
         )
-        return per_point.summed_at(position, centers)
 
     def summed_at(self, position: np.ndarray, centers: np.ndarray) -> Tally:
         """Add up these rows, each under the center at its ``position``."""

@@ -6,13 +6,13 @@ clustered in turn. Seeding and score use unsquared distances; centers move to we
 
 from collections.abc import Sequence
 from contextlib import ExitStack
-from math import ceil, isqrt, sqrt
+from math import ceil, sqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallypoint.arguments import require_integer
-from tallypoint.functions.draws import random_bucket
+from tallypoint.functions.draws import random_bucket, uniform
 from tallypoint.operators.assignment import distances_to_sets, score_center_sets
 from tallypoint.operators.fitting import Fit, FitSpec, fit_models, frame_of_fits, rescored
 from tallypoint.operators.kmeans import fit_groups, fit_in_tasks, task_capacity
@@ -24,21 +24,46 @@ from tallypoint.stopwatch import Stopwatch
 # Coordinates in a part whose size the library chooses: 8 MB, well within a task's capacity.
 _PART_COORDINATES = 2**20
 
-# Even a small input gets this many parts, as long as they do not become tiny.
-_USUAL_PARTS = 16
+# Points that are dealt out together. Random shares of this size differ by less than 1%.
+_BUNDLE_POINTS = 2**14
 
 
-def default_parts(rows: int, dimension: int, k: int) -> int:
-    """A number of parts, at least 2, that grows with the input so that their size does not."""
-    return max(2, min(_USUAL_PARTS, isqrt(rows // k)), ceil(rows * dimension / _PART_COORDINATES))
+def default_parts(points: int, dimension: int) -> int:
+    """One part for every ``2 ** 20`` coordinates, and at least two."""
+    return max(2, ceil(points * dimension / _PART_COORDINATES))
 
 
-def split_into_parts(points: DataFrame, parts: int, seed: int = 0) -> DataFrame:
-    """Add a random ``part_no``; the ``copies`` of a repeated point are dealt out evenly."""
+def split_into_parts(
+    points: DataFrame, parts: int, seed: int = 0, total: int | None = None
+) -> DataFrame:
+    """Add a random ``part_no`` such that the parts are near-equal, in one shuffle.
+
+    Hashing alone evens out only large parts. Small ones are therefore filled a ``bundle`` at a
+    time: points are hashed to a bundle of parts, and there dealt out in turn. The ``copies`` of a
+    repeated point go to different parts. ``total`` is the number of points, if it is known.
+    """
     require_integer("parts", parts, 1)
+    total = count_points(points) if total is None else total
+    bundles = max(1, min(parts, total // _BUNDLE_POINTS))
+    # Bundles are dealt to the tasks by number; hashing would give some tasks twice their share.
+    tasks = min(bundles, shuffle_partitions(points.sparkSession))
+    bundled = (
+        _hashed_to_parts(points, parts, seed)
+        .withColumn("bundle", F.expr(f"int(bigint(part_no) * {bundles} div {parts})"))
+        .repartitionById(tasks, "bundle")
+    )
+    first, beyond = (f"(((bundle + {n}L) * {parts} + {bundles - 1}) div {bundles})" for n in (0, 1))
+    in_turn = Window.partitionBy("bundle").orderBy("is_in_all", uniform(seed + 1, "point_id"))
+    dealt = F.expr(first) + F.row_number().over(in_turn) % F.expr(f"{beyond} - {first}")
+    part_no = F.when(F.col("is_in_all"), F.col("part_no")).otherwise(dealt.cast("int"))
+    return bundled.withColumn("part_no", part_no).drop("is_in_all")
+
+
+def _hashed_to_parts(points: DataFrame, parts: int, seed: int) -> DataFrame:
+    """``is_in_all`` marks the shares of a point with enough copies for every part."""
     first_part = random_bucket(parts, seed, "point_id")
     if "copies" not in points.columns:
-        return points.withColumn("part_no", first_part.cast("int"))
+        return points.withColumns({"part_no": first_part.cast("int"), "is_in_all": F.lit(False)})
     shares = f"least(copies, {parts})"
     return (
         point_columns(points)
@@ -46,6 +71,7 @@ def split_into_parts(points: DataFrame, parts: int, seed: int = 0) -> DataFrame:
         .withColumn("share", F.expr(f"explode(sequence(0, {shares} - 1))"))
         .selectExpr(
             f"int((first_part + share) % {parts}) AS part_no",
+            f"copies >= {parts} AS is_in_all",
             "point_id",
             f"(copies + share) div {shares} AS copies",
             f"(weight + share) div {shares} AS weight",
@@ -111,7 +137,7 @@ def coreset_kmedian(
     if parts is not None:
         require_integer("parts", parts, 1)
     total = count_points(points)
-    parts = parts or default_parts(total, dimension_of(points), k)
+    parts = parts or default_parts(total, dimension_of(points))
     return frame_of_coreset_fit(points, fit_through_coresets(points, [spec], parts, total), parts)
 
 
@@ -119,19 +145,20 @@ def fit_through_coresets(
     points: DataFrame,
     specs: Sequence[FitSpec],
     parts: int,
-    most_points: int,
+    total: int,
     stopwatch: Stopwatch | None = None,
 ) -> list[Fit]:
     """One fit per spec, or none without points. The specs share one shuffle and one scoring pass.
 
-    ``most_points`` is an upper bound on the number of points, copies included.
+    ``total`` is the number of points, copies included.
     """
     stopwatch = stopwatch or Stopwatch()
     with ExitStack() as held:
         with stopwatch.step("summarising"):
-            coresets = _coresets_by_run(points, specs, parts, most_points)
-            most_rows = sum(min(spec.k * parts, most_points) for spec in specs)
-            scan = held.enter_context(scan_summary(coresets, most_rows, "run_no"))
+            coresets = _coresets_by_run(points, specs, parts, total)
+            rows = [min(spec.k * parts, total) for spec in specs]
+            work = sum(map(FitSpec.most_distances, specs, rows))
+            scan = held.enter_context(scan_summary(coresets, sum(rows), work, "run_no"))
         with stopwatch.step("final fit"):
             models = {Model(group=run): spec.reseeded("final") for run, spec in enumerate(specs)}
             fits = fit_models(scan, models)
@@ -140,17 +167,19 @@ def fit_through_coresets(
 
 
 def _coresets_by_run(
-    points: DataFrame, specs: Sequence[FitSpec], parts: int, most_points: int
+    points: DataFrame, specs: Sequence[FitSpec], parts: int, total: int
 ) -> DataFrame:
     """The weighted centers of all parts as a point frame, with the ``run_no`` of their spec."""
-    parted, mean_part = split_into_parts(points, parts, specs[0].seed), most_points / parts
+    seed, mean_part = specs[0].seed, total / parts
     # Ten standard deviations above the mean: no random part is larger, so none need be counted.
     if mean_part + 10 * sqrt(mean_part) + 30 <= task_capacity(points):
-        # Parts are dealt to the tasks by number; hashing would give some tasks twice their share.
-        tasks = min(parts, shuffle_partitions(points.sparkSession))
-        centers = fit_in_tasks(parted.repartitionById(tasks, "part_no"), "part_no", specs)
+        parted = split_into_parts(points, parts, seed, total)
+        centers = fit_in_tasks(parted, "part_no", specs, within=["bundle"])
+    elif mean_part < _BUNDLE_POINTS:
+        centers = fit_groups(split_into_parts(points, parts, seed, total), "part_no", specs)
     else:
-        centers = fit_groups(parted, "part_no", specs)
+        # A part this large is a bundle of its own, so its points need not be brought together.
+        centers = fit_groups(_hashed_to_parts(points, parts, seed), "part_no", specs)
     coresets = centers.where("weight > 0").selectExpr(
         "run_no",
         "shiftleft(bigint(part_no), 32) + cluster_no AS point_id",

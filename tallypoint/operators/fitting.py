@@ -44,6 +44,10 @@ class FitSpec:
         require_integer("k", self.k, 1)
         require_integer("iterations", self.iterations, 0)
 
+    def most_distances(self, rows: int) -> int:
+        """A bound on the distances that seeding, refining and scoring so many rows takes."""
+        return rows * min(self.k, rows) * (self.iterations + 3)
+
     def reseeded(self, *purpose: object) -> FitSpec:
         """The same fit with independent draws."""
         return replace(self, seed=derive_seed(self.seed, *purpose))
@@ -133,6 +137,30 @@ def fit_points(points: DataFrame, specs: Sequence[FitSpec]) -> list[Fit]:
         return fit_models(scan, runs_of(specs))
 
 
+def best_fits(scan: Scan, specs: Sequence[FitSpec], restarts: int, group: int = 0) -> list[Fit]:
+    """For each spec, the restart with the least weighted distance; nothing without points."""
+    attempts = [attempt for spec in specs for attempt in spec.restarted(restarts)]
+    fits = fit_models(scan, runs_of(attempts, group))
+    return [
+        min(fits[first : first + restarts], key=lambda fit: fit.weighted_distance)
+        for first in range(0, len(fits), restarts)
+    ]
+
+
+def refine_best_seedings(
+    scan: Scan, specs: Sequence[FitSpec], seedings: int, group: int = 0
+) -> list[Fit]:
+    """For each spec, run its iterations on all of a group's points from the best of ``seedings``.
+
+    The specs share their passes, about three more than there are iterations.
+    """
+    seeded = best_fits(scan, [replace(spec, iterations=0) for spec in specs], seedings, group)
+    own_specs = {fit.model: spec for fit, spec in zip(seeded, specs)}
+    centers = refine_models(scan, {fit.model: fit.centers for fit in seeded}, own_specs)
+    tallies = scan.tallies(centers)
+    return [fit._replace(centers=centers[fit.model], tally=tallies[fit.model]) for fit in seeded]
+
+
 def rescored(scan: Scan, fits: Sequence[Fit]) -> list[Fit]:
     """The same fits, tallied against the points of ``scan`` in one pass."""
     centers = {Model(run=run): fit.centers for run, fit in enumerate(fits)}

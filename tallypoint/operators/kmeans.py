@@ -76,8 +76,13 @@ def fit_groups(points: DataFrame, key: str, specs: Sequence[FitSpec]) -> DataFra
     return fits.unionByName(fit_in_tasks(points.where(~is_large), key, specs))
 
 
-def fit_in_tasks(points: DataFrame, key: str, specs: Sequence[FitSpec]) -> DataFrame:
-    """``fit_groups`` for groups that the caller knows to be within ``task_capacity``."""
+def fit_in_tasks(
+    points: DataFrame, key: str, specs: Sequence[FitSpec], within: Sequence[str] = ()
+) -> DataFrame:
+    """``fit_groups`` for groups that the caller knows to be within ``task_capacity``.
+
+    Points that are already partitioned by coarser groups, named in ``within``, are not shuffled.
+    """
 
     def fit_group(members: pa.Table) -> pa.Table:
         group = members[key][0]
@@ -87,7 +92,7 @@ def fit_in_tasks(points: DataFrame, key: str, specs: Sequence[FitSpec]) -> DataF
         return rows.append_column(key, pa.repeat(group, rows.num_rows))
 
     schema = f"{FIT_SCHEMA}, `{key}` {dict(points.dtypes)[key]}"
-    return point_columns(points, key).groupBy(key).applyInArrow(fit_group, schema)
+    return point_columns(points, *within, key).groupBy(*within, key).applyInArrow(fit_group, schema)
 
 
 def _fit_in_passes(

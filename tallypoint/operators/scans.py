@@ -2,7 +2,8 @@
 
 A clustering, or model, belongs to one group of the points. A pass sends the state of all models
 to the tasks, reduces each task's points to a few partial rows per model and combines those. A
-group may be spread over any number of tasks, so its size does not matter.
+group may be spread over any number of tasks, so its size does not matter. Models whose centers
+exceed ``limits.BROADCAST_VALUES`` take several passes, with the same results.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 from math import isqrt
 from typing import NamedTuple
 
@@ -22,12 +24,12 @@ from tallypoint import limits
 from tallypoint.functions.evaluation import map_in_bursts
 from tallypoint.functions.vectors import vector_sum
 from tallypoint.kernels.block import Block, positions_by_key, to_batch, to_matrix
-from tallypoint.kernels.nearest import nearest
-from tallypoint.kernels.race import Race
+from tallypoint.kernels.nearest import nearest, nearest_so_far
+from tallypoint.kernels.race import Race, leading_rows, time_to_finish
 from tallypoint.kernels.tally import Tally
 from tallypoint.operators.centers import Centers, TooManyCenters
 from tallypoint.operators.points import dimension_of, point_columns
-from tallypoint.settings import session_defaults
+from tallypoint.settings import session_defaults, shuffle_partitions
 from tallypoint.storage import scratch
 
 PACKED_SCHEMA = "group_no bigint, point_id binary, copies binary, weight binary, vector binary"
@@ -45,6 +47,12 @@ _UNSORTED_GROUPS = 4
 # Partial results of this many numbers in all are cheaper to collect than to shuffle first.
 _FEW_VALUES = 250_000
 
+# Coordinate differences that one thread works through in a second or two.
+_BRIEF_WORK = 10**9
+
+# The application weighs every leader at every pick, so a long race takes more passes instead.
+_MOST_LEADERS = 8192
+
 # One task combines the leaders of at most this many others directly.
 DIRECT_FAN_IN = 64
 
@@ -112,6 +120,7 @@ class SparkScan:
         # Counting the tasks of an arbitrary plan would run its shuffles an extra time.
         self._tasks = frame.rdd.getNumPartitions() if is_packed else None
         self._limit = limits.BROADCAST_VALUES.of(frame)
+        self._page_size = max(self._limit // dimension, 1)
 
     @classmethod
     def once(cls, points: DataFrame, group: str | None = None) -> SparkScan:
@@ -142,12 +151,59 @@ class SparkScan:
         with session_defaults(result.sparkSession, _SMALL_BATCHES if self._is_packed else {}):
             return result.toArrow()
 
+    def count(self, group: int) -> int:
+        """The number of rows in a group."""
+        return self._packed(group).selectExpr("nvl(sum(length(point_id) div 8), 0)").first()[0]
+
     def leaders(self, races: Mapping[Model, Race]) -> dict[Model, Block]:
         """``TaskScan.leaders`` over all tasks. Races make do with fewer to respect the limit."""
+        found = {}
+        for models in self._passes({model: len(race.vectors) for model, race in races.items()}):
+            found |= self._leaders({model: races[model] for model in models})
+        return found
+
+    def tallies(
+        self, centers: Mapping[Model, np.ndarray], previous: np.ndarray | None = None
+    ) -> dict[Model, Tally]:
+        """``TaskScan.tallies`` over all tasks; ``previous`` centers must be within the limit."""
+        if previous is not None and len(previous) > self._page_size:
+            raise TooManyCenters(self._page_size)
+        totals = {}
+        for models in self._passes({model: len(vectors) for model, vectors in centers.items()}):
+            totals |= self._tallies({model: centers[model] for model in models}, previous)
+        return totals
+
+    def labels(self, centers: Centers) -> DataFrame:
+        """``point_id``, ``cluster_no`` and ``distance``, as ``assign_clusters`` gives them."""
+        numbers, vectors = centers
+
+        def block_labels(block: Block) -> pa.RecordBatch:
+            position, distance = nearest(block.vector, vectors)
+            cluster_no = numbers[position]
+            return to_batch(point_id=block.point_id, cluster_no=cluster_no, distance=distance)
+
+        def task_labels(blocks: Blocks) -> Batches:
+            return map_in_bursts(block_labels, (block for _, block in blocks))
+
+        labels = self.map(task_labels, "point_id bigint, cluster_no int, distance double")
+        return labels if centers.size else labels.limit(0)
+
+    def _passes(self, center_counts: Mapping[Model, int]) -> list[list[Model]]:
+        """The models in order, as many to a pass as the limit allows. A larger one goes alone."""
+        passes, room = [], -1
+        for model, count in center_counts.items():
+            if count > room:
+                passes.append([])
+                room = self._page_size
+            passes[-1].append(model)
+            room -= count
+        return passes
+
+    def _leaders(self, races: Mapping[Model, Race]) -> dict[Model, Block]:
         models, row_values = list(races), self._dimension + 5
-        self._check_size(sum(len(race.vectors) for race in races.values()))
+        affordable = min(1 + self._limit // len(races) // row_values, _MOST_LEADERS)
         for race in races.values():
-            race.leader_count = min(race.leader_count, 1 + self._limit // len(races) // row_values)
+            race.leader_count = min(race.leader_count, affordable)
         wanted = max(race.wanted_leaders for race in races.values())
 
         def task_leaders(blocks: Blocks) -> Batches:
@@ -155,6 +211,11 @@ class SparkScan:
                 time_left = races[model].time_left(block)
                 yield to_batch(model=models.index(model), time_left=time_left, **block._asdict())
 
+        def block_leaders(block: Block, standing: np.ndarray) -> pa.RecordBatch:
+            times = time_to_finish(*standing)
+            rows = leading_rows(block, times, wanted)
+            return to_batch(model=0, time_left=times[rows], **block.take(rows)._asdict())
+
         def combine(partials: DataFrame) -> DataFrame:
             # Many tasks are combined in two levels, so that none receives the leaders of all.
             tasks = self._tasks or partials.sparkSession.sparkContext.defaultParallelism
@@ -164,16 +225,18 @@ class SparkScan:
                 partials = partials.withColumn("place", F.expr(place)).where(f"place <= {wanted}")
             return partials
 
-        values = len(races) * wanted * row_values
-        found = self._gather(self.map(task_leaders, _LEADER_SCHEMA), combine, models, values)
+        if len(races[models[0]].vectors) > self._page_size:
+            steps = races[models[0]].replays(self._page_size)
+            partials = self._page_through(models[0].group, steps, block_leaders, _LEADER_SCHEMA)
+        else:
+            partials = self.map(task_leaders, _LEADER_SCHEMA)
+        found = self._gather(partials, combine, models, len(races) * wanted * row_values)
         return {model: races[model].leaders(Block.from_arrow(rows)) for model, rows in found}
 
-    def tallies(
-        self, centers: Mapping[Model, np.ndarray], previous: np.ndarray | None = None
+    def _tallies(
+        self, centers: Mapping[Model, np.ndarray], previous: np.ndarray | None
     ) -> dict[Model, Tally]:
-        """``TaskScan.tallies`` over all tasks."""
         models, center_count = list(centers), sum(map(len, centers.values()))
-        self._check_size(center_count)
 
         def task_tallies(blocks: Blocks) -> Batches:
             for index, tally in enumerate(TaskScan(blocks).tallies(centers, previous).values()):
@@ -186,35 +249,40 @@ class SparkScan:
                 vector_sum("vector_sum", self._dimension).alias("vector_sum"),
             )
 
+        if center_count > self._page_size:
+            steps = (
+                partial(_match_page, centers[models[0]][first : first + self._page_size], first)
+                for first in range(0, center_count, self._page_size)
+            )
+            partials = self._page_through(models[0].group, steps, _tally_matches, _TALLY_SCHEMA)
+        else:
+            partials = self.map(task_tallies, _TALLY_SCHEMA)
         totals = {model: Tally.empty(vectors) for model, vectors in centers.items()}
-        if not totals:
-            return totals
         values = center_count * (self._dimension + 8)
-        partials = self.map(task_tallies, _TALLY_SCHEMA)
         for model, rows in self._gather(partials, combine, models, values):
             sums = (rows[name].to_numpy() for name in Tally._fields[:-1])
-            partial = Tally(*sums, to_matrix(rows["vector_sum"]))
-            totals[model] = partial.summed_at(rows["position"].to_numpy(), centers[model])
+            gathered = Tally(*sums, to_matrix(rows["vector_sum"]))
+            totals[model] = gathered.summed_at(rows["position"].to_numpy(), centers[model])
         return totals
 
-    def labels(self, centers: Centers) -> DataFrame:
-        """``point_id``, ``cluster_no`` and ``distance``, as ``assign_clusters`` gives them."""
-        numbers, vectors = centers
+    def _packed(self, group: int) -> DataFrame:
+        key = "group_no" if "group_no" in self._frame.columns else None
+        packed = self._frame if self._is_packed else pack(self._frame, key)
+        return packed.where(f"group_no = {group}")
 
-        def block_labels(block: Block) -> pa.RecordBatch:
-            position, distance = nearest(block.vector, vectors)
-            cluster_no = numbers[position]
-            return to_batch(point_id=block.point_id, cluster_no=cluster_no, distance=distance)
+    def _page_through(
+        self, group: int, steps: Iterable[Callable], finish: Callable, schema: str
+    ) -> DataFrame:
+        """Serve a model too large for one pass: each step updates two stored numbers per point."""
+        carried = self._packed(group).withColumn("state", F.lit(None).cast("binary"))
+        for step in steps:
+            updated = partial(map_in_bursts, partial(_with_new_states, step))
+            carried = scratch.checkpointed(carried.mapInArrow(updated, carried.schema))
 
-        def task_labels(blocks: Blocks) -> Batches:
-            return map_in_bursts(block_labels, (block for _, block in blocks))
-
-        labels = self.map(task_labels, "point_id bigint, cluster_no int, distance double")
-        return labels if centers.size else labels.limit(0)
+        def finished(batches: Batches) -> Batches:
+            return (finish(*pair) for batch in batches for pair in _blocks_with_states(batch))
 
-    def _check_size(self, center_count: int) -> None:
-        if center_count * self._dimension > self._limit:
-            raise TooManyCenters(self._limit // self._dimension)
+        return carried.mapInArrow(finished, schema)
 
     def _gather(
         self,
@@ -235,15 +303,21 @@ Scan = TaskScan | SparkScan
 
 
 @contextmanager
-def scan_summary(summary: DataFrame, most_rows: int, group: str | None = None) -> Iterator[Scan]:
+def scan_summary(
+    summary: DataFrame, most_rows: int, most_distances: int, group: str | None = None
+) -> Iterator[Scan]:
     """Compute a summary of at most ``most_rows`` points, and hold it for several passes.
 
-    It is collected if that bound is within the limit, and otherwise stays on the cluster.
+    It is collected if that bound is within the limit and the passes, with ``most_distances`` in
+    all, are brief. Otherwise it is spread over the cluster.
     """
-    if most_rows * (dimension_of(summary) + 4) <= limits.BROADCAST_VALUES.of(summary):
+    dimension = dimension_of(summary)
+    is_small = most_rows * (dimension + 4) <= limits.BROADCAST_VALUES.of(summary)
+    if is_small and most_distances * dimension <= _BRIEF_WORK:
         yield TaskScan.of_table(_grouped_rows(summary, group).toArrow())
     else:
-        with SparkScan.cached(summary, group) as scan:
+        tasks = shuffle_partitions(summary.sparkSession)
+        with SparkScan.cached(summary.repartition(tasks, "point_id"), group) as scan:
             yield scan
 
 
@@ -291,3 +365,23 @@ def _blocks_of_packed(batches: Batches) -> Blocks:
             point_id, copies, weight = (np.frombuffer(raw, np.int64) for raw in integers)
             vector = np.frombuffer(vectors).reshape(len(point_id), -1)
             yield batch["group_no"][row].as_py(), Block(point_id, copies, weight, vector)
+
+
+def _blocks_with_states(batch: pa.RecordBatch) -> Iterator[tuple[Block, np.ndarray | None]]:
+    for (_, block), state in zip(_blocks_of_packed([batch]), batch["state"]):
+        yield block, np.frombuffer(state.as_buffer()).reshape(2, -1) if state.is_valid else None
+
+
+def _with_new_states(step: Callable, batch: pa.RecordBatch) -> pa.RecordBatch:
+    states = [np.array(step(*pair), float).tobytes() for pair in _blocks_with_states(batch)]
+    return batch.drop_columns("state").append_column("state", pa.array(states, pa.binary()))
+
+
+def _match_page(page: np.ndarray, first: int, block: Block, best: np.ndarray | None) -> np.ndarray:
+    return nearest_so_far(block.vector, page, first, best)
+
+
+def _tally_matches(block: Block, matches: np.ndarray) -> pa.RecordBatch:
+    positions, slots = np.unique(matches[0].astype(np.int64), return_inverse=True)
+    tally = Tally.per_point(block, matches[1]).summed_at(slots, block.vector[: len(positions)])
+    return to_batch(model=0, position=positions, **tally._asdict())

@@ -12,11 +12,10 @@ from tallypoint.kernels.nearest import distances
 from tallypoint.kernels.race import Race
 from tallypoint.operators.assignment import assign_clusters
 from tallypoint.operators.centers import Centers, collect_centers
-from tallypoint.operators.fitting import FitSpec, frame_of_fits, run_races
+from tallypoint.operators.fitting import FitSpec, best_fits, frame_of_fits, run_races
 from tallypoint.operators.frames import frame_of_rows
 from tallypoint.operators.points import dimension_of, point_columns
 from tallypoint.operators.scans import Batches, Blocks, Model, SparkScan
-from tallypoint.operators.summaries import best_fits
 from tallypoint.storage.scratch import checkpointed
 
 _SEED_SCHEMA = (

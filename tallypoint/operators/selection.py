@@ -6,10 +6,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallypoint.operators.fitting import FitSpec, fit_points, rescored
+from tallypoint.operators.fitting import FitSpec, fit_points, refine_best_seedings
 from tallypoint.operators.frames import frame_of_rows
 from tallypoint.operators.scans import Model, SparkScan
-from tallypoint.operators.summaries import fit_through_summary
 
 
 def best_of_restarts(
@@ -41,9 +40,9 @@ def best_of_restarts(
 
 
 def cost_by_k(
-    points: DataFrame, ks: Sequence[int], iterations: int = 10, seed: int = 0
+    points: DataFrame, ks: Sequence[int], iterations: int = 10, seed: int = 0, seedings: int = 5
 ) -> DataFrame:
-    """Fit every ``k`` to one shared summary, then score them all on the points in one pass.
+    """Fit every ``k`` to all points, from the best of several ``seedings`` and in shared passes.
 
     One row per ``k``: ``centers``, ``total_points``, ``objective`` and ``cost_ratio``, which is
     the objective over that of the smallest ``k`` (null if that is 0).
@@ -52,7 +51,7 @@ def cost_by_k(
     if not specs:
         raise ValueError("at least one value of k is required")
     with SparkScan.cached(points) as scan:
-        fits = rescored(scan, fit_through_summary(scan, specs))
+        fits = refine_best_seedings(scan, specs, seedings)
     base = fits[0].tally.objective if fits else None
     rows = [
         (spec.k, fit.centers.tolist(), fit.tally.n.sum(), fit.tally.objective)
@@ -64,7 +63,13 @@ def cost_by_k(
 
 
 def holdout_scores(
-    points: DataFrame, time: str, latest: timedelta, k: int, iterations: int = 10, seed: int = 0
+    points: DataFrame,
+    time: str,
+    latest: timedelta,
+    k: int,
+    iterations: int = 10,
+    seed: int = 0,
+    seedings: int = 5,
 ) -> DataFrame:
     """Fit to the earlier points only, and score those and the ``latest`` stretch separately.
 
@@ -79,7 +84,7 @@ def holdout_scores(
 
     rows = []
     with SparkScan.cached(dated, group=is_test, groups=2) as scan:
-        for fit in fit_through_summary(scan, [FitSpec(k, iterations, seed)], group=0):
+        for fit in refine_best_seedings(scan, [FitSpec(k, iterations, seed)], seedings, group=0):
             both = {Model(group=0): fit.centers, Model(group=1): fit.centers}
             train, test = scan.tallies(both).values()
             overall = (train.n.sum(), test.n.sum(), train.objective, test.objective)

@@ -1,23 +1,14 @@
-"""Weighted summaries of a fixed size, and clusterings fitted to them alone.
+"""Weighted summaries of a fixed size.
 
 Many points are picked by weight and distance, and each is replaced by the mean of the points
 nearest to it. The summary is itself a point frame: it keeps the count, the weight and the mean of
 what it stands for, and a union of summaries can be summarised again.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
-from tallypoint.kernels.block import Block
-from tallypoint.operators.fitting import Fit, FitSpec, fit_models, runs_of
 from tallypoint.operators.kmeans import kmeans_per_group, weighted_kmeans
 from tallypoint.operators.points import declare_dimension, dimension_of
-from tallypoint.operators.scans import Scan, TaskScan
-
-# Enough summary rows per wanted center to follow the shape of each cluster.
-_ROWS_PER_CENTER = 8
-_LEAST_ROWS = 128
 
 
 def summarize_points(
@@ -32,27 +23,3 @@ def summarize_points(
         *keys, "start_point_id AS point_id", "centroid AS vector", "n AS copies", "weight"
     )
     return declare_dimension(summary, dimension_of(points))
-
-
-def best_fits(scan: Scan, specs: Sequence[FitSpec], restarts: int = 5) -> list[Fit]:
-    """For each spec, the restart with the least weighted distance; nothing without points."""
-    attempts = [attempt for spec in specs for attempt in spec.restarted(restarts)]
-    fits = fit_models(scan, runs_of(attempts))
-    return [
-        min(fits[first : first + restarts], key=lambda fit: fit.weighted_distance)
-        for first in range(0, len(fits), restarts)
-    ]
-
-
-def fit_through_summary(scan: Scan, specs: Sequence[FitSpec], group: int = 0) -> list[Fit]:
-    """``best_fits`` on one summary of a group's points, a few rows for each wanted center.
-
-    The points take three passes, however many specs, restarts and iterations follow.
-    """
-    rows = max(_LEAST_ROWS, _ROWS_PER_CENTER * max(spec.k for spec in specs))
-    reduced = fit_models(scan, runs_of([FitSpec(rows, 0, specs[0].seed)], group))
-    summary = [
-        Block(fit.start_point_ids, fit.tally.n, fit.tally.weight, fit.tally.centroids(fit.centers))
-        for fit in reduced
-    ]
-    return best_fits(TaskScan([(0, block) for block in summary]), specs)

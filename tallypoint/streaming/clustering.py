@@ -8,7 +8,7 @@ from tallypoint.arguments import require_fraction
 from tallypoint.kernels.race import Race, derive_seed
 from tallypoint.kernels.tally import Tally
 from tallypoint.operators.centers import Centers, collect_centers
-from tallypoint.operators.fitting import FitSpec, frame_of_fits, run_races
+from tallypoint.operators.fitting import FitSpec, best_fits, frame_of_fits, run_races
 from tallypoint.operators.points import (
     declare_dimension,
     point_columns,
@@ -16,7 +16,7 @@ from tallypoint.operators.points import (
     valid_weights,
 )
 from tallypoint.operators.scans import Model, SparkScan, scan_summary
-from tallypoint.operators.summaries import best_fits, summarize_points
+from tallypoint.operators.summaries import summarize_points
 from tallypoint.storage.commits import Change
 from tallypoint.storage.tables import GrowingTable
 from tallypoint.streaming.base import FoldingJob
@@ -49,10 +49,11 @@ class CoresetStream(FoldingJob):
         """The summary, as a point frame."""
         return declare_dimension(self._table.read(), self._dimension)
 
-    def fit(self, k: int, iterations: int = 10) -> DataFrame:
+    def fit(self, k: int, iterations: int = 10, restarts: int = 5) -> DataFrame:
         """From the summary alone: ``cluster_no``, ``center``, ``weight``, ``total_points``."""
-        with scan_summary(self.read(), self._most_rows) as scan:
-            fits = best_fits(scan, [FitSpec(k, iterations, self._seed)])
+        spec, rows = FitSpec(k, iterations, self._seed), self._most_rows
+        with scan_summary(self.read(), rows, restarts * spec.most_distances(rows)) as scan:
+            fits = best_fits(scan, [spec], restarts)
         centers = frame_of_fits(self._spark, fits)
         return centers.select("cluster_no", "center", "weight", "total_points")
 

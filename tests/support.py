@@ -5,6 +5,7 @@ import os
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
 from unittest import mock
 
 import duckdb
@@ -48,6 +49,26 @@ def setting(spark, name, value):
             spark.conf.set(name, before)
 
 
+@contextmanager
+def recorded_work(spark):
+    """Afterwards, the ``bytes_read`` from files within the block and the ``plans`` that it ran."""
+
+    def so_far():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return sum(own.getBytesRead() for own in statistics), runs
+
+    work = SimpleNamespace(plans="")
+    before, earlier = so_far()
+    last = earlier.last().executionId() if earlier.nonEmpty() else -1
+    yield work
+    after, runs = so_far()
+    work.bytes_read, newest_first = after - before, runs.reverseIterator()
+    while newest_first.hasNext() and (run := newest_first.next()).executionId() > last:
+        work.plans += run.physicalPlanDescription()
+
+
 class Stopped(Exception):
     """Stands in for the loss of the application."""
 

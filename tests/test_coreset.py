@@ -4,7 +4,10 @@ from pyspark.sql import functions as F
 
 from tallypoint import limits
 from tallypoint.operators import coreset
+from tallypoint.operators.fitting import FitSpec
+from tallypoint.operators.kmeans import fit_in_tasks
 from tallypoint.operators.points import collapse_repeated_points
+from tallypoint.operators.scans import SparkScan, TaskScan, scan_summary
 from tallypoint.operators.summaries import summarize_points
 from tests.support import assert_rows, point_frame, rows_of, setting
 
@@ -49,10 +52,31 @@ def test_copies_of_a_hot_point_are_dealt_out_evenly(spark):
     assert sum(row.weight for row in shares) == 7
 
 
+@pytest.mark.parametrize("copies", [None, "1 + id % 3"])
+def test_small_parts_differ_by_one_point_at_most(spark, capsys, copies):
+    points = spark.range(987).selectExpr("*", "id AS point_id", "array(double(id)) AS vector")
+    points = points.withColumn("copies", F.expr(copies)) if copies else points
+    parted = coreset.split_into_parts(points, 256)
+    sizes = [row["count"] for row in parted.groupBy("part_no").count().collect()]
+    assert len(sizes) == 256 and max(sizes) - min(sizes) <= 1
+    fit_in_tasks(parted, "part_no", [FitSpec(2, 0)], within=["bundle"]).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "SinglePartition, ENSURE" not in plan
+
+
+def test_parts_of_several_bundles_are_near_equal(spark):
+    points = spark.range(100_000).selectExpr("id AS point_id", "array(1D) AS vector")
+    parted = coreset.split_into_parts(points, 1000)
+    sizes = parted.groupBy("bundle", "part_no").count().collect()
+    assert sorted(row.part_no for row in sizes) == list(range(1000))
+    assert len({row.bundle for row in sizes}) == 6
+    assert all(97 <= row["count"] <= 103 for row in sizes)
+
+
 def test_default_parts_keep_their_size_as_the_input_grows():
-    assert coreset.default_parts(0, 16, 10) == 2
+    assert coreset.default_parts(0, 16) == 2
     for rows in (10**7, 10**12):
-        assert rows / coreset.default_parts(rows, 16, 10) == pytest.approx(65_536, rel=0.01)
+        assert rows / coreset.default_parts(rows, 16) == pytest.approx(65_536, rel=0.01)
 
 
 def test_oversized_parts_and_coresets_stay_on_the_cluster_with_the_same_result(spark):
@@ -65,6 +89,12 @@ def test_oversized_parts_and_coresets_stay_on_the_cluster_with_the_same_result(s
         assert_rows(coreset.coreset_kmedian(points.repartition(3), 3, 4, 1), expected)
 
 
+@pytest.mark.parametrize("k, kind", [(10, TaskScan), (200_000, SparkScan)])
+def test_only_a_brief_final_fit_leaves_the_cluster(two_spots, k, kind):
+    with scan_summary(two_spots, 200_000, FitSpec(k, 3).most_distances(200_000)) as scan:
+        assert isinstance(scan, kind)
+
+
 def test_a_summary_keeps_count_weight_and_mean(spark):
     random = np.random.default_rng(0)
     vectors, weights = random.normal(size=(900, 3)), random.integers(0, 9, 900)

@@ -1,4 +1,6 @@
 import logging
+import os
+import re
 
 import numpy as np
 import pytest
@@ -8,9 +10,10 @@ from tallypoint.jobs.clustering import coreset_kmedian_job, kmeans_job
 from tallypoint.jobs.numbers import number_statistics_job, sum_of_squares_job
 from tallypoint.jobs.point_files import LabelledPoints, load_point_files
 from tallypoint.jobs.word_counts import word_count_job
+from tallypoint.operators import coreset
 from tallypoint.stopwatch import Stopwatch
 from tests import brute_force
-from tests.support import assert_rows, center_frame, rows_of, text_file
+from tests.support import assert_rows, center_frame, recorded_work, rows_of, text_file
 
 POINTS = np.vstack([np.random.default_rng(0).normal(size=(200, 3)), np.full((100, 3), 5.0)])
 POINT_LINES = [" ".join(map(str, point)) for point in POINTS] + ["", "x y z", "1 2"]
@@ -65,7 +68,7 @@ def test_word_count_job_writes_and_times_each_method(spark, tmp_path, store):
 
 
 @pytest.mark.parametrize("job", [run_kmeans, run_coreset])
-def test_clustering_does_not_depend_on_how_the_lines_are_filed(spark, tmp_path, job):
+def test_the_same_files_and_seed_give_the_same_clusters(spark, tmp_path, job):
     result = job(spark, text_file(tmp_path, "\n".join(POINT_LINES)))
     rows = result.orderBy("cluster_no").collect()
     centers = [row.center for row in rows]
@@ -73,9 +76,40 @@ def test_clustering_does_not_depend_on_how_the_lines_are_filed(spark, tmp_path,
     assert (rows[0].total_points, rows[0].rejected) == (300, 3)
     assert rows[0].objective == pytest.approx(brute_force.objective(POINTS, centers))
 
-    for number in range(3):
-        text_file(tmp_path, "\r\n".join(POINT_LINES[number::3][::-1]), f"split/{number}")
-    assert_rows(job(spark, str(tmp_path / "split"), dimension=3), rows_of(result))
+    copy = text_file(tmp_path, "\r\n".join(POINT_LINES), "copy")
+    assert_rows(job(spark, copy, dimension=3), rows_of(result))
+
+
+@pytest.mark.parametrize("job", [run_kmeans, run_coreset])
+def test_files_are_scanned_once_and_their_text_is_not_shuffled(spark, tmp_path, job):
+    path = text_file(tmp_path, "\n".join(POINT_LINES * 50))
+    with recorded_work(spark) as work:
+        job(spark, path, dimension=3).collect()
+    assert os.path.getsize(path) <= work.bytes_read < 1.5 * os.path.getsize(path)
+    assert work.plans and not re.search(r"partitioning\((raw_line|value)", work.plans)
+
+
+def test_junk_lines_change_neither_parts_nor_centers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(coreset, "_PART_COORDINATES", 100)
+    clean, dirty = (
+        coreset_kmedian_job(spark, text_file(tmp_path, junk.join(POINT_LINES), name), 4, None, 1)
+        for name, junk in (("clean", "\n"), ("dirty", "\njunk\n\n"))
+    )
+    assert clean.first().parts == 9
+    assert_rows(dirty.drop("rejected"), rows_of(clean.drop("rejected")))
+
+
+def test_one_line_repeated_a_million_times_spreads_over_the_parts(spark, tmp_path, monkeypatch):
+    fit, sizes = coreset.fit_in_tasks, []
+
+    def counting_fit(parted, *arguments, **options):
+        sizes.extend(row["count"] for row in parted.groupBy("part_no").count().collect())
+        return fit(parted, *arguments, **options)
+
+    monkeypatch.setattr(coreset, "fit_in_tasks", counting_fit)
+    result = run_coreset(spark, text_file(tmp_path, "7\n" * 10**6), dimension=1)
+    assert_rows(result.select("center", "n"), [([7], 10**6)])
+    assert sizes == pytest.approx([10**6 / 3] * 3, rel=0.01)
 
 
 @pytest.mark.parametrize("carry_previous, center", [(False, 4), (True, 6)])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallypoint import limits
 from tallypoint.operators import kmeans, scans, seeding, selection
-from tallypoint.operators.centers import TooManyCenters
+from tests import brute_force
 from tests.support import assert_rows, center_frame, point_frame, rows_of, setting
 
 SQUARE = [[0, 0], [0, 2], [10, 0], [10, 2]]
@@ -46,9 +46,18 @@ def test_the_seed_alone_decides_the_result(spark, cloud, monkeypatch):
     assert rows_of(kmeans.weighted_kmeans(cloud, 5, 2, seed=2)) != expected
 
 
-def test_a_model_too_large_to_broadcast_is_refused(spark, cloud):
-    with setting(spark, limits.BROADCAST_VALUES.setting, 2), pytest.raises(TooManyCenters):
-        kmeans.weighted_kmeans(cloud, 5, 0)
+def test_a_model_too_large_to_broadcast_is_paged_through(spark, cloud):
+    expected = rows_of(kmeans.weighted_kmeans(cloud, 5, 1))
+    with setting(spark, limits.BROADCAST_VALUES.setting, 4):
+        assert_rows(kmeans.weighted_kmeans(cloud.coalesce(2), 5, 1), expected)
+
+
+def test_costs_by_k_come_from_lloyd_iterations_on_all_points(spark):
+    vectors = np.random.default_rng(1).normal(size=(3000, 2))
+    points = point_frame(spark, vectors)
+    seeded, refined = (selection.cost_by_k(points, [2, 5], turns).collect() for turns in (0, 2))
+    for start, end in zip(seeded, refined):
+        assert np.array(end.centers) == pytest.approx(brute_force.lloyd(vectors, start.centers, 2))
 
 
 @pytest.mark.parametrize(
