@@ -12,6 +12,7 @@ from tallypoint.jobs.numbers import number_statistics_job, sum_of_squares_job
 from tallypoint.jobs.point_files import LabelledPoints, load_point_files
 from tallypoint.jobs.stored_counts import StoredValueCounts, StoredWordCounts
 from tallypoint.jobs.word_counts import word_count_job
+from tallypoint.operators.frames import frame_of_rows
 from tallypoint.plans import (
     assignment,
     clustering,
@@ -22,6 +23,7 @@ from tallypoint.plans import (
     words,
 )
 from tallypoint.sources.streams import read_document_stream, read_table_stream
+from tallypoint.storage.commits import CommitLog
 from tallypoint.streaming.base import StreamJob
 from tallypoint.streaming.clustering import AdaptiveKMeansStream, CoresetStream
 from tallypoint.streaming.counts import NumberSummaryStream, WordCountStream
@@ -59,6 +61,10 @@ def _merge_word_counts(spark: SparkSession, load: str, store: str) -> DataFrame:
     return counts.read()
 
 
+def _unused_folders(spark: SparkSession, store: str) -> DataFrame:
+    return frame_of_rows(spark, zip(CommitLog(spark, store).unused_folders()), "folder string")
+
+
 def _caught_up(job: StreamJob, stream: DataFrame) -> DataFrame:
     job.catch_up(stream)
     return job.read()
@@ -136,6 +142,7 @@ _COMMANDS = [
     ("label-points", _label_points, "path centers store --datasets", "store points by cluster"),
     ("merge-value-counts", _merge_value_counts, "load store", "add number lines to stored counts"),
     ("merge-word-counts", _merge_word_counts, "load store", "add documents to stored counts"),
+    ("unused-folders", _unused_folders, "store", "list what can be removed from an idle store"),
     ("stream-numbers", _stream_numbers, "inbox store", "update the daily number summaries"),
     ("stream-words", _stream_words, "inbox store", "update word counts from new text files"),
     ("stream-labels", _stream_labels, "inbox centers store", "label new point lines"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from tallypoint.arguments import require_integer
 from tallypoint.operators.centers import collect_centers
 from tallypoint.operators.frames import frame_of_rows
+from tallypoint.operators.points import fingerprint_points
 from tallypoint.operators.scans import Model, SparkScan
 from tallypoint.storage.commits import CommitLog
 
@@ -28,14 +29,20 @@ class Refinement:
     def run_until_stable(
         self, points: DataFrame, tolerance: float = 0.001, most_iterations: int = 20
     ) -> None:
-        """Iterate until the squared error falls by at most ``tolerance`` of its last value."""
+        """Iterate until the squared error falls by at most ``tolerance`` of its last value.
+
+        A store made from other points is refused, whether or not its run has finished.
+        """
         require_integer("most_iterations", most_iterations, 0)
+        fingerprint = fingerprint_points(points)
+        if self._history and self._log.state.get("points") != fingerprint:
+            raise ValueError(f"{self._log.root} holds the refinement of other points")
         if not self._given.size or self._is_done(tolerance, most_iterations):
             return
         with SparkScan.cached(points) as scan:
             has_points = True
             while has_points and not self._is_done(tolerance, most_iterations):
-                has_points = self._iterate(scan)
+                has_points = self._iterate(scan, fingerprint)
 
     def history(self) -> DataFrame:
         """A row per ``round_no``, 0 being the given centers, measured against the centers after it.
@@ -59,15 +66,12 @@ class Refinement:
         is_stable = len(errors) > 1 and errors[-2] - errors[-1] <= tolerance * errors[-2]
         return is_stable or len(errors) > most_iterations
 
-    def _iterate(self, scan: SparkScan) -> bool:
+    def _iterate(self, scan: SparkScan, fingerprint: list[int]) -> bool:
         """Measure and store the next centers; False if there are no points to measure them on."""
         state, history = self._log.state, self._history
         centers = np.array(state["next_centers"]) if history else self._given.vectors
         previous = np.array(state["centers"]) if history else None
         (tally,) = scan.tallies({Model(): centers}, previous).values()
-        totals = [int(tally.n.sum()), int(tally.weight.sum())]
-        if totals != state.get("totals", totals):
-            raise ValueError(f"{self._log.root} holds the refinement of other points")
         if tally.objective is None:
             return False
         moved = int(tally.moved.sum()) if history else None
@@ -76,6 +80,6 @@ class Refinement:
             history=[*history, row],
             centers=centers.tolist(),
             next_centers=tally.centroids(centers).tolist(),
-            totals=totals,
+            points=fingerprint,
         )
         return True

@@ -8,12 +8,14 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallypoint.kernels.block import Block
 from tallypoint.operators.coreset import fit_through_coresets
 from tallypoint.operators.fitting import FitSpec
 from tallypoint.operators.frames import frame_of_rows
 from tallypoint.operators.kmeans import task_capacity
-from tallypoint.operators.points import count_points
+from tallypoint.operators.points import fingerprint_points
 from tallypoint.storage.commits import CommitLog
+from tallypoint.storage.scratch import cached
 from tallypoint.storage.tables import GrowingTable
 
 _SETTING = ["k", "parts", "iterations"]
@@ -51,18 +53,14 @@ def run_requests(requests: DataFrame, points: DataFrame, store: str, seed: int =
 
     One row per ``run_id``: ``status`` (``done`` or ``refused``), the three arguments,
     ``total_points``, ``centers`` and ``objective``. Equal requests share one run, and runs with
-    equal ``parts`` share their passes over the points and are stored together.
+    equal ``parts`` share their passes over the points and are stored together. The points are
+    read once for all runs, and a ``store`` that was made from other points is refused.
     """
-    runs = _StoredRuns(points, store, seed)
     parsed = parse_requests(requests)
-    settings = parsed.select(_SETTING).dropna().distinct()
-    while unfinished := settings.join(runs.read(), _SETTING, "left_anti").take(_SETTINGS_PER_FETCH):
-        specs_by_parts = defaultdict(list)
-        for k, parts, iterations in unfinished:
-            specs_by_parts[parts].append(FitSpec(k, iterations, seed))
-        runs.run_all(specs_by_parts)
-        if len(unfinished) < _SETTINGS_PER_FETCH:
-            break
+    needed = [name for name in points.columns if name in Block._fields]
+    with cached(points.select(needed)) as held:
+        runs = _StoredRuns(held, store, seed)
+        runs.run_missing(parsed.select(_SETTING).dropna().distinct())
     return parsed.join(runs.read(), _SETTING, "left").selectExpr(
         "run_id", "if(k IS NULL, 'refused', 'done') AS status", "* EXCEPT (run_id)"
     )
@@ -72,17 +70,26 @@ class _StoredRuns:
     """The finished runs on one set of points, by their setting."""
 
     def __init__(self, points: DataFrame, store: str, seed: int):
-        self._points = points
-        self._total = count_points(points)
+        self._points, self._seed = points, seed
+        self._total, fingerprint = fingerprint_points(points)
         self._log = CommitLog(points.sparkSession, store)
-        self._log.require_settings(seed=seed, points=self._total)
+        self._log.require_settings(seed=seed, points=self._total, fingerprint=fingerprint)
         self._results = GrowingTable(self._log, "results", _RESULT_SCHEMA)
         self._writing = Lock()
 
     def read(self) -> DataFrame:
         return self._results.read()
 
-    def run_all(self, specs_by_parts: dict[int, list[FitSpec]]) -> None:
+    def run_missing(self, settings: DataFrame) -> None:
+        while missing := settings.join(self.read(), _SETTING, "anti").take(_SETTINGS_PER_FETCH):
+            specs_by_parts = defaultdict(list)
+            for k, parts, iterations in missing:
+                specs_by_parts[parts].append(FitSpec(k, iterations, self._seed))
+            self._run_all(specs_by_parts)
+            if len(missing) < _SETTINGS_PER_FETCH:
+                break
+
+    def _run_all(self, specs_by_parts: dict[int, list[FitSpec]]) -> None:
         """A failure is raised only after the other runs have finished and been stored."""
         spark = self._points.sparkSession
         cores = spark.sparkContext.defaultParallelism

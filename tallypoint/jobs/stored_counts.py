@@ -13,6 +13,12 @@ from tallypoint.storage.commits import CommitLog
 from tallypoint.storage.scratch import cached
 from tallypoint.storage.tables import GrowingTable
 
+# Loads that are stored side by side before they are merged into one segment.
+_LOADS_PER_REWRITE = 16
+
+# A load's ids are covered by about this many ranges, which are all of the ledger that is read.
+_ID_RANGES = 128
+
 
 class StoredCounts(ABC):
     """A table of counts, and a ledger of the ids of the rows it has counted.
@@ -29,9 +35,11 @@ class StoredCounts(ABC):
     def __init__(self, spark: SparkSession, store: str):
         self._log = CommitLog(spark, store)
         self._log.require_settings(schema=self.schema)
-        self._ledger = GrowingTable(self._log, "ledger", f"{self.id_column} bigint")
-        merge = dict.fromkeys(self.count_columns, "sum")
-        self._counts = GrowingTable(self._log, "counts", self.schema, merge)
+        key, merge = self.id_column, dict.fromkeys(self.count_columns, "sum")
+        self._ledger = GrowingTable(
+            self._log, "ledger", f"{key} bigint", rewrite_at=_LOADS_PER_REWRITE, sort_by=key
+        )
+        self._counts = GrowingTable(self._log, "counts", self.schema, merge, _LOADS_PER_REWRITE)
 
     @abstractmethod
     def _count(self, rows: DataFrame) -> DataFrame:
@@ -53,9 +61,13 @@ class StoredCounts(ABC):
         rows = load.select(key, *self.content_columns).dropDuplicates([key])
         if self._ledger.is_new:
             return rows
-        # Ids tend to rise with time, so this range lets Parquet skip most of a long ledger.
         ((lowest, highest, size),) = load.agg(F.min(key), F.max(key), F.count(key)).collect()
-        known = self._ledger.read().where(F.col(key).between(lowest, highest))
+        if not size:
+            return rows
+        stretch = F.shiftright(key, ((highest - lowest) // _ID_RANGES).bit_length())
+        ranges = load.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+        touched = " OR ".join(f"{key} BETWEEN {first} AND {last}" for _, first, last in ranges)
+        known = self._ledger.read().where(touched)
         if self._ledger.is_large and size <= limits.BROADCAST_VALUES.of(load):
             # A small load filters the ledger where it lies, instead of having it shuffled.
             known = known.join(F.broadcast(load.select(key)), key, "left_semi")

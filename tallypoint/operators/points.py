@@ -69,6 +69,14 @@ def count_points(points: DataFrame) -> int:
     return point_columns(points).selectExpr("coalesce(sum(copies), 0)").collect()[0][0]
 
 
+def fingerprint_points(points: DataFrame) -> list[int]:
+    """``count_points``, and a hash of all ids, weights and vectors that ignores their order."""
+    totals = point_columns(points).selectExpr(
+        "coalesce(sum(copies), 0)", "coalesce(bit_xor(xxhash64(*)), 0)"
+    )
+    return list(totals.collect()[0])
+
+
 def collapse_repeated_points(points: DataFrame) -> DataFrame:
     """One row per distinct vector, with its lowest ``point_id``, ``copies`` and total ``weight``.
 

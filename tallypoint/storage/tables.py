@@ -19,15 +19,26 @@ class GrowingTable:
     the other columns are the key. New rows are merged with the stored ones as they are written.
     Only segments that outweigh all newer data are left alone and merged on reading instead, so
     a small load never rewrites a huge table and the segments stay logarithmically few.
+
+    With ``rewrite_at``, new rows are stored on their own until that many segments are due to be
+    rewritten. Rows kept in the order of ``sort_by`` let Parquet skip by ranges of that column.
     """
 
     def __init__(
-        self, log: CommitLog, name: str, schema: str, merge: Mapping[str, str] | None = None
+        self,
+        log: CommitLog,
+        name: str,
+        schema: str,
+        merge: Mapping[str, str] | None = None,
+        rewrite_at: int = 1,
+        sort_by: str | None = None,
     ):
         self._log = log
         self._name = name
         self._schema = StructType.fromDDL(schema)
         self._merge = merge
+        self._rewrite_at = rewrite_at
+        self._sort_by = sort_by
 
     @property
     def _segments(self) -> list[dict]:
@@ -49,9 +60,9 @@ class GrowingTable:
         """Append or upsert ``rows``."""
         kept = self._count_kept([segment["bytes"] for segment in self._segments])
         rows = rows.selectExpr(*self._schema.names)
-        if rewritten := self._segments[kept:]:
-            rows = rows.unionByName(self._scan(rewritten))
-        return self._write_after(kept, rows)
+        if len(due := self._segments[kept:]) < self._rewrite_at:
+            return self._write_after(len(self._segments), rows)
+        return self._write_after(kept, rows.unionByName(self._scan(due)))
 
     def replace(self, rows: DataFrame) -> Change:
         """Make ``rows`` the whole table; they may be derived from its present content."""
@@ -59,7 +70,8 @@ class GrowingTable:
 
     def _write_after(self, kept: int, rows: DataFrame) -> Change:
         segments, folder = self._segments, self._log.new_folder()
-        self._merged(rows).write.parquet(str(folder))
+        rows = self._merged(rows)
+        (rows.orderBy(self._sort_by) if self._sort_by else rows).write.parquet(str(folder))
         written = {"folder": folder.name, "bytes": folder.size()}
         dropped = [segment["folder"] for segment in segments[kept:]]
         return Change({self._name: [*segments[:kept], written]}, [folder.name], dropped)

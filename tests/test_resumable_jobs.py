@@ -1,20 +1,33 @@
 """Jobs that keep their progress in a store, stopped and run again."""
 
+import os
 from datetime import date
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallypoint.jobs import requested_runs
+from tallypoint import limits
+from tallypoint.jobs import requested_runs, stored_counts
 from tallypoint.jobs.daily_coresets import DailyCoresets
 from tallypoint.jobs.refinement import Refinement
 from tallypoint.jobs.stored_counts import StoredValueCounts, StoredWordCounts
 from tallypoint.operators.frames import frame_of_rows
+from tallypoint.sources.text_files import read_vectors
 from tallypoint.storage import tables
 from tallypoint.storage.commits import CommitLog
 from tests import brute_force
-from tests.support import Stopped, assert_rows, center_frame, point_frame, rows_of, stop_at_commit
+from tests.support import (
+    Stopped,
+    assert_rows,
+    center_frame,
+    point_frame,
+    recorded_work,
+    rows_of,
+    setting,
+    stop_at_commit,
+    text_file,
+)
 
 CLOUD = np.random.default_rng(0).normal(size=(300, 2))
 
@@ -36,6 +49,29 @@ def test_each_document_counts_once_across_stops_and_repeats(spark, store, monkey
     assert CommitLog(spark, store).version == 2
 
 
+def test_separate_loads_leave_no_dead_copies_until_they_are_merged(spark, store, monkeypatch):
+    monkeypatch.setattr(stored_counts, "_LOADS_PER_REWRITE", 5)
+    for doc_id in range(6):
+        assert not CommitLog(spark, store).unused_folders()
+        load = frame_of_rows(spark, [(doc_id, "a")], "doc_id bigint, body string")
+        StoredWordCounts(spark, store).apply(load)
+    assert len(CommitLog(spark, store).state["counts"]) == 1
+    assert_rows(StoredWordCounts(spark, store).read(), [("a", 6, 6)])
+
+
+def test_one_very_old_id_does_not_have_the_whole_ledger_read(spark, store):
+    def lines(numbers):
+        return numbers.selectExpr("id * 1000003 AS line_id", "1L AS dataset_id", "'' AS raw_line")
+
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        StoredValueCounts(spark, store).apply(lines(spark.range(400_000)))
+    load = lines(spark.range(1).union(spark.range(400_000, 400_010)))
+    with recorded_work(spark) as work:
+        assert StoredValueCounts(spark, store).apply(load) == 10
+    assert work.bytes_read < CommitLog(spark, store).state["ledger"][0]["bytes"] / 3
+    assert "LessThanOrEqual(line_id,0)" in work.plans
+
+
 def test_the_distribution_follows_a_changing_maximum(spark, store):
     schema = "line_id bigint, dataset_id bigint, raw_line string"
     counts = StoredValueCounts(spark, store)
@@ -57,9 +93,11 @@ def test_refinement_resumes_with_the_same_result(spark, tmp_path, store):
         Refinement(centers, store).run_until_stable(points, most_iterations=4)
     resumed = Refinement(centers, store)
     assert resumed.history().count() == 2
-    with pytest.raises(ValueError, match="other points"):
-        resumed.run_until_stable(points.where("point_id > 0"))
-    resumed.run_until_stable(points, most_iterations=4)
+    for _ in ("unfinished", "finished"):
+        for others in (points.where("point_id > 0"), point_frame(spark, 100 * CLOUD)):
+            with pytest.raises(ValueError, match="other points"):
+                resumed.run_until_stable(others, most_iterations=4)
+        resumed.run_until_stable(points.repartition(3), most_iterations=4)
     assert_rows(resumed.history(), rows_of(unbroken.history()))
     with pytest.raises(ValueError, match="holds results for"):
         Refinement(center_frame(spark, CLOUD[:2]), store)
@@ -90,6 +128,23 @@ def test_only_unfinished_requests_run_after_a_stop(spark, tmp_path, store, monke
     for _ in range(2):
         assert_rows(requested_runs.run_requests(requests, points, store), expected)
     assert len(calls) == 1
+    with pytest.raises(ValueError, match="holds results for"):
+        requested_runs.run_requests(requests, point_frame(spark, 100 * CLOUD), store)
+
+
+def test_requests_beyond_the_broadcast_limit_are_done_from_one_read(spark, tmp_path, store):
+    lines = ["3 4 1", "60 4 0", "61 4 0", "101 4 0", "2 2 0"]
+    requests = frame_of_rows(spark, enumerate(lines), "run_id bigint, arg_line string")
+    vectors = np.random.default_rng(0).normal(size=(2000, 16))
+    path = text_file(tmp_path, "\n".join(" ".join(map(str, vector)) for vector in vectors))
+    points = read_vectors(spark, path, 16)
+    with recorded_work(spark) as work:
+        expected = requested_runs.run_requests(requests, points, str(tmp_path / "roomy"))
+    assert work.bytes_read < 1.5 * os.path.getsize(path)
+    with setting(spark, limits.BROADCAST_VALUES.setting, 1600):
+        done = requested_runs.run_requests(requests, points, store)
+    assert_rows(done, rows_of(expected))
+    assert_rows(done.selectExpr("status", "size(centers) = k"), [("done", True)] * 5)
 
 
 def test_rerunning_a_day_replaces_only_its_coreset(spark, store):
