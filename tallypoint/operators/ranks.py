@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallypoint.arguments import require_percentiles
 from tallypoint.functions.numbers import is_finite
+from tallypoint.functions.times import utc_day
 from tallypoint.operators.numbers import value_counts
 from tallypoint.settings import shuffle_partitions
 from tallypoint.storage.scratch import checkpointed
@@ -42,9 +43,57 @@ def exact_quantiles(
     )
 
 
+def daily_distribution_shift(
+    rows: DataFrame, column: str, time: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """How far each UTC day's values lie from those of the group's last day with values before it.
+
+    Per non-null group and ``day``: ``previous_day``, the counts ``n`` and ``previous_n``, the
+    largest gap between the two cumulative distributions (``shift``, the Kolmogorov-Smirnov
+    statistic), and the lowest value with that gap, ``at_value``. Gaps are compared exactly, as
+    multiples of ``1 / (n * previous_n)``.
+    """
+    dated = rows.where(f"`{time}` IS NOT NULL").withColumn("day", utc_day(time))
+    counts, in_order = _ranged_counts(dated, column, [*by, "day"]), Window.partitionBy(*by)
+    itself = F.struct("day", "size")
+    days = (
+        counts.groupBy(*by, "day")
+        .agg(F.expr("sum(n) AS size"))
+        .withColumn("earlier", F.lag(itself).over(in_order.orderBy("day")))
+        .withColumn("later", F.lead(itself).over(in_order.orderBy("day")))
+    )
+    # A count raises the gap of its own day, and lowers that of the next.
+    pair = [*by, "day", "previous_day", "size", "previous_size"]
+    sides = """stack(2,
+        day, earlier.day, size, earlier.size, CAST(n AS decimal(19)) * earlier.size,
+        later.day, day, later.size, size, -CAST(n AS decimal(19)) * later.size
+    ) AS (day, previous_day, size, previous_size, n)"""
+    terms = counts.join(days, [*by, "day"]).selectExpr(*by, "range_no", "value", sides)
+    steps = terms.where("n IS NOT NULL").groupBy(*pair, "range_no", "value").agg(F.expr("sum(n) n"))
+    return (
+        _running_sums(steps, pair)
+        .groupBy(*pair)
+        .agg(F.expr("min(struct(-abs(cumulative_n) AS gap, value)) AS widest"))
+        .selectExpr(
+            *pair[:-2],
+            "size AS n",
+            "previous_size AS previous_n",
+            "double(-widest.gap) / (double(size) * previous_size) AS shift",
+            "widest.value AS at_value",
+        )
+    )
+
+
 def _running_counts(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
-    """The value counts with their ``cumulative_n`` and their group's ``total``."""
-    counts = _with_range_no(checkpointed(value_counts(rows.where(is_finite(column)), column, by)))
+    return _running_sums(_ranged_counts(rows, column, by), by)
+
+
+def _ranged_counts(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
+    return _with_range_no(checkpointed(value_counts(rows.where(is_finite(column)), column, by)))
+
+
+def _running_sums(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add the sum of ``n`` up to each ``value``, ``cumulative_n``, and the group's ``total``."""
     group, piece = Window.partitionBy(*by), Window.partitionBy(*by, "range_no")
     offsets = (
         counts.groupBy(*by, "range_no")

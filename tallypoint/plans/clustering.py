@@ -5,11 +5,19 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tallypoint.jobs import document_clusters
+from tallypoint.jobs.center_refresh import StoredCenters
 from tallypoint.jobs.daily_coresets import DailyCoresets
 from tallypoint.jobs.requested_runs import run_requests
 from tallypoint.operators import coreset, features, kmeans, selection
 from tallypoint.operators.words import distinct_documents
-from tallypoint.plans.inputs import SEED, center_sets, embeddings, unit_points, weighted_points
+from tallypoint.plans.inputs import (
+    SEED,
+    center_set,
+    center_sets,
+    embeddings,
+    unit_points,
+    weighted_points,
+)
 from tallypoint.sources.tables import read_table
 from tallypoint.storage.scratch import scratch_folder
 
@@ -93,3 +101,10 @@ def cluster_documents(spark: SparkSession, data_dir: str, output: str | None = N
     output = output or str(scratch_folder(spark, "document-clusters"))
     documents = distinct_documents(read_table(spark, data_dir, "corpus_lines"))
     return document_clusters.cluster_documents(documents, output, k=8, terms=64, seed=SEED)
+
+
+def center_refresh_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Cluster afresh, and replace the centers in ``store``, at first the base set, if that pays."""
+    centers = StoredCenters(spark, store or str(scratch_folder(spark, "refreshed-centers")))
+    centers.start_from(center_set(spark, data_dir))
+    return centers.refresh(unit_points(spark, data_dir), seed=SEED)

@@ -2,17 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallypoint.operators import diagnostics, sketches
+from tallypoint.operators import diagnostics, pruning, silhouette, sketches
 from tallypoint.operators.assignment import assign_clusters
 from tallypoint.plans.inputs import (
     EMBEDDING_DIMENSION,
+    HEAVY_WORK,
+    SEED,
     WITH_UNIT_POINTS_SQL,
     center_set,
+    center_sets,
     embeddings,
     ranked_sql,
     unit_points,
     valid_vector_sql,
 )
+from tallypoint.storage.scratch import scratch_folder
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,3 +126,19 @@ SELECT label, nearest_label, count(*) AS n, n / sum(n) OVER (PARTITION BY label)
        avg(distance) AS mean_distance
 FROM assigned GROUP BY label, nearest_label
 """
+
+
+def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the clusters of every center set stand apart, by distances between points."""
+    points = unit_points(spark, data_dir, HEAVY_WORK)
+    return silhouette.silhouette_scores(points, center_sets(spark, data_dir), SEED)
+
+
+def prune_centers(
+    spark: SparkSession, data_dir: str, k: int = 10, output: str | None = None
+) -> DataFrame:
+    """What it costs to thin out the fine centers to ``k``; those left are written to ``output``."""
+    points, centers = unit_points(spark, data_dir), center_set(spark, data_dir, "fine")
+    steps, remaining = pruning.prune_centers(points, centers, k)
+    remaining.coalesce(1).write.parquet(output or str(scratch_folder(spark, "pruned-centers")))
+    return steps

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallypoint.functions.numbers import is_finite
 from tallypoint.operators import inventory, numbers, ranks, sketches
+from tallypoint.plans.inputs import utc_day_sql
 from tallypoint.sources.tables import read_table
 
 _PERCENTILES = [1, 25, 50, 75, 99]
@@ -139,3 +140,29 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five approximate percentiles of the finite readings of every dataset."""
     readings = _readings(spark, data_dir)
     return sketches.approx_quantiles(readings, "reading", _PERCENTILES, by=["dataset_id"])
+
+
+def value_distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each dataset's readings of a day depart from those of its previous day."""
+    readings = read_table(spark, data_dir, "number_values")
+    return ranks.daily_distribution_shift(readings, "reading", "created_at", by=["dataset_id"])
+
+
+VALUE_DISTRIBUTION_SHIFT_SQL = f"""
+WITH dated AS (
+    SELECT dataset_id, {utc_day_sql("created_at")} AS day, if(reading = 0, 0, reading) AS value
+    FROM number_values WHERE isfinite(reading) AND created_at IS NOT NULL),
+days AS (
+    SELECT dataset_id, day, lag(day) OVER by_day AS previous_day,
+           count(*) AS n, lag(count(*)) OVER by_day AS previous_n
+    FROM dated GROUP BY dataset_id, day WINDOW by_day AS (PARTITION BY dataset_id ORDER BY day)),
+gaps AS (
+    SELECT days.*, value, abs(sum(if(dated.day = days.day, previous_n, -n))
+           OVER (PARTITION BY days.dataset_id, days.day ORDER BY value)) AS gap
+    FROM days JOIN dated
+      ON dated.dataset_id = days.dataset_id AND dated.day IN (days.day, previous_day))
+SELECT dataset_id, day, previous_day, n, previous_n, gap / (n * previous_n) AS shift,
+       value AS at_value
+FROM gaps WHERE previous_day IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY dataset_id, day ORDER BY gap DESC, value) = 1
+"""

@@ -22,6 +22,7 @@ QUERIES_OF_GIVEN_CENTERS = [
 # One row per center set, per request, and per coordinate of the five base centers.
 ROWS_WITHOUT_DATA = {
     "approx_kmedian_objective": 5,
+    "silhouette_score": 5,
     "kmedian_requested_runs": 6,
     "median_refine": 5 * 16,
 }
