@@ -21,6 +21,9 @@ from tallypoint.llm.frames import bind, with_fields
 _FIRST_DAY = "1900-01-01"
 _DAY_RADICES = (17, 4297)
 
+# Every format holds one of these, so other texts are spared the full search.
+_ANY_FORMAT = "[0-9@=_]|A[KS]IA"
+
 # Date layouts; the first that gives a real date is taken.
 _DATE_LAYOUTS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy")
 
@@ -70,7 +73,7 @@ def pseudonymize(docs: DataFrame, key: str, kinds: Sequence[str] | None = None)
         lambda new: result(_replaced(text, pattern, new["value"]), F.array_compact(new["kind"])),
     )
     untouched = result(text, F.array().cast("array<string>"))
-    return with_fields(docs, F.when(text.rlike("[0-9@]"), rewritten).otherwise(untouched))
+    return with_fields(docs, F.when(text.rlike(_ANY_FORMAT), rewritten).otherwise(untouched))
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -184,8 +187,22 @@ def _date(value: Column, key: Column) -> Column:
 
 
 def _email(value: Column, key: Column) -> Column:
-    """Letters stay letters, of a-z and in their case, and digits digits. The last label stays."""
-    symbol = r"[\p{L}\p{N}](?=.*\.)"
+    """The last label stays."""
+    return _respelled(value, r"[\p{L}\p{N}](?=.*\.)", key)
+
+
+def _password(value: Column, key: Column) -> Column:
+    """The name before the equals sign stays."""
+    return _respelled(value, r"[\p{L}\p{N}](?!.*=)", key)
+
+
+def _access_key(value: Column, key: Column) -> Column:
+    """The prefix that names the type of key stays."""
+    return _respelled(value, "(?<=.{4})[A-Za-z0-9]", key)
+
+
+def _respelled(value: Column, symbol: str, key: Column) -> Column:
+    """Permute the matches of ``symbol``: letters to a-z in the same case, and digits to digits."""
     # Letters beyond a-z share ranks with others, so they also choose the permutation.
     own_key = F.concat(key, F.regexp_replace(F.lower(value), r"\p{ASCII}", "."))
 
@@ -217,6 +234,10 @@ FORMATS = {
     "email": Format(
         r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,63}", _email
     ),
+    "password": Format(
+        r"(?i:password|passwd|pwd) ?= ?[\"']?[^\s\"'=&;,]{5,127}[\p{L}\p{N}]", _password
+    ),
+    "access_key": Format(r"(?:A[KS]IA[A-Z0-9]{16}|ghp_[A-Za-z0-9]{36})", _access_key),
     "hex_secret": Format(r"(?=[a-fA-F]{0,127}[0-9])[0-9a-fA-F]{32,128}(?![0-9])", _hex_secret),
     "iban": Format(
         r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)(?![A-Z0-9])",
