@@ -174,7 +174,7 @@ def _verdict(references: Sequence[LanguageReference], rules: QualityRules) -> Co
         is_near, distances = _nearest_reference(chars, words.normalized(), references, rules)
         return records(
             n_words=n_words,
-            word_chars=chars.sum(axis=1) - chars[:, _SPACE],
+            word_chars=pc.utf8_length(texts).to_numpy() - chars[:, _SPACE],
             n_symbols=chars[:, _SYMBOL],
             n_dup_lines=_duplicate_lines(texts),
             n_repeat_words=repeated,
@@ -230,10 +230,13 @@ def _entropy(shares: np.ndarray) -> np.ndarray:
 
 
 def _class_counts(texts: pa.Array, classes: np.ndarray) -> np.ndarray:
+    """A run of digits counts once, so that one long number does not condemn a short text."""
     counts = np.zeros((len(texts), len(CHARACTER_CLASSES)), np.int64)
     for row, text in enumerate(texts.to_pylist()):
-        code_points = np.frombuffer(text.encode("utf-32-le"), "<u4")
-        counts[row] = np.bincount(classes.take(code_points), minlength=len(CHARACTER_CLASSES))
+        kinds = classes.take(np.frombuffer(text.encode("utf-32-le"), "<u4"))
+        counts[row] = np.bincount(kinds, minlength=len(CHARACTER_CLASSES))
+        if counts[row, _DIGIT]:
+            counts[row, _DIGIT] -= np.count_nonzero((kinds[1:] == _DIGIT) & (kinds[:-1] == _DIGIT))
     return counts
 
 

@@ -64,10 +64,11 @@ def test_texts_unlike_the_language_go_unless_too_short_to_tell(spark, references
         " ".join(rare_words): False,
         " ".join(rare_words[:20]): True,
         " ".join(map(str, range(1000, 1200))): False,
+        f"{prose(12, 'order')} {10**19}": True,
     }
     docs = with_clashing_columns(documents(spark, list(texts)))
     assert {row.text: row.kept for row in judge_quality(docs, references).collect()} == texts
-    assert keep_quality(docs, references).collect() == docs.where("doc_id IN (0, 4)").collect()
+    assert keep_quality(docs, references).collect() == docs.where("doc_id IN (0, 4, 6)").collect()
 
 
 def test_references_count_all_prose_and_pool_rare_languages(spark):
