@@ -12,12 +12,17 @@ from tallypoint.llm.frames import bind
 MAX_EDITS = 30
 
 
-def segment_keys(line: Column, length: Column, max_edits: int) -> list[Column]:
-    """Keys of the ``max_edits + 1`` even segments of a line. That many edits spare one of them."""
-    return [_key(line, length, segment, 0, max_edits) for segment in range(max_edits + 1)]
+def fixed_width(line: Column) -> Column:
+    """Four bytes per character, so that a substring can be cut without scanning up to it."""
+    return F.encode(line, "UTF-32")
 
 
-def probe_keys(line: Column, length: Column, max_edits: int, longer_too: bool) -> list[Column]:
+def segment_keys(line: Column, max_edits: int) -> list[Column]:
+    """Keys of ``max_edits + 1`` even segments of a ``fixed_width`` line; the edits spare one."""
+    return [_key(line, 0, segment, 0, max_edits) for segment in range(max_edits + 1)]
+
+
+def probe_keys(line: Column, max_edits: int, longer_too: bool) -> list[Column]:
     """Keys of the other substrings that could be the spared segment of a line that is no longer.
 
     This is the selection of Pass-Join (Li, Deng, Wang and Feng, 2011): some spared segment ``i``
@@ -25,7 +30,7 @@ def probe_keys(line: Column, length: Column, max_edits: int, longer_too: bool) -
     Together with ``segment_keys`` they meet every line within ``max_edits``.
     """
     return [
-        _key(line, length - surplus, segment, shift, max_edits)
+        _key(line, surplus, segment, shift, max_edits)
         for surplus in range(-max_edits if longer_too else 0, max_edits + 1)
         for segment in range(max_edits + 1)
         for shift in range(-segment, segment + 1)
@@ -54,9 +59,11 @@ def banded_edit_distance(left: Column, right: Column, max_edits: int) -> Column:
     return F.when(in_reach, distance).when(~in_reach, max_edits + 1)
 
 
-def _key(line: Column, length: Column, segment: int, shift: int, max_edits: int) -> Column:
+def _key(line: Column, surplus: int, segment: int, shift: int, max_edits: int) -> Column:
+    length = F.shiftright(F.length(line), 2).cast("bigint") - surplus
     start, end = ((length * n / (max_edits + 1)).cast("int") for n in (segment, segment + 1))
-    return F.xxhash64(length, F.lit(segment), F.substring(line, start + shift + 1, end - start))
+    content = F.substring(line, 4 * (start + shift) + 1, 4 * (end - start))
+    return F.xxhash64(length, F.lit(segment), content)
 
 
 def _word(value: int) -> Column:

@@ -14,6 +14,7 @@ from tallypoint.llm.edit_distance import (
     MAX_EDITS,
     banded_edit_distance,
     character_parity,
+    fixed_width,
     probe_keys,
     segment_keys,
 )
@@ -114,13 +115,13 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _hashed(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     """Lines as a 96-bit id and ``keys``: first those of their segments, then those they probe."""
-    line, length = F.col("line"), F.col("length")
-    keys = segment_keys(line, length, max_edits) + probe_keys(line, length, max_edits, False)
-    return lines.withColumn("length", F.length(line).cast("bigint")).select(
+    wide = F.col("wide")
+    keys = segment_keys(wide, max_edits) + probe_keys(wide, max_edits, longer_too=False)
+    return lines.withColumn("wide", fixed_width(F.col("line"))).select(
         "place",
         "line_hash",
-        F.crc32(line.cast("binary")).alias("line_check"),
-        F.when(length >= min_length, F.array(*keys)).alias("keys"),
+        F.crc32(F.col("line").cast("binary")).alias("line_check"),
+        F.when(F.length(wide) >= 4 * min_length, F.array(*keys)).alias("keys"),
     )
 
 
@@ -154,10 +155,9 @@ def _near_repeats(
     A line is first held against the earliest line of each segment it finds, which settles a group
     of near copies in linear time. Only lines still unmatched meet the others, block by block.
     """
-    line, length = F.col("line"), F.col("length")
-    sized = suspects.withColumn("length", F.length(line).cast("bigint"))
-    own_keys = segment_keys(line, length, max_edits)
-    all_keys = own_keys + probe_keys(line, length, max_edits, True)
+    sized = suspects.withColumn("wide", fixed_width(F.col("line")))
+    own_keys = segment_keys(F.col("wide"), max_edits)
+    all_keys = own_keys + probe_keys(F.col("wide"), max_edits, longer_too=True)
     entry = F.struct("place", "parity", "line").alias("entry")
     index = sized.select(F.explode(F.array(*own_keys)).alias("key"), entry)
     heads = workspace.store(
