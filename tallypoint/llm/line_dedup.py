@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallypoint.arguments import require_integer
+from tallypoint.functions.evaluation import evaluated_once
 from tallypoint.llm.edit_distance import (
     MAX_EDITS,
     banded_edit_distance,
@@ -158,33 +159,31 @@ def _near_repeats(
     sized = suspects.withColumn("wide", fixed_width(F.col("line")))
     own_keys = segment_keys(F.col("wide"), max_edits)
     all_keys = own_keys + probe_keys(F.col("wide"), max_edits, longer_too=True)
-    entry = F.struct("place", "parity", "line").alias("entry")
-    index = sized.select(F.explode(F.array(*own_keys)).alias("key"), entry)
+    entry = F.struct("place", "parity", "line")
+    index = sized.select(F.explode(F.array(*own_keys)).alias("key"), "place")
     heads = workspace.store(
         index.groupBy("key").agg(
-            F.min("entry").alias("head"), F.ceil((F.count("*") - 1) / block_rows).alias("blocks")
+            F.min("place").alias("first"), F.ceil((F.count("*") - 1) / block_rows).alias("blocks")
         )
     )
+    probes = sized.select(F.explode(F.array_distinct(F.array(*all_keys))).alias("key"), "place")
+    hits = workspace.store(probes.join(heads, "key").where("first < place"))
 
-    def probes(lines: DataFrame) -> DataFrame:
-        keyed = lines.withColumn("key", F.explode(F.array_distinct(F.array(*all_keys))))
-        return keyed.join(heads, "key").where("head.place < place")
-
-    def matched(lines: DataFrame, entries: Column) -> DataFrame:
-        found = F.exists(entries, lambda other: _repeats(other, max_edits))
-        verdicts = lines.select("place", F.explode(F.array(found)).alias("found"))
+    def matched(lines: DataFrame) -> DataFrame:
+        found = F.exists("entries", lambda other: _repeats(other, max_edits))
+        verdicts = lines.select("place", evaluated_once(found).alias("found"))
         return verdicts.where("found").select("place").distinct()
 
-    early = workspace.store(matched(probes(sized), F.array("head")))
-    blocks = workspace.store(
-        index.join(heads.select("key", "blocks", F.col("head.place").alias("first")), "key")
-        .where("entry.place > first")
-        .groupBy("key", F.pmod(F.xxhash64("entry.place"), F.col("blocks")).alias("block"))
-        .agg(F.collect_list("entry").alias("entries"))
-    )
-    unmatched = probes(sized.join(early, "place", "left_anti")).where("blocks > 0")
+    firsts = suspects.select(F.col("place").alias("first"), F.array(entry).alias("entries"))
+    pairs = hits.select("place", "first").distinct().join(suspects, "place").join(firsts, "first")
+    early = workspace.store(matched(pairs))
+
+    followers = index.join(heads, "key").where("first < place").join(suspects, "place")
+    block = F.pmod(F.xxhash64("place"), F.col("blocks")).alias("block")
+    blocks = followers.groupBy("key", block).agg(F.collect_list(entry).alias("entries"))
+    unmatched = hits.where("blocks > 0").join(early, "place", "left_anti").join(suspects, "place")
     visits = unmatched.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return early.unionByName(matched(visits.join(blocks, ["key", "block"]), F.col("entries")))
+    return early.unionByName(matched(visits.join(workspace.store(blocks), ["key", "block"])))
 
 
 def _repeats(other: Column, max_edits: int) -> Column:
