@@ -2,6 +2,7 @@
 
 from functools import reduce
 from operator import add
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,25 +18,64 @@ def fixed_width(line: Column) -> Column:
     return F.encode(line, "UTF-32")
 
 
-def segment_keys(line: Column, max_edits: int) -> list[Column]:
-    """Keys of ``max_edits + 1`` even segments of a ``fixed_width`` line; the edits spare one."""
-    return [_key(line, 0, segment, 0, max_edits) for segment in range(max_edits + 1)]
+class Selection(NamedTuple):
+    """The substring that could be ``segment`` of a line ``surplus`` shorter, moved by ``shift``.
 
+    A line has ``max_edits + 1`` even segments, so the edits spare at least one of them.
+    """
+
+    surplus: int | Column
+    shift: int | Column
+    segment: int | Column
+    max_edits: int
+
+    @property
+    def is_own_segment(self) -> bool | Column:
+        return (self.surplus == 0) & (self.shift == 0)
+
+    def span(self, line: Column) -> tuple[Column, Column]:
+        """Its start, from 0, and its size in a ``fixed_width`` line, both in characters."""
+        start, end = (
+            (self._other_length(line) * number / (self.max_edits + 1)).cast("int")
+            for number in (self.segment, self.segment + 1)
+        )
+        return start + self.shift, end - start
+
+    def key(self, line: Column) -> Column:
+        start, size = self.span(line)
+        content = F.substring(line, 4 * start + 1, 4 * size)
+        return F.xxhash64(self._other_length(line), F.lit(self.segment), content)
 
-def probe_keys(line: Column, max_edits: int, longer_too: bool) -> list[Column]:
-    """Keys of the other substrings that could be the spared segment of a line that is no longer.
+    def _other_length(self, line: Column) -> Column:
+        return F.shiftright(F.length(line), 2).cast("bigint") - self.surplus
+
+
+def selections(max_edits: int, longer_too: bool) -> list[Selection]:
+    """Substrings, own segments first, that meet all lines within ``max_edits`` that are no longer.
 
     This is the selection of Pass-Join (Li, Deng, Wang and Feng, 2011): some spared segment ``i``
     has at most ``i`` edits before it and ``max_edits - i`` after it, which bounds its shift.
-    Together with ``segment_keys`` they meet every line within ``max_edits``.
     """
-    return [
-        _key(line, surplus, segment, shift, max_edits)
+    chosen = (
+        Selection(surplus, shift, segment, max_edits)
         for surplus in range(-max_edits if longer_too else 0, max_edits + 1)
         for segment in range(max_edits + 1)
         for shift in range(-segment, segment + 1)
-        if abs(surplus - shift) <= max_edits - segment and (surplus, shift) != (0, 0)
-    ]
+        if abs(surplus - shift) <= max_edits - segment
+    )
+    return sorted(chosen, key=lambda selection: not selection.is_own_segment)
+
+
+def common_prefix_length(left: Column, right: Column) -> Column:
+    """Found by binary search."""
+
+    def extend(known: Column, power: Column) -> Column:
+        step = F.call_function("shiftleft", F.lit(1), power)
+        agrees = F.substring(left, known + 1, step) == F.substring(right, known + 1, step)
+        return F.when(agrees, known + step).otherwise(known)
+
+    powers = F.sequence(F.log2(F.octet_length(left) + 1).cast("int"), F.lit(0))
+    return F.least(F.aggregate(powers, F.lit(0), extend), F.length(left))
 
 
 def character_parity(line: Column) -> Column:
@@ -59,30 +99,13 @@ def banded_edit_distance(left: Column, right: Column, max_edits: int) -> Column:
     return F.when(in_reach, distance).when(~in_reach, max_edits + 1)
 
 
-def _key(line: Column, surplus: int, segment: int, shift: int, max_edits: int) -> Column:
-    length = F.shiftright(F.length(line), 2).cast("bigint") - surplus
-    start, end = ((length * n / (max_edits + 1)).cast("int") for n in (segment, segment + 1))
-    content = F.substring(line, 4 * (start + shift) + 1, 4 * (end - start))
-    return F.xxhash64(length, F.lit(segment), content)
-
-
 def _word(value: int) -> Column:
     return F.lit(value).cast("bigint")
 
 
 def _without_common_prefix(pair: Column) -> Column:
-    """The prefix is found by binary search."""
-
-    def extend(known: Column, power: Column) -> Column:
-        step = F.call_function("shiftleft", F.lit(1), power)
-        agrees = F.substring(pair[0], known + 1, step) == F.substring(pair[1], known + 1, step)
-        return F.when(agrees, known + step).otherwise(known)
-
-    powers = F.sequence(F.log2(F.octet_length(pair[0]) + 1).cast("int"), F.lit(0))
-    return F.aggregate(
-        powers,
-        F.lit(0),
-        extend,
+    return bind(
+        common_prefix_length(pair[0], pair[1]),
         lambda common: F.transform(pair, lambda text: F.substr(text, common + 1)),
     )
 

@@ -10,15 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallypoint.arguments import require_integer
-from tallypoint.functions.evaluation import evaluated_once
-from tallypoint.llm.edit_distance import (
-    MAX_EDITS,
-    banded_edit_distance,
-    character_parity,
-    fixed_width,
-    probe_keys,
-    segment_keys,
-)
+from tallypoint.llm.edit_distance import MAX_EDITS, fixed_width, selections
+from tallypoint.llm.edit_join import near_repeats
 from tallypoint.llm.frames import Workspace, bind, broadcast_if_small, spare_name, stored
 
 _LINE_ID = ["line_hash", "line_check"]
@@ -68,14 +61,13 @@ def _with_removed_lines(
     with Workspace() as workspace:
         hashed = workspace.store(_hashed(lines, max_edits, min_length))
         sharing = workspace.store(_lines_sharing_a_segment(hashed, max_edits, workspace))
-        suspects = workspace.store(
+        suspects = (
             lines.join(broadcast_if_small(sharing), "line_hash", "left_semi")
             .groupBy("line")
             .agg(F.min("place").alias("place"))
             .where(F.length("line") >= min_length)
-            .withColumn("parity", character_parity(F.col("line")))
         )
-        near = _near_repeats(suspects, max_edits, block_rows, workspace)
+        near = near_repeats(suspects, max_edits, block_rows, workspace)
         exact = _exact_repeats(hashed, workspace)
         repeats = exact.withColumn("is_near", F.lit(False)).unionByName(
             near.withColumn("is_near", F.lit(True))
@@ -117,7 +109,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 def _hashed(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     """Lines as a 96-bit id and ``keys``: first those of their segments, then those they probe."""
     wide = F.col("wide")
-    keys = segment_keys(wide, max_edits) + probe_keys(wide, max_edits, longer_too=False)
+    keys = [selection.key(wide) for selection in selections(max_edits, longer_too=False)]
     return lines.withColumn("wide", fixed_width(F.col("line"))).select(
         "place",
         "line_hash",
@@ -148,51 +140,6 @@ def _lines_sharing_a_segment(hashed: DataFrame, max_edits: int, workspace: Works
     return hits.select(F.explode(F.array("line_hash", "holder")).alias("line_hash")).distinct()
 
 
-def _near_repeats(
-    suspects: DataFrame, max_edits: int, block_rows: int, workspace: Workspace
-) -> DataFrame:
-    """The places of the distinct lines that lie within ``max_edits`` of an earlier one.
-
-    A line is first held against the earliest line of each segment it finds, which settles a group
-    of near copies in linear time. Only lines still unmatched meet the others, block by block.
-    """
-    sized = suspects.withColumn("wide", fixed_width(F.col("line")))
-    own_keys = segment_keys(F.col("wide"), max_edits)
-    all_keys = own_keys + probe_keys(F.col("wide"), max_edits, longer_too=True)
-    entry = F.struct("place", "parity", "line")
-    index = sized.select(F.explode(F.array(*own_keys)).alias("key"), "place")
-    heads = workspace.store(
-        index.groupBy("key").agg(
-            F.min("place").alias("first"), F.ceil((F.count("*") - 1) / block_rows).alias("blocks")
-        )
-    )
-    probes = sized.select(F.explode(F.array_distinct(F.array(*all_keys))).alias("key"), "place")
-    hits = workspace.store(probes.join(heads, "key").where("first < place"))
-
-    def matched(lines: DataFrame) -> DataFrame:
-        found = F.exists("entries", lambda other: _repeats(other, max_edits))
-        verdicts = lines.select("place", evaluated_once(found).alias("found"))
-        return verdicts.where("found").select("place").distinct()
-
-    firsts = suspects.select(F.col("place").alias("first"), F.array(entry).alias("entries"))
-    pairs = hits.select("place", "first").distinct().join(suspects, "place").join(firsts, "first")
-    early = workspace.store(matched(pairs))
-
-    followers = index.join(heads, "key").where("first < place").join(suspects, "place")
-    block = F.pmod(F.xxhash64("place"), F.col("blocks")).alias("block")
-    blocks = followers.groupBy("key", block).agg(F.collect_list(entry).alias("entries"))
-    unmatched = hits.where("blocks > 0").join(early, "place", "left_anti").join(suspects, "place")
-    visits = unmatched.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return early.unionByName(matched(visits.join(workspace.store(blocks), ["key", "block"])))
-
-
-def _repeats(other: Column, max_edits: int) -> Column:
-    flipped = F.bit_count(other["parity"].bitwiseXOR(F.col("parity")))
-    distance = banded_edit_distance(other["line"], F.col("line"), max_edits)
-    plausible = (other["place"] < F.col("place")) & (flipped <= 2 * max_edits)
-    return F.when(plausible, distance <= max_edits).otherwise(False)
-
-
 def _without_lines(text: Column, line_nos: Column) -> Column:
     def rejoin(lines: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_nos)
