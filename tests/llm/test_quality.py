@@ -41,8 +41,8 @@ def references(spark):
 
 
 def test_base_counts_match_brute_force(spark, references):
-    draw = random.Random(1)
-    noise = ["".join(draw.choices(["a ", "b ", "\n", " \n", "#é\t", "\r"], k=n)) for n in range(90)]
+    draw, bits = random.Random(1), ["a ", "b ", "\n", " \n", "#é\t", "\r"]
+    noise = ["".join(draw.choices(bits, k=n)) for n in range(90)]
     at_the_limit = ["a b c d e " * 2 + " ".join(map(str, range(others))) for others in (39, 40)]
     docs = with_clashing_columns(documents(spark, noise + at_the_limit + AWKWARD_ROWS))
     rows = judge_quality(docs, references).collect()
