@@ -1,6 +1,8 @@
 """Intermediate results, kept where they survive the loss of any executor."""
 
+import atexit
 import re
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -19,17 +21,24 @@ _COALESCED_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning":
 def scratch_root(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave the setting out and get a temporary folder.
+    Only a session on a single machine may leave the setting out. It gets a temporary folder, which
+    is removed when the application ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
         if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tallypoint-"))
+        context.setCheckpointDir(folder or _temporary_folder())
     return context.getCheckpointDir()
 
 
+def _temporary_folder() -> str:
+    made = tempfile.mkdtemp(prefix="tallypoint-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    return made
+
+
 def scratch_folder(spark: SparkSession, label: str) -> OwnedFolder:
     """A new path in the scratch space; use it in a ``with`` block unless a result reads it."""
     return OwnedFolder(SharedPath(spark, scratch_root(spark)), f"{label}-")
