@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,7 @@ from tallypoint.arguments import require_integer
 from tallypoint.llm.words import Runs, offsets_of, ranges
 
 _LOGIT_RANGE = 30.0
-_SCORING_WINDOWS = 256
+_SCORING_WINDOWS = 640
 _CLUSTERING_STEPS = 15
 
 
@@ -53,8 +54,8 @@ class Windows(NamedTuple):
     is_real: np.ndarray
     owners: np.ndarray
 
-    def rows(self, chosen: np.ndarray | slice) -> Windows:
-        return Windows(*(field[chosen] for field in self))
+    def rows(self, chosen: np.ndarray) -> Windows:
+        return Windows(*(field.take(chosen, axis=0) for field in self))
 
 
 class Weights(NamedTuple):
@@ -94,6 +95,7 @@ class AttentionModel:
             class_bias=np.log(class_shares),
         )
         self._shapes = [array.shape for array in initial]
+        self._spans = list(pairwise(offsets_of([array.size for array in initial]).tolist()))
         self.parameters = _flattened(initial)
 
     def windows(self, texts: Runs) -> Windows:
@@ -141,7 +143,8 @@ class AttentionModel:
         by_query = (by_score @ inputs).reshape(-1, width)
         by_input = attention.mT @ by_context
         by_input += by_score.mT @ queries
-        by_input[:, overlap:] += (by_hidden + by_query @ weights.query.T).reshape(queries.shape)
+        by_current = (by_hidden + by_query @ weights.query.T).reshape(len(rows), -1)
+        by_input.reshape(len(rows), -1)[:, overlap * width :] += by_current
 
         visible = self._lags >= 0
         return _flattened(
@@ -175,8 +178,8 @@ class AttentionModel:
         return (windows.rows(order[start : start + size]) for start in range(0, len(order), size))
 
     def _weights(self) -> Weights:
-        parts = np.split(self.parameters, np.cumsum([np.prod(shape) for shape in self._shapes]))
-        return Weights(*map(np.reshape, parts, self._shapes))
+        parts = (self.parameters[start:end] for start, end in self._spans)
+        return Weights(*map(np.ndarray.reshape, parts, self._shapes))
 
     def _forward(self, weights: Weights, rows: np.ndarray) -> tuple[np.ndarray, ...]:
         """With a single head, the key matrix is part of ``query`` and ``value`` can come last."""
@@ -228,7 +231,7 @@ def _odds(logits: np.ndarray, bias: np.ndarray) -> np.ndarray:
 
 
 def _sums_by_row(rows: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
-    columns = vectors.reshape(len(rows), -1).T
+    columns = vectors.reshape(len(rows), -1).T.astype(np.float64, order="C")
     return np.stack([np.bincount(rows, column, count) for column in columns], axis=1)
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
-from tallypoint.llm.words import Runs, Words, offsets_of
+from tallypoint.llm.words import Runs, WordIndex, Words, offsets_of
 
 # A worker stops remembering new words once their spellings and ids take this much.
 _MEMORY_BYTES = 48 * 2**20
@@ -41,7 +41,7 @@ class WordEncoder(ABC):
     """Encodes texts word by word, and remembers the ids of the first words it meets."""
 
     def __init__(self) -> None:
-        self._known = pa.array([], pa.string())
+        self._known = WordIndex(pa.array([], pa.string()))
         self._known_ids = _runs_of([])
 
     @abstractmethod
@@ -50,20 +50,22 @@ class WordEncoder(ABC):
 
     def encode_words(self, words: Words) -> Runs:
         """The ids of each text."""
-        positions = words.positions_in(self._known)
+        positions = self._known.positions(words.vocabulary)
         is_new = positions < 0
         new_words = words.vocabulary.filter(is_new)
-        positions[is_new] = len(self._known) + np.arange(len(new_words))
+        positions[is_new] = len(self._known.words) + np.arange(len(new_words))
+        spellings = new_words.to_numpy(zero_copy_only=False).tolist()
         parts = [self._known_ids] + [
-            self._tokenize(new_words[start : start + _WORDS_PER_CALL].to_pylist())
+            self._tokenize(spellings[start : start + _WORDS_PER_CALL])
             for start in range(0, len(new_words), _WORDS_PER_CALL)
         ]
         ids = Runs(
             np.concatenate([part.values for part in parts]),
             offsets_of(np.concatenate([part.sizes for part in parts])),
         )
-        if self._known.nbytes + ids.values.nbytes + ids.offsets.nbytes <= _MEMORY_BYTES:
-            self._known, self._known_ids = pa.concat_arrays([self._known, new_words]), ids
+        if self._known.words.nbytes + ids.values.nbytes + ids.offsets.nbytes <= _MEMORY_BYTES:
+            self._known.extend(new_words)
+            self._known_ids = ids
         by_word = ids.take(positions).take(words.codes.values)
         return Runs(by_word.values, by_word.offsets[words.codes.offsets])
 

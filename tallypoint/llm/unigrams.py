@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallypoint import limits
 from tallypoint.llm.frames import SLICE_BYTES, Workspace, combined_counts, text_slices
-from tallypoint.llm.words import Words, offsets_of
+from tallypoint.llm.words import WordIndex, Words, offsets_of
 
 SMOOTHING = 0.1
 LOOKUP_FIELDS = "n_words: bigint, n_frequent: bigint, frequent_gain: double, others: array<string>"
@@ -23,13 +23,13 @@ class FrequentWords:
     """The counts that tasks hold in memory. A word's gain is its log odds over an unseen word."""
 
     def __init__(self, counts: pa.Table):
-        self._words = counts["word"].combine_chunks()
+        self._words = WordIndex(counts["word"].combine_chunks())
         self._gains = np.append(np.log10(1 + counts["n"].to_numpy() / SMOOTHING), 0)
 
     def look_up(self, words: Words) -> dict[str, np.ndarray | pa.Array]:
         """The ``LOOKUP_FIELDS`` of each text: sums over its frequent words, and its other words."""
         codes = words.codes
-        gains = self._gains[words.positions_in(self._words)].take(codes.values)
+        gains = self._gains[self._words.positions(words.vocabulary)].take(codes.values)
         is_other = gains == 0
         n_others = codes.sums(is_other)
         return {

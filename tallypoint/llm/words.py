@@ -7,7 +7,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -113,7 +112,7 @@ class Words(NamedTuple):
         return np.bincount(codes, minlength=len(self.vocabulary))
 
     def positions_in(self, known: pa.Array) -> np.ndarray:
-        """Where each entry of the vocabulary stands among the distinct ``known`` words, or -1."""
+        """Where each entry of the vocabulary stands among a few distinct ``known`` words, or -1."""
         found = pc.index_in(known, value_set=self.vocabulary).fill_null(-1).to_numpy()
         positions = np.full(len(self.vocabulary), -1)
         positions[found[found >= 0]] = np.flatnonzero(found >= 0)
@@ -121,9 +120,7 @@ class Words(NamedTuple):
 
     def hashed(self) -> Runs:
         """Every word as a 64-bit hash that is the same in all tasks."""
-        spellings = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-        return Runs(hashes[self.codes.values], self.codes.offsets)
+        return Runs(hashes_of(self.vocabulary)[self.codes.values], self.codes.offsets)
 
     def _without_empty(self) -> Words:
         empty = pc.index(self.vocabulary, "").as_py()
@@ -134,6 +131,54 @@ class Words(NamedTuple):
         return Words(codes, self.vocabulary)
 
 
+class WordIndex:
+    """Finds words in a long and growing list, at a cost that does not depend on its length."""
+
+    def __init__(self, words: pa.Array):
+        self.words = words[:0]
+        self._hashes, self._positions = np.empty(0, np.uint64), np.empty(0, np.int32)
+        self.extend(words)
+
+    def extend(self, words: pa.Array) -> None:
+        order, hashes, places = self._places(words)
+        self._hashes = np.insert(self._hashes, places, hashes)
+        self._positions = np.insert(self._positions, places, len(self.words) + order)
+        self.words = pa.concat_arrays([self.words, words])
+
+    def positions(self, words: pa.Array) -> np.ndarray:
+        """Where each of ``words`` stands in the list, or -1. Equal hashes are only a lead."""
+        order, hashes, places = self._places(words)
+        positions = np.full(len(words), -1)
+        while len(order) and len(self._hashes):
+            leads = self._hashes.take(places, mode="clip") == hashes
+            leads &= places < len(self._hashes)
+            order, hashes, places = order[leads], hashes[leads], places[leads]
+            found = self._positions[places]
+            is_same = pc.equal(words.take(order), self.words.take(found)).to_numpy(False)
+            positions[order[is_same]] = found[is_same]
+            order, hashes, places = order[~is_same], hashes[~is_same], places[~is_same] + 1
+        return positions
+
+    def _places(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        hashes = hashes_of(words)
+        order = np.argsort(hashes)
+        return order, hashes[order], np.searchsorted(self._hashes, hashes[order])
+
+
+def hashes_of(words: pa.Array) -> np.ndarray:
+    """Per word, the sum over its groups of eight bytes, each mixed with its distance to the end."""
+    sizes = pc.binary_length(words).to_numpy().astype(np.int64)
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "")[0]
+    raw = joined.as_buffer().to_pybytes() + bytes(8)
+    eight_bytes_at = np.ndarray(len(raw) - 7, "<u8", raw, strides=(1,))
+    counts = (sizes + 7) // 8
+    to_end = np.repeat(sizes, counts) - 8 * ranges(np.zeros_like(counts), counts)
+    groups = eight_bytes_at[np.repeat(np.cumsum(sizes), counts) - to_end]
+    groups <<= (64 - 8 * np.minimum(to_end, 8)).view(np.uint64)
+    mixed = mix(groups + mix(to_end.view(np.uint64)))
+    return Runs(mixed, offsets_of(counts)).sums(mixed, np.uint64)
+
+
 def shingles(words: Runs, width: int) -> Runs:
     """A hash of every ``width`` consecutive hashed words, in order.
 

@@ -8,11 +8,12 @@ from tokenizers import Tokenizer
 from tallypoint.llm import subwords
 from tallypoint.llm.frames import combined_counts, text_slices
 from tallypoint.llm.subwords import JsonEncoder, RankEncoder, tokenizer_file
-from tallypoint.llm.words import Words, shingles
+from tallypoint.llm.words import WordIndex, Words, hashes_of, shingles
 from tests.llm.corpus import AWKWARD_ROWS, words_of
 
 TEXTS = st.lists(st.none() | st.text("ab \t\n\v\f\r\x1c\u00a0é😀", max_size=30), max_size=6)
-TRICKY = [text for _, text in AWKWARD_ROWS] + ["It's  12.5%,\n\n\u0301ok ΟΔΟΣ \u3000 'll", "a\0b \0"]
+TRICKY = [text for _, text in AWKWARD_ROWS]
+TRICKY += ["It's  12.5%,\n\n\u0301ok ΟΔΟΣ \u3000 'll", "a\0b \0"]
 
 
 @settings(deadline=None)
@@ -39,6 +40,22 @@ def test_shingles_are_equal_exactly_if_their_words_are(texts, width):
     assert len(pairs) == len({code for code, _ in pairs}) == len({words for _, words in pairs})
 
 
+@given(st.lists(st.text("a\0é", max_size=20), max_size=30))
+def test_hashes_tell_words_apart_wherever_they_stand(words):
+    hashes = hashes_of(pa.array(["skipped", *words])[1:]).tolist()
+    assert hashes == [hashes_of(pa.array([word]))[0] for word in words]
+    assert len(set(hashes)) == len(set(words))
+
+
+@pytest.mark.parametrize("hash_values", [3, 2**63])
+def test_an_index_finds_its_words_even_if_hashes_collide(monkeypatch, hash_values):
+    monkeypatch.setattr("tallypoint.llm.words.hashes_of", lambda own: hashes_of(own) % hash_values)
+    words = pa.array(map(str, range(40)))
+    index = WordIndex(words[:10])
+    index.extend(words[10:30])
+    assert index.positions(words).tolist() == [*range(30), *[-1] * 10]
+
+
 def test_slices_cover_every_row_once_and_never_cut_a_text():
     texts = ["abc", None, "x" * 50, "", "de", "fgh"]
     slices = list(text_slices([pa.record_batch({"text": texts})], size=4))
