@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallypoint import limits
-from tallypoint.llm.frames import Workspace
+from tallypoint.llm.frames import Workspace, broadcast_if_small
 
 # Given the payloads of some members, the square matrix that says which of them are linked.
 Comparison = Callable[[list[bytes]], np.ndarray]
@@ -56,56 +56,73 @@ def connected_components(links: DataFrame, workspace: Workspace) -> DataFrame:
     return labels
 
 
+def every_meeting(members: DataFrame) -> DataFrame:
+    """Each member as a host of its group, and each one that ``is_stray`` as a visitor too."""
+    roles = F.array_distinct(F.array(F.lit(False), "is_stray"))
+    return members.withColumn("is_visitor", F.explode(roles))
+
+
 def connect_within_groups(
-    members: DataFrame, compare: Comparison, block_rows: int, workspace: Workspace
+    members: DataFrame,
+    compare: Comparison,
+    block_rows: int,
+    workspace: Workspace,
+    meetings_of: Callable[[DataFrame], DataFrame] = every_meeting,
 ) -> DataFrame:
     """The components that comparing all pairs in every group would give, without listing pairs.
 
     ``members`` is a stored table of ``group, node, payload``. A task sees one block of about
     ``block_rows`` members, or two, and emits fewer links than it has members. A larger group is
     dealt into blocks twice, which connects most of a group of near copies at linear cost. Only the
-    strays outside its largest component then meet all its blocks. Unlinked nodes are left out.
+    strays outside its largest component then visit its other blocks, or as few of them as
+    ``meetings_of`` can prove to be enough. Unlinked nodes are left out.
     """
-    sizes = workspace.store(_block_counts(members, block_rows, "blocks"))
-    members = members.join(sizes, "group")
-    deals = F.array(_block_of("blocks", 0), _block_of("blocks", 1) + F.col("blocks"))
-    dealt = members.withColumn("tile", F.explode(F.slice(deals, 1, F.least("blocks", F.lit(2)))))
+    sizes = members.groupBy("group").agg(_blocks_for(F.lit(True), block_rows).alias("blocks"))
+    sizes = broadcast_if_small(workspace.store(sizes.where("blocks > 1")))
+    deals = F.array_distinct(F.array(_block("blocks", 0), _block("blocks", 1) + F.col("blocks")))
+    dealt = members.join(sizes, "group", "left").withColumn("tile", F.explode(deals))
     links = workspace.store(_spanning_links(dealt, compare))
     labels = connected_components(links, workspace)
-    if sizes.where("blocks > 1").isEmpty():
+    if sizes.isEmpty():
         return labels
 
-    large = members.where("blocks > 1").join(labels, "node", "left")
+    large = members.join(sizes, "group", "semi").join(broadcast_if_small(labels), "node", "left")
     large = workspace.store(large.withColumn("component", F.coalesce("component", "node")))
     parts = large.groupBy("group", "component").count()
-    main = parts.groupBy("group").agg(F.max(F.struct("count", "component")).alias("main"))
-    strays = large.join(workspace.store(main), "group").where("component != main.component")
-    strays = workspace.store(strays.drop("main"))
-    stray_sizes = workspace.store(_block_counts(strays, block_rows, "stray_blocks"))
-    visitors = strays.join(stray_sizes, "group").withColumns(
-        {"down": _block_of("stray_blocks", 2), "across": _each_block("blocks")}
-    )
-    hosts = large.join(stray_sizes, "group").withColumns(
-        {"down": _each_block("stray_blocks"), "across": _block_of("blocks", 3)}
-    )
-    tiles = visitors.unionByName(hosts).selectExpr(
-        "group", "struct(down, across) AS tile", "component AS node", "payload"
-    )
-    more_links = workspace.store(_spanning_links(tiles, compare).distinct())
+    main = parts.groupBy("group").agg(F.expr("max(struct(count, component)).component AS main"))
+    marked = large.join(broadcast_if_small(workspace.store(main)), "group")
+    meetings = meetings_of(marked.withColumn("is_stray", F.expr("component != main")))
+    more_links = workspace.store(_spanning_links(_tiles(meetings, block_rows, workspace), compare))
     return connected_components(links.unionByName(more_links), workspace)
 
 
-def _block_counts(members: DataFrame, block_rows: int, name: str) -> DataFrame:
-    by_size = F.greatest(F.count("*") / block_rows, F.sum(F.length("payload")) / _BLOCK_BYTES)
-    return members.groupBy("group").agg(F.ceil(by_size).cast("int").alias(name))
+def _tiles(meetings: DataFrame, block_rows: int, workspace: Workspace) -> DataFrame:
+    """Every block of a group's visitors together with every block of its hosts."""
+    is_visitor = F.col("is_visitor")
+    grids = meetings.groupBy("group").agg(
+        _blocks_for(is_visitor, block_rows).alias("rows"),
+        _blocks_for(~is_visitor, block_rows).alias("columns"),
+    )
 
+    def own_or_every(has_own: Column, blocks: str) -> Column:
+        every = F.sequence(F.lit(0), F.col(blocks) - 1)
+        return F.explode(F.when(has_own, F.array(_block(blocks, 2))).otherwise(every))
+
+    return (
+        meetings.join(broadcast_if_small(workspace.store(grids.where("rows > 0"))), "group")
+        .withColumn("down", own_or_every(is_visitor, "rows"))
+        .withColumn("across", own_or_every(~is_visitor, "columns"))
+        .selectExpr("group", "struct(down, across) AS tile", "component AS node", "payload")
+    )
 
-def _block_of(blocks: str, deal: int) -> Column:
-    return F.pmod(F.xxhash64("node", "group", F.lit(deal)), F.col(blocks)).cast("int")
 
+def _blocks_for(counts: Column, block_rows: int) -> Column:
+    by_bytes = F.sum(F.when(counts, F.length("payload"))) / _BLOCK_BYTES
+    return F.ceil(F.greatest(F.count_if(counts) / block_rows, by_bytes)).cast("int")
 
-def _each_block(blocks: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+
+def _block(blocks: str, deal: int) -> Column:
+    return F.pmod(F.xxhash64("node", "group", F.lit(deal)), F.col(blocks)).cast("int")
 
 
 def _spanning_links(members: DataFrame, compare: Comparison) -> DataFrame:

@@ -34,6 +34,9 @@ _PROFILE = (
 _SET_ID = ["set_sum", "set_check"]
 _COLUMNS_AT_ONCE = 8192
 
+# Sets whose sizes differ by less than this factor are visited together.
+_TIER_RATIO = 1.01
+
 
 def near_duplicate_classes(
     docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, block_rows: int = 256
@@ -84,6 +87,37 @@ def similar_sets(payloads: list[bytes], min_percent: int) -> np.ndarray:
     return 100 * common >= min_percent * (sizes[:, None] + sizes - common)
 
 
+def meetings_in_reach(members: DataFrame, min_percent: int, workspace: Workspace) -> DataFrame:
+    """Regroup a large group by set size, and send each stray only to the sizes it could link to.
+
+    Shingles that no other member has are in no intersection. The rest can reach the threshold only
+    against sets up to some size, and for most strays of a family of near copies there are none.
+    """
+    sized = members.withColumn("size", F.expr("length(payload) div 8"))
+    unshared = (
+        sized.selectExpr("*", "explode(sequence(1, length(payload), 8)) AS at")
+        .groupBy(F.expr("xxhash64(group, substring(payload, at, 8))"))
+        .agg(F.expr("count(*) AS holders"), F.expr("max(if(is_stray, node, NULL)) AS node"))
+        .where("holders = 1 AND node IS NOT NULL")
+        .groupBy("node")
+        .agg(F.expr("count(*) AS unshared"))
+    )
+    hosts = sized.withColumn("tier", F.xxhash64("group", F.floor(F.log(_TIER_RATIO, "size"))))
+    tiers = hosts.groupBy("group", "tier").agg(F.expr("min(size) AS smallest"))
+    visitors = (
+        sized.where("is_stray")
+        .join(broadcast_if_small(workspace.store(unshared)), "node", "left")
+        .join(broadcast_if_small(workspace.store(tiers)), "group")
+        .withColumn("common", F.expr("size - nvl(unshared, 0)"))
+        .where(f"100 * common >= {min_percent} * (size + smallest - common)")
+    )
+    hosts, visitors = (
+        side.selectExpr("tier AS group", "node", "component", "payload", f"{role} AS is_visitor")
+        for side, role in ((hosts, False), (visitors, True))
+    )
+    return hosts.unionByName(visitors)
+
+
 def _document_key() -> Column:
     text_hash = F.xxhash64(F.col("text").cast("string"))
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_hash.alias("text_hash"))
@@ -109,31 +143,31 @@ def _classify(docs: DataFrame, shingle_words: int, min_percent: int, block_rows:
         promising = partial(_similar_sketches, sketcher=sketcher, least=sketcher.lowest_estimate)
         candidates = connect_within_groups(bucketed, promising, block_rows, workspace)
 
-        wanted = workspace.store(candidates.join(sets, "node").select("doc", "node", "component"))
+        wanted = sets.select("node", "doc").join(broadcast_if_small(candidates), "node")
         full_set = over_texts(lambda part: shingle_sets(part, shingle_words).to_binary(), "binary")
         grouped = workspace.store(
-            texts.join(broadcast_if_small(wanted, F.lit(4)), "doc")
+            texts.join(broadcast_if_small(workspace.store(wanted), F.lit(4)), "doc")
             .dropDuplicates(["node"])
             .select(F.col("component").alias("group"), "node", full_set.alias("payload"))
         )
         similar = partial(similar_sets, min_percent=min_percent)
-        linked = connect_within_groups(grouped, similar, block_rows, workspace)
-
-        linked = workspace.store(linked.join(sets.select("node", "first_id", *_SET_ID), "node"))
-        smallest = linked.groupBy("component").agg(F.min("first_id").alias("least"))
-        named = linked.select("node", "component").join(workspace.store(smallest), "component")
-        classes = workspace.store(
-            sets.join(named, "node", "left").selectExpr(
-                *_SET_ID, "nvl(component, node) AS component", "nvl(least, first_id) AS least"
-            )
+        in_reach = partial(meetings_in_reach, min_percent=min_percent, workspace=workspace)
+        linked = connect_within_groups(grouped, similar, block_rows, workspace, in_reach)
+
+        nodes, linked = sets.select("node", "first_id", *_SET_ID), broadcast_if_small(linked)
+        least = nodes.join(linked, "node").groupBy("component").agg(F.expr("min(first_id) least"))
+        named = (
+            nodes.join(linked, "node", "left")
+            .withColumn("component", F.coalesce("component", "node"))
+            .join(broadcast_if_small(workspace.store(least)), "component", "left")
         )
-        labelled = profiles.join(classes, _SET_ID, "left").selectExpr(
+        classes = profiles.join(named, _SET_ID, "left").selectExpr(
             "doc",
             "n_shingles",
-            "nvl(component, row) AS component",
-            "nvl(least, doc.doc_id) AS component_id",
+            "coalesce(component, row) AS component",
+            "coalesce(least, first_id, doc.doc_id) AS component_id",
         )
-        return stored(labelled.withColumn("kept", F.expr("doc.doc_id <=> component_id")))
+        return stored(classes.withColumn("kept", F.expr("doc.doc_id <=> component_id")))
 
 
 def _profiles(texts: DataFrame, shingle_words: int, sketcher: OddSketcher) -> DataFrame:

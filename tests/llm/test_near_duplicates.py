@@ -7,7 +7,11 @@ import pytest
 from tallypoint import limits
 from tallypoint.llm.components import connected_components, smallest_reachable
 from tallypoint.llm.frames import Workspace
-from tallypoint.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from tallypoint.llm.near_duplicates import (
+    drop_near_duplicates,
+    meetings_in_reach,
+    near_duplicate_classes,
+)
 from tallypoint.llm.odd_sketches import OddSketcher
 from tallypoint.llm.queries import near_duplicates
 from tallypoint.llm.tables import read_table
@@ -91,6 +95,7 @@ def test_components_survive_contraction(spark):
 def test_a_large_group_around_the_threshold_loses_no_link(spark):
     base = prose(100, "base")
     texts = [reworded(base, 1 + seed % 4, seed) for seed in range(150)] + [base.upper()] * 40
+    texts += [" ".join(text.split()[: -1 - no % 9]) for no, text in enumerate(texts[:60])]
     texts += [texts[3]]
     for seed in range(12):
         texts.append(reworded(texts[-1], 2, f"chain {seed}"))
@@ -103,6 +108,17 @@ def test_a_large_group_around_the_threshold_loses_no_link(spark):
     assert_rows(found, brute_force_classes(rows, 3, 85))
 
 
+def test_a_stray_visits_only_the_sizes_that_its_shared_shingles_allow(spark):
+    core = list(range(100))
+    sets = [core, core[:90], core[:90] + list(range(200, 210)), core[:70] + list(range(300, 330))]
+    rows = [(7, no, no, np.array(own, np.uint64).tobytes(), no > 1) for no, own in enumerate(sets)]
+    schema = "group bigint, node bigint, component bigint, payload binary, is_stray boolean"
+    with Workspace() as workspace:
+        meetings = meetings_in_reach(frame_of_rows(spark, rows, schema), 85, workspace).collect()
+    (visit,) = (row for row in meetings if row.is_visitor)
+    assert visit.node == 2 and {row.node for row in meetings if row.group == visit.group} == {1, 2}
+
+
 def test_one_row_of_each_class_stays(spark):
     text, other = prose(300, 1), prose(300, 2)
     rows = [(5, text), (3, reworded(text, 1, 1)), (3, reworded(text, 1, 2)), (8, other), (8, other)]
