@@ -60,9 +60,9 @@ def _with_removed_lines(
     lines, key = _lines(docs), spare_name(docs, "doc")
     with Workspace() as workspace:
         hashed = workspace.store(_hashed(lines, max_edits, min_length))
-        sharing = workspace.store(_lines_sharing_a_segment(hashed, max_edits, workspace))
+        sharing = _lines_sharing_a_segment(hashed.where("is_long"), max_edits, workspace)
         suspects = (
-            lines.join(broadcast_if_small(sharing), "line_hash", "left_semi")
+            lines.join(broadcast_if_small(workspace.store(sharing)), "line_hash", "left_semi")
             .groupBy("line")
             .agg(F.min("place").alias("place"))
             .where(F.length("line") >= min_length)
@@ -114,7 +114,8 @@ def _hashed(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
         "place",
         "line_hash",
         F.crc32(F.col("line").cast("binary")).alias("line_check"),
-        F.when(F.length(wide) >= 4 * min_length, F.array(*keys)).alias("keys"),
+        (F.length(wide) >= 4 * min_length).alias("is_long"),
+        F.array(*keys).alias("keys"),
     )
 
 
