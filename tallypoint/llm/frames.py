@@ -86,7 +86,10 @@ def text_slices(
         _, starts, rows = np.unique(
             (np.cumsum(lengths) - lengths) // size, return_index=True, return_counts=True
         )
-        yield from map(batch.slice, starts, rows)
+        for start, count in zip(starts, rows):
+            # Arrow would otherwise sit on what it has freed while NumPy asks for more.
+            pa.default_memory_pool().release_unused()
+            yield batch.slice(start, count)
 
 
 def over_texts(

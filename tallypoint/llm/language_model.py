@@ -125,7 +125,7 @@ def _encoded(texts: DataFrame, encoder: RankEncoder, unigrams: UnigramModel) ->
         return records(ids=packed, n_subwords=ids.sizes, **frequent.look_up(words))
 
     fields = f"struct<ids: binary, n_subwords: bigint, {LOOKUP_FIELDS}>"
-    split = texts.withColumn("encoded", over_texts(encode, fields, 2 * SLICE_BYTES))
+    split = texts.withColumn("encoded", over_texts(encode, fields))
     row = F.monotonically_increasing_id().alias("row")
     return split.select(row, "doc_id", "held_out", "encoded.*")
 

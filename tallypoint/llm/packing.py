@@ -15,14 +15,7 @@ from pyspark.sql import functions as F
 from tallypoint.arguments import require_integer
 from tallypoint.functions.evaluation import map_in_bursts
 from tallypoint.llm.bin_evolution import Island, lower_bound
-from tallypoint.llm.frames import (
-    SLICE_BYTES,
-    Workspace,
-    shared_with_tasks,
-    spare_name,
-    stored,
-    text_slices,
-)
+from tallypoint.llm.frames import Workspace, shared_with_tasks, spare_name, stored, text_slices
 from tallypoint.llm.subwords import JsonEncoder, terminated
 from tallypoint.llm.words import Runs, offsets_of, ranges
 
@@ -77,7 +70,7 @@ def cut_pieces(
         )
 
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-        lambda batches: map_in_bursts(cut, text_slices(batches, 2 * SLICE_BYTES)),
+        lambda batches: map_in_bursts(cut, text_slices(batches)),
         "doc_id bigint, piece int, start bigint, length bigint, ids binary",
     )
 

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from tallypoint.llm.words import Runs, WordIndex, Words, offsets_of
 
 # A worker stops remembering new words once their spellings and ids take this much.
-_MEMORY_BYTES = 48 * 2**20
+_MEMORY_BYTES = 32 * 2**20
 _WORDS_PER_CALL = 200
 
 # Mixed spacing and scripts, on which ids that depend on a word's surroundings would show.
@@ -53,20 +53,17 @@ class WordEncoder(ABC):
         positions = self._known.positions(words.vocabulary)
         is_new = positions < 0
         new_words = words.vocabulary.filter(is_new)
-        positions[is_new] = len(self._known.words) + np.arange(len(new_words))
         spellings = new_words.to_numpy(zero_copy_only=False).tolist()
-        parts = [self._known_ids] + [
+        new_ids = [
             self._tokenize(spellings[start : start + _WORDS_PER_CALL])
-            for start in range(0, len(new_words), _WORDS_PER_CALL)
+            for start in range(0, len(spellings), _WORDS_PER_CALL)
         ]
-        ids = Runs(
-            np.concatenate([part.values for part in parts]),
-            offsets_of(np.concatenate([part.sizes for part in parts])),
-        )
-        if self._known.words.nbytes + ids.values.nbytes + ids.offsets.nbytes <= _MEMORY_BYTES:
+        ids = self._known_ids.take(positions[~is_new]).followed_by(*new_ids)
+        if self._known.words.nbytes + sum(part.nbytes for part in self._known_ids) < _MEMORY_BYTES:
             self._known.extend(new_words)
-            self._known_ids = ids
-        by_word = ids.take(positions).take(words.codes.values)
+            self._known_ids = self._known_ids.followed_by(*new_ids)
+        positions[np.argsort(is_new, kind="stable")] = np.arange(len(positions))
+        by_word = ids.take(positions.take(words.codes.values))
         return Runs(by_word.values, by_word.offsets[words.codes.offsets])
 
 
@@ -117,7 +114,10 @@ class RankEncoder(WordEncoder):
 
     def _tokenize(self, words: list[str]) -> Runs:
         joined = self._encoding.encode_ordinary(" " + "\n ".join(words) + "\n")
-        return _split_after(np.array(joined, np.uint32), self._line_end)
+        ids = _split_after(np.array(joined, np.uint32), self._line_end)
+        if len(ids.sizes) == len(words):
+            return ids
+        return _runs_of([self._encoding.encode_ordinary(f" {word}") for word in words])
 
 
 def terminated(ids: Runs, end_id: int) -> Runs:

@@ -53,8 +53,16 @@ class Runs(NamedTuple):
         return self.values[self.offsets[number] : self.offsets[number + 1]]
 
     def take(self, numbers: np.ndarray) -> Runs:
-        sizes = self.sizes[numbers]
-        return Runs(self.values[ranges(self.offsets[numbers], sizes)], offsets_of(sizes))
+        starts = self.offsets.take(numbers)
+        sizes = self.offsets.take(numbers + 1) - starts
+        return Runs(self.values.take(ranges(starts, sizes)), offsets_of(sizes))
+
+    def followed_by(self, *others: Runs) -> Runs:
+        parts = (self, *others)
+        starts = offsets_of([len(part.values) for part in parts])
+        later_ends = (part.offsets[1:] + start for part, start in zip(others, starts[1:]))
+        values = np.concatenate([part.values for part in parts])
+        return Runs(values, np.concatenate([self.offsets, *later_ends]))
 
     def sums(self, terms: np.ndarray, dtype: type = np.int64) -> np.ndarray:
         """Per run, the sum of ``terms``, which has one entry per value."""
