@@ -7,6 +7,7 @@ to one over the whole vocabulary, at the cost of a small softmax.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -18,7 +19,12 @@ from numpy.lib.stride_tricks import sliding_window_view
 from tallypoint.arguments import require_integer
 from tallypoint.llm.words import Runs, offsets_of, ranges
 
-_LOGIT_RANGE = 30.0
+# A single-precision float read as an integer: its value for 1.0, its growth by a factor of e, and
+# how far odds may stray from 1.0.
+_ONE_IN_BITS = 127.0 * 2**23
+_BITS_PER_NAT = 2**23 / math.log(2)
+_BIT_RANGE = 30 * _BITS_PER_NAT
+
 _SCORING_WINDOWS = 640
 _CLUSTERING_STEPS = 15
 
@@ -83,7 +89,6 @@ class AttentionModel:
         class_shares = np.bincount(self._classes, shares)
         self._shares_in_class = (shares / class_shares[self._classes]).astype(np.float32)
         self._lags = np.arange(shape.overlap, shape.window)[:, None] - np.arange(shape.window)
-        self._causal_mask = (self._lags >= 0).astype(np.float32)
 
         random, width = np.random.default_rng(seed), shape.width
         initial = Weights(
@@ -118,33 +123,36 @@ class AttentionModel:
         totals = np.empty(len(windows.ids))
         for start in range(0, len(totals), _SCORING_WINDOWS):
             rows = slice(start, start + _SCORING_WINDOWS)
-            targets = windows.ids[rows, self.shape.overlap + 1 :].ravel()
+            targets = windows.ids[rows, self.shape.overlap + 1 :].astype(np.intp).ravel()
             *_, odds = self._forward(weights, self._rows.take(windows.ids[rows, :-1]))
-            chances = odds.take(self._cells(targets)) / odds.sum(axis=0)
+            chances = odds.take(self._cells(targets)) / (_ones(len(odds)) @ odds)
             logs = np.log(chances * self._shares_in_class.take(targets))
             real = windows.is_real[rows]
-            totals[rows] = (logs.reshape(real.shape) * real).sum(axis=1)
+            totals[rows] = (logs.reshape(real.shape) * real) @ _ones(self.shape.stride)
         return np.bincount(windows.owners, totals, len(texts.sizes)) / np.log(10)
 
     def gradient(self, batch: Windows) -> np.ndarray:
         """Of the mean cross-entropy of the real targets, with respect to ``parameters``."""
         weights, (width, overlap) = self._weights(), (self.shape.width, self.shape.overlap)
         rows = self._rows.take(batch.ids[:, :-1])
-        inputs, current, queries, attention, context, hidden, odds = self._forward(weights, rows)
+        *activations, odds = self._forward(weights, rows)
+        inputs, current, queries, attention, scale, context, hidden = activations
 
-        importance = batch.is_real.ravel() / np.float32(batch.is_real.sum())
-        by_logit = np.multiply(odds, importance / odds.sum(axis=0), out=odds)
+        importance = batch.is_real.ravel() / np.float32(np.count_nonzero(batch.is_real))
+        by_logit = np.multiply(odds, importance / (_ones(len(odds)) @ odds), out=odds)
         by_logit.ravel()[self._cells(batch.ids[:, overlap + 1 :].ravel())] -= importance
-        by_hidden = by_logit.T @ weights.output
-        by_context = (by_hidden @ weights.value.T).reshape(queries.shape)
-        by_score = by_context @ inputs.mT
-        by_score -= np.einsum("bsw,bsw->bs", by_score, attention)[..., None]
+        by_hidden = (weights.output.T @ by_logit).T
+        by_sum = ((weights.value @ by_hidden.T) * scale).T.copy()
+        by_score = by_sum.reshape(queries.shape) @ inputs.mT
+        by_score -= ((by_sum * context) @ _ones(width)).reshape(len(rows), -1, 1)
         by_score *= attention
         by_query = (by_score @ inputs).reshape(-1, width)
-        by_input = attention.mT @ by_context
+        queries *= 1 / _BITS_PER_NAT
+        by_input = attention.mT @ by_sum.reshape(queries.shape)
         by_input += by_score.mT @ queries
-        by_current = (by_hidden + by_query @ weights.query.T).reshape(len(rows), -1)
-        by_input.reshape(len(rows), -1)[:, overlap * width :] += by_current
+        by_current = by_query @ weights.query.T
+        by_current += by_hidden
+        by_input.reshape(len(rows), -1)[:, overlap * width :] += by_current.reshape(len(rows), -1)
 
         visible = self._lags >= 0
         return _flattened(
@@ -154,7 +162,7 @@ class AttentionModel:
                 value=context.T @ by_hidden,
                 lag_bias=np.bincount(self._lags[visible], by_score.sum(axis=0)[visible]),
                 output=by_logit @ hidden,
-                class_bias=by_logit.sum(axis=1),
+                class_bias=by_logit @ _ones(len(hidden)),
             )
         )
 
@@ -168,7 +176,7 @@ class AttentionModel:
             square += 0.01 * (gradient * gradient - square)
             rate = learning_rate * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
             self.parameters -= rate * mean / (np.sqrt(square) + 1e-8)
-            seen += int(batch.is_real.sum())
+            seen += np.count_nonzero(batch.is_real)
         return seen
 
     def batches(self, texts: Runs, tokens: int, random: np.random.Generator) -> Iterator[Windows]:
@@ -182,18 +190,24 @@ class AttentionModel:
         return Weights(*map(np.ndarray.reshape, parts, self._shapes))
 
     def _forward(self, weights: Weights, rows: np.ndarray) -> tuple[np.ndarray, ...]:
-        """With a single head, the key matrix is part of ``query`` and ``value`` can come last."""
+        """With a single head, the key matrix is part of ``query`` and ``value`` can come last.
+
+        ``attention`` is left unnormalised, because its ``scale`` is cheaper to apply afterwards.
+        """
         inputs = weights.embedding.take(rows, axis=0)
-        current = inputs[:, self.shape.overlap :].reshape(-1, self.shape.width)
-        queries = (current @ weights.query).reshape(len(rows), -1, self.shape.width)
-        attention = _odds(queries @ inputs.mT, weights.lag_bias[self._lags.clip(0)])
-        attention *= self._causal_mask
-        attention *= 1 / np.einsum("bsw->bs", attention)[..., None]
-        context = (attention @ inputs).reshape(current.shape)
+        current_rows = rows[:, self.shape.overlap :].ravel()
+        queries = (weights.embedding @ (_BITS_PER_NAT * weights.query)).take(current_rows, axis=0)
+        queries = queries.reshape(len(rows), -1, self.shape.width)
+        causal_bias = np.where(self._lags >= 0, weights.lag_bias[self._lags], -np.inf)
+        attention = odds_of(queries @ inputs.mT, causal_bias, least=0)
+        scale = 1 / (attention.reshape(len(current_rows), -1) @ _ones(self.shape.window) + 1e-30)
+        context = (attention @ inputs).reshape(len(current_rows), -1)
+        context *= scale[:, None]
         hidden = context @ weights.value
-        hidden += current
-        odds = _odds(weights.output @ hidden.T, weights.class_bias[:, None])
-        return inputs, current, queries, attention, context, hidden, odds
+        hidden += (current := weights.embedding.take(current_rows, axis=0))
+        logits = (_BITS_PER_NAT * weights.output) @ hidden.T
+        odds = odds_of(logits, weights.class_bias[:, None], least=_ONE_IN_BITS - _BIT_RANGE)
+        return inputs, current, queries, attention, scale, context, hidden, odds
 
     def _cells(self, targets: np.ndarray) -> np.ndarray:
         """Where the class of each target lies in a flattened matrix of classes by targets."""
@@ -205,14 +219,15 @@ def embedding_rows(counts: np.ndarray, shape: Architecture) -> np.ndarray:
     return np.minimum(np.argsort(np.argsort(-counts, kind="stable")), shape.embeddings - 1)
 
 
-def quick_exp(values: np.ndarray) -> np.ndarray:
-    """``exp`` to within 7%, by writing the bits of a float (Schraudolph, 1999).
+def odds_of(scaled_logits: np.ndarray, bias: np.ndarray, least: float) -> np.ndarray:
+    """The numerators of a softmax, from logits that were multiplied by ``_BITS_PER_NAT``.
 
-    It is five times as fast, and a softmax built on it still sums to one.
+    Such a number is nearly the bit pattern of the float ``exp(logit)`` (Schraudolph, 1999). That is
+    right to within 7%, several times as fast as ``exp``, and a softmax on it still sums to one.
     """
-    values *= 2**23 / np.log(2).item()
-    values += 127 * 2**23
-    return values.astype(np.int32).view(np.float32)
+    scaled_logits += _BITS_PER_NAT * bias + _ONE_IN_BITS
+    scaled_logits.clip(least, _ONE_IN_BITS + _BIT_RANGE, out=scaled_logits)
+    return scaled_logits.astype(np.int32).view(np.float32)
 
 
 def _classes(pairs: np.ndarray, count: int) -> np.ndarray:
@@ -224,15 +239,15 @@ def _classes(pairs: np.ndarray, count: int) -> np.ndarray:
     return classes
 
 
-def _odds(logits: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    """The numerators of a softmax. Clipping keeps them finite and above zero."""
-    logits += bias
-    return quick_exp(logits.clip(-_LOGIT_RANGE, _LOGIT_RANGE, out=logits))
+def _ones(size: int) -> np.ndarray:
+    return np.ones(size, np.float32)
 
 
 def _sums_by_row(rows: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
-    columns = vectors.reshape(len(rows), -1).T.astype(np.float64, order="C")
-    return np.stack([np.bincount(rows, column, count) for column in columns], axis=1)
+    sums = np.zeros((vectors.shape[-1], count), vectors.dtype)
+    for own, column in zip(sums, vectors.reshape(len(rows), -1).T):
+        np.add.at(own, rows, column)
+    return sums.T
 
 
 def _flattened(weights: Weights) -> np.ndarray:

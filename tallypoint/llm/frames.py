@@ -19,18 +19,19 @@ from tallypoint.storage.scratch import scratch_folder
 SLICE_BYTES = 4 * 2**20
 
 
-def stored(frame: DataFrame, folder: SharedPath | None = None) -> DataFrame:
+def stored(frame: DataFrame, folder: SharedPath | None = None, **options: str) -> DataFrame:
     """Compute ``frame`` now, into a table in the shared scratch space, and read it from there."""
     path = str(folder or scratch_folder(frame.sparkSession, "result"))
-    frame.write.parquet(path)
+    frame.write.parquet(path, **options)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 class Workspace(ExitStack):
     """Intermediate tables that survive lost executors and are deleted when the block ends."""
 
-    def store(self, frame: DataFrame) -> DataFrame:
-        return stored(frame, self.enter_context(scratch_folder(frame.sparkSession, "step")))
+    def store(self, frame: DataFrame, **options: str) -> DataFrame:
+        folder = self.enter_context(scratch_folder(frame.sparkSession, "step"))
+        return stored(frame, folder, **options)
 
 
 def broadcast_if_small(table: DataFrame, values_per_row: Column | None = None) -> DataFrame:

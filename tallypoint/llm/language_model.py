@@ -70,7 +70,7 @@ def score_documents(
     )
     with Workspace() as workspace:
         unigrams = UnigramModel(texts.where("NOT held_out"), workspace)
-        encoded = workspace.store(_encoded(texts, encoder, unigrams))
+        encoded = workspace.store(_encoded(texts, encoder, unigrams), compression="none")
         learnt_from = encoded.where("NOT held_out")
         model = fit_attention_model(learnt_from, encoder.size + 1, shape, training)
         scored = encoded.select(
@@ -125,7 +125,7 @@ def _encoded(texts: DataFrame, encoder: RankEncoder, unigrams: UnigramModel) ->
         return records(ids=packed, n_subwords=ids.sizes, **frequent.look_up(words))
 
     fields = f"struct<ids: binary, n_subwords: bigint, {LOOKUP_FIELDS}>"
-    split = texts.withColumn("encoded", over_texts(encode, fields))
+    split = texts.withColumn("encoded", over_texts(encode, fields, 2 * SLICE_BYTES))
     row = F.monotonically_increasing_id().alias("row")
     return split.select(row, "doc_id", "held_out", "encoded.*")
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallypoint import limits
-from tallypoint.llm.frames import SLICE_BYTES, Workspace, combined_counts, text_slices
+from tallypoint.llm.frames import SLICE_BYTES, Workspace, text_slices
 from tallypoint.llm.words import WordIndex, Words, offsets_of
 
 SMOOTHING = 0.1
@@ -50,10 +50,10 @@ class UnigramModel:
     """
 
     def __init__(self, training: DataFrame, workspace: Workspace):
-        partial = training.select("text").mapInArrow(
-            lambda batches: combined_counts(_word_counts(batches)), "word string, n bigint"
-        )
-        counts = workspace.store(partial.groupBy("word").agg(F.sum("n").alias("n")))
+        partial = training.select("text").mapInArrow(_word_counts, "word string, n bigint")
+        # Slices have combined the frequent words; combining again before the shuffle gains little.
+        by_word = partial.repartition("word").groupBy("word")
+        counts = workspace.store(by_word.agg(F.sum("n").alias("n")))
         levels = counts.groupBy(F.floor(F.log2("n"))).agg(
             F.min("n").alias("least"),
             F.sum("n").alias("tokens"),

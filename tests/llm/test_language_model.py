@@ -57,7 +57,12 @@ def test_the_chances_of_all_continuations_add_up_to_that_of_the_prefix(length):
 
 
 def test_the_gradient_matches_finite_differences(monkeypatch):
-    monkeypatch.setattr(attention, "quick_exp", np.exp)
+    def exact_odds(scaled_logits, bias, least):
+        return np.exp(scaled_logits * math.log(2) / 2**23 + bias)
+
+    logits = np.linspace(-20, 20, 999, dtype=np.float32) * 2**23
+    assert attention.odds_of(logits.copy(), 1, 0) == pytest.approx(exact_odds(logits, 1, 0), 0.07)
+    monkeypatch.setattr(attention, "odds_of", exact_odds)
     model, texts = random_model(), runs(np.random.default_rng(1).integers(9, size=17), [3, 8])
     gradient = model.gradient(model.windows(texts))
     start = model.parameters.astype(np.float64)
