@@ -119,8 +119,9 @@ def meetings_in_reach(members: DataFrame, min_percent: int, workspace: Workspace
 
 
 def _document_key() -> Column:
-    text_hash = F.xxhash64(F.col("text").cast("string"))
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_hash.alias("text_hash"))
+    """With nullable fields, like a stored key, or a join would cast it and shuffle once more."""
+    key = F.struct("doc_id", F.xxhash64(F.col("text").cast("string")))
+    return key.cast("struct<doc_id: bigint, text_hash: bigint>")
 
 
 def _classify(docs: DataFrame, shingle_words: int, min_percent: int, block_rows: int) -> DataFrame:
