@@ -90,7 +90,7 @@ def fit_attention_model(
     rows, side = embedding_rows(counts, shape), shape.embeddings
 
     def pair_numbers(texts: Runs) -> np.ndarray:
-        following = rows.take(texts.values)
+        following = rows.astype(np.int32).take(texts.values)
         return np.roll(following, 1) * side + following
 
     pairs = _histogram(encoded, pair_numbers, side * side).reshape(side, side)
@@ -114,15 +114,17 @@ def log10_probability(model: AttentionModel) -> Column:
 
 
 def _encoded(texts: DataFrame, encoder: RankEncoder, unigrams: UnigramModel) -> DataFrame:
-    """Split each text once, for both models."""
+    """Split each text and look up its words once, for both models."""
+    encoder.remember(unigrams.frequent.words)
     shared = shared_with_tasks(texts.sparkSession, (encoder, unigrams.frequent))
 
     def encode(part: pa.Array) -> pa.Array:
         subwords, frequent = shared.value
         words = lower_words(part)
-        ids = terminated(subwords.encode_words(words), subwords.size)
+        positions = subwords.positions(words)
+        ids = terminated(subwords.encode_words(words, positions), subwords.size)
         packed = Runs(ids.values.astype(_ID_TYPE), ids.offsets).to_binary()
-        return records(ids=packed, n_subwords=ids.sizes, **frequent.look_up(words))
+        return records(ids=packed, n_subwords=ids.sizes, **frequent.look_up(words, positions))
 
     fields = f"struct<ids: binary, n_subwords: bigint, {LOOKUP_FIELDS}>"
     split = texts.withColumn("encoded", over_texts(encode, fields, 2 * SLICE_BYTES))

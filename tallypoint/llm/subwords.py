@@ -48,24 +48,38 @@ class WordEncoder(ABC):
     def _tokenize(self, words: list[str]) -> Runs:
         """The ids of each word."""
 
-    def encode_words(self, words: Words) -> Runs:
-        """The ids of each text."""
-        positions = self._known.positions(words.vocabulary)
+    def remember(self, words: pa.Array) -> None:
+        """Tokenize distinct new words once, here, rather than in every worker."""
+        self._remember(words, self._ids_of(words))
+
+    def positions(self, words: Words) -> np.ndarray:
+        """Where each entry of the vocabulary stands among the remembered words, or -1."""
+        return self._known.positions(words.vocabulary)
+
+    def encode_words(self, words: Words, positions: np.ndarray | None = None) -> Runs:
+        """The ids of each text. A caller that has the ``positions`` already can pass them."""
+        positions = self.positions(words) if positions is None else positions
         is_new = positions < 0
         new_words = words.vocabulary.filter(is_new)
-        spellings = new_words.to_numpy(zero_copy_only=False).tolist()
-        new_ids = [
-            self._tokenize(spellings[start : start + _WORDS_PER_CALL])
-            for start in range(0, len(spellings), _WORDS_PER_CALL)
-        ]
+        new_ids = self._ids_of(new_words)
         ids = self._known_ids.take(positions[~is_new]).followed_by(*new_ids)
         if self._known.words.nbytes + sum(part.nbytes for part in self._known_ids) < _MEMORY_BYTES:
-            self._known.extend(new_words)
-            self._known_ids = self._known_ids.followed_by(*new_ids)
-        positions[np.argsort(is_new, kind="stable")] = np.arange(len(positions))
-        by_word = ids.take(positions.take(words.codes.values))
+            self._remember(new_words, new_ids)
+        runs = np.empty_like(positions)
+        runs[np.argsort(is_new, kind="stable")] = np.arange(len(runs))
+        by_word = ids.take(runs.take(words.codes.values))
         return Runs(by_word.values, by_word.offsets[words.codes.offsets])
 
+    def _ids_of(self, words: pa.Array) -> list[Runs]:
+        return [
+            self._tokenize(words.slice(start, _WORDS_PER_CALL).to_numpy(False).tolist())
+            for start in range(0, len(words), _WORDS_PER_CALL)
+        ]
+
+    def _remember(self, words: pa.Array, ids: list[Runs]) -> None:
+        self._known.extend(words)
+        self._known_ids = self._known_ids.followed_by(*ids)
+
 
 class JsonEncoder(WordEncoder):
     """A tokenizer in the JSON format of the ``tokenizers`` package, adding no special tokens."""
@@ -113,8 +127,8 @@ class RankEncoder(WordEncoder):
         )
 
     def _tokenize(self, words: list[str]) -> Runs:
-        joined = self._encoding.encode_ordinary(" " + "\n ".join(words) + "\n")
-        ids = _split_after(np.array(joined, np.uint32), self._line_end)
+        joined = self._encoding.encode_to_numpy(" " + "\n ".join(words) + "\n")
+        ids = _split_after(joined, self._line_end)
         if len(ids.sizes) == len(words):
             return ids
         return _runs_of([self._encoding.encode_ordinary(f" {word}") for word in words])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallypoint import limits
 from tallypoint.llm.frames import SLICE_BYTES, Workspace, text_slices
-from tallypoint.llm.words import WordIndex, Words, offsets_of
+from tallypoint.llm.words import Words, offsets_of
 
 SMOOTHING = 0.1
 LOOKUP_FIELDS = "n_words: bigint, n_frequent: bigint, frequent_gain: double, others: array<string>"
@@ -23,13 +23,16 @@ class FrequentWords:
     """The counts that tasks hold in memory. A word's gain is its log odds over an unseen word."""
 
     def __init__(self, counts: pa.Table):
-        self._words = WordIndex(counts["word"].combine_chunks())
+        self.words = counts["word"].combine_chunks()
         self._gains = np.append(np.log10(1 + counts["n"].to_numpy() / SMOOTHING), 0)
 
-    def look_up(self, words: Words) -> dict[str, np.ndarray | pa.Array]:
-        """The ``LOOKUP_FIELDS`` of each text: sums over its frequent words, and its other words."""
+    def look_up(self, words: Words, positions: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+        """The ``LOOKUP_FIELDS`` of each text: sums over its frequent words, and its other words.
+
+        ``positions`` place the vocabulary in a list that begins with ``self.words``, or are -1.
+        """
         codes = words.codes
-        gains = self._gains[self._words.positions(words.vocabulary)].take(codes.values)
+        gains = self._gains[np.minimum(positions, len(self.words))].take(codes.values)
         is_other = gains == 0
         n_others = codes.sums(is_other)
         return {
@@ -51,9 +54,7 @@ class UnigramModel:
 
     def __init__(self, training: DataFrame, workspace: Workspace):
         partial = training.select("text").mapInArrow(_word_counts, "word string, n bigint")
-        # Slices have combined the frequent words; combining again before the shuffle gains little.
-        by_word = partial.repartition("word").groupBy("word")
-        counts = workspace.store(by_word.agg(F.sum("n").alias("n")))
+        counts = workspace.store(partial.groupBy("word").agg(F.sum("n").alias("n")))
         levels = counts.groupBy(F.floor(F.log2("n"))).agg(
             F.min("n").alias("least"),
             F.sum("n").alias("tokens"),
@@ -98,7 +99,7 @@ def lower_words(texts: pa.Array) -> Words:
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in text_slices(batches, 2 * SLICE_BYTES):
+    for part in text_slices(batches, 4 * SLICE_BYTES):
         words = lower_words(part["text"])
         counts = words.counts()
         yield pa.record_batch({"word": words.vocabulary, "n": counts}).filter(counts > 0)
