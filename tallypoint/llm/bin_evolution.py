@@ -22,18 +22,26 @@ class Island:
 
     def __init__(self, sizes: np.ndarray, capacity: int, random: np.random.Generator):
         self._sizes, self._capacity, self._random = sizes, capacity, random
+        self._fewest_bins = lower_bound(sizes, capacity)
 
     def founders(self, count: int) -> list[np.ndarray]:
-        """Best-fit decreasing, so that no result is worse, and packings of tightly filled bins."""
-        unplaced = np.full(len(self._sizes), -1)
-        return [self.best_fit(unplaced), *(self._filled_in_turn() for _ in range(count - 1))]
+        """Best-fit decreasing, so that no result is worse, and packings of tightly filled bins.
+
+        No more are made once one of them has provably the fewest bins.
+        """
+        made = [self.best_fit(np.full(len(self._sizes), -1))]
+        while len(made) < count and not self.is_optimal(made[-1]):
+            made.append(self._filled_in_turn())
+        return made
+
+    def is_optimal(self, packing: np.ndarray) -> bool:
+        return packing.max() + 1 == self._fewest_bins
 
     def evolve(self, population: list[np.ndarray], children: int) -> list[np.ndarray]:
         """Breed by tournament; a new child replaces the worst member. Returns the best first."""
         ranked = sorted(((self.cost(member), member) for member in population), key=_cost_of)
-        fewest = lower_bound(self._sizes, self._capacity)
         for _ in range(children):
-            if ranked[0][0][0] == fewest:
+            if self.is_optimal(ranked[0][1]):
                 break
             host, donor = self._random.integers(len(ranked), size=(2, 2)).min(axis=1)
             child = self.crossover(ranked[host][1], ranked[donor][1])

@@ -14,8 +14,15 @@ from pyspark.sql import functions as F
 
 from tallypoint.arguments import require_integer
 from tallypoint.functions.evaluation import map_in_bursts
-from tallypoint.llm.bin_evolution import Island, lower_bound
-from tallypoint.llm.frames import Workspace, shared_with_tasks, spare_name, stored, text_slices
+from tallypoint.llm.bin_evolution import Island
+from tallypoint.llm.frames import (
+    SLICE_BYTES,
+    Workspace,
+    shared_with_tasks,
+    spare_name,
+    stored,
+    text_slices,
+)
 from tallypoint.llm.subwords import JsonEncoder, terminated
 from tallypoint.llm.words import Runs, offsets_of, ranges
 
@@ -70,7 +77,7 @@ def cut_pieces(
         )
 
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-        lambda batches: map_in_bursts(cut, text_slices(batches)),
+        lambda batches: map_in_bursts(cut, text_slices(batches, 2 * SLICE_BYTES)),
         "doc_id bigint, piece int, start bigint, length bigint, ids binary",
     )
 
@@ -159,7 +166,7 @@ def _epoch(epoch: int, capacity: int, evolution: Evolution):
         else:
             population = island.founders(evolution.population)
         elite, *others = island.evolve(population, evolution.children)
-        if epoch + 1 == evolution.epochs or island.cost(elite)[0] == lower_bound(sizes, capacity):
+        if epoch + 1 == evolution.epochs or island.is_optimal(elite):
             others = []
         packings = [elite, elite, *others]
         homes = [(number + 1) % evolution.islands] + [number] * (len(packings) - 1)

@@ -19,8 +19,6 @@ from tokenizers import Tokenizer
 
 from tallypoint.llm.words import Runs, WordIndex, Words, offsets_of
 
-# A worker stops remembering new words once their spellings and ids take this much.
-_MEMORY_BYTES = 32 * 2**20
 _WORDS_PER_CALL = 200
 
 # Mixed spacing and scripts, on which ids that depend on a word's surroundings would show.
@@ -40,6 +38,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class WordEncoder(ABC):
     """Encodes texts word by word, and remembers the ids of the first words it meets."""
 
+    # A worker stops remembering new words once their spellings and ids take this much.
+    memory_bytes = 32 * 2**20
+
     def __init__(self) -> None:
         self._known = WordIndex(pa.array([], pa.string()))
         self._known_ids = _runs_of([])
@@ -63,7 +64,7 @@ class WordEncoder(ABC):
         new_words = words.vocabulary.filter(is_new)
         new_ids = self._ids_of(new_words)
         ids = self._known_ids.take(positions[~is_new]).followed_by(*new_ids)
-        if self._known.words.nbytes + sum(part.nbytes for part in self._known_ids) < _MEMORY_BYTES:
+        if sum(part.nbytes for part in (self._known.words, *self._known_ids)) < self.memory_bytes:
             self._remember(new_words, new_ids)
         runs = np.empty_like(positions)
         runs[np.argsort(is_new, kind="stable")] = np.arange(len(runs))
@@ -84,6 +85,9 @@ class WordEncoder(ABC):
 class JsonEncoder(WordEncoder):
     """A tokenizer in the JSON format of the ``tokenizers`` package, adding no special tokens."""
 
+    # Its normalisation makes a new word five times as costly as with a rank file.
+    memory_bytes = 64 * 2**20
+
     def __init__(self, path: str):
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)

@@ -5,7 +5,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tallypoint.llm import subwords
 from tallypoint.llm.frames import combined_counts, text_slices
 from tallypoint.llm.subwords import JsonEncoder, RankEncoder, tokenizer_file
 from tallypoint.llm.words import WordIndex, Words, hashes_of, shingles
@@ -71,7 +70,7 @@ def test_counts_are_combined_without_loss():
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 @pytest.mark.parametrize("memory", [0, 2**20])
 def test_ids_equal_those_of_whole_texts(name, memory, monkeypatch):
-    monkeypatch.setattr(subwords, "_MEMORY_BYTES", memory)
+    monkeypatch.setattr(JsonEncoder, "memory_bytes", memory)
     encoder, whole = JsonEncoder(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
     for texts in (TRICKY[::2], TRICKY):
         ids = encoder.encode(pa.array(texts))
