@@ -5,8 +5,9 @@ from __future__ import annotations
 import sys
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +15,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallypoint.arguments import require_fraction, require_integer
-from tallypoint.llm.frames import combined_counts, over_texts, records, text_slices, with_fields
+from tallypoint import limits
+from tallypoint.arguments import require_integer
+from tallypoint.llm.frames import (
+    Workspace,
+    broadcast_if_small,
+    combined_counts,
+    records,
+    spare_name,
+    stored,
+    text_slices,
+    with_fields,
+)
 from tallypoint.llm.words import Runs, Words, offsets_of, shingles
 
 CHARACTER_CLASSES = ("letter", "capital", "digit", "space", "pause", "mark", "symbol", "other")
@@ -25,7 +36,7 @@ _PROSE = [_LETTER, _CAPITAL, _SPACE, _PAUSE]
 _RESULT = (
     "struct<n_words: bigint, word_chars: bigint, n_symbols: bigint, n_dup_lines: bigint,"
     " n_repeat_words: bigint, base_failed: boolean, kept: boolean, char_distance: double,"
-    " word_distance: double, nearest_lang: string>"
+    " word_distance: double, nearest_lang: string, remoteness: double>"
 )
 
 
@@ -56,92 +67,77 @@ class LanguageReference:
     common_words: tuple[str, ...]
     word_shares: np.ndarray
 
+    @classmethod
+    def from_counts(
+        cls, lang: str | None, n_words: int, chars: list[int], words: list[str], uses: list[int]
+    ) -> LanguageReference:
+        word_shares = np.array([*uses, n_words - sum(uses)]) / n_words
+        return cls(lang, np.array(chars) / sum(chars), tuple(words), word_shares)
+
+
+class References(list[LanguageReference]):
+    """The references that all tasks hold, and a table of the ``further`` ones, if there are any."""
+
+    def __init__(self, held: Iterable[LanguageReference], further: DataFrame | None = None):
+        super().__init__(held)
+        self.further = further
+
 
 def fit_references(
     docs: DataFrame,
     common_words: int = 16,
-    min_language_share: float = 0.001,
+    min_language_words: int = 1000,
     min_prose_share: float = 0.95,
-) -> list[LanguageReference]:
+) -> References:
     """Count characters and words of all prose in ``docs`` by ``lang``, in one pass.
 
     So that junk does not set the standard, a text counts as prose only if letters, spaces, full
     stops and commas make up ``min_prose_share`` of it.
 
-    Documents without a language, and languages with less than ``min_language_share`` of the
-    documents, share one reference, which bounds the number of references.
+    Every language with ``min_language_words`` words of prose gets a reference, whatever its share
+    of the corpus. Fewer words give no reliable histogram, and are pooled with the documents that
+    have no language. References beyond ``limits.BROADCAST_VALUES`` stay in a table.
     """
     require_integer("common_words", common_words, 1)
-    require_fraction("min_language_share", min_language_share)
-    lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
-    texts = docs.select(lang.cast("string").alias("lang"), F.col("text").cast("string"))
-    sizes = texts.where(F.col("lang").isNotNull()).groupBy("lang").count()
-    large = sizes.where(F.col("count") >= min_language_share * texts.count()).collect()
-    languages = [None, *sorted(row.lang for row in large)]
-    classes = character_classes()
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            numbers = pc.index_in(part["lang"], pa.array(languages, pa.string())).fill_null(0)
-            chars = _class_counts(part["text"].fill_null(""), classes)
-            is_prose = chars[:, _PROSE].sum(axis=1) >= min_prose_share * chars.sum(axis=1)
-            for number in numbers.unique():
-                own = is_prose & (numbers.to_numpy() == number.as_py())
-                words = Words.of(part["text"].filter(own)).normalized()
-                totals = np.append(chars[own].sum(axis=0), len(words.codes.values))
-                for is_word, terms, n in (
-                    (False, pa.array([*CHARACTER_CLASSES, "words"]), totals),
-                    (True, words.vocabulary, words.counts()),
-                ):
-                    columns = [pa.repeat(number, len(n)), pa.repeat(is_word, len(n)), terms, n]
-                    yield pa.record_batch(columns, ["language", "is_word", "term", "n"])
-
-    by_frequency = Window.partitionBy("language", "is_word").orderBy(F.desc("n"), "term")
-    leading = (
-        texts.mapInArrow(
-            lambda batches: combined_counts(count(batches)),
-            "language int, is_word boolean, term string, n bigint",
-        )
-        .where("n > 0")
-        .groupBy("language", "is_word", "term")
-        .agg(F.sum("n").alias("n"))
-        .withColumn("place", F.row_number().over(by_frequency))
-        .where(F.col("place") <= max(common_words, len(CHARACTER_CLASSES) + 1))
-    )
-    counts = defaultdict(dict)
-    for row in sorted(leading.collect(), key=lambda row: row.place):
-        counts[row.language, row.is_word][row.term] = row.n
-    references = []
-    for number, name in enumerate(languages):
-        totals, words = counts[number, False], list(counts[number, True].items())[:common_words]
-        if words:
-            chars = np.array([totals.get(kind, 0) for kind in CHARACTER_CLASSES])
-            spellings, n = zip(*words)
-            shares = np.array([*n, totals["words"] - sum(n)]) / totals["words"]
-            references.append(LanguageReference(name, chars / chars.sum(), spellings, shares))
-    return references
+    require_integer("min_language_words", min_language_words, 1)
+    values_each = len(CHARACTER_CLASSES) + 2 * (common_words + 1)
+    room = max(1, limits.BROADCAST_VALUES.of(docs) // values_each)
+    with Workspace() as workspace:
+        counts = workspace.store(_prose_counts(docs, min_prose_share))
+        table = workspace.store(_leading_counts(_pooled(counts, min_language_words), common_words))
+        held = next(_pages(table, room), [])
+        if len(held) < room:
+            return References(held)
+        return References(held, stored(_after(table, held[-1].lang)))
 
 
 def judge_quality(
     docs: DataFrame, references: Sequence[LanguageReference], rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """Add counts, distances and the verdict ``kept`` to every row, without a shuffle.
+    """Add counts, distances and the verdict ``kept`` to every row.
 
     ``base_failed`` marks a text with too few words, or too many in windows that it repeats. Any
     other text is kept if both its histograms are near those of some reference, so a wrong or
-    missing ``lang`` does no harm. The distances reported are those to ``nearest_lang``.
+    missing ``lang`` does no harm. If its ``lang`` has no reference, its words are not judged. The
+    distances reported are those to ``nearest_lang``.
+
+    Nothing is shuffled unless there are ``further`` references. Those take a join on ``lang`` and
+    more passes, and give the same results.
 
     A null text is empty and fails. Repeated rows are judged alike. Without references only the
     base rules apply and distances are null. Result columns replace those of the same names.
     """
-    return with_fields(docs, _verdict(references, rules))
+    name = spare_name(docs, "verdict")
+    judged = _with_verdict(docs, name, references, rules)
+    return with_fields(judged, F.col(name).dropFields("remoteness")).drop(name)
 
 
 def keep_quality(
     docs: DataFrame, references: Sequence[LanguageReference], rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with their columns unchanged."""
-    return docs.where(_verdict(references, rules)["kept"])
+    name = spare_name(docs, "verdict")
+    return _with_verdict(docs, name, references, rules).where(F.col(name)["kept"]).drop(name)
 
 
 def jensen_shannon_distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -164,14 +160,122 @@ def character_classes() -> np.ndarray:
     return classes
 
 
-def _verdict(references: Sequence[LanguageReference], rules: QualityRules) -> Column:
+def _language(docs: DataFrame) -> Column:
+    return (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string")
+
+
+def _prose_counts(docs: DataFrame, min_prose_share: float) -> DataFrame:
+    """Per ``lang``, the number ``n`` of each word, of each class of characters and of all words."""
     classes = character_classes()
 
-    def judge(texts: pa.Array) -> pa.Array:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            langs = part["lang"].dictionary_encode(null_encoding="encode")
+            chars = _class_counts(part["text"].fill_null(""), classes)
+            is_prose = chars[:, _PROSE].sum(axis=1) >= min_prose_share * chars.sum(axis=1)
+            for number, lang in enumerate(langs.dictionary):
+                own = is_prose & (langs.indices.to_numpy() == number)
+                words = Words.of(part["text"].filter(own)).normalized()
+                totals = np.append(chars[own].sum(axis=0), len(words.codes.values))
+                for is_word, terms, n in (
+                    (False, pa.array([*CHARACTER_CLASSES, "words"]), totals),
+                    (True, words.vocabulary, words.counts()),
+                ):
+                    columns = [pa.repeat(lang, len(n)), pa.repeat(is_word, len(n)), terms, n]
+                    yield pa.record_batch(columns, ["lang", "is_word", "term", "n"])
+
+    return (
+        docs.select(_language(docs).alias("lang"), F.col("text").cast("string"))
+        .mapInArrow(
+            lambda batches: combined_counts(count(batches)),
+            "lang string, is_word boolean, term string, n bigint",
+        )
+        .where("n > 0")
+        .groupBy("lang", "is_word", "term")
+        .agg(F.sum("n").alias("n"))
+    )
+
+
+def _pooled(counts: DataFrame, min_words: int) -> DataFrame:
+    """With the counts of languages under ``min_words`` added to those of no language."""
+    sizes = counts.where("lang IS NOT NULL AND NOT is_word AND term = 'words'")
+    large = broadcast_if_small(sizes.where(F.col("n") >= min_words).select("lang"))
+    pool = counts.join(large, "lang", "left_anti").groupBy("is_word", "term")
+    return counts.join(large, "lang", "left_semi").unionByName(
+        pool.agg(F.sum("n").alias("n")), allowMissingColumns=True
+    )
+
+
+def _leading_counts(counts: DataFrame, common_words: int) -> DataFrame:
+    """Per language with any word, the arguments of ``LanguageReference.from_counts``."""
+    by_frequency = Window.partitionBy("lang", "is_word").orderBy(F.desc("n"), "term")
+    is_word, place, totals = F.col("is_word"), F.col("place"), F.col("totals")
+    total = F.when(~is_word, F.struct("term", "n"))
+    common = F.when(is_word & (place <= common_words), F.struct("place", "term", "n"))
+    return (
+        counts.withColumn("place", F.row_number().over(by_frequency))
+        .where(place <= max(common_words, len(CHARACTER_CLASSES) + 1))
+        .groupBy("lang")
+        .agg(
+            F.map_from_entries(F.collect_list(total)).alias("totals"),
+            F.sort_array(F.collect_list(common)).alias("common"),
+        )
+        .select(
+            "lang",
+            totals["words"].alias("n_words"),
+            F.array(*(F.zeroifnull(totals[kind]) for kind in CHARACTER_CLASSES)).alias("chars"),
+            F.col("common.term").alias("words"),
+            F.col("common.n").alias("uses"),
+        )
+        .where("n_words > 0")
+    )
+
+
+def _pages(table: DataFrame, size: int) -> Iterator[list[LanguageReference]]:
+    """All references of a table in the order of ``lang``, ``size`` at a time."""
+    while rows := table.orderBy("lang").limit(size).collect():
+        yield [LanguageReference.from_counts(**row.asDict()) for row in rows]
+        table = _after(table, rows[-1].lang)
+
+
+def _after(table: DataFrame, lang: str | None) -> DataFrame:
+    return table.where(F.col("lang").isNotNull() if lang is None else F.col("lang") > lang)
+
+
+def _with_verdict(
+    docs: DataFrame, name: str, references: Sequence[LanguageReference], rules: QualityRules
+) -> DataFrame:
+    """Add the verdict by the nearest of all references, as the struct ``name``."""
+    lang, known = _language(docs), {reference.lang for reference in references}
+    further = references.further if isinstance(references, References) else None
+    if further is None:
+        return docs.withColumn(name, _verdict(list(references), lang, known, rules))
+    key, other = spare_name(docs, "language"), spare_name(docs, "other")
+    judged = docs.join(further.select(F.col("lang").alias(key)), lang == F.col(key), "left")
+    lang = F.when(F.col(key).isNull(), lang)
+    judged = judged.withColumn(name, _verdict(list(references), lang, known, rules))
+    is_nearer = F.col(other)["remoteness"] < F.col(name)["remoteness"]
+    nearest = F.when(is_nearer, F.col(other)).otherwise(F.col(name))
+    with Workspace() as workspace:
+        for page in _pages(further, len(references)):
+            both = workspace.store(judged).withColumn(other, _verdict(page, lang, known, rules))
+            judged = both.withColumn(name, nearest).drop(other)
+        return stored(judged.drop(key))
+
+
+def _verdict(
+    references: list[LanguageReference], lang: Column, known: set[str | None], rules: QualityRules
+) -> Column:
+    """Words are judged only where ``lang`` is null or ``known``."""
+    classes, known = character_classes(), known | {None}
+
+    def judge(part: pa.RecordBatch) -> pa.Array:
+        texts = part["text"].fill_null("")
+        exempt = np.array([name not in known for name in part["lang"].to_pylist()], bool)
         words, chars = Words.of(texts), _class_counts(texts, classes)
         n_words, repeated = words.codes.sizes, _repeated_words(words, rules.repeat_window)
         failed = (n_words < rules.min_words) | (100 * repeated > rules.max_repeat_percent * n_words)
-        is_near, distances = _nearest_reference(chars, words.normalized(), references, rules)
+        is_near, nearest = _nearest_reference(chars, words.normalized(), exempt, references, rules)
         return records(
             n_words=n_words,
             word_chars=pc.utf8_length(texts).to_numpy() - chars[:, _SPACE],
@@ -180,30 +284,36 @@ def _verdict(references: Sequence[LanguageReference], rules: QualityRules) -> Co
             n_repeat_words=repeated,
             base_failed=failed,
             kept=is_near & ~failed,
-            **distances,
+            **nearest,
         )
 
-    return over_texts(judge, _RESULT)
+    def apply(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        named = (pa.record_batch({"text": texts, "lang": langs}) for texts, langs in batches)
+        yield from map(judge, text_slices(named))
+
+    return F.arrow_udf(apply, _RESULT)(F.col("text").cast("string"), lang)
 
 
 def _nearest_reference(
-    chars: np.ndarray, words: Words, references: Sequence[LanguageReference], rules: QualityRules
+    chars: np.ndarray,
+    words: Words,
+    exempt: np.ndarray,
+    references: list[LanguageReference],
+    rules: QualityRules,
 ) -> tuple[np.ndarray, dict[str, pa.Array]]:
-    """Whether each text is within the limits of a reference, and its distances to the best."""
+    """Whether each text is within the limits of a reference, and its distances to the best.
+
+    The word distance of an ``exempt`` text has no limit.
+    """
     size = len(chars)
     best = np.full(size, np.inf)
     is_near, nearest, distances = np.zeros(size, bool), np.full(size, None), np.zeros((2, size))
-    owners = words.codes.owners
-    for reference in references:
-        bins = len(reference.word_shares)
-        slots = words.positions_in(pa.array(reference.common_words)) % bins
-        counts = np.bincount(owners * bins + slots[words.codes.values], minlength=size * bins)
-        counts = counts.reshape(size, bins)
+    for reference, counts in zip(references, _word_histograms(words, references)):
         by_chars = jensen_shannon_distance(chars, reference.char_shares)
         by_words = jensen_shannon_distance(counts, reference.word_shares)
         char_limit = _limit(chars, rules.max_char_distance, rules.min_chars_to_judge, rules)
         word_limit = _limit(counts, rules.max_word_distance, rules.min_words_to_judge, rules)
-        within = (by_chars <= char_limit) & (by_words <= word_limit)
+        within = (by_chars <= char_limit) & (exempt | (by_words <= word_limit))
         remoteness = by_chars + by_words + 2 * ~within
         better = remoteness < best
         best[better], nearest[better] = remoteness[better], reference.lang
@@ -214,9 +324,31 @@ def _nearest_reference(
         "char_distance": pa.array(distances[0], mask=unjudged),
         "word_distance": pa.array(distances[1], mask=unjudged),
         "nearest_lang": pa.array(nearest, pa.string()),
+        "remoteness": pa.array(best),
     }
 
 
+def _word_histograms(words: Words, references: list[LanguageReference]) -> Iterator[np.ndarray]:
+    """Per reference, each text's counts of its common words and of all others.
+
+    The texts are searched once, however many references there are.
+    """
+    sizes = words.codes.sizes
+    common = [word for reference in references for word in reference.common_words]
+    common = pa.array(common, pa.string()).dictionary_encode()
+    slots = words.positions_in(common.dictionary)[words.codes.values]
+    cells, n = np.unique((slots * len(sizes) + words.codes.owners)[slots >= 0], return_counts=True)
+    found, owners = np.divmod(cells, len(sizes))
+    by_word = Runs(np.arange(len(n)), np.searchsorted(found, np.arange(len(common.dictionary) + 1)))
+    starts = offsets_of([len(reference.common_words) for reference in references]).tolist()
+    for start, end in pairwise(starts):
+        entries = by_word.take(common.indices[start:end].to_numpy())
+        counts = np.zeros((len(sizes), end - start + 1), np.int64)
+        counts[owners[entries.values], entries.owners] = n[entries.values]
+        counts[:, -1] = sizes - counts.sum(axis=1)
+        yield counts
+
+
 def _limit(counts: np.ndarray, distance: float, min_length: int, rules: QualityRules) -> np.ndarray:
     """A sample of ``n`` from ``k`` bins diverges by ``(k - 1) / (8 n ln 2)`` on average."""
     lengths = counts.sum(axis=1)

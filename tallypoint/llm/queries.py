@@ -40,7 +40,8 @@ UNWANTED_SITE_WORDS = "casino bets betting poker adult porn xxx pills ads adserv
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its counts, its distances to the nearest language, and whether it is kept."""
     docs = read_table(spark, data_dir, "documents")
-    return judge_quality(docs.select("doc_id", "text"), fit_references(docs)).drop("text")
+    texts = docs.select("doc_id", "text", *({"lang"} & set(docs.columns)))
+    return judge_quality(texts, fit_references(texts)).drop("text", "lang")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
 import random
 from collections import Counter
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallypoint import limits
 from tallypoint.llm.quality import (
     fit_references,
     jensen_shannon_distance,
@@ -13,8 +15,16 @@ from tallypoint.llm.quality import (
 )
 from tallypoint.llm.queries import quality_verdicts
 from tallypoint.llm.tables import read_table
-from tests.llm.corpus import AWKWARD_ROWS, documents, prose, with_clashing_columns, words_of
-from tests.support import tables_at
+from tallypoint.operators.frames import frame_of_rows
+from tests.llm.corpus import (
+    AWKWARD_ROWS,
+    documents,
+    plan_of,
+    prose,
+    with_clashing_columns,
+    words_of,
+)
+from tests.support import assert_rows, setting, tables_at
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -35,6 +45,17 @@ def base_counts(text):
     ]
 
 
+def foreign_prose(words, seed, shift):
+    """A language made up for the test, by shifting the letters of ``prose``."""
+    shifted = ascii_lowercase[shift:] + ascii_lowercase[:shift]
+    return prose(words, seed).translate(str.maketrans(ascii_lowercase, shifted))
+
+
+def in_languages(spark, rows):
+    numbered = [(no, *row) for no, row in enumerate(rows)]
+    return frame_of_rows(spark, numbered, "doc_id bigint, lang string, text string").coalesce(2)
+
+
 @pytest.fixture(scope="module")
 def references(spark):
     return fit_references(documents(spark, [prose(300, seed) for seed in range(30)]))
@@ -74,13 +95,54 @@ def test_texts_unlike_the_language_go_unless_too_short_to_tell(spark, references
 def test_references_count_all_prose_and_pool_rare_languages(spark):
     rows = [("en", "The cat, the dog."), ("en", "the ## ## ##"), ("xx", "zo zo"), (None, "zo ka")]
     docs = spark.createDataFrame(rows + [("en", None)], "lang string, text string")
-    pooled, english = fit_references(docs, common_words=2, min_language_share=0.3)
+    pooled, english = fit_references(docs, common_words=2, min_language_words=3)
     assert (english.lang, english.common_words) == ("en", ("the", "cat"))
     assert english.word_shares.tolist() == [0.5, 0.25, 0.25]
     assert (17 * english.char_shares).round().tolist() == [11, 1, 0, 3, 2, 0, 0, 0]
     assert (pooled.lang, pooled.word_shares.tolist()) == (None, [0.75, 0.25, 0])
 
 
+def test_a_language_of_one_document_in_2000_is_judged_by_its_own_words(spark, tmp_path):
+    # Deliberately corrupted: made-up prose without its function words.
+    junk = " ".join(word for word in foreign_prose(300, "junk", 7).split() if len(word) > 5)
+    rows = [("xx", foreign_prose(400, seed, 7)) for seed in range(4)] + [("xx", junk)]
+    rows += [("en" if seed % 60 else None, prose(60, seed)) for seed in range(9995)]
+    docs = in_languages(spark, rows)
+    assert_rows(
+        keep_quality(docs, fit_references(docs)).where("lang = 'xx'").select("doc_id"),
+        [(no,) for no in range(4)],
+    )
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    judged = quality_verdicts(spark, str(tmp_path)).where("doc_id < 5 AND kept")
+    assert_rows(judged.select("doc_id", "nearest_lang"), [(no, "xx") for no in range(4)])
+
+
+def test_a_language_with_too_little_prose_is_judged_by_its_characters_only(spark, tmp_path):
+    clean = foreign_prose(300, "clean", 7)
+    # The second text is a deliberately corrupted version of made-up prose.
+    rows = [("xx", clean), ("xx", "### ".join(clean.split()))]
+    rows += [("en" if seed % 10 else None, prose(60, seed)) for seed in range(3998)]
+    in_languages(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    judged = quality_verdicts(spark, str(tmp_path)).where("doc_id < 2")
+    assert_rows(judged.select("doc_id", "kept"), [(0, True), (1, False)])
+
+
+def test_references_beyond_the_broadcast_bound_give_the_same_verdicts(spark):
+    rows = [(f"l{no}", foreign_prose(400, seed, no)) for no in range(5) for seed in range(4)]
+    # Deliberately corrupted: made-up prose without its function words.
+    junk = [(lang, " ".join(w for w in text.split() if len(w) > 5)) for lang, text in rows[::4]]
+    rows += [(None, prose(400, "unnamed")), ("tiny", foreign_prose(60, "tiny", 9))]
+    rows += [("l1", foreign_prose(100, "wrongly named", 4))]
+    docs = with_clashing_columns(in_languages(spark, rows + junk))
+    with setting(spark, limits.BROADCAST_VALUES.setting, "100"):
+        few = fit_references(docs)
+    assert (len(few), few.further.count()) == (2, 4)
+    at_once = judge_quality(docs, fit_references(docs))
+    assert plan_of(at_once).count("apply(") == 1
+    assert_rows(judge_quality(docs, few), at_once.collect())
+    assert_rows(keep_quality(docs, few), docs.where(F.col("doc_id") < len(rows)).collect())
+
+
 def test_distance_runs_from_equal_to_disjoint():
     counts = np.array([[2, 2, 0], [0, 0, 5], [1, 0, 1], [0, 0, 0]])
     found = jensen_shannon_distance(counts, np.array([0.5, 0.5, 0]))
