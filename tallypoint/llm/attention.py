@@ -11,7 +11,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -33,18 +33,21 @@ _CLUSTERING_STEPS = 15
 class Architecture:
     """A ``window`` of ids repeats the last ``overlap`` of the one before it, as context only.
 
-    The ``embeddings - 1`` most frequent subwords have a vector of their own; the rest share one.
+    Every subword seen in training has a vector of its own, and the unseen ones share one. Given a
+    number of ``embeddings``, all but the ``embeddings - 1`` most frequent subwords share it.
     """
 
     width: int = 8
     window: int = 16
     overlap: int = 4
-    embeddings: int = 1024
+    embeddings: int | None = None
     classes: int = 32
 
     def __post_init__(self) -> None:
-        for name in ("width", "embeddings", "classes"):
+        for name in ("width", "classes"):
             require_integer(name, getattr(self, name), 1)
+        if self.embeddings is not None:
+            require_integer("embeddings", self.embeddings, 1)
         require_integer("overlap", self.overlap, 0)
         require_integer("window", self.window, self.overlap + 1)
 
@@ -53,6 +56,16 @@ class Architecture:
         return self.window - self.overlap
 
 
+class Matrix(Protocol):
+    """A square matrix that need only be multiplied, so that it can be sparse or distributed."""
+
+    def __len__(self) -> int: ...
+
+    def __matmul__(self, other: np.ndarray) -> np.ndarray: ...
+
+    def transpose(self) -> Matrix: ...
+
+
 class Windows(NamedTuple):
     """Rows of ``window + 1`` ids, which of their last ``stride`` are real, and each row's text."""
 
@@ -76,7 +89,7 @@ class Weights(NamedTuple):
 class AttentionModel:
     """All weights are views of the one vector ``parameters``, which is what tasks exchange."""
 
-    def __init__(self, counts: np.ndarray, pairs: np.ndarray, shape: Architecture, seed: int = 0):
+    def __init__(self, counts: np.ndarray, pairs: Matrix, shape: Architecture, seed: int = 0):
         """Start near the unigram model of ``counts``, whose last entry is that of the end id.
 
         ``pairs`` counts how often each of the ``embedding_rows`` is followed by each other one.
@@ -92,7 +105,7 @@ class AttentionModel:
 
         random, width = np.random.default_rng(seed), shape.width
         initial = Weights(
-            embedding=random.normal(0, 0.3, (shape.embeddings, width)),
+            embedding=random.normal(0, 0.3, (len(pairs), width)),
             query=random.normal(0, 0.1, (width, width)),
             value=random.normal(0, width**-0.5, (width, width)),
             lag_bias=-0.5 * np.abs(np.arange(shape.window) - 1.0),
@@ -167,15 +180,21 @@ class AttentionModel:
         )
 
     def train(self, batches: Iterable[Windows], learning_rate: float) -> int:
-        """Take one Adam step per batch, and return the number of targets seen."""
+        """Take one Adam step per batch, and return the number of targets seen.
+
+        A step leaves out the vectors of subwords that are not in its batch, as lazy Adam does.
+        """
         self.parameters = self.parameters.copy()
         mean, square, seen = np.zeros_like(self.parameters), np.zeros_like(self.parameters), 0
         for step, batch in enumerate(batches, 1):
             gradient = self.gradient(batch)
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient * gradient - square)
+            used = np.flatnonzero(gradient != 0)
+            slope, own_mean, own_square = gradient[used], mean[used], square[used]
+            own_mean += 0.1 * (slope - own_mean)
+            own_square += 0.01 * (slope * slope - own_square)
+            mean[used], square[used] = own_mean, own_square
             rate = learning_rate * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-            self.parameters -= rate * mean / (np.sqrt(square) + 1e-8)
+            self.parameters[used] -= rate * own_mean / (np.sqrt(own_square) + 1e-8)
             seen += np.count_nonzero(batch.is_real)
         return seen
 
@@ -196,7 +215,8 @@ class AttentionModel:
         """
         inputs = weights.embedding.take(rows, axis=0)
         current_rows = rows[:, self.shape.overlap :].ravel()
-        queries = (weights.embedding @ (_BITS_PER_NAT * weights.query)).take(current_rows, axis=0)
+        current = weights.embedding.take(current_rows, axis=0)
+        queries = current @ (_BITS_PER_NAT * weights.query)
         queries = queries.reshape(len(rows), -1, self.shape.width)
         causal_bias = np.where(self._lags >= 0, weights.lag_bias[self._lags], -np.inf)
         attention = odds_of(queries @ inputs.mT, causal_bias, least=0)
@@ -204,7 +224,7 @@ class AttentionModel:
         context = (attention @ inputs).reshape(len(current_rows), -1)
         context *= scale[:, None]
         hidden = context @ weights.value
-        hidden += (current := weights.embedding.take(current_rows, axis=0))
+        hidden += current
         logits = (_BITS_PER_NAT * weights.output) @ hidden.T
         odds = odds_of(logits, weights.class_bias[:, None], least=_ONE_IN_BITS - _BIT_RANGE)
         return inputs, current, queries, attention, scale, context, hidden, odds
@@ -215,8 +235,9 @@ class AttentionModel:
 
 
 def embedding_rows(counts: np.ndarray, shape: Architecture) -> np.ndarray:
-    """For every id, its rank by frequency, or the last row if it is rarer than that."""
-    return np.minimum(np.argsort(np.argsort(-counts, kind="stable")), shape.embeddings - 1)
+    """For every id, its rank by frequency, or the last row if it has no vector of its own."""
+    last = np.count_nonzero(counts) if shape.embeddings is None else shape.embeddings - 1
+    return np.minimum(np.argsort(np.argsort(-counts, kind="stable")), last)
 
 
 def odds_of(scaled_logits: np.ndarray, bias: np.ndarray, least: float) -> np.ndarray:
@@ -230,12 +251,12 @@ def odds_of(scaled_logits: np.ndarray, bias: np.ndarray, least: float) -> np.nda
     return scaled_logits.astype(np.int32).view(np.float32)
 
 
-def _classes(pairs: np.ndarray, count: int) -> np.ndarray:
+def _classes(pairs: Matrix, count: int) -> np.ndarray:
     """Put subwords together that follow the same subwords: k-means under cross-entropy."""
     classes = np.arange(len(pairs)) % count
     for _ in range(_CLUSTERING_STEPS):
         before = pairs @ np.eye(count)[classes] + 0.01
-        classes = (pairs.T @ np.log(before / before.sum(axis=0))).argmax(axis=1)
+        classes = (pairs.transpose() @ np.log(before / before.sum(axis=0))).argmax(axis=1)
     return classes
 
 

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +11,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallypoint import limits
 from tallypoint.llm.attention import Architecture, AttentionModel, embedding_rows
 from tallypoint.llm.frames import (
     SLICE_BYTES,
     Workspace,
+    combined_counts,
     over_texts,
     records,
     shared_with_tasks,
@@ -44,6 +46,37 @@ class Training:
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class _PairCounts:
+    """A sparse square matrix, here or on the cluster: the entry ``n`` of each filled ``cell``."""
+
+    entries: pa.Table | DataFrame
+    side: int
+    is_transposed: bool = False
+
+    def __len__(self) -> int:
+        return self.side
+
+    def transpose(self) -> _PairCounts:
+        return replace(self, is_transposed=not self.is_transposed)
+
+    def __matmul__(self, other: np.ndarray) -> np.ndarray:
+        side, order, columns = self.side, -1 if self.is_transposed else 1, other.T.copy()
+
+        def product(parts: Iterable[pa.RecordBatch | pa.Table]) -> np.ndarray:
+            sums = np.zeros(columns.shape)
+            for part in parts:
+                rows, inner = np.divmod(part["cell"].to_numpy(), side)[::order]
+                n = part["n"].to_numpy().astype(np.float64)
+                for own, column in zip(sums, columns):
+                    np.add.at(own, rows, n * column.take(inner))
+            return sums.ravel()
+
+        if isinstance(self.entries, pa.Table):
+            return product([self.entries]).reshape(columns.shape).T
+        return _sum_of_vectors(self.entries, product, columns.size).reshape(columns.shape).T
+
+
 def score_documents(
     docs: DataFrame,
     tokenizer_path: str,
@@ -87,14 +120,9 @@ def fit_attention_model(
     """Train on the column ``ids``: unsigned 16-bit numbers, the highest ending each text."""
     encoded = encoded.select("ids")
     counts = _histogram(encoded, lambda texts: texts.values, vocabulary_size)
-    rows, side = embedding_rows(counts, shape), shape.embeddings
-
-    def pair_numbers(texts: Runs) -> np.ndarray:
-        following = rows.astype(np.int32).take(texts.values)
-        return np.roll(following, 1) * side + following
-
-    pairs = _histogram(encoded, pair_numbers, side * side).reshape(side, side)
-    model = AttentionModel(counts, pairs, shape, training.seed)
+    with Workspace() as workspace:
+        pairs = _pair_counts(encoded, embedding_rows(counts, shape), workspace)
+        model = AttentionModel(counts, pairs, shape, training.seed)
     share = min(1.0, training.warm_up_tokens / max(counts.sum(), 1))
     warm_up = encoded.sample(share, training.seed).repartition(1)
     _train(model, warm_up, training.warm_up_batch_tokens, training.warm_up_learning_rate, 0)
@@ -148,6 +176,22 @@ def _histogram(encoded: DataFrame, numbers: Callable[[Runs], np.ndarray], size:
     return _sum_over_tasks(encoded, count, size)
 
 
+def _pair_counts(encoded: DataFrame, rows: np.ndarray, workspace: Workspace) -> _PairCounts:
+    """How often each of the ``rows`` follows each other one. Many pairs stay on the cluster."""
+    rows, side = rows.astype(np.uint32), int(rows.max()) + 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in _id_slices(batches):
+            following = rows.take(texts.values)
+            cells, n = np.unique(np.roll(following, 1) * side + following, return_counts=True)
+            yield pa.record_batch({"cell": cells.astype(np.int64), "n": n})
+
+    partial = encoded.mapInArrow(lambda ids: combined_counts(count(ids)), "cell bigint, n bigint")
+    entries = workspace.store(partial.groupBy("cell").agg(F.sum("n").alias("n")))
+    is_small = 2 * entries.count() <= limits.BROADCAST_VALUES.of(entries)
+    return _PairCounts(entries.toArrow() if is_small else entries, side)
+
+
 def _train(model: AttentionModel, encoded: DataFrame, tokens: int, rate: float, seed: int) -> None:
     """One pass, after which the tasks' parameters are averaged by the number of ids they saw."""
 
@@ -164,15 +208,21 @@ def _train(model: AttentionModel, encoded: DataFrame, tokens: int, rate: float,
 
 def _sum_over_tasks(
     encoded: DataFrame, vector_of: Callable[[Iterator[Runs]], np.ndarray], size: int
+) -> np.ndarray:
+    return _sum_of_vectors(encoded, lambda batches: vector_of(_id_slices(batches)), size)
+
+
+def _sum_of_vectors(
+    frame: DataFrame, vector_of: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int
 ) -> np.ndarray:
     """Add up one vector per task on the cluster, so that only the sum is collected."""
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vector = vector_of(_id_slices(batches))
+        vector = vector_of(batches)
         filled = np.flatnonzero(vector)
         yield pa.record_batch({"position": filled, "value": vector[filled]})
 
-    partial = encoded.mapInArrow(entries, "position bigint, value double")
+    partial = frame.mapInArrow(entries, "position bigint, value double")
     sums = partial.groupBy("position").agg(F.sum("value").alias("value")).toArrow()
     total = np.zeros(size)
     total[sums["position"].to_numpy()] = sums["value"].to_numpy()

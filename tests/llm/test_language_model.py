@@ -10,11 +10,12 @@ from tallypoint import limits
 from tallypoint.llm import attention
 from tallypoint.llm.attention import Architecture, AttentionModel, embedding_rows
 from tallypoint.llm.frames import in_fold
-from tallypoint.llm.language_model import score_documents
+from tallypoint.llm.language_model import Training, fit_attention_model, score_documents
 from tallypoint.llm.queries import SCORING_TOKENIZER, language_model_scores
 from tallypoint.llm.subwords import tokenizer_file
 from tallypoint.llm.tables import read_table
 from tallypoint.llm.words import Runs, offsets_of
+from tallypoint.operators.frames import frame_of_rows
 from tests.llm.corpus import AWKWARD_ROWS, documents, lower_words_of, prose, with_clashing_columns
 from tests.support import assert_rows, setting, tables_at
 
@@ -32,6 +33,12 @@ def random_model():
     return model
 
 
+def fitted_model(spark, texts, vocabulary_size):
+    rows = [(np.append(ids, vocabulary_size - 1).astype(np.uint16).tobytes(),) for ids in texts]
+    encoded = frame_of_rows(spark, rows, "ids binary").coalesce(1)
+    return fit_attention_model(encoded, vocabulary_size, Architecture(), Training())
+
+
 def base_rows(rows):
     tokens = [[*lower_words_of(text), None] for _, text in rows]
     held = [no is not None and zlib.crc32(str(no).encode()) % 10 == 0 for no, _ in rows]
@@ -86,6 +93,22 @@ def test_attention_learns_what_the_last_id_alone_cannot_tell():
     assert bits < 0.5
 
 
+def test_rare_subwords_are_told_apart_as_context_and_as_targets(spark):
+    frequent = [np.arange(1100)] * 60
+    model = fitted_model(spark, frequent + [[2000, 2001], [2002, 2003]] * 50, 3000)
+    texts = runs([2000, 2001], [2002, 2001], [2002, 2003], [2000, 2003])
+    seen, unseen = model.log10_probabilities(texts).reshape(2, 2).T
+    assert (seen > unseen + 0.5).all()
+
+
+def test_pairs_left_on_the_cluster_give_the_same_model(spark):
+    texts = np.random.default_rng(0).zipf(1.3, (40, 200)) % 150
+    expected = fitted_model(spark, texts, 200).log10_probabilities(runs(*texts))
+    with setting(spark, limits.BROADCAST_VALUES.setting, "30"):
+        model = fitted_model(spark, texts, 200)
+    assert model.log10_probabilities(runs(*texts)) == pytest.approx(expected)
+
+
 def test_awkward_rows_with_few_words_broadcast(spark):
     fluent = prose(300, "fluent")
     rows = [(no, prose(300, no)) for no in range(60)] + [(60, fluent), (61, fluent[::-1])]
