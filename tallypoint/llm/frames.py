@@ -3,6 +3,7 @@
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallypoint import limits
+from tallypoint.operators.frames import frame_of_rows
 from tallypoint.storage.paths import SharedPath
 from tallypoint.storage.scratch import scratch_folder
 
 # Text that a task works on at once. Its arrays take some twenty times as much memory.
 SLICE_BYTES = 4 * 2**20
 
+# ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
+_ROW_BITS = 33
+
 
 def stored(frame: DataFrame, folder: SharedPath | None = None, **options: str) -> DataFrame:
     """Compute ``frame`` now, into a table in the shared scratch space, and read it from there."""
@@ -41,6 +46,40 @@ def broadcast_if_small(table: DataFrame, values_per_row: Column | None = None) -
     return F.broadcast(table) if values <= limits.BROADCAST_VALUES.of(table) else table
 
 
+def join_by_frequency(rows: DataFrame, table: DataFrame, key: str, uses: str) -> DataFrame:
+    """An inner join with a stored table of numbers that says how often ``rows`` uses each key.
+
+    Only so many keys can each have more than a given share of all uses, so those are broadcast
+    within ``limits.BROADCAST_VALUES``. The others take a shuffle join in which no key is hot.
+    """
+    room = max(1, limits.BROADCAST_VALUES.of(table) // (4 * len(table.columns)))
+    keys, total = table.agg(F.count("*"), F.sum(uses)).first()
+    if keys <= room:
+        return rows.join(F.broadcast(table), key)
+    is_hot = F.col(uses) > total / room
+    hot = table.where(is_hot)
+    others = rows.join(F.broadcast(hot.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(hot), key).unionByName(others.join(table.where(~is_hot), key))
+
+
+def numbered(frame: DataFrame, order: list[Column], name: str, workspace: Workspace) -> DataFrame:
+    """Add the row numbers 1, 2, ... of a total ``order``. Only partition sizes are collected."""
+    ordered = frame.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
+    ordered, part = workspace.store(ordered), F.shiftright(name, _ROW_BITS)
+    sizes = sorted(ordered.groupBy(part).count().collect())
+    firsts = accumulate((size for _, size in sizes), initial=1)
+    shifts = [(no, first - (no << _ROW_BITS)) for (no, _), first in zip(sizes, firsts)]
+    key, shift = spare_name(ordered, "partition"), spare_name(ordered, "shift")
+    table = frame_of_rows(frame.sparkSession, shifts, f"`{key}` bigint, `{shift}` bigint")
+    shifted = ordered.join(F.broadcast(table), part == F.col(key))
+    return shifted.withColumn(name, F.col(name) + F.col(shift)).drop(key, shift)
+
+
+def fingerprint(text: Column) -> Column:
+    """128 bits of SHA-256, which stand for a text wherever only its identity matters."""
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
+
+
 def shared_with_tasks(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size together with its code, which executors may not have."""
 
