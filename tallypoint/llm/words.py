@@ -13,6 +13,11 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # What is stripped from both ends of a word before it is looked up or compared.
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»‘’‚“”„–—…"
 
+# Every ASCII character but a letter or digit becomes a space, and A-Z lower case.
+_ALPHANUMERIC_BYTES = bytes(
+    byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)
+).lower()
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser, a permutation of unsigned 64-bit integers that looks random."""
@@ -173,6 +178,20 @@ class WordIndex:
         return order, hashes[order], np.searchsorted(self._hashes, hashes[order])
 
 
+def utf8_bytes(texts: pa.Array) -> Runs:
+    """The bytes of each text; none for a null one."""
+    texts = texts.fill_null("")
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), "")[0].as_buffer()
+    return Runs(np.frombuffer(joined, np.uint8), offsets_of(pc.binary_length(texts).to_numpy()))
+
+
+def alphanumeric(texts: pa.Array) -> pa.Array:
+    """With A-Z in lower case, and a space for each ASCII character that is no letter or digit."""
+    raw = utf8_bytes(texts)
+    plain = np.frombuffer(raw.values.tobytes().translate(_ALPHANUMERIC_BYTES), np.uint8)
+    return Runs(plain, raw.offsets).to_binary().view(pa.string())
+
+
 def hashes_of(words: pa.Array) -> np.ndarray:
     """Per word, the sum over its groups of eight bytes, each mixed with its distance to the end."""
     sizes = pc.binary_length(words).to_numpy().astype(np.int64)
