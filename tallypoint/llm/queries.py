@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallypoint.llm.decontamination import flag_contamination
+from tallypoint.llm.filter_audit import audit_filters
+from tallypoint.llm.filter_signals import filter_signals, with_labels
 from tallypoint.llm.frames import in_fold
+from tallypoint.llm.hashed_ngrams import HashedNgrams
+from tallypoint.llm.importance import resample_by_importance
 from tallypoint.llm.language_model import score_documents
+from tallypoint.llm.license_templates import LICENSE_TEMPLATES, Template
+from tallypoint.llm.licenses import labels_of, scan_licenses
 from tallypoint.llm.line_dedup import dedup_lines
 from tallypoint.llm.near_duplicates import near_duplicate_classes
 from tallypoint.llm.packing import cut_pieces, pack_pieces
@@ -36,6 +42,26 @@ URL_RULES = (
 # Words in the host names of gambling, adult, drug, advertising and spam sites.
 UNWANTED_SITE_WORDS = "casino bets betting poker adult porn xxx pills ads adserver spam".split()
 
+# When a document fails each of the audited filters, in terms of ``filter_signals``.
+AUDITED_FILTERS = {
+    "A": "n_words < 100",
+    "B": "100 * n_distinct < 80 * n_words",
+    "C": "100 * n_capitals > 10 * n_chars",
+    "D": "has_symbol",
+    "E": "is_copy",
+}
+
+# Bare phrases that name a license, whatever stands around them.
+LICENSE_PHRASES = (
+    Template("mit", "phrase", "under the mit license"),
+    Template("apache-2", "phrase", "apache license version 2"),
+    Template("cc-by-nc", "phrase", "cc by nc"),
+)
+
+_ALPHANUMERIC_WORDS_SQL = rf"""regexp_extract_all(
+    translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its counts, its distances to the nearest language, and whether it is kept."""
@@ -147,3 +173,106 @@ SELECT doc_id,
 FROM documents LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id
 """
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, order of the ``AUDITED_FILTERS`` and step: what is removed, and at what cost."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return audit_filters(
+        with_labels(filter_signals(docs), labels),
+        {name: F.expr(fails) for name, fails in AUDITED_FILTERS.items()},
+        part=F.col("lang"),
+        losses={"good_lost": F.col("is_good"), "toxic_lost": F.col("is_toxic")},
+    )
+
+
+FILTER_INTERACTIONS_SQL = r"""
+WITH RECURSIVE letters(letter) AS (SELECT unnest(['A', 'B', 'C', 'D', 'E'])),
+orders(filter_order) AS (
+    SELECT ''
+    UNION ALL
+    SELECT filter_order || letter FROM orders JOIN letters ON NOT contains(filter_order, letter)
+),
+steps AS (
+    SELECT filter_order, instr(filter_order, letter)::INT AS step, letter,
+           string_split(filter_order, '')[:instr(filter_order, letter) - 1] AS earlier
+    FROM orders JOIN letters ON length(filter_order) = 5
+),
+texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+judged AS (
+    SELECT part,
+           doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS is_good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS is_toxic,
+           list_distinct([
+               if(len(words) < 100, 'A', NULL),
+               if(100 * len(list_distinct(words)) < 80 * len(words), 'B', NULL),
+               if(100 * len(regexp_extract_all(body, '[A-Z]')) > 10 * length(body), 'C', NULL),
+               if(regexp_matches(body, '[#$%&*|]'), 'D', NULL),
+               if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', NULL)]) AS failed
+    FROM texts
+),
+applied AS (
+    SELECT *, list_contains(failed, letter) AS fails, list_has_any(failed, earlier) AS is_gone
+    FROM judged, steps
+)
+SELECT part, filter_order, step, letter AS "filter",
+       count(*) FILTER (NOT fails AND NOT is_gone) AS kept,
+       count(*) FILTER (fails AND NOT is_gone) AS removed,
+       count(*) FILTER (fails AND is_gone) AS redundant,
+       count(*) FILTER (failed = [letter]) AS unique_fails,
+       count(*) FILTER (fails AND NOT is_gone AND is_good) AS good_lost,
+       count(*) FILTER (fails AND NOT is_gone AND is_toxic) AS toxic_lost,
+       (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+FROM applied
+GROUP BY part, filter_order, step, letter
+"""
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how like the benchmark its words are, and its rank in a draw of a tenth."""
+    docs, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    words = HashedNgrams(max_words=1, buckets=10_000)
+    return resample_by_importance(docs, target, percent=10, min_words=20, seed=2024, ngrams=words)
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: where it has the ``LICENSE_PHRASES``, and all licenses that templates find.
+
+    ``score`` is the share of its words that lie in a match.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    base = F.filter("licenses", lambda match: match["form"] == "phrase")
+    return scan_licenses(docs, LICENSE_PHRASES + LICENSE_TEMPLATES).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("bigint").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        labels_of(base).alias("base_labels"),
+        labels_of(F.col("licenses")).alias("labels"),
+        F.col("license_share").alias("score"),
+    )
+
+
+LICENSE_PHRASE_PLACES_SQL = f"""
+WITH phrases(label, form, phrase) AS (VALUES {", ".join(map(str, map(tuple, LICENSE_PHRASES)))}),
+texts AS (SELECT doc_id, {_ALPHANUMERIC_WORDS_SQL} AS words FROM documents),
+windows AS (
+    SELECT doc_id, place,
+           concat_ws(' ', word, lead(word) OVER onward, lead(word, 2) OVER onward,
+                     lead(word, 3) OVER onward, '') AS ahead
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts)
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY place)
+),
+places AS (FROM windows JOIN phrases ON starts_with(ahead, phrase || ' ')),
+sizes AS (SELECT doc_id, len(words) AS n_words FROM texts)
+SELECT doc_id, n_words, count(place) AS n_base,
+       min(place) AS first_word, max(place) AS last_word,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM sizes LEFT JOIN places USING (doc_id)
+GROUP BY doc_id, n_words
+"""

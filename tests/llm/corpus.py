@@ -3,9 +3,12 @@
 import random
 import re
 import string
+from pathlib import Path
 
+import duckdb
 from pyspark.sql import functions as F
 
+from tallypoint.llm.tables import SCHEMAS
 from tallypoint.operators.frames import frame_of_rows
 
 _FUNCTION_WORDS = "the of and to a in is that it for was on with as by be".split()
@@ -14,6 +17,7 @@ _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 # Names that the operators use for their results or along the way.
 CLASHING_NAMES = "record doc row keys key removed leaks line node score kept length place".split()
+CLASHING_NAMES += "part mask rank weight buckets uses words identity licenses".split()
 
 
 def prose(words, seed):
@@ -43,6 +47,23 @@ def lower_words_of(text):
     return words_of((text or "").translate(_ASCII_LOWER))
 
 
+def alphanumeric_words_of(text):
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(_ASCII_LOWER))
+
+
+def write_table(spark, folder, name, rows):
+    frame_of_rows(spark, rows, SCHEMAS[name]).coalesce(2).write.parquet(f"{folder}/{name}.parquet")
+
+
+def sql_rows(sql, data_dir):
+    """What DuckDB finds in the corpus tables of a folder."""
+    with duckdb.connect() as database:
+        for path in filter(Path.exists, (Path(data_dir, f"{name}.parquet") for name in SCHEMAS)):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(path.stem)
+        return database.sql(sql).fetchall()
+
+
 def documents(spark, texts):
     """Texts numbered from 0, or pairs of an id and a text."""
     rows = [text if isinstance(text, tuple) else (no, text) for no, text in enumerate(texts)]
