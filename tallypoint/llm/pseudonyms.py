@@ -7,6 +7,7 @@ number still passes the Luhn check, an IBAN its checksum, and a date is still a
 from __future__ import annotations
 
 import hashlib
+import re
 import string
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -16,50 +17,80 @@ from pyspark.sql import functions as F
 
 from tallypoint.llm.feistel import feistel
 from tallypoint.llm.frames import bind, with_fields
+from tallypoint.llm.rewriting import Rewrite, rewritten
 
 # The 73,049 days of the years 1900 to 2099, as two factors.
 _FIRST_DAY = "1900-01-01"
 _DAY_RADICES = (17, 4297)
 
 # Every format holds one of these, so other texts are spared the full search.
-_ANY_FORMAT = "[0-9@=_]|A[KS]IA"
+_ANY_FORMAT = "[0-9@=:_]|A[KS]IA"
+
+# No value begins at a small letter inside a word, and none of the numeric ones is longer.
+_MAY_BEGIN = "(?:(?<![A-Za-z0-9])|(?=[A-Z0-9]))"
+_LONGEST_NUMBER = 64
 
 # Date layouts; the first that gives a real date is taken.
-_DATE_LAYOUTS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy")
+_DATE_LAYOUTS = (
+    *("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy"),
+    *("dd-MM-yyyy", "MM-dd-yyyy", "dd-MMM-yyyy"),
+    *("yyyy-M-d", "yyyy/M/d", "d.M.yyyy", "M/d/yyyy", "d/M/yyyy", "d-M-yyyy", "M-d-yyyy"),
+    *("d MMMM yyyy", "d MMM yyyy", "MMMM d, yyyy", "MMM d, yyyy", "MMMM d yyyy", "MMM d yyyy"),
+)
+_MONTHS = "January February March April May June July August September October November December"
+
+# The length of an IBAN, and the countries that use it.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 
 class Format(NamedTuple):
-    """What a kind of value looks like, and its pseudonym under a key: null if it is not valid."""
+    """The ways to write a kind of value, and its pseudonym under a key: null if it is not valid."""
 
-    pattern: str
+    patterns: tuple[str, ...]
     pseudonym: Callable[[Column, Column], Column]
 
 
 def pseudonymize(docs: DataFrame, key: str, kinds: Sequence[str] | None = None) -> DataFrame:
     """Rewrite ``text``, and add ``n_pseudonyms`` and their ``pseudonym_kinds`` in text order.
 
-    ``kinds`` chooses among the ``FORMATS``, by default all. What only looks like one of them, such
-    as a number with a wrong checksum or 30 February, stays. So does a null or empty text. Repeated
-    rows get equal results, and the two new columns replace those of the same names.
+    ``kinds`` chooses among the ``FORMATS``, by default all. A valid value is replaced whatever
+    stands beside it. Where valid readings overlap, as in a row of digit groups, the likeliest gets
+    its pseudonym and the others the rest of theirs, so none stays legible.
+
+    What only looks like a value, such as a number with a wrong checksum or 30 February, stays. So
+    does a null or empty text, and a long one is searched whole. Repeated rows get equal results,
+    and the two new columns replace those of the same names.
 
     Whoever knows ``key`` or can read the query plan, which holds its digest, can undo the change.
     """
     if not key:
-        raise ValueError("a key is required")
+        raise ValueError("a secret key is required")
     chosen = set(FORMATS if kinds is None else kinds)
     if not chosen or not chosen <= FORMATS.keys():
         raise ValueError(f"kinds must be some of {list(FORMATS)}, got {kinds!r}")
-    formats = {kind: form for kind, form in FORMATS.items() if kind in chosen}
-    pattern = r"(?<![A-Za-z0-9])(?:" + "|".join(form.pattern for form in formats.values()) + ")"
-
-    def replacement(value: Column) -> Column:
-        options = []
-        for kind, form in formats.items():
-            own_key = F.lit(hashlib.sha256(f"{kind}:{key}".encode()).hexdigest())
-            new = F.when(value.rlike(rf"\A(?:{form.pattern})\z"), form.pseudonym(value, own_key))
-            options.append(F.struct(F.lit(kind).alias("kind"), new.alias("value")))
-        options.append(F.struct(F.lit(None).cast("string").alias("kind"), value.alias("value")))
-        return F.filter(F.array(*options), lambda option: option["value"].isNotNull())[0]
+
+    def keyed(kind: str) -> Rewrite:
+        form, own_key = FORMATS[kind], F.lit(hashlib.sha256(f"{kind}:{key}".encode()).hexdigest())
+        return Rewrite(form.patterns, lambda value: form.pseudonym(value, own_key))
 
     def result(text: Column, found: Column) -> Column:
         count = F.size(found).cast("bigint")
@@ -68,12 +99,13 @@ def pseudonymize(docs: DataFrame, key: str, kinds: Sequence[str] | None = None)
         )
 
     text = F.col("text").cast("string")
-    rewritten = bind(
-        F.transform(_matches(text, pattern), replacement),
-        lambda new: result(_replaced(text, pattern, new["value"]), F.array_compact(new["kind"])),
+    rewrites = {kind: keyed(kind) for kind in FORMATS if kind in chosen}
+    changed = bind(
+        rewritten(text, rewrites, _MAY_BEGIN, _LONGEST_NUMBER),
+        lambda new: result(new["text"], new["kinds"]),
     )
     untouched = result(text, F.array().cast("array<string>"))
-    return with_fields(docs, F.when(text.rlike(_ANY_FORMAT), rewritten).otherwise(untouched))
+    return with_fields(docs, F.when(text.rlike(_ANY_FORMAT), changed).otherwise(untouched))
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -183,7 +215,20 @@ def _date(value: Column, key: Column) -> Column:
             )
         )
 
-    return bind(F.array(*(F.try_to_date(value, layout) for layout in _DATE_LAYOUTS)), move)
+    def reading(layout: str) -> Column:
+        return F.when(value.rlike(rf"\A{_date_pattern(layout)}\z"), F.try_to_date(value, layout))
+
+    return bind(F.array(*map(reading, _DATE_LAYOUTS)), move)
+
+
+def _date_pattern(layout: str) -> str:
+    def field(letters: re.Match) -> str:
+        if letters[0].startswith("MMM"):
+            names = (name if letters[0] == "MMMM" else name[:3] for name in _MONTHS.split())
+            return f"(?i:{'|'.join(names)})"
+        return "[0-9]{1,2}" if len(letters[0]) == 1 else f"[0-9]{{{len(letters[0])}}}"
+
+    return re.sub("y+|M+|d+", field, layout.replace(".", "[.]"))
 
 
 def _email(value: Column, key: Column) -> Column:
@@ -192,8 +237,9 @@ def _email(value: Column, key: Column) -> Column:
 
 
 def _password(value: Column, key: Column) -> Column:
-    """The name before the equals sign stays."""
-    return _respelled(value, r"[\p{L}\p{N}](?!.*=)", key)
+    """The name before the equals sign or colon stays."""
+    name, secret = (F.regexp_extract(value, f"(?s)({_PASSWORD_NAME})(.*)", no) for no in (1, 2))
+    return F.concat(name, bind(secret, lambda secret: _respelled(secret, r"[\p{L}\p{N}]", key)))
 
 
 def _access_key(value: Column, key: Column) -> Column:
@@ -229,33 +275,56 @@ def _hex_secret(value: Column, key: Column) -> Column:
     return F.when(value == F.lower(value), F.lower(new)).otherwise(new)
 
 
-# How each kind of value is written. Where two could begin at one place, the earlier one wins.
+def _at_word_start(pattern: str) -> tuple[str]:
+    return (f"(?<![A-Za-z0-9])(?:{pattern})",)
+
+
+_PASSWORD_NAME = r"(?i:password|passwd|pwd)[\"']? ?[=:] ?[\"']?"
+_GAP = r"[ \xA0-]"
+
+# Card numbers in the order in which overlapping readings are believed: the usual layouts of the
+# large networks, other numbers of 16 digits, and longer and shorter ones in groups.
+_CARD_LAYOUTS = (
+    rf"[2-6]\d{{12,18}}|[3-6]\d{{3}}(?:{_GAP}?\d{{4}}){{3}}|3\d{{3}}{_GAP}\d{{6}}{_GAP}\d{{4,5}}",
+    rf"[0-27-9]\d{{3}}(?:{_GAP}?\d{{4}}){{3}}",
+    rf"[2-6]\d{{3}}(?:{_GAP}\d{{4}}){{3}}{_GAP}\d{{1,3}}",
+    rf"[2-6]\d{{3}}(?:(?:{_GAP}\d{{4}}){{2}}{_GAP}\d{{1,3}}|(?:{_GAP}\d{{3}}){{3}})",
+)
+_IBAN_LAYOUTS = "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?:{_GAP}?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+)
+
+# How each kind of value is written. Where two overlap, the earlier kind is believed.
 FORMATS = {
     "email": Format(
-        r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,63}", _email
+        _at_word_start(
+            r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,63}"
+        ),
+        _email,
     ),
     "password": Format(
-        r"(?i:password|passwd|pwd) ?= ?[\"']?[^\s\"'=&;,]{5,127}[\p{L}\p{N}]", _password
-    ),
-    "access_key": Format(r"(?:A[KS]IA[A-Z0-9]{16}|ghp_[A-Za-z0-9]{36})", _access_key),
-    "hex_secret": Format(r"(?=[a-fA-F]{0,127}[0-9])[0-9a-fA-F]{32,128}(?![0-9])", _hex_secret),
-    "iban": Format(
-        r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)(?![A-Z0-9])",
-        _iban,
+        _at_word_start(_PASSWORD_NAME + r"[^\s\"'=&;,]{5,127}[\p{L}\p{N}]"), _password
     ),
-    "card": Format(
-        r"(?:[2-6][0-9]{12,18}|[0-9]{4}(?:[ -]?[0-9]{4}){3}|3[0-9]{3}[ -][0-9]{6}[ -][0-9]{4,5})"
-        r"(?![0-9])",
-        _card,
+    "access_key": Format(_at_word_start(r"A[KS]IA[A-Z0-9]{16}|ghp_[A-Za-z0-9]{36}"), _access_key),
+    "hex_secret": Format(
+        _at_word_start(r"(?=[a-fA-F]{0,127}\d)[0-9a-fA-F]{32,128}(?!\d)"), _hex_secret
     ),
-    "ssn": Format(r"[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])", _ssn),
+    "iban": Format((rf"(?=[A-Z]{{2}}\d)(?:{_IBAN_LAYOUTS})",), _iban),
+    "card": Format(tuple(rf"(?<!\d)(?:{layout})(?!\d)" for layout in _CARD_LAYOUTS), _card),
+    "ssn": Format(_at_word_start(r"\d{3}-\d\d-\d{4}(?!\d)"), _ssn),
     "date": Format(
-        r"(?:[0-9]{4}[-/][0-9]{2}[-/][0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4})(?![0-9])", _date
+        _at_word_start(
+            rf"(?=\d|[A-Za-z]{{3,9}}+ \d)(?:{'|'.join(map(_date_pattern, _DATE_LAYOUTS))})(?!\d)"
+        ),
+        _date,
     ),
-    "ipv4": Format(r"(?<![0-9]\.)[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])", _ipv4),
+    "ipv4": Format(_at_word_start(r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"), _ipv4),
     "phone": Format(
-        r"(?:(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
-        r"|\+[1-9](?:\)?[ .-]?\(?[0-9]){7,14})(?![0-9])",
+        _at_word_start(
+            r"(?:(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+            r"|\+[1-9](?:\)?[ .-]?\(?\d){7,14})(?!\d)"
+        ),
         _phone,
     ),
 }

@@ -1,5 +1,6 @@
 """The corpus operators with their production parameters, applied to whole tables."""
 
+import os
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 SCORING_TOKENIZER = "byte_bpe_multi_50k.tiktoken"
 
 PSEUDONYM_KEY_SETTING = "spark.tallypoint.pseudonyms.secret"
-_PUBLIC_TRIAL_KEY = "for trying things out"
+PSEUDONYM_KEY_VARIABLE = "TALLYPOINT_PSEUDONYM_SECRET"
 
 # Host, path and verdict of each URL rule.
 URL_RULES = (
@@ -100,10 +101,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text with its personal data replaced.
 
-    The key is the session's ``PSEUDONYM_KEY_SETTING``. The default is public and protects nothing.
+    The key is the session's ``PSEUDONYM_KEY_SETTING``, or else the environment's
+    ``PSEUDONYM_KEY_VARIABLE``. Without either, the query is refused.
     """
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return pseudonymize(docs, spark.conf.get(PSEUDONYM_KEY_SETTING, _PUBLIC_TRIAL_KEY))
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, None) or os.environ.get(PSEUDONYM_KEY_VARIABLE)
+    if not key:
+        raise ValueError(f"set {PSEUDONYM_KEY_SETTING} or {PSEUDONYM_KEY_VARIABLE} to a secret key")
+    return pseudonymize(read_table(spark, data_dir, "documents").select("doc_id", "text"), key)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
