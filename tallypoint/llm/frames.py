@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallypoint import limits
 from tallypoint.operators.frames import frame_of_rows
-from tallypoint.storage.paths import SharedPath
+from tallypoint.storage.paths import OwnedFolder, SharedPath
 from tallypoint.storage.scratch import scratch_folder
 
 # Text that a task works on at once. Its arrays take some twenty times as much memory.
@@ -39,6 +39,21 @@ class Workspace(ExitStack):
         return stored(frame, folder, **options)
 
 
+class Relay:
+    """A chain of tables, each computed from the one before, of which only the latest is kept."""
+
+    def __init__(self) -> None:
+        self._latest: OwnedFolder | None = None
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        folder = scratch_folder(frame.sparkSession, "result")
+        table = stored(frame, folder)
+        if self._latest is not None:
+            self._latest.delete()
+        self._latest = folder
+        return table
+
+
 def broadcast_if_small(table: DataFrame, values_per_row: Column | None = None) -> DataFrame:
     """Mark a stored table of numbers for broadcast if it is within ``limits.BROADCAST_VALUES``."""
     per_row = F.lit(len(table.columns)) if values_per_row is None else values_per_row

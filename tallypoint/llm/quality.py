@@ -12,12 +12,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallypoint import limits
 from tallypoint.arguments import require_integer
 from tallypoint.llm.frames import (
+    Relay,
     Workspace,
     broadcast_if_small,
     combined_counts,
@@ -27,7 +28,7 @@ from tallypoint.llm.frames import (
     text_slices,
     with_fields,
 )
-from tallypoint.llm.words import Runs, Words, offsets_of, shingles
+from tallypoint.llm.words import Runs, Words, hashes_of, offsets_of, shingles
 
 CHARACTER_CLASSES = ("letter", "capital", "digit", "space", "pause", "mark", "symbol", "other")
 _LETTER, _CAPITAL, _DIGIT, _SPACE, _PAUSE, _MARK, _SYMBOL, _OTHER = range(len(CHARACTER_CLASSES))
@@ -46,6 +47,9 @@ class QualityRules:
 
     A short text's histogram is noisy, so a distance is not judged below its minimum length, and
     above it the limit is widened by ``noise_margin`` times the distance expected from chance.
+
+    A text passes as another language than its own only if it uses that language's common words at
+    ``min_common_word_use`` of their usual rate or more.
     """
 
     min_words: int = 10
@@ -56,23 +60,28 @@ class QualityRules:
     min_chars_to_judge: int = 50
     min_words_to_judge: int = 30
     noise_margin: float = 1.5
+    min_common_word_use: float = 0.4
 
 
 @dataclass(frozen=True)
 class LanguageReference:
-    """A language's shares of the character classes, and of its common words and all others."""
+    """A language's shares of the character classes, and of its common words and all others.
+
+    Only one that ``is_established`` has a say on texts with another ``lang``.
+    """
 
     lang: str | None
     char_shares: np.ndarray
     common_words: tuple[str, ...]
     word_shares: np.ndarray
+    is_established: bool = True
 
     @classmethod
-    def from_counts(
-        cls, lang: str | None, n_words: int, chars: list[int], words: list[str], uses: list[int]
-    ) -> LanguageReference:
-        word_shares = np.array([*uses, n_words - sum(uses)]) / n_words
-        return cls(lang, np.array(chars) / sum(chars), tuple(words), word_shares)
+    def from_counts(cls, counts: Row) -> LanguageReference:
+        char_shares = np.array(counts.chars) / sum(counts.chars)
+        word_shares = np.array([*counts.uses, counts.n_words - sum(counts.uses)]) / counts.n_words
+        words = tuple(counts.words)
+        return cls(counts.lang, char_shares, words, word_shares, counts.is_established)
 
 
 class References(list[LanguageReference]):
@@ -88,6 +97,8 @@ def fit_references(
     common_words: int = 16,
     min_language_words: int = 1000,
     min_prose_share: float = 0.95,
+    min_established_texts: int = 50,
+    min_established_share: float = 0.12,
 ) -> References:
     """Count characters and words of all prose in ``docs`` by ``lang``, in one pass.
 
@@ -95,16 +106,27 @@ def fit_references(
     stops and commas make up ``min_prose_share`` of it.
 
     Every language with ``min_language_words`` words of prose gets a reference, whatever its share
-    of the corpus. Fewer words give no reliable histogram, and are pooled with the documents that
-    have no language. References beyond ``limits.BROADCAST_VALUES`` stay in a table.
+    of the corpus; fewer words give no reliable histogram. The texts without a language get one too.
+    No text counts towards the reference of another label.
+
+    A reference is established if it rests on ``min_established_texts`` distinct texts, of whose
+    words its common ones make up ``min_established_share``. A stray label or one full of gibberish
+    thus sets no standard for other texts. References beyond ``limits.BROADCAST_VALUES`` stay in a
+    table.
     """
     require_integer("common_words", common_words, 1)
     require_integer("min_language_words", min_language_words, 1)
+    require_integer("min_established_texts", min_established_texts, 1)
     values_each = len(CHARACTER_CLASSES) + 2 * (common_words + 1)
     room = max(1, limits.BROADCAST_VALUES.of(docs) // values_each)
     with Workspace() as workspace:
-        counts = workspace.store(_prose_counts(docs, min_prose_share))
-        table = workspace.store(_leading_counts(_pooled(counts, min_language_words), common_words))
+        counts = workspace.store(_prose_counts(docs, min_prose_share, min_established_texts))
+        large = _of_large_languages(counts, min_language_words)
+        common_share = F.expr("aggregate(uses, 0L, (sum, n) -> sum + n) / n_words")
+        is_established = F.col("n_texts") >= min_established_texts
+        is_established &= common_share >= min_established_share
+        leading = _leading_counts(large, common_words, min_established_texts)
+        table = workspace.store(leading.withColumn("is_established", is_established))
         held = next(_pages(table, room), [])
         if len(held) < room:
             return References(held)
@@ -117,15 +139,17 @@ def judge_quality(
     """Add counts, distances and the verdict ``kept`` to every row.
 
     ``base_failed`` marks a text with too few words, or too many in windows that it repeats. Any
-    other text is kept if both its histograms are near those of some reference, so a wrong or
-    missing ``lang`` does no harm. If its ``lang`` has no reference, its words are not judged. The
-    distances reported are those to ``nearest_lang``.
+    other text is kept if both its histograms are near those of its own ``lang`` or of an
+    established reference, so a wrong or missing label does no harm. If its ``lang`` has no
+    reference, its words are not judged. The distances reported are those to ``nearest_lang``; ties
+    go to the first reference.
 
     Nothing is shuffled unless there are ``further`` references. Those take a join on ``lang`` and
     more passes, and give the same results.
 
-    A null text is empty and fails. Repeated rows are judged alike. Without references only the
-    base rules apply and distances are null. Result columns replace those of the same names.
+    A null text is empty and fails, and a long one is counted whole. Repeated rows are judged alike.
+    Where no reference has a say, only the base rules apply and distances are null. Result columns
+    replace those of the same names.
     """
     name = spare_name(docs, "verdict")
     judged = _with_verdict(docs, name, references, rules)
@@ -164,66 +188,73 @@ def _language(docs: DataFrame) -> Column:
     return (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string")
 
 
-def _prose_counts(docs: DataFrame, min_prose_share: float) -> DataFrame:
-    """Per ``lang``, the number ``n`` of each word, of each class of characters and of all words."""
+def _prose_counts(docs: DataFrame, min_prose_share: float, enough_texts: int) -> DataFrame:
+    """Per ``lang``, the number ``n`` of each ``term`` of three kinds.
+
+    A ``total`` counts a class of characters or all words, and a ``word`` itself. A ``text`` is a
+    hash, of which only so many are listed as it takes to tell whether there are ``enough_texts``.
+    """
     classes = character_classes()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             langs = part["lang"].dictionary_encode(null_encoding="encode")
-            chars = _class_counts(part["text"].fill_null(""), classes)
+            texts = part["text"].fill_null("")
+            chars = _class_counts(texts, classes)
             is_prose = chars[:, _PROSE].sum(axis=1) >= min_prose_share * chars.sum(axis=1)
             for number, lang in enumerate(langs.dictionary):
                 own = is_prose & (langs.indices.to_numpy() == number)
-                words = Words.of(part["text"].filter(own)).normalized()
+                prose = texts.filter(own)
+                words = Words.of(prose).normalized()
                 totals = np.append(chars[own].sum(axis=0), len(words.codes.values))
-                for is_word, terms, n in (
-                    (False, pa.array([*CHARACTER_CLASSES, "words"]), totals),
-                    (True, words.vocabulary, words.counts()),
+                hashes = hashes_of(prose.filter(words.codes.sizes > 0).unique()[:enough_texts])
+                for kind, terms, n in (
+                    ("total", pa.array([*CHARACTER_CLASSES, "words"]), totals),
+                    ("word", words.vocabulary, words.counts()),
+                    ("text", pa.array(hashes).cast(pa.string()), np.ones(len(hashes), np.int64)),
                 ):
-                    columns = [pa.repeat(lang, len(n)), pa.repeat(is_word, len(n)), terms, n]
-                    yield pa.record_batch(columns, ["lang", "is_word", "term", "n"])
+                    columns = [pa.repeat(lang, len(n)), pa.repeat(kind, len(n)), terms, n]
+                    yield pa.record_batch(columns, ["lang", "kind", "term", "n"])
 
     return (
         docs.select(_language(docs).alias("lang"), F.col("text").cast("string"))
         .mapInArrow(
             lambda batches: combined_counts(count(batches)),
-            "lang string, is_word boolean, term string, n bigint",
+            "lang string, kind string, term string, n bigint",
         )
         .where("n > 0")
-        .groupBy("lang", "is_word", "term")
+        .groupBy("lang", "kind", "term")
         .agg(F.sum("n").alias("n"))
     )
 
 
-def _pooled(counts: DataFrame, min_words: int) -> DataFrame:
-    """With the counts of languages under ``min_words`` added to those of no language."""
-    sizes = counts.where("lang IS NOT NULL AND NOT is_word AND term = 'words'")
-    large = broadcast_if_small(sizes.where(F.col("n") >= min_words).select("lang"))
-    pool = counts.join(large, "lang", "left_anti").groupBy("is_word", "term")
-    return counts.join(large, "lang", "left_semi").unionByName(
-        pool.agg(F.sum("n").alias("n")), allowMissingColumns=True
-    )
+def _of_large_languages(counts: DataFrame, min_words: int) -> DataFrame:
+    """The counts of the languages with ``min_words``, and those of no language."""
+    sizes = counts.where("kind = 'total' AND term = 'words'")
+    large = sizes.where(F.isnull("lang") | (F.col("n") >= min_words)).selectExpr("lang AS large")
+    return counts.join(broadcast_if_small(large), F.expr("lang <=> large"), "left_semi")
 
 
-def _leading_counts(counts: DataFrame, common_words: int) -> DataFrame:
-    """Per language with any word, the arguments of ``LanguageReference.from_counts``."""
-    by_frequency = Window.partitionBy("lang", "is_word").orderBy(F.desc("n"), "term")
-    is_word, place, totals = F.col("is_word"), F.col("place"), F.col("totals")
-    total = F.when(~is_word, F.struct("term", "n"))
-    common = F.when(is_word & (place <= common_words), F.struct("place", "term", "n"))
+def _leading_counts(counts: DataFrame, common_words: int, enough_texts: int) -> DataFrame:
+    """Per language with any word: its totals, its common words, and ``n_texts`` up to enough."""
+    by_frequency = Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "term")
+    kind, place, totals = F.col("kind"), F.col("place"), F.col("totals")
+    total = F.when(kind == "total", F.struct("term", "n"))
+    common = F.when((kind == "word") & (place <= common_words), F.struct("place", "term", "n"))
     return (
         counts.withColumn("place", F.row_number().over(by_frequency))
-        .where(place <= max(common_words, len(CHARACTER_CLASSES) + 1))
+        .where(place <= max(common_words, enough_texts, len(CHARACTER_CLASSES) + 1))
         .groupBy("lang")
         .agg(
             F.map_from_entries(F.collect_list(total)).alias("totals"),
             F.sort_array(F.collect_list(common)).alias("common"),
+            F.count_if(kind == "text").alias("n_texts"),
         )
         .select(
             "lang",
+            "n_texts",
             totals["words"].alias("n_words"),
-            F.array(*(F.zeroifnull(totals[kind]) for kind in CHARACTER_CLASSES)).alias("chars"),
+            F.array(*(F.zeroifnull(totals[name]) for name in CHARACTER_CLASSES)).alias("chars"),
             F.col("common.term").alias("words"),
             F.col("common.n").alias("uses"),
         )
@@ -234,7 +265,7 @@ def _leading_counts(counts: DataFrame, common_words: int) -> DataFrame:
 def _pages(table: DataFrame, size: int) -> Iterator[list[LanguageReference]]:
     """All references of a table in the order of ``lang``, ``size`` at a time."""
     while rows := table.orderBy("lang").limit(size).collect():
-        yield [LanguageReference.from_counts(**row.asDict()) for row in rows]
+        yield list(map(LanguageReference.from_counts, rows))
         table = _after(table, rows[-1].lang)
 
 
@@ -249,33 +280,40 @@ def _with_verdict(
     lang, known = _language(docs), {reference.lang for reference in references}
     further = references.further if isinstance(references, References) else None
     if further is None:
-        return docs.withColumn(name, _verdict(list(references), lang, known, rules))
+        return docs.withColumn(name, _verdict(list(references), lang, known, F.lit(False), rules))
     key, other = spare_name(docs, "language"), spare_name(docs, "other")
-    judged = docs.join(further.select(F.col("lang").alias(key)), lang == F.col(key), "left")
-    lang = F.when(F.col(key).isNull(), lang)
-    judged = judged.withColumn(name, _verdict(list(references), lang, known, rules))
+    labels = broadcast_if_small(further.select(F.col("lang").alias(key)))
+    judged, is_further = docs.join(labels, lang == F.col(key), "left"), F.col(key).isNotNull()
+    judged = judged.withColumn(name, _verdict(list(references), lang, known, is_further, rules))
     is_nearer = F.col(other)["remoteness"] < F.col(name)["remoteness"]
     nearest = F.when(is_nearer, F.col(other)).otherwise(F.col(name))
-    with Workspace() as workspace:
-        for page in _pages(further, len(references)):
-            both = workspace.store(judged).withColumn(other, _verdict(page, lang, known, rules))
-            judged = both.withColumn(name, nearest).drop(other)
-        return stored(judged.drop(key))
+    relay = Relay()
+    for page in _pages(further, len(references)):
+        both = relay.store(judged).withColumn(other, _verdict(page, lang, known, is_further, rules))
+        judged = both.withColumn(name, nearest).drop(other)
+    return relay.store(judged.drop(key))
 
 
 def _verdict(
-    references: list[LanguageReference], lang: Column, known: set[str | None], rules: QualityRules
+    references: list[LanguageReference],
+    lang: Column,
+    known: set[str | None],
+    is_further: Column,
+    rules: QualityRules,
 ) -> Column:
-    """Words are judged only where ``lang`` is null or ``known``."""
+    """Words are judged only where ``lang`` is null or ``known``, or ``is_further`` holds."""
     classes, known = character_classes(), known | {None}
 
     def judge(part: pa.RecordBatch) -> pa.Array:
         texts = part["text"].fill_null("")
-        exempt = np.array([name not in known for name in part["lang"].to_pylist()], bool)
+        langs = part["lang"].to_numpy(zero_copy_only=False)
+        exempt = np.array([name not in known for name in langs], bool)
+        exempt &= ~part["is_further"].to_numpy(zero_copy_only=False)
         words, chars = Words.of(texts), _class_counts(texts, classes)
         n_words, repeated = words.codes.sizes, _repeated_words(words, rules.repeat_window)
         failed = (n_words < rules.min_words) | (100 * repeated > rules.max_repeat_percent * n_words)
-        is_near, nearest = _nearest_reference(chars, words.normalized(), exempt, references, rules)
+        plain = words.normalized()
+        is_near, nearest = _nearest_reference(chars, plain, langs, exempt, references, rules)
         return records(
             n_words=n_words,
             word_chars=pc.utf8_length(texts).to_numpy() - chars[:, _SPACE],
@@ -287,35 +325,43 @@ def _verdict(
             **nearest,
         )
 
-    def apply(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        named = (pa.record_batch({"text": texts, "lang": langs}) for texts, langs in batches)
+    def apply(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        named = (pa.record_batch(list(batch), ["text", "lang", "is_further"]) for batch in batches)
         yield from map(judge, text_slices(named))
 
-    return F.arrow_udf(apply, _RESULT)(F.col("text").cast("string"), lang)
+    return F.arrow_udf(apply, _RESULT)(F.col("text").cast("string"), lang, is_further)
 
 
 def _nearest_reference(
     chars: np.ndarray,
     words: Words,
+    langs: np.ndarray,
     exempt: np.ndarray,
     references: list[LanguageReference],
     rules: QualityRules,
 ) -> tuple[np.ndarray, dict[str, pa.Array]]:
     """Whether each text is within the limits of a reference, and its distances to the best.
 
-    The word distance of an ``exempt`` text has no limit.
+    Only its own and the established ones count. The words of an ``exempt`` text have no limit.
     """
     size = len(chars)
     best = np.full(size, np.inf)
     is_near, nearest, distances = np.zeros(size, bool), np.full(size, None), np.zeros((2, size))
     for reference, counts in zip(references, _word_histograms(words, references)):
+        is_own = langs == reference.lang
+        has_say = is_own | reference.is_established
+        if not has_say.any():
+            continue
         by_chars = jensen_shannon_distance(chars, reference.char_shares)
         by_words = jensen_shannon_distance(counts, reference.word_shares)
         char_limit = _limit(chars, rules.max_char_distance, rules.min_chars_to_judge, rules)
         word_limit = _limit(counts, rules.max_word_distance, rules.min_words_to_judge, rules)
-        within = (by_chars <= char_limit) & (exempt | (by_words <= word_limit))
+        usual_uses = counts.sum(axis=1) * (1 - reference.word_shares[-1])
+        speaks_it = counts[:, :-1].sum(axis=1) >= rules.min_common_word_use * usual_uses
+        words_fit = (by_words <= word_limit) & (is_own | speaks_it | np.isinf(word_limit))
+        within = has_say & (by_chars <= char_limit) & (exempt | words_fit)
         remoteness = by_chars + by_words + 2 * ~within
-        better = remoteness < best
+        better = has_say & (remoteness < best)
         best[better], nearest[better] = remoteness[better], reference.lang
         distances[:, better] = by_chars[better], by_words[better]
         is_near |= within

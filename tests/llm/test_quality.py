@@ -1,6 +1,8 @@
+import math
 import random
+import re
 from collections import Counter
-from string import ascii_lowercase
+from string import ascii_lowercase, punctuation
 
 import numpy as np
 import pytest
@@ -51,6 +53,41 @@ def foreign_prose(words, seed, shift):
     return prose(words, seed).translate(str.maketrans(ascii_lowercase, shifted))
 
 
+def gibberish(words, seed):
+    """Deliberate nonsense, with the characters of prose but no word in common use."""
+    draw = random.Random(seed)
+    return re.sub(r"\w+", lambda _: "".join(draw.choices(ascii_lowercase, k=5)), prose(words, seed))
+
+
+def histograms(text, common):
+    """Of a text in ASCII: its classes of characters, and its uses of the ``common`` words."""
+    classes = ["[a-z]", "[A-Z]", "[0-9]+", r"\s", "[.,]", "[!?:;]", "[#*$%&|<>]", "[+=]"]
+    words = Counter(filter(None, (word.lower().strip(punctuation) for word in words_of(text))))
+    common = common or sorted(words, key=lambda word: (-words[word], word))[:16]
+    uses = [words[word] for word in common]
+    return [len(re.findall(own, text)) for own in classes], [*uses, words.total() - sum(uses)], common
+
+
+def distance(counts, others):
+    pairs = [(a / sum(counts), b / sum(others)) for a, b in zip(counts, others)]
+    return math.sqrt(sum(p * math.log2(2 * p / sum(two)) for two in pairs for p in two if p) / 2)
+
+
+def brute_force_verdict(lang, text, corpora):
+    """``kept``, both distances and the nearest language, all of ``corpora`` being established."""
+    options = []
+    for name, (all_chars, all_uses, common) in corpora.items():
+        chars, uses, _ = histograms(text, common)
+        by_chars, by_words = distance(chars, all_chars), distance(uses, all_uses)
+        noise = [2.25 * (len(own) - 1) / (8 * math.log(2) * sum(own)) for own in (chars, uses)]
+        speaks_it = sum(uses[:-1]) / sum(uses) >= 0.4 * sum(all_uses[:-1]) / sum(all_uses)
+        words_fit = by_words**2 <= 0.25**2 + noise[1] and (name == lang or speaks_it)
+        fits = by_chars**2 <= 0.17**2 + noise[0] and (words_fit or sum(uses) < 30)
+        options.append((not fits, by_chars + by_words, by_chars, by_words, name))
+    is_far, _, *nearest = min(options)
+    return not is_far and not base_counts(text)[-1], *nearest
+
+
 def in_languages(spark, rows):
     numbered = [(no, *row) for no, row in enumerate(rows)]
     return frame_of_rows(spark, numbered, "doc_id bigint, lang string, text string").coalesce(2)
@@ -92,14 +129,49 @@ def test_texts_unlike_the_language_go_unless_too_short_to_tell(spark, references
     assert keep_quality(docs, references).collect() == docs.where("doc_id IN (0, 4, 6)").collect()
 
 
-def test_references_count_all_prose_and_pool_rare_languages(spark):
+def test_references_count_all_prose_of_their_own_label(spark):
     rows = [("en", "The cat, the dog."), ("en", "the ## ## ##"), ("xx", "zo zo"), (None, "zo ka")]
     docs = spark.createDataFrame(rows + [("en", None)], "lang string, text string")
-    pooled, english = fit_references(docs, common_words=2, min_language_words=3)
+    unnamed, english = fit_references(docs, common_words=2, min_language_words=3)
     assert (english.lang, english.common_words) == ("en", ("the", "cat"))
     assert english.word_shares.tolist() == [0.5, 0.25, 0.25]
     assert (17 * english.char_shares).round().tolist() == [11, 1, 0, 3, 2, 0, 0, 0]
-    assert (pooled.lang, pooled.word_shares.tolist()) == (None, [0.75, 0.25, 0])
+    assert (unnamed.lang, unnamed.word_shares.tolist()) == (None, [0.5, 0.5, 0])
+
+
+def test_distances_and_verdicts_match_brute_force(spark):
+    shifts, draw = {"en": 0, "xx": 7}, random.Random(3)
+    clean = [(lang, foreign_prose(80, no, shifts[lang])) for lang in shifts for no in range(50)]
+    corpora = {
+        lang: histograms("".join(f"{text} " for own, text in clean if own == lang), None)
+        for lang in shifts
+    }
+    rows = []
+    for no in range(120):
+        # Made-up prose, deliberately corrupted to a random degree.
+        words = foreign_prose(draw.choice([20, 40, 150, 600]), no, draw.choice([0, 7])).split()
+        noise, rate = draw.choice([["###", "1984!", "A+B"], gibberish(999, no).split()]), draw.random()
+        text = " ".join(draw.choice(noise) if draw.random() < rate else word for word in words)
+        rows.append((draw.choice(["en", "xx", None]), text))
+    references = fit_references(in_languages(spark, [(lang, f"{text} ") for lang, text in clean]))
+    expected = [(no, *brute_force_verdict(*row, corpora)) for no, row in enumerate(rows)]
+    assert 30 < sum(kept for _, kept, *_ in expected) < 90
+    columns = ["doc_id", "kept", "char_distance", "word_distance", "nearest_lang"]
+    assert_rows(judge_quality(in_languages(spark, rows), references).select(columns), expected)
+
+
+def test_junk_labels_change_no_other_row(spark):
+    rows = [("en" if no % 9 else None, prose(150, no)) for no in range(90)]
+    rows += [("en" if no % 9 else None, gibberish(200, no)) for no in range(10)]
+    junk = [("one", gibberish(1000, "one")), ("tiny", gibberish(900, "tiny"))]
+    junk += [("many", gibberish(100, -no)) for no in range(200)]
+    junk += [("copies", " ".join(rows[91][1].split()[:40]))] * 200
+    before, after = (
+        judge_quality(docs, fit_references(docs)).where("doc_id < 100")
+        for docs in (in_languages(spark, rows), in_languages(spark, rows + junk))
+    )
+    assert_rows(before.select("doc_id", "kept"), [(no, no < 90) for no in range(100)])
+    assert_rows(after, before.collect())
 
 
 def test_a_language_of_one_document_in_2000_is_judged_by_its_own_words(spark, tmp_path):
@@ -128,9 +200,9 @@ def test_a_language_with_too_little_prose_is_judged_by_its_characters_only(spark
 
 
 def test_references_beyond_the_broadcast_bound_give_the_same_verdicts(spark):
-    rows = [(f"l{no}", foreign_prose(400, seed, no)) for no in range(5) for seed in range(4)]
+    rows = [(f"l{no}", foreign_prose(400, seed, no)) for no in range(5) for seed in range(50)]
     # Deliberately corrupted: made-up prose without its function words.
-    junk = [(lang, " ".join(w for w in text.split() if len(w) > 5)) for lang, text in rows[::4]]
+    junk = [(lang, " ".join(w for w in text.split() if len(w) > 5)) for lang, text in rows[::50]]
     rows += [(None, prose(400, "unnamed")), ("tiny", foreign_prose(60, "tiny", 9))]
     rows += [("l1", foreign_prose(100, "wrongly named", 4))]
     docs = with_clashing_columns(in_languages(spark, rows + junk))
