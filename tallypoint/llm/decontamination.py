@@ -5,26 +5,36 @@ in LSH Ensemble (Zhu et al., 2016), items are partitioned by size, here by power
 partition meets the document in windows of its own upper size. If a document holds a share ``t`` of
 an item's shingles, adjacent or not, each hash function then makes the item collide with one of the
 windows with a chance above ``t / 3``, however long the document is.
+
+An item with fewer words than a shingle is one shorter shingle. Such items form partitions of their
+own, which meet the document's shingles of that length.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallypoint import limits
 from tallypoint.arguments import require_fraction, require_integer
-from tallypoint.llm.frames import over_texts, shared_with_tasks, spare_name, stored
-from tallypoint.llm.words import Runs, Words, offsets_of, permutations, ranges, shingles
+from tallypoint.llm.frames import Relay, over_texts, shared_with_tasks, spare_name
+from tallypoint.llm.words import Runs, Words, permutations, ranges, shingles
 
 _LEAK = pa.struct({"item_id": pa.int64(), "containment": pa.float64()})
 _FILTER_SIZE = 2**20
 
+# The scripts that are written without spaces, and their punctuation.
+_UNSPACED_SCRIPTS = "Han Hiragana Katakana Thai Lao Khmer Myanmar Tibetan".split()
+_UNSPACED = "".join(rf"\p{{{script}}}" for script in _UNSPACED_SCRIPTS)
+_WIDE_PUNCTUATION = "\u3000、。〈〉《》「」『』【】〔〕！（），．：；？"
+
 
 @dataclass(frozen=True)
 class ContainmentSearch:
@@ -55,10 +65,12 @@ def flag_contamination(
 ) -> DataFrame:
     """Add ``contaminated`` and ``leaks``, the sorted ``item_id, containment`` of the items found.
 
-    Words are compared in lower case and without surrounding punctuation. A text or an item with
-    fewer words than one shingle, or a null one, matches nothing: so few words prove no leak.
-    Repeated items are reported once, and repeated documents alike. The result columns replace
-    those of the same names.
+    Words are compared in lower case and without surrounding punctuation. In scripts without spaces,
+    such as Chinese or Thai, each character is a word. An item shorter than a shingle is found
+    where all its words stand in a row, so leave out of ``benchmark`` what is too short to prove a
+    leak. A null text or item, or one without words, matches nothing, and a long one is searched
+    whole. Repeated items are reported once, and repeated documents alike. The result columns
+    replace those of the same names.
 
     Documents are not shuffled. The items travel in pages within ``limits.BROADCAST_VALUES``, and a
     benchmark of several pages takes one pass over the documents for each.
@@ -76,20 +88,40 @@ def drop_contaminated(
 
 
 class ItemIndex:
-    """The shingle sets of some items, and their MinHash samples by size partition."""
+    """Some items, indexed by the number of words in their shingles."""
 
     def __init__(self, items: pa.Table, search: ContainmentSearch):
-        self._search = search
-        self._ids = items["item_id"].to_pylist()
-        self._sets = _shingles(items["text"].combine_chunks(), search.shingle_words).distinct()
+        words = _hashed_words(items["text"].combine_chunks())
+        widths = np.minimum(words.sizes, search.shingle_words)
+        self._by_width = {}
+        for width in np.unique(widths[widths > 0]).tolist():
+            own = np.flatnonzero(widths == width)
+            sets = shingles(words.take(own), width).distinct()
+            self._by_width[width] = _Ensemble(items["item_id"].take(own).to_pylist(), sets, search)
+
+    def leaks(self, texts: pa.Array) -> pa.Array:
+        """Per text, the ``item_id, containment`` of the items that it holds."""
+        words, found = _hashed_words(texts), [[] for _ in range(len(texts))]
+        for width, ensemble in self._by_width.items():
+            for doc, leak in ensemble.leaks(shingles(words, width)):
+                found[doc].append(leak)
+        return pa.array(found, pa.list_(_LEAK))
+
+
+class _Ensemble:
+    """The shingle sets of some items, and their MinHash samples by size partition."""
+
+    def __init__(self, ids: list[int | None], sets: Runs, search: ContainmentSearch):
+        self._ids, self._sets, self._search = ids, sets, search
         self._multipliers = permutations(search.hash_functions, search.seed)
-        sizes = self._sets.sizes
-        upper_sizes = (sizes > 0) * 2 ** np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64)
+        upper_sizes = 2 ** np.ceil(np.log2(sets.sizes)).astype(np.int64)
         self._partitions = {}
-        for window in np.unique(upper_sizes[sizes > 0]).tolist():
+        for window in np.unique(upper_sizes).tolist():
             members = np.flatnonzero(upper_sizes == window)
             grid, _ = _windows(self._sets.take(members), window)
-            samples = np.stack([(grid * factor).min(axis=0) for factor in self._multipliers])
+            # A single shingle is its own minimum, so one sample of it misses nothing.
+            factors = self._multipliers[: 1 if window == 1 else None]
+            samples = np.stack([(grid * factor).min(axis=0) for factor in factors])
             order = samples.argsort(axis=1)
             # Most windows are ruled out by one look at this table, before any search.
             occurs = np.zeros(_FILTER_SIZE, bool)
@@ -97,19 +129,16 @@ class ItemIndex:
             ordered = np.take_along_axis(samples, order, axis=1)
             self._partitions[window] = ordered, members[order].astype(np.int32), occurs
 
-    def leaks(self, texts: pa.Array) -> pa.Array:
-        """Per text, the candidates that exact containment in the whole text confirms."""
-        docs = _shingles(texts, self._search.shingle_words)
-        found = [[] for _ in range(len(texts))]
+    def leaks(self, docs: Runs) -> Iterator[tuple[int, tuple[int | None, float]]]:
+        """The candidates that exact containment in the whole text confirms, after their text."""
         current, whole = None, None
-        for doc, item in zip(*np.divmod(self._candidates(docs), max(len(self._ids), 1))):
+        for doc, item in zip(*np.divmod(self._candidates(docs), len(self._ids))):
             if doc != current:
                 current, whole = doc, np.sort(docs.run(doc))
             wanted = self._sets.run(item)
             held = (whole.take(np.searchsorted(whole, wanted), mode="clip") == wanted).sum()
             if 100 * held >= self._search.min_percent * len(wanted):
-                found[doc].append((self._ids[item], held / len(wanted)))
-        return pa.array(found, pa.list_(_LEAK))
+                yield doc, (self._ids[item], held / len(wanted))
 
     def _candidates(self, docs: Runs) -> np.ndarray:
         """``document * items + item`` wherever a window and an item share a sample, sorted."""
@@ -132,13 +161,13 @@ def _with_leaks(
 ) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string"))
     items = items.where(F.col("text").isNotNull()).distinct()
-    values = items.agg(F.sum(F.length("text") / 2 + search.hash_functions)).first()[0] or 1
-    pages = math.ceil(values / limits.BROADCAST_VALUES.of(docs))
+    values = items.agg(F.sum(F.octet_length("text") / 2 + search.hash_functions)).first()[0] or 1
+    pages, relay = math.ceil(values / limits.BROADCAST_VALUES.of(docs)), Relay()
     for page in range(pages):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), pages) == page)
         leaks = _leaks_of(docs, ItemIndex(own.toArrow(), search))
         if page:
-            docs, leaks = stored(docs), F.concat(name, leaks)
+            docs, leaks = relay.store(docs), F.concat(name, leaks)
         docs = docs.withColumn(name, F.explode(F.array(F.sort_array(leaks))))
     return docs
 
@@ -151,11 +180,9 @@ def _leaks_of(docs: DataFrame, index: ItemIndex) -> Column:
     )
 
 
-def _shingles(texts: pa.Array, width: int) -> Runs:
-    words = Words.of(texts).normalized().hashed()
-    found = shingles(words, width)
-    is_whole = words.sizes >= width
-    return Runs(found.values[np.repeat(is_whole, found.sizes)], offsets_of(found.sizes * is_whole))
+def _hashed_words(texts: pa.Array) -> Runs:
+    spaced = pc.replace_substring_regex(texts, f"([{_UNSPACED}])|[{_WIDE_PUNCTUATION}]", r" \1 ")
+    return Words.of(spaced).normalized().hashed()
 
 
 def _windows(runs: Runs, width: int) -> tuple[np.ndarray, np.ndarray]:

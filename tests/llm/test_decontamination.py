@@ -1,4 +1,6 @@
 import string
+import unicodedata
+from functools import cache
 
 import pyarrow as pa
 import pytest
@@ -26,15 +28,30 @@ from tests.support import setting, tables_at
 ITEMS = [(no, prose(words, f"item {no}")) for no, words in enumerate([5, 6, 14, 37, 60, 300])]
 
 
-def shingle_set(text):
-    words = [word for raw in words_of(text) if (word := raw.lower().strip(string.punctuation))]
-    return {tuple(words[start : start + 5]) for start in range(len(words) - 4)}
+def plain_words(text):
+    def spaced(char):
+        if char in "。，？「」":
+            return " "
+        is_unspaced = unicodedata.name(char, "").startswith(("CJK", "HIRAGANA", "KATAKANA", "THAI"))
+        return f" {char} " if is_unspaced else char
+
+    words = words_of("".join(map(spaced, text or "")))
+    return [word for raw in words if (word := raw.lower().strip(string.punctuation))]
+
+
+@cache
+def shingle_set(text, width):
+    words = plain_words(text)
+    return {tuple(words[start : start + width]) for start in range(len(words) - width + 1)}
 
 
 def brute_force_leaks(text, items):
-    held = shingle_set(text)
-    shares = ((no, len(own & held) / len(own)) for no, item in items if (own := shingle_set(item)))
-    return sorted({(no, share) for no, share in shares if share >= 0.5})
+    shares = set()
+    for no, item in items:
+        own = next(filter(None, (shingle_set(item, width) for width in range(5, 0, -1))), None)
+        if own:
+            shares.add((no, len(own & shingle_set(text, len(min(own)))) / len(own)))
+    return sorted((no, share) for no, share in shares if share >= 0.5)
 
 
 def benchmark_of(spark, items):
@@ -56,6 +73,22 @@ def test_leaks_match_brute_force_in_one_page_or_several(spark, limit):
         assert list(map(tuple, row.leaks)) == brute_force_leaks(row.text, items)
 
 
+def test_short_and_unspaced_items_match_brute_force(spark):
+    # Questions made up for the test.
+    chinese = "请问世界上最长的河流是哪一条，它一共流经多少个国家？"
+    items = ["Guernica", "Paris, France", "Name three primes.", "Who painted Guernica first?"]
+    items += [chinese, "东京タワーの高さは何メートルですか", "ประเทศไทยมีกี่จังหวัด", "长江", "?!"]
+    texts = [*items, "Who painted", "first Guernica painted who", "France, Paris", chinese[:9]]
+    texts += [f"{prose(500, no)} {item.upper()} {prose(9, no)}" for no, item in enumerate(items)]
+    texts += [f"今天我们学习「{chinese.replace('河流', '江河')}」然后下课。", "他去过长江三次"]
+    numbered = list(enumerate(items))
+    rows = flag_contamination(documents(spark, texts), benchmark_of(spark, numbered)).collect()
+    assert [row.contaminated for row in rows[:9]] == [True] * 8 + [False]
+    assert [[leak.item_id for leak in row.leaks] for row in rows[-2:]] == [[4], [7]]
+    for row in rows:
+        assert list(map(tuple, row.leaks)) == brute_force_leaks(row.text, numbered)
+
+
 def test_half_an_item_is_found_even_when_scattered():
     items = [prose(24 + no % 40, f"item {no}") for no in range(150)]
     texts = []
