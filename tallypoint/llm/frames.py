@@ -61,20 +61,28 @@ def broadcast_if_small(table: DataFrame, values_per_row: Column | None = None) -
     return F.broadcast(table) if values <= limits.BROADCAST_VALUES.of(table) else table
 
 
-def join_by_frequency(rows: DataFrame, table: DataFrame, key: str, uses: str) -> DataFrame:
-    """An inner join with a stored table of numbers that says how often ``rows`` uses each key.
+def frequent_keys(table: DataFrame, uses: str) -> Column | None:
+    """Which rows of a stored table of numbers to broadcast, by their ``uses``; ``None`` for all.
 
-    Only so many keys can each have more than a given share of all uses, so those are broadcast
-    within ``limits.BROADCAST_VALUES``. The others take a shuffle join in which no key is hot.
+    Only so many keys can each have more than a given share of all uses, so those chosen stay well
+    within ``limits.BROADCAST_VALUES``, and none of the others is hot.
     """
     room = max(1, limits.BROADCAST_VALUES.of(table) // (4 * len(table.columns)))
     keys, total = table.agg(F.count("*"), F.sum(uses)).first()
-    if keys <= room:
-        return rows.join(F.broadcast(table), key)
-    is_hot = F.col(uses) > total / room
+    return None if keys <= room else F.col(uses) > total / room
+
+
+def join_by_frequency(rows: DataFrame, table: DataFrame, keys: list[str], uses: str) -> DataFrame:
+    """An inner join with a stored table that says how often ``rows`` uses each of its keys.
+
+    The ``frequent_keys`` are broadcast, so their rows stay where they are. The rest are shuffled.
+    """
+    is_hot = frequent_keys(table, uses)
+    if is_hot is None:
+        return rows.join(F.broadcast(table), keys)
     hot = table.where(is_hot)
-    others = rows.join(F.broadcast(hot.select(key)), key, "left_anti")
-    return rows.join(F.broadcast(hot), key).unionByName(others.join(table.where(~is_hot), key))
+    others = rows.join(F.broadcast(hot.select(keys)), keys, "left_anti")
+    return rows.join(F.broadcast(hot), keys).unionByName(others.join(table.where(~is_hot), keys))
 
 
 def numbered(frame: DataFrame, order: list[Column], name: str, workspace: Workspace) -> DataFrame:

@@ -107,7 +107,7 @@ class Segments(NamedTuple):
 
         lines = workspace.store(with_sums(self.lines, "line", "uses", "n_words"))
         places = self.outlines.select("row", "doc_id", F.explode("lines").alias("line"))
-        within = join_by_frequency(places, lines, "line", "uses").drop("line", "uses")
+        within = join_by_frequency(places, lines, ["line"], "uses").drop("line", "uses")
         across = with_sums(self.outlines, "row", "doc_id", "0L AS n_words")
         sums = (F.sum(name).alias(name) for name in ("n_words", "n_features", "weight"))
         return within.unionByName(across).groupBy("row", "doc_id").agg(*sums)

@@ -1,7 +1,7 @@
 """Classes of near-duplicate documents: MinHash bands propose, odd sketches sift, full sets decide.
 
 Documents with equal shingle sets count as one from the start, so a group of exact copies costs no
-comparisons. Only documents whose sketches find a partner have their text read a second time.
+comparisons. A text is read again only if its sketch finds a partner or its bucket is overfull.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallypoint.arguments import require_integer
 from tallypoint.llm.components import connect_within_groups
+from tallypoint.llm.crowds import candidate_groups
 from tallypoint.llm.frames import (
     Workspace,
     broadcast_if_small,
@@ -48,8 +49,8 @@ def near_duplicate_classes(
     more. A shorter text is one shingle; a null or empty one has none and is linked with nothing.
     ``component_id`` is the smallest id that links lead to, and that document is ``kept``.
 
-    Repeated rows get equal results. A row without an id is linked like any other, and is kept only
-    if its class has no id at all. Other columns are ignored.
+    A long text is compared whole, and repeated rows get equal results. A row without an id is
+    linked like any other, and is kept only if its class has no id at all. Other columns are ignored.
     """
     classes = _classify(docs, shingle_words, min_percent, block_rows)
     return classes.select("doc.doc_id", "n_shingles", "component_id", "kept")
@@ -140,17 +141,25 @@ def _classify(docs: DataFrame, shingle_words: int, min_percent: int, block_rows:
                 *(F.first(name).alias(name) for name in ("doc", "bands", "sketch")),
             )
         )
-        bucketed = workspace.store(_bucket_members(sets, workspace))
+
+        def with_text(nodes: DataFrame) -> DataFrame:
+            wanted = sets.select("node", "doc").join(broadcast_if_small(nodes), "node")
+            found = texts.join(broadcast_if_small(workspace.store(wanted), F.lit(4)), "doc")
+            return found.dropDuplicates(["node"])
+
+        def with_shingles(nodes: DataFrame) -> DataFrame:
+            listed = over_texts(partial(_shingle_lists, width=shingle_words), "array<bigint>")
+            return with_text(nodes).select(*nodes.columns, listed.alias("shingles"))
+
+        entries = sets.select("node", F.explode("bands").alias("bucket"))
+        groups = candidate_groups(entries, with_shingles, min_percent, block_rows, workspace)
+        bucketed = workspace.store(groups.join(sets.selectExpr("node", "sketch payload"), "node"))
         promising = partial(_similar_sketches, sketcher=sketcher, least=sketcher.lowest_estimate)
         candidates = connect_within_groups(bucketed, promising, block_rows, workspace)
 
-        wanted = sets.select("node", "doc").join(broadcast_if_small(candidates), "node")
         full_set = over_texts(lambda part: shingle_sets(part, shingle_words).to_binary(), "binary")
-        grouped = workspace.store(
-            texts.join(broadcast_if_small(workspace.store(wanted), F.lit(4)), "doc")
-            .dropDuplicates(["node"])
-            .select(F.col("component").alias("group"), "node", full_set.alias("payload"))
-        )
+        grouped = with_text(candidates).select("component", "node", full_set)
+        grouped = workspace.store(grouped.toDF("group", "node", "payload"))
         similar = partial(similar_sets, min_percent=min_percent)
         in_reach = partial(meetings_in_reach, min_percent=min_percent, workspace=workspace)
         linked = connect_within_groups(grouped, similar, block_rows, workspace, in_reach)
@@ -189,15 +198,9 @@ def _profiles(texts: DataFrame, shingle_words: int, sketcher: OddSketcher) -> Da
     return profiled.select(F.monotonically_increasing_id().alias("row"), "doc", "profile.*")
 
 
-def _bucket_members(sets: DataFrame, workspace: Workspace) -> DataFrame:
-    """The sketches in every shared bucket. Buckets with the same members form a single group."""
-    entries = sets.select("node", F.explode("bands").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("group")
-    )
-    shared = workspace.store(buckets.where("size > 1").drop("size"))
-    members = entries.join(broadcast_if_small(shared), "bucket").select("group", "node").distinct()
-    return members.join(sets.select("node", F.col("sketch").alias("payload")), "node")
+def _shingle_lists(texts: pa.Array, width: int) -> pa.Array:
+    sets = shingle_sets(texts, width)
+    return pa.ListArray.from_arrays(sets.offsets, sets.values.view(np.int64))
 
 
 def _similar_sketches(payloads: list[bytes], sketcher: OddSketcher, least: float) -> np.ndarray:

@@ -53,12 +53,21 @@ class OddSketcher:
 
     @property
     def lowest_estimate(self) -> float:
-        """The estimate that a pair at the threshold falls below with at most ``miss_chance``."""
-        chances = np.ones(1)
+        """The estimate that a pair at the threshold falls below with at most ``miss_chance``.
+
+        It follows from the exact distribution of the XOR count: each sample differs with a chance
+        of ``1 - threshold``, and then flips two bits at random.
+        """
+        is_set = np.arange(self.bits + 1) / self.bits
+
+        def flipped(chances: np.ndarray) -> np.ndarray:
+            return np.roll(chances * (1 - is_set), 1) + np.roll(chances * is_set, -1)
+
+        chances = (is_set == 0).astype(float)
         for _ in range(self.samples):
-            chances = np.convolve(chances, [self.threshold, 1 - self.threshold])
-        differing = np.searchsorted(np.cumsum(chances), 1 - self.miss_chance)
-        return float(self._similarity_at(2 * differing))
+            chances = self.threshold * chances + (1 - self.threshold) * flipped(flipped(chances))
+        most_ones = np.searchsorted(np.cumsum(chances), 1 - self.miss_chance)
+        return float(self._similarity_at(most_ones + 0.5))
 
     def minhashes(self, sets: Runs) -> np.ndarray:
         """One row of samples per set of hashed shingles."""

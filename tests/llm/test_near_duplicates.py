@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from tallypoint import limits
+from tallypoint.llm import near_duplicates as operator
 from tallypoint.llm.components import connected_components, smallest_reachable
 from tallypoint.llm.frames import Workspace
 from tallypoint.llm.near_duplicates import (
@@ -78,6 +79,21 @@ def test_pairs_right_at_the_threshold_pass_bands_and_sketches(common, own):
     assert min(sketcher.similarities(two)[0, 1] for two in sketches) >= sketcher.lowest_estimate
 
 
+def test_the_sketch_cut_has_the_stated_miss_chance_and_stops_distant_pairs():
+    sets = np.random.default_rng(2).integers(2**64, size=(3000, 200), dtype=np.uint64)
+
+    def passing(sketcher, common):
+        first, second = (
+            sketcher.sketches(sketcher.minhashes(Runs(own.ravel(), own.shape[1] * np.arange(3001))))
+            for own in (sets, sets[:, :common])
+        )
+        estimates = [sketcher.similarities(two)[0, 1] for two in np.stack([first, second], axis=1)]
+        return np.mean(np.array(estimates) >= sketcher.lowest_estimate)
+
+    assert passing(OddSketcher(0.85, miss_chance=0.1), 170) == pytest.approx(0.9, abs=0.03)
+    assert passing(OddSketcher(0.85), 120) < 0.005
+
+
 def test_components_survive_contraction(spark):
     draw = random.Random(2)
     links = [(no, no + 1) for no in range(60)] + [(100, no) for no in range(101, 140)]
@@ -108,6 +124,43 @@ def test_a_large_group_around_the_threshold_loses_no_link(spark):
     assert_rows(found, brute_force_classes(rows, 3, 85))
 
 
+@pytest.mark.parametrize("width, percent, limit", [(3, 85, "4000000"), (5, 80, "100")])
+def test_links_amid_shared_boilerplate_match_brute_force(spark, width, percent, limit):
+    draw, banner = random.Random(width), prose(125, "boilerplate")
+    texts = [f"{banner} {prose(draw.choice([5, 10, 15, 25, 75]), no)}" for no in range(200)]
+    texts += [reworded(text, draw.randint(1, 6), text) for text in texts[:150]]
+    texts += [" ".join(text.split()[: -draw.randint(1, 40)]) for text in texts[100:200]]
+    for family in range(2):
+        base = f"{banner} {prose(75, f'family {family}')}"
+        texts += [reworded(base, 1 + seed % 4, f"{family} {seed}") for seed in range(40)]
+    with setting(spark, limits.BROADCAST_VALUES.setting, limit):
+        found = near_duplicate_classes(documents(spark, texts), width, percent, block_rows=12)
+    assert_rows(found, brute_force_classes(list(enumerate(texts)), width, percent))
+
+
+def test_comparisons_grow_in_proportion_to_the_texts_that_share_boilerplate(spark, monkeypatch):
+    connect, banner, pairs = operator.connect_within_groups, prose(125, "boilerplate"), []
+
+    def counting(members, compare, *others):
+        counter = pairs[-1]
+
+        def counted(payloads):
+            counter.add(len(payloads) * (len(payloads) - 1) // 2)
+            return compare(payloads)
+
+        return connect(members, counted, *others)
+
+    monkeypatch.setattr(operator, "connect_within_groups", counting)
+    for size in (1500, 3000):
+        pairs.append(spark.sparkContext.accumulator(0))
+        texts = [f"{banner} {prose(75, no)}" for no in range(size)]
+        docs = documents(spark, texts + [reworded(text, 2, text) for text in texts])
+        found = near_duplicate_classes(docs, 3, 85, block_rows=32).select("doc_id", "component_id")
+        assert_rows(found, [(no, no % size) for no in range(2 * size)])
+        assert size <= pairs[-1].value < 20 * size
+    assert pairs[1].value < 2.2 * pairs[0].value
+
+
 def test_a_stray_visits_only_the_sizes_that_its_shared_shingles_allow(spark):
     core = list(range(100))
     sets = [core, core[:90], core[:90] + list(range(200, 210)), core[:70] + list(range(300, 330))]
