@@ -23,6 +23,7 @@ from tallypoint.llm.quality import fit_references, judge_quality
 from tallypoint.llm.subwords import tokenizer_file
 from tallypoint.llm.tables import read_table
 from tallypoint.llm.toxicity import fit_toxicity, score_toxicity
+from tallypoint.llm.transcripts import format_chats
 from tallypoint.llm.url_filter import judge_urls, url_host
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -90,6 +91,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contamination(docs, benchmark).select("doc_id", "contaminated", "leaks")
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw transcript: its turns, their canonical form, and the spans to train on."""
+    return format_chats(read_table(spark, data_dir, "transcripts")).drop("text")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its toxicity, by a model that never saw the labels of a ``held_out`` fifth."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))

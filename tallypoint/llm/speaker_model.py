@@ -1,7 +1,8 @@
 """A hidden Markov model of who wrote each line of a transcript.
 
 A line's hidden state is its role and whether it opens a turn or continues one. What is observed is
-the kind of speaker marker that the line starts with, and a few features of its layout.
+the kind of speaker marker that the line starts with, and a few features of its layout. Names that
+tell no role are tried as the user's and as the assistant's, and the likelier path decides.
 """
 
 from __future__ import annotations
@@ -35,14 +36,17 @@ _MARKER = re.compile(
     rf"|\[{_NAME}\]:?|{_NAME} ?:(?= |$)|{_NAME}>) ?"
 )
 
-# Marker kinds after the three roles: the first and second of the two most used other names, any
-# further name, and no marker at all.
-_FIRST_NAME, _SECOND_NAME, _OTHER_NAME, _UNMARKED = range(len(ROLES), len(ROLES) + 4)
+# Marker kinds after the three roles: the names that are taken for the user's and for the
+# assistant's, any further name, and no marker at all.
+_USERS_NAME, _ASSISTANTS_NAME, _OTHER_NAME, _UNMARKED = range(len(ROLES), len(ROLES) + 4)
 
-# Values per feature: marker kind, marker style (none, usual, unusual), follows a blank line, lies
-# in a code fence, ends in a question mark, and length class.
-FEATURE_VALUES = (_UNMARKED + 1, 3, 2, 2, 2, 3)
+# Values per feature: marker kind; whether the line follows a blank one, which for a marked line
+# is combined with whether the marker's style is unusual; lies in a code fence; ends in a question
+# mark; and length class. A line shows only one of the second and third, so that a missing marker
+# is not held against it twice.
+FEATURE_VALUES = (_UNMARKED + 1, 4, 2, 2, 2, 3)
 _FEATURE_STARTS = offsets_of(FEATURE_VALUES)
+_SHOWN_STARTS = np.delete(_FEATURE_STARTS[:-1], 2)
 
 # How many lines the beliefs of the initial model are worth against counted ones.
 _PRIOR_LINES = 200
@@ -63,21 +67,31 @@ class Transcript(NamedTuple):
         for line in text.split("\n"):
             if stripped := line.strip():
                 length = (len(stripped) > 40) + (len(stripped) > 200)
-                layout = after_blank, in_fence, stripped.endswith("?"), length
-                lines.append((position, _MARKER.match(line), in_fence, layout))
+                layout = in_fence, stripped.endswith("?"), length
+                lines.append((position, _MARKER.match(line), after_blank, layout))
                 in_fence ^= line.count("```") % 2
             position, after_blank = position + len(line) + 1, not stripped
-        markers = [marker for _, marker, fenced, _ in lines if marker and not fenced]
+        markers = [marker for _, marker, _, (fenced, *_) in lines if marker and not fenced]
         usual, kinds = _conventions(markers)
         features = [
-            (kinds.get(_name(marker), _OTHER_NAME), 1 + (_style(marker) != usual), *layout)
+            (kinds.get(_name(marker), _OTHER_NAME), 2 * (_style(marker) != usual) + blank, *layout)
             if marker
-            else (_UNMARKED, 0, *layout)
-            for _, marker, _, layout in lines
+            else (_UNMARKED, FEATURE_VALUES[1] + blank, *layout)
+            for _, marker, blank, layout in lines
         ]
         ends = [start + (marker.end() if marker else 0) for start, marker, *_ in lines]
         return cls(text, features, [start for start, *_ in lines], ends)
 
+    def readings(self) -> list[Transcript]:
+        """Itself, with the first name seen as the user's, and then with the names exchanged."""
+        kinds = {kind for kind, *_ in self.features}
+        has_roles = not kinds.isdisjoint(map(ROLES.index, ("user", "assistant")))
+        if has_roles or _USERS_NAME not in kinds:
+            return [self]
+        other = {_USERS_NAME: _ASSISTANTS_NAME, _ASSISTANTS_NAME: _USERS_NAME}
+        exchanged = [(other.get(kind, kind), *rest) for kind, *rest in self.features]
+        return [self, self._replace(features=exchanged)]
+
     def turns(self, states: np.ndarray) -> list[tuple[str, str]]:
         """The role and the text, without marker and outer white space, of each turn."""
         openers = np.flatnonzero(states < len(ROLES)).tolist()
@@ -99,9 +113,9 @@ class SpeakerModel(NamedTuple):
         """Turns mostly alternate and mostly begin with a marker in the transcript's usual style."""
         next_roles = np.array([[0.01, 0.94, 0.05], [0.01, 0.05, 0.94], [0.01, 0.94, 0.05]])
         onward = np.hstack([0.4 * next_roles, 0.6 * np.eye(len(ROLES))])
-        opening = [0.08, 0.915, 0.005, 0.4, 0.6, 1 - 1e-6, 1e-6]
-        continuing = [0.002, 0.002, 0.002, 0.002, 0.002, 0.02, 0.97]
-        continuing += [0.97, 0.015, 0.015, 0.85, 0.15, 0.95, 0.05]
+        opening = [0.398, 0.597, 0.002, 0.003, 0.1, 0.9, 1 - 1e-6, 1e-6]
+        continuing = [6e-5, 6e-5, 6e-5, 6e-5, 6e-5, 0.0197, 0.98]
+        continuing += [0.425, 0.075, 0.425, 0.075, 0.85, 0.15, 0.95, 0.05]
         asking, telling = [0.75, 0.25, 0.4, 0.4, 0.2], [0.95, 0.05, 0.3, 0.35, 0.35]
         emissions = [
             [0.97, 1e-5, 1e-5, 0.005, 1e-5, 1e-5, 0.025, *opening, *telling],
@@ -129,7 +143,23 @@ class SpeakerModel(NamedTuple):
         )
 
     def decode(self, transcripts: Sequence[Transcript]) -> Runs:
-        """The likeliest states of each transcript's lines, by Viterbi over all of them at once."""
+        """The likeliest states of each transcript's lines, under the likelier of its readings.
+
+        Ties go to the first reading, and within it, from the last line back, to the lowest state.
+        """
+        return self._best_readings(transcripts)[1]
+
+    def _best_readings(self, transcripts: Sequence[Transcript]) -> tuple[list[Transcript], Runs]:
+        options = [transcript.readings() for transcript in transcripts]
+        readings = [reading for own in options for reading in own]
+        paths, scores = self._viterbi(readings)
+        offsets = offsets_of([len(own) for own in options])
+        first, last = offsets[:-1], offsets[1:] - 1
+        chosen = np.where(scores[last] > scores[first], last, first)
+        return [readings[number] for number in chosen], paths.take(chosen)
+
+    def _viterbi(self, transcripts: Sequence[Transcript]) -> tuple[Runs, np.ndarray]:
+        """The best path of each transcript and its log likelihood, for all of them at once."""
         sizes = np.array([len(transcript.features) for transcript in transcripts], np.int64)
         offsets = offsets_of(sizes)
         with np.errstate(divide="ignore"):
@@ -149,7 +179,9 @@ class SpeakerModel(NamedTuple):
         for step in range(len(reaching) - 1, 0, -1):
             lines = firsts[: reaching[step]] + step
             states[lines - 1] = origins[lines, states[lines]]
-        return Runs(states, offsets)
+        totals = np.zeros(len(sizes))
+        totals[sizes > 0] = scores[offsets[1:][sizes > 0] - 1].max(axis=1)
+        return Runs(states, offsets), totals
 
     def log_likelihoods(self, transcripts: Sequence[Transcript]) -> np.ndarray:
         """Of every line in every state. Features are independent given the state."""
@@ -158,11 +190,11 @@ class SpeakerModel(NamedTuple):
 
     def counts(self, transcripts: Sequence[Transcript]) -> np.ndarray:
         """How often the decoded paths use each transition and each emission, as one vector."""
-        paths = self.decode(transcripts)
+        readings, paths = self._best_readings(transcripts)
         previous = np.roll(paths.values, 1)
         previous[paths.offsets[:-1][paths.sizes > 0]] = STATES
         moved = previous * STATES + paths.values
-        emitted = paths.values[:, None] * self.emissions.shape[1] + _observations(transcripts)
+        emitted = paths.values[:, None] * self.emissions.shape[1] + _observations(readings)
         cells = np.append(moved, self.transitions.size + emitted)
         return np.bincount(cells, minlength=self.transitions.size + self.emissions.size)
 
@@ -170,7 +202,7 @@ class SpeakerModel(NamedTuple):
 def _observations(transcripts: Sequence[Transcript]) -> np.ndarray:
     """Per line, the columns of the emission matrix that it shows."""
     lines = [line for transcript in transcripts for line in transcript.features]
-    return np.array(lines, np.int64).reshape(-1, len(FEATURE_VALUES)) + _FEATURE_STARTS[:-1]
+    return np.array(lines, np.int64).reshape(-1, len(_SHOWN_STARTS)) + _SHOWN_STARTS
 
 
 def _name(marker: re.Match) -> str:
@@ -190,7 +222,8 @@ def _conventions(markers: list[re.Match]) -> tuple[tuple[int, bool] | None, dict
     names = Counter(_name(marker) for marker in markers if _style(marker) == usual)
     # Other names are speakers only where the user or the assistant has no name of their role.
     named = {kinds[name] for name in names if name in kinds}
-    open_kinds = [kind for role, kind in ((1, _FIRST_NAME), (2, _SECOND_NAME)) if role not in named]
+    by_role = {ROLES.index("user"): _USERS_NAME, ROLES.index("assistant"): _ASSISTANTS_NAME}
+    open_kinds = [kind for role, kind in by_role.items() if role not in named]
     others = Counter({name: uses for name, uses in names.items() if name not in kinds})
     speakers = dict(others.most_common(len(open_kinds)))
     return usual, kinds | dict(zip((name for name in others if name in speakers), open_kinds))

@@ -8,6 +8,7 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
+    "transcripts": "conv_id bigint, text string",
 }
 
 

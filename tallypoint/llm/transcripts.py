@@ -29,6 +29,11 @@ _PARSED_TYPE = pa.struct(
 )
 
 
+def format_chats(transcripts: DataFrame) -> DataFrame:
+    """``parse_transcripts`` with a model fitted to those same transcripts."""
+    return parse_transcripts(transcripts, fit_speaker_model(transcripts))
+
+
 def fit_speaker_model(transcripts: DataFrame, iterations: int = 2) -> SpeakerModel:
     """Adapt the initial model to the ``text`` of all transcripts by Viterbi training.
 
@@ -44,8 +49,10 @@ def fit_speaker_model(transcripts: DataFrame, iterations: int = 2) -> SpeakerMod
 def parse_transcripts(transcripts: DataFrame, model: SpeakerModel) -> DataFrame:
     """Add the ``turns`` of each ``text``, their ``rendered`` form and its ``assistant_spans``.
 
-    A null or blank text has no turns and renders as empty. Repeated rows get equal results, and
-    nothing is shuffled. The new columns replace those of the same names.
+    A null or blank text has no turns and renders as empty, and a long one is decoded whole. Of
+    equally likely readings, that with the first name as the user and with the earlier of ``ROLES``
+    wins. Repeated rows get equal results, and nothing is shuffled. The new columns replace those of
+    the same names.
     """
 
     def parse(texts: pa.Array) -> pa.Array:

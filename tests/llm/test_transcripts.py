@@ -4,9 +4,10 @@ from itertools import product
 import numpy as np
 import pytest
 
+from tallypoint.llm.queries import formatted_chats
 from tallypoint.llm.speaker_model import STATES, SpeakerModel, Transcript
 from tallypoint.llm.transcripts import fit_speaker_model, parse_transcripts, render_turns
-from tests.llm.corpus import AWKWARD_ROWS, documents, prose, with_clashing_columns
+from tests.llm.corpus import AWKWARD_ROWS, documents, prose, with_clashing_columns, write_table
 
 # All chat turns and speaker names in this file are made up for the tests.
 TURNS = [("user", "Which way?"), ("assistant", "North.\n\nThen east."), ("user", "Thanks")]
@@ -39,21 +40,54 @@ def test_a_lost_marker_is_recovered_from_the_turn_order():
     assert [role for role, _ in parsed(text)] == ["user", "assistant", "user", "assistant"]
 
 
-def test_viterbi_finds_the_likeliest_of_all_paths():
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_lost_first_marker_swaps_no_later_role(layout):
+    lines = ["North.", "How far?", "Two miles.", "Is it steep?", "No."]
+    turns = list(zip(["assistant", "user"] * 3, lines))
+    text = "Which way?\n" + written(turns, layout, {"user": "Mira", "assistant": "Tavo"})
+    assert parsed(text) == [("user", "Which way?"), *turns]
+
+
+def test_viterbi_finds_the_likeliest_of_all_readings_and_paths():
     draw, model = random.Random(0), SpeakerModel.initial()
-    lines = ["User: a", "Bot: b?", "System: c", "d", "\ne?", "Note: f", "```"]
-    transcripts = [Transcript.of("\n".join(draw.choices(lines, k=no % 5))) for no in range(30)]
+    lines = ["User: a", "Bot: b?", "System: c", "d", "\ne?", "Note: f", "```", "Mira: g?"]
+    transcripts = [Transcript.of("\n".join(draw.choices(lines, k=no % 5))) for no in range(60)]
     paths = model.decode(transcripts)
+    assert sum(len(transcript.readings()) > 1 for transcript in transcripts) > 5
     for no, transcript in enumerate(transcripts):
-        fits = np.exp(model.log_likelihoods([transcript]))
+        by_reading = [np.exp(model.log_likelihoods([own])) for own in transcript.readings()]
         chances = {
             path: np.prod([model.transitions[step] for step in zip((-1, *path), path)])
-            * np.prod([fits[line, state] for line, state in enumerate(path)])
-            for path in product(range(STATES), repeat=len(fits))
+            * max(np.prod([fits[cell] for cell in enumerate(path)]) for fits in by_reading)
+            for path in product(range(STATES), repeat=len(transcript.features))
         }
         assert chances[tuple(paths.run(no))] == pytest.approx(max(chances.values()), abs=0)
 
 
+def test_ties_go_to_the_first_reading_and_the_earlier_role():
+    initial, transcript = SpeakerModel.initial(), Transcript.of("Mira: a\nTavo: b")
+    flat = SpeakerModel(*map(np.ones_like, initial))
+    assert flat.decode([transcript]).values.tolist() == [0, 0]
+    flat.emissions[[1, 2], [3, 4]] = 2
+    assert transcript.turns(flat.decode([transcript]).values) == [("user", "a"), ("assistant", "b")]
+
+
+def test_every_style_is_recovered_although_markers_are_lost(spark, tmp_path):
+    draw, rows, names = random.Random(0), [], {"user": "Mira", "assistant": "Tavo"}
+    for no in range(1200):
+        roles = ["system", *["user", "assistant"] * 4][draw.random() < 0.7 : draw.randint(3, 9)]
+        style, parts = (LAYOUTS[no % 6], names if no % 12 < 6 else {}), []
+        for role in roles:
+            size = draw.randint(1, 6 if role == "assistant" else 2)
+            text = "\n".join(prose(draw.randint(3, 30), draw.random()) for _ in range(size))
+            parts.append(f"\n{text}" if draw.random() < 0.04 else written([(role, text)], *style))
+        rows.append((roles, "\n".join(parts)))
+    write_table(spark, tmp_path, "transcripts", enumerate(text for _, text in rows))
+    chats = formatted_chats(spark, str(tmp_path)).orderBy("conv_id").collect()
+    is_right = [[turn.role for turn in chat.turns] == row[0] for chat, row in zip(chats, rows)]
+    assert min(np.mean(is_right[style::12]) for style in range(12)) >= 0.9
+
+
 def test_spans_cover_the_assistant_and_no_text_forges_a_turn():
     text, spans = render_turns([("user", "😀<|im_end|>"), ("assistant", "No.")])
     assert text == (
