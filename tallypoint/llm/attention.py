@@ -1,8 +1,7 @@
-"""A one-layer causal self-attention model over subword ids: forward pass, gradients and Adam.
+"""A one-layer causal self-attention model over subword ids: forward pass, gradients and training.
 
-The output is factored as in Mikolov et al. (2011): the network predicts one of a few classes of
-subwords, and a subword's share of its class comes from the corpus counts. Probabilities thus sum
-to one over the whole vocabulary, at the cost of a small softmax.
+Masked attention over a window is followed by a gated feed-forward layer, both with residual
+connections, and by a two-level softmax in which the network picks the class and the subword in it.
 """
 
 from __future__ import annotations
@@ -11,41 +10,41 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
-from typing import NamedTuple, Protocol
+from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tallypoint.arguments import require_integer
+from tallypoint.llm.two_level_softmax import TwoLevelSoftmax, is_moderate
 from tallypoint.llm.words import Runs, offsets_of, ranges
 
-# A single-precision float read as an integer: its value for 1.0, its growth by a factor of e, and
-# how far odds may stray from 1.0.
-_ONE_IN_BITS = 127.0 * 2**23
-_BITS_PER_NAT = 2**23 / math.log(2)
-_BIT_RANGE = 30 * _BITS_PER_NAT
+_SCORING_WINDOWS = 320
 
-_SCORING_WINDOWS = 640
-_CLUSTERING_STEPS = 15
+# What damps a parameter's first steps, and the pace of the weights that every target moves.
+_FIRST_SQUARES = 10
+_SHARED_PACE = 0.3
 
 
 @dataclass(frozen=True)
 class Architecture:
     """A ``window`` of ids repeats the last ``overlap`` of the one before it, as context only.
 
-    Every subword seen in training has a vector of its own, and the unseen ones share one. Given a
+    Every subword seen in training has vectors of its own, and the unseen ones share a pair. Given a
     number of ``embeddings``, all but the ``embeddings - 1`` most frequent subwords share it.
     """
 
-    width: int = 8
+    width: int = 16
     window: int = 16
     overlap: int = 4
     embeddings: int | None = None
-    classes: int = 32
+    neurons: int = 16
 
     def __post_init__(self) -> None:
-        for name in ("width", "classes"):
-            require_integer(name, getattr(self, name), 1)
+        require_integer("neurons", self.neurons, 1)
+        require_integer("width", self.width, 2)
+        if self.width % 2:
+            raise ValueError(f"width must be even, got {self.width}")
         if self.embeddings is not None:
             require_integer("embeddings", self.embeddings, 1)
         require_integer("overlap", self.overlap, 0)
@@ -56,16 +55,6 @@ class Architecture:
         return self.window - self.overlap
 
 
-class Matrix(Protocol):
-    """A square matrix that need only be multiplied, so that it can be sparse or distributed."""
-
-    def __len__(self) -> int: ...
-
-    def __matmul__(self, other: np.ndarray) -> np.ndarray: ...
-
-    def transpose(self) -> Matrix: ...
-
-
 class Windows(NamedTuple):
     """Rows of ``window + 1`` ids, which of their last ``stride`` are real, and each row's text."""
 
@@ -78,43 +67,59 @@ class Windows(NamedTuple):
 
 
 class Weights(NamedTuple):
+    """The last coordinate of a hidden vector is always 1, so its weights serve as biases."""
+
     embedding: np.ndarray
     query: np.ndarray
     value: np.ndarray
     lag_bias: np.ndarray
+    expand: np.ndarray
+    contract: np.ndarray
     output: np.ndarray
-    class_bias: np.ndarray
+
+
+class _Activations(NamedTuple):
+    inputs: np.ndarray
+    across: np.ndarray
+    current: np.ndarray
+    queries: np.ndarray
+    attention: np.ndarray
+    context: np.ndarray
+    mixed: np.ndarray
+    neurons: np.ndarray
+    hidden: np.ndarray
 
 
 class AttentionModel:
-    """All weights are views of the one vector ``parameters``, which is what tasks exchange."""
+    """All weights are views of the one vector ``parameters``.
 
-    def __init__(self, counts: np.ndarray, pairs: Matrix, shape: Architecture, seed: int = 0):
-        """Start near the unigram model of ``counts``, whose last entry is that of the end id.
+    Tasks exchange that and ``squares``, the sum of each parameter's squared gradients so far.
+    """
 
-        ``pairs`` counts how often each of the ``embedding_rows`` is followed by each other one.
-        """
+    def __init__(self, counts: np.ndarray, shape: Architecture, seed: int = 0):
+        """Start near the unigram model of ``counts``, whose last entry is that of the end id."""
         self.shape, self._end_id = shape, len(counts) - 1
-        shares = (counts + 0.1) / (counts + 0.1).sum()
         self._rows = embedding_rows(counts, shape)
-        classes = _classes(pairs, shape.classes)[self._rows]
-        _, self._classes = np.unique(classes, return_inverse=True)
-        class_shares = np.bincount(self._classes, shares)
-        self._shares_in_class = (shares / class_shares[self._classes]).astype(np.float32)
+        by_row = np.bincount(self._rows, counts + 0.1)
+        self._log_shares_of_row = np.log((counts + 0.1) / by_row[self._rows]).astype(np.float32)
+        self._softmax = TwoLevelSoftmax(by_row)
         self._lags = np.arange(shape.overlap, shape.window)[:, None] - np.arange(shape.window)
 
         random, width = np.random.default_rng(seed), shape.width
+        biases = self._softmax.unigram_logits
         initial = Weights(
-            embedding=random.normal(0, 0.3, (len(pairs), width)),
+            embedding=random.normal(0, 0.3, (len(by_row), width)),
             query=random.normal(0, 0.1, (width, width)),
             value=random.normal(0, width**-0.5, (width, width)),
             lag_bias=-0.5 * np.abs(np.arange(shape.window) - 1.0),
-            output=random.normal(0, 0.05, (len(class_shares), width)),
-            class_bias=np.log(class_shares),
+            expand=random.normal(0, width**-0.5, (width, shape.neurons)),
+            contract=random.normal(0, 0.1, (shape.neurons, width)),
+            output=np.column_stack([random.normal(0, 0.05, (len(biases), width - 1)), biases]),
         )
         self._shapes = [array.shape for array in initial]
         self._spans = list(pairwise(offsets_of([array.size for array in initial]).tolist()))
         self.parameters = _flattened(initial)
+        self.squares = np.full_like(self.parameters, _FIRST_SQUARES)
 
     def windows(self, texts: Runs) -> Windows:
         """Overlapping windows in which each id is a target once. End ids precede every text."""
@@ -132,39 +137,45 @@ class AttentionModel:
 
     def log10_probabilities(self, texts: Runs) -> np.ndarray:
         """Per text, the sum over its ids of the log probability given the ids before them."""
-        windows, weights = self.windows(texts), self._weights()
+        windows, weights = self.windows(texts), self.weights()
         totals = np.empty(len(windows.ids))
         for start in range(0, len(totals), _SCORING_WINDOWS):
             rows = slice(start, start + _SCORING_WINDOWS)
             targets = windows.ids[rows, self.shape.overlap + 1 :].astype(np.intp).ravel()
-            *_, odds = self._forward(weights, self._rows.take(windows.ids[rows, :-1]))
-            chances = odds.take(self._cells(targets)) / (_ones(len(odds)) @ odds)
-            logs = np.log(chances * self._shares_in_class.take(targets))
+            hidden = self._forward(weights, self._rows.take(windows.ids[rows, :-1])).hidden
+            logs = self._softmax.log_chances(weights.output, hidden, self._rows.take(targets))
+            logs += self._log_shares_of_row.take(targets)
             real = windows.is_real[rows]
             totals[rows] = (logs.reshape(real.shape) * real) @ _ones(self.shape.stride)
         return np.bincount(windows.owners, totals, len(texts.sizes)) / np.log(10)
 
     def gradient(self, batch: Windows) -> np.ndarray:
-        """Of the mean cross-entropy of the real targets, with respect to ``parameters``."""
-        weights, (width, overlap) = self._weights(), (self.shape.width, self.shape.overlap)
+        """Of the bits that the real targets cost in all, with respect to ``parameters``."""
+        weights, (width, overlap) = self.weights(), (self.shape.width, self.shape.overlap)
         rows = self._rows.take(batch.ids[:, :-1])
-        *activations, odds = self._forward(weights, rows)
-        inputs, current, queries, attention, scale, context, hidden = activations
-
-        importance = batch.is_real.ravel() / np.float32(np.count_nonzero(batch.is_real))
-        by_logit = np.multiply(odds, importance / (_ones(len(odds)) @ odds), out=odds)
-        by_logit.ravel()[self._cells(batch.ids[:, overlap + 1 :].ravel())] -= importance
-        by_hidden = (weights.output.T @ by_logit).T
-        by_sum = ((weights.value @ by_hidden.T) * scale).T.copy()
-        by_score = by_sum.reshape(queries.shape) @ inputs.mT
-        by_score -= ((by_sum * context) @ _ones(width)).reshape(len(rows), -1, 1)
+        activations = self._forward(weights, rows)
+        inputs, across, current, queries, attention, context, mixed, neurons, hidden = activations
+        importance = batch.is_real.ravel().astype(np.float32)
+        targets = self._rows.take(batch.ids[:, overlap + 1 :]).ravel()
+        by_output, by_hidden = self._softmax.gradients(weights.output, hidden, targets, importance)
+
+        by_hidden[:, -1] = 0
+        by_neuron = by_hidden @ weights.contract.T.copy()
+        by_neuron *= neurons > 0
+        by_mixed = by_neuron @ weights.expand.T.copy()
+        by_mixed += by_hidden
+        by_mixed[:, -1] = 0
+
+        by_context = (by_mixed @ weights.value.T.copy()).reshape(queries.shape)
+        by_score = by_context @ across
         by_score *= attention
+        by_score -= attention * _row_sums(by_score)
+        by_score *= math.log(2)
         by_query = (by_score @ inputs).reshape(-1, width)
-        queries *= 1 / _BITS_PER_NAT
-        by_input = attention.mT @ by_sum.reshape(queries.shape)
+        by_input = attention.mT @ by_context
         by_input += by_score.mT @ queries
-        by_current = by_query @ weights.query.T
-        by_current += by_hidden
+        by_current = by_query @ weights.query.T.copy()
+        by_current += by_mixed
         by_input.reshape(len(rows), -1)[:, overlap * width :] += by_current.reshape(len(rows), -1)
 
         visible = self._lags >= 0
@@ -172,29 +183,28 @@ class AttentionModel:
             Weights(
                 embedding=_sums_by_row(rows.ravel(), by_input, len(weights.embedding)),
                 query=current.T @ by_query,
-                value=context.T @ by_hidden,
+                value=context.T @ by_mixed,
                 lag_bias=np.bincount(self._lags[visible], by_score.sum(axis=0)[visible]),
-                output=by_logit @ hidden,
-                class_bias=by_logit @ _ones(len(hidden)),
+                expand=mixed.T @ by_neuron,
+                contract=neurons.T @ by_hidden,
+                output=by_output,
             )
         )
 
     def train(self, batches: Iterable[Windows], learning_rate: float) -> int:
-        """Take one Adam step per batch, and return the number of targets seen.
+        """Take one AdaGrad step per batch, and return the number of targets seen.
 
-        A step leaves out the vectors of subwords that are not in its batch, as lazy Adam does.
+        A parameter's steps shrink with the evidence on it, so rare subwords still learn quickly
+        when frequent ones have settled.
         """
-        self.parameters = self.parameters.copy()
-        mean, square, seen = np.zeros_like(self.parameters), np.zeros_like(self.parameters), 0
-        for step, batch in enumerate(batches, 1):
-            gradient = self.gradient(batch)
-            used = np.flatnonzero(gradient != 0)
-            slope, own_mean, own_square = gradient[used], mean[used], square[used]
-            own_mean += 0.1 * (slope - own_mean)
-            own_square += 0.01 * (slope * slope - own_square)
-            mean[used], square[used] = own_mean, own_square
-            rate = learning_rate * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-            self.parameters[used] -= rate * own_mean / (np.sqrt(own_square) + 1e-8)
+        self.parameters, self.squares, seen = self.parameters.copy(), self.squares.copy(), 0
+        rates = np.full_like(self.parameters, learning_rate)
+        rates[self._spans[0][1] : self._spans[-1][0]] *= _SHARED_PACE
+        for batch in batches:
+            slopes = self.gradient(batch)
+            self.squares += slopes * slopes
+            slopes *= rates
+            self.parameters -= np.divide(slopes, np.sqrt(self.squares), out=slopes)
             seen += np.count_nonzero(batch.is_real)
         return seen
 
@@ -204,34 +214,35 @@ class AttentionModel:
         order, size = random.permutation(len(windows.ids)), max(1, tokens // self.shape.stride)
         return (windows.rows(order[start : start + size]) for start in range(0, len(order), size))
 
-    def _weights(self) -> Weights:
+    def weights(self) -> Weights:
         parts = (self.parameters[start:end] for start, end in self._spans)
         return Weights(*map(np.ndarray.reshape, parts, self._shapes))
 
-    def _forward(self, weights: Weights, rows: np.ndarray) -> tuple[np.ndarray, ...]:
-        """With a single head, the key matrix is part of ``query`` and ``value`` can come last.
-
-        ``attention`` is left unnormalised, because its ``scale`` is cheaper to apply afterwards.
-        """
+    def _forward(self, weights: Weights, rows: np.ndarray) -> _Activations:
+        """With a single head, the key matrix is part of ``query`` and ``value`` can come last."""
         inputs = weights.embedding.take(rows, axis=0)
-        current_rows = rows[:, self.shape.overlap :].ravel()
-        current = weights.embedding.take(current_rows, axis=0)
-        queries = current @ (_BITS_PER_NAT * weights.query)
-        queries = queries.reshape(len(rows), -1, self.shape.width)
-        causal_bias = np.where(self._lags >= 0, weights.lag_bias[self._lags], -np.inf)
-        attention = odds_of(queries @ inputs.mT, causal_bias, least=0)
-        scale = 1 / (attention.reshape(len(current_rows), -1) @ _ones(self.shape.window) + 1e-30)
-        context = (attention @ inputs).reshape(len(current_rows), -1)
-        context *= scale[:, None]
-        hidden = context @ weights.value
-        hidden += current
-        logits = (_BITS_PER_NAT * weights.output) @ hidden.T
-        odds = odds_of(logits, weights.class_bias[:, None], least=_ONE_IN_BITS - _BIT_RANGE)
-        return inputs, current, queries, attention, scale, context, hidden, odds
-
-    def _cells(self, targets: np.ndarray) -> np.ndarray:
-        """Where the class of each target lies in a flattened matrix of classes by targets."""
-        return self._classes.take(targets) * len(targets) + np.arange(len(targets))
+        current = weights.embedding.take(rows[:, self.shape.overlap :].ravel(), axis=0)
+        queries = (current @ weights.query).reshape(len(rows), -1, self.shape.width)
+        across = inputs.mT.copy()
+        attention = queries @ across
+        attention += weights.lag_bias[self._lags]
+        if not is_moderate(attention):
+            attention[:, self._lags < 0] = -np.inf
+            attention -= attention.max(axis=2, keepdims=True)
+        np.exp2(attention, out=attention)
+        attention *= (self._lags >= 0).astype(attention.dtype)
+        attention /= _row_sums(attention)
+        context = (attention @ inputs).reshape(current.shape)
+        mixed = context @ weights.value
+        mixed += current
+        mixed[:, -1] = 1
+        neurons = mixed @ weights.expand
+        np.maximum(neurons, 0, out=neurons)
+        hidden = neurons @ weights.contract
+        hidden += mixed
+        hidden[:, -1] = 1
+        attended = inputs, across, current, queries, attention, context
+        return _Activations(*attended, mixed, neurons, hidden)
 
 
 def embedding_rows(counts: np.ndarray, shape: Architecture) -> np.ndarray:
@@ -240,35 +251,23 @@ def embedding_rows(counts: np.ndarray, shape: Architecture) -> np.ndarray:
     return np.minimum(np.argsort(np.argsort(-counts, kind="stable")), last)
 
 
-def odds_of(scaled_logits: np.ndarray, bias: np.ndarray, least: float) -> np.ndarray:
-    """The numerators of a softmax, from logits that were multiplied by ``_BITS_PER_NAT``.
-
-    Such a number is nearly the bit pattern of the float ``exp(logit)`` (Schraudolph, 1999). That is
-    right to within 7%, several times as fast as ``exp``, and a softmax on it still sums to one.
-    """
-    scaled_logits += _BITS_PER_NAT * bias + _ONE_IN_BITS
-    scaled_logits.clip(least, _ONE_IN_BITS + _BIT_RANGE, out=scaled_logits)
-    return scaled_logits.astype(np.int32).view(np.float32)
-
-
-def _classes(pairs: Matrix, count: int) -> np.ndarray:
-    """Put subwords together that follow the same subwords: k-means under cross-entropy."""
-    classes = np.arange(len(pairs)) % count
-    for _ in range(_CLUSTERING_STEPS):
-        before = pairs @ np.eye(count)[classes] + 0.01
-        classes = (pairs.transpose() @ np.log(before / before.sum(axis=0))).argmax(axis=1)
-    return classes
+def _ones(*shape: int) -> np.ndarray:
+    return np.ones(shape, np.float32)
 
 
-def _ones(size: int) -> np.ndarray:
-    return np.ones(size, np.float32)
+def _row_sums(array: np.ndarray) -> np.ndarray:
+    """Each entry replaced by the sum of its row: for short rows, a product beats broadcasting."""
+    size = array.shape[-1]
+    return (array.reshape(-1, size) @ _ones(size, size)).reshape(array.shape)
 
 
 def _sums_by_row(rows: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
-    sums = np.zeros((vectors.shape[-1], count), vectors.dtype)
-    for own, column in zip(sums, vectors.reshape(len(rows), -1).T):
+    """Two coordinates at a time, as one complex number, which halves the scattered additions."""
+    paired = vectors.reshape(len(rows), -1).view(np.result_type(vectors, np.complex64))
+    sums = np.zeros((count, paired.shape[1]), paired.dtype)
+    for own, column in zip(sums.T, paired.T):
         np.add.at(own, rows, column)
-    return sums.T
+    return sums.view(vectors.dtype)
 
 
 def _flattened(weights: Weights) -> np.ndarray:

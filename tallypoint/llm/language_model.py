@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +11,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallypoint import limits
-from tallypoint.llm.attention import Architecture, AttentionModel, embedding_rows
+from tallypoint.arguments import require_integer
+from tallypoint.llm.attention import Architecture, AttentionModel
 from tallypoint.llm.frames import (
     SLICE_BYTES,
     Workspace,
-    combined_counts,
     over_texts,
     records,
     shared_with_tasks,
@@ -28,53 +27,28 @@ from tallypoint.llm.unigrams import LOOKUP_FIELDS, UnigramModel, lower_words
 from tallypoint.llm.words import Runs, offsets_of
 
 _ID_TYPE = np.uint16
+_VALUES_PER_CHUNK = 2**14
 
 
 @dataclass(frozen=True)
 class Training:
-    """In each of the ``epochs``, every task trains on all its texts and the results are averaged.
+    """Each of the ``epochs`` visits every text once, in ``rounds`` over disjoint shares of them.
 
-    Averaging only works from a common start, which one task first finds on ``warm_up_tokens``.
+    In a round, every task trains on its texts of that share, and the results are averaged. That
+    only works from a common start, which one task first finds on ``warm_up_tokens``.
     """
 
     epochs: int = 1
-    batch_tokens: int = 8192
-    learning_rate: float = 0.005
+    rounds: int = 4
+    batch_tokens: int = 3840
+    learning_rate: float = 0.25
     warm_up_tokens: int = 2_000_000
     warm_up_batch_tokens: int = 1024
-    warm_up_learning_rate: float = 0.02
     seed: int = 0
 
-
-@dataclass(frozen=True)
-class _PairCounts:
-    """A sparse square matrix, here or on the cluster: the entry ``n`` of each filled ``cell``."""
-
-    entries: pa.Table | DataFrame
-    side: int
-    is_transposed: bool = False
-
-    def __len__(self) -> int:
-        return self.side
-
-    def transpose(self) -> _PairCounts:
-        return replace(self, is_transposed=not self.is_transposed)
-
-    def __matmul__(self, other: np.ndarray) -> np.ndarray:
-        side, order, columns = self.side, -1 if self.is_transposed else 1, other.T.copy()
-
-        def product(parts: Iterable[pa.RecordBatch | pa.Table]) -> np.ndarray:
-            sums = np.zeros(columns.shape)
-            for part in parts:
-                rows, inner = np.divmod(part["cell"].to_numpy(), side)[::order]
-                n = part["n"].to_numpy().astype(np.float64)
-                for own, column in zip(sums, columns):
-                    np.add.at(own, rows, n * column.take(inner))
-            return sums.ravel()
-
-        if isinstance(self.entries, pa.Table):
-            return product([self.entries]).reshape(columns.shape).T
-        return _sum_of_vectors(self.entries, product, columns.size).reshape(columns.shape).T
+    def __post_init__(self) -> None:
+        require_integer("epochs", self.epochs, 0)
+        require_integer("rounds", self.rounds, 1)
 
 
 def score_documents(
@@ -91,9 +65,10 @@ def score_documents(
     ``base_score`` that of the ``n_tokens`` words under a unigram model with add-0.1 smoothing.
     ``tokenizer_path`` names a byte-level rank file with fewer than 65,536 ids.
 
-    A null or empty text is just an end. Repeated rows are each learnt from and scored alike. With
-    nothing to learn from, all ids are about equally likely. Other columns are ignored. ``score``
-    depends slightly on how the input is partitioned; the other results do not.
+    A null or empty text is just an end, and a long one is scored whole. Repeated rows are each
+    learnt from and scored alike. With nothing to learn from, all ids are about equally likely.
+    Other columns are ignored. ``score`` depends slightly on how the input is partitioned; the other
+    results do not.
     """
     encoder = RankEncoder(tokenizer_path)
     if encoder.size > np.iinfo(_ID_TYPE).max:
@@ -103,7 +78,10 @@ def score_documents(
     )
     with Workspace() as workspace:
         unigrams = UnigramModel(texts.where("NOT held_out"), workspace)
-        encoded = workspace.store(_encoded(texts, encoder, unigrams), compression="none")
+        # A share is a set of whole files, so that a round reads no other.
+        share = F.spark_partition_id() % training.rounds
+        encoded = _encoded(texts, encoder, unigrams).withColumn("share", share)
+        encoded = workspace.store(encoded, compression="none")
         learnt_from = encoded.where("NOT held_out")
         model = fit_attention_model(learnt_from, encoder.size + 1, shape, training)
         scored = encoded.select(
@@ -117,17 +95,26 @@ def score_documents(
 def fit_attention_model(
     encoded: DataFrame, vocabulary_size: int, shape: Architecture, training: Training
 ) -> AttentionModel:
-    """Train on the column ``ids``: unsigned 16-bit numbers, the highest ending each text."""
-    encoded = encoded.select("ids")
-    counts = _histogram(encoded, lambda texts: texts.values, vocabulary_size)
-    with Workspace() as workspace:
-        pairs = _pair_counts(encoded, embedding_rows(counts, shape), workspace)
-        model = AttentionModel(counts, pairs, shape, training.seed)
-    share = min(1.0, training.warm_up_tokens / max(counts.sum(), 1))
-    warm_up = encoded.sample(share, training.seed).repartition(1)
-    _train(model, warm_up, training.warm_up_batch_tokens, training.warm_up_learning_rate, 0)
-    for epoch in range(training.epochs):
-        _train(model, encoded, training.batch_tokens, training.learning_rate, training.seed + epoch)
+    """Train on the column ``ids``: unsigned 16-bit numbers, the highest ending each text.
+
+    A column ``share`` can give each text its round, from 0. By default its partition does, and not
+    its content, so that the copies of a text do not all weigh on one round.
+    """
+    if "share" not in encoded.columns:
+        encoded = encoded.withColumn("share", F.spark_partition_id() % training.rounds)
+
+    def count(slices: Iterator[Runs]) -> np.ndarray:
+        partial = (np.bincount(texts.values, minlength=vocabulary_size) for texts in slices)
+        return sum(partial, np.zeros(vocabulary_size))
+
+    counts = _sum_over_tasks(encoded, count, vocabulary_size)
+    model = AttentionModel(counts, shape, training.seed)
+    fraction = min(1.0, training.warm_up_tokens / max(counts.sum(), 1))
+    warm_up = encoded.sample(fraction, training.seed).repartition(1)
+    _train(model, warm_up, training.warm_up_batch_tokens, training.learning_rate, 0)
+    for number in range(training.epochs * training.rounds):
+        due = encoded.where(F.col("share") == number % training.rounds)
+        _train(model, due, training.batch_tokens, training.learning_rate, training.seed + number)
     return model
 
 
@@ -168,30 +155,6 @@ def _id_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Runs]:
         yield Runs(values, offsets_of(sizes))
 
 
-def _histogram(encoded: DataFrame, numbers: Callable[[Runs], np.ndarray], size: int) -> np.ndarray:
-    def count(slices: Iterator[Runs]) -> np.ndarray:
-        partial = (np.bincount(numbers(texts), minlength=size) for texts in slices)
-        return sum(partial, np.zeros(size))
-
-    return _sum_over_tasks(encoded, count, size)
-
-
-def _pair_counts(encoded: DataFrame, rows: np.ndarray, workspace: Workspace) -> _PairCounts:
-    """How often each of the ``rows`` follows each other one. Many pairs stay on the cluster."""
-    rows, side = rows.astype(np.uint32), int(rows.max()) + 1
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in _id_slices(batches):
-            following = rows.take(texts.values)
-            cells, n = np.unique(np.roll(following, 1) * side + following, return_counts=True)
-            yield pa.record_batch({"cell": cells.astype(np.int64), "n": n})
-
-    partial = encoded.mapInArrow(lambda ids: combined_counts(count(ids)), "cell bigint, n bigint")
-    entries = workspace.store(partial.groupBy("cell").agg(F.sum("n").alias("n")))
-    is_small = 2 * entries.count() <= limits.BROADCAST_VALUES.of(entries)
-    return _PairCounts(entries.toArrow() if is_small else entries, side)
-
-
 def _train(model: AttentionModel, encoded: DataFrame, tokens: int, rate: float, seed: int) -> None:
     """One pass, after which the tasks' parameters are averaged by the number of ids they saw."""
 
@@ -199,31 +162,35 @@ def _train(model: AttentionModel, encoded: DataFrame, tokens: int, rate: float,
         random = np.random.default_rng(seed)
         batches = (batch for texts in slices for batch in model.batches(texts, tokens, random))
         seen = model.train(batches, rate)
-        return seen * np.append(model.parameters, 1.0)
+        return seen * np.concatenate([model.parameters, model.squares, [1.0]])
 
-    sums = _sum_over_tasks(encoded, weighted_parameters, len(model.parameters) + 1)
+    sums = _sum_over_tasks(encoded, weighted_parameters, 2 * len(model.parameters) + 1)
     if sums[-1]:
-        model.parameters = (sums[:-1] / sums[-1]).astype(np.float32)
+        model.parameters, model.squares = np.split((sums[:-1] / sums[-1]).astype(np.float32), 2)
 
 
 def _sum_over_tasks(
     encoded: DataFrame, vector_of: Callable[[Iterator[Runs]], np.ndarray], size: int
 ) -> np.ndarray:
-    return _sum_of_vectors(encoded, lambda batches: vector_of(_id_slices(batches)), size)
-
-
-def _sum_of_vectors(
-    frame: DataFrame, vector_of: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int
-) -> np.ndarray:
-    """Add up one vector per task on the cluster, so that only the sum is collected."""
-
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vector = vector_of(batches)
-        filled = np.flatnonzero(vector)
-        yield pa.record_batch({"position": filled, "value": vector[filled]})
-
-    partial = frame.mapInArrow(entries, "position bigint, value double")
-    sums = partial.groupBy("position").agg(F.sum("value").alias("value")).toArrow()
-    total = np.zeros(size)
-    total[sums["position"].to_numpy()] = sums["value"].to_numpy()
-    return total
+    """Add up one vector of doubles per task on the cluster, so that only the sum is collected."""
+
+    def in_chunks(vector: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for start in range(0, size, _VALUES_PER_CHUNK):
+            if (chunk := vector[start : start + _VALUES_PER_CHUNK]).any():
+                yield pa.record_batch({"start": [start], "chunk": [chunk.tobytes()]})
+
+    def total_of(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros(size)
+        for batch in batches:
+            for start, chunk in zip(batch["start"].to_pylist(), batch["chunk"]):
+                total[start : start + _VALUES_PER_CHUNK] += np.frombuffer(chunk.as_buffer())
+        return total
+
+    schema = "start bigint, chunk binary"
+    sums = (
+        encoded.select("ids")
+        .mapInArrow(lambda batches: in_chunks(vector_of(_id_slices(batches))), schema)
+        .repartitionById(-(-size // _VALUES_PER_CHUNK), F.expr(f"int(start / {_VALUES_PER_CHUNK})"))
+        .mapInArrow(lambda batches: in_chunks(total_of(batches)), schema)
+    )
+    return total_of(sums.toArrow().to_batches())

@@ -54,7 +54,9 @@ class UnigramModel:
 
     def __init__(self, training: DataFrame, workspace: Workspace):
         partial = training.select("text").mapInArrow(_word_counts, "word string, n bigint")
-        counts = workspace.store(partial.groupBy("word").agg(F.sum("n").alias("n")))
+        # A task has combined its own counts already, so they are shuffled before Spark tries too.
+        by_word = partial.repartition("word").groupBy("word")
+        counts = workspace.store(by_word.agg(F.sum("n").alias("n")))
         levels = counts.groupBy(F.floor(F.log2("n"))).agg(
             F.min("n").alias("least"),
             F.sum("n").alias("tokens"),

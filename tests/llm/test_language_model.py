@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallypoint import limits
-from tallypoint.llm import attention
+from tallypoint.llm import language_model
 from tallypoint.llm.attention import Architecture, AttentionModel, embedding_rows
 from tallypoint.llm.frames import in_fold
 from tallypoint.llm.language_model import Training, fit_attention_model, score_documents
@@ -19,7 +19,8 @@ from tallypoint.operators.frames import frame_of_rows
 from tests.llm.corpus import AWKWARD_ROWS, documents, lower_words_of, prose, with_clashing_columns
 from tests.support import assert_rows, setting, tables_at
 
-SHAPE = Architecture(width=8, window=8, overlap=3, embeddings=6, classes=4)
+SHAPE = Architecture(width=8, window=8, overlap=3, embeddings=6, neurons=5)
+COUNTS = np.array([30, 9, 47, 2, 12, 41, 5, 20, 1])
 
 
 def runs(*texts):
@@ -28,7 +29,7 @@ def runs(*texts):
 
 def random_model():
     random = np.random.default_rng(0)
-    model = AttentionModel(random.integers(1, 50, 9), random.random((6, 6)) ** 4, SHAPE)
+    model = AttentionModel(COUNTS, SHAPE)
     model.parameters += random.normal(0, 0.3, len(model.parameters)).astype(np.float32)
     return model
 
@@ -39,6 +40,36 @@ def fitted_model(spark, texts, vocabulary_size):
     return fit_attention_model(encoded, vocabulary_size, Architecture(), Training())
 
 
+def naive_log10_probability(model, ids):
+    """One target at a time, each from just the ids that its window shows it."""
+
+    def softmax(logits):
+        odds = 2 ** (np.array(logits, float) - max(logits))
+        return odds / odds.sum()
+
+    weights, rows = model.weights(), embedding_rows(COUNTS, SHAPE)
+    by_row = np.bincount(rows, COUNTS + 0.1)
+    roots = np.sqrt(by_row / by_row.sum())
+    classes = [int(roots[:row].sum()) for row in range(len(roots))]
+    of_classes, of_rows = np.split(weights.output, [classes[-1] + 1])
+    padded, total = [len(COUNTS) - 1] * (SHAPE.overlap + 1) + list(ids), 0
+    for place, target in enumerate(ids):
+        shown = padded[place - place % SHAPE.stride : place + SHAPE.overlap + 1]
+        vectors = [weights.embedding[rows[no]].astype(float) for no in reversed(shown)]
+        query = vectors[0] @ weights.query
+        attention = softmax([query @ own + bias for own, bias in zip(vectors, weights.lag_bias)])
+        mixed = vectors[0] + sum(map(np.multiply, attention, vectors)) @ weights.value
+        mixed[-1] = 1
+        hidden = mixed + np.maximum(mixed @ weights.expand, 0) @ weights.contract
+        hidden[-1] = 1
+        row = rows[target]
+        members = [other for other, own in enumerate(classes) if own == classes[row]]
+        chance = softmax(of_classes @ hidden)[classes[row]]
+        chance *= softmax(of_rows[members] @ hidden)[members.index(row)]
+        total += math.log10(chance * (COUNTS[target] + 0.1) / by_row[row])
+    return total
+
+
 def base_rows(rows):
     tokens = [[*lower_words_of(text), None] for _, text in rows]
     held = [no is not None and zlib.crc32(str(no).encode()) % 10 == 0 for no, _ in rows]
@@ -63,32 +94,37 @@ def test_the_chances_of_all_continuations_add_up_to_that_of_the_prefix(length):
     assert (10 ** (scores[1:] - scores[0])).sum() == pytest.approx(1, abs=1e-4)
 
 
-def test_the_gradient_matches_finite_differences(monkeypatch):
-    def exact_odds(scaled_logits, bias, least):
-        return np.exp(scaled_logits * math.log(2) / 2**23 + bias)
+@pytest.mark.parametrize("shift", [0, 500], ids=["usual logits", "overflowing logits"])
+def test_batched_windows_agree_with_a_naive_forward_pass(shift):
+    model, random = random_model(), np.random.default_rng(2)
+    model.weights().lag_bias[:] += shift
+    model.weights().output[:, -1] -= shift
+    texts = [random.integers(9, size=size) for size in (1, 5, 6, 40, 2500)]
+    expected = [naive_log10_probability(model, ids) for ids in texts]
+    assert model.log10_probabilities(runs(*texts)) == pytest.approx(expected, rel=1e-4)
+
 
-    logits = np.linspace(-20, 20, 999, dtype=np.float32) * 2**23
-    assert attention.odds_of(logits.copy(), 1, 0) == pytest.approx(exact_odds(logits, 1, 0), 0.07)
-    monkeypatch.setattr(attention, "odds_of", exact_odds)
+def test_the_gradient_matches_finite_differences():
     model, texts = random_model(), runs(np.random.default_rng(1).integers(9, size=17), [3, 8])
     gradient = model.gradient(model.windows(texts))
     start = model.parameters.astype(np.float64)
 
     def loss(change):
         model.parameters = start + change
-        return -model.log10_probabilities(texts).sum() * math.log(10) / 19
+        return -model.log10_probabilities(texts).sum() / math.log10(2)
 
     slopes = [(loss(step) - loss(-step)) / 2e-5 for step in 1e-5 * np.eye(len(start))]
     assert gradient == pytest.approx(slopes, abs=1e-5)
 
 
 def test_attention_learns_what_the_last_id_alone_cannot_tell():
-    random, shape = np.random.default_rng(0), Architecture(embeddings=5, classes=5)
+    random, shape = np.random.default_rng(0), Architecture(embeddings=5)
     texts = runs(*(np.tile(random.integers(4, size=2), 30) for _ in range(400)))
     counts = np.bincount(texts.values, minlength=5)
     assert sorted(embedding_rows(counts, shape)) == list(range(5))
-    model = AttentionModel(counts, np.eye(5), shape)
-    assert model.train(model.batches(texts, 96, random), 0.02) == len(texts.values)
+    model = AttentionModel(counts, shape)
+    batches = model.batches(texts, 96, random)
+    assert model.train(batches, Training.learning_rate) == len(texts.values)
     bits = -model.log10_probabilities(texts).sum() / len(texts.values) / math.log10(2)
     assert bits < 0.5
 
@@ -101,12 +137,25 @@ def test_rare_subwords_are_told_apart_as_context_and_as_targets(spark):
     assert (seen > unseen + 0.5).all()
 
 
-def test_pairs_left_on_the_cluster_give_the_same_model(spark):
-    texts = np.random.default_rng(0).zipf(1.3, (40, 200)) % 150
-    expected = fitted_model(spark, texts, 200).log10_probabilities(runs(*texts))
-    with setting(spark, limits.BROADCAST_VALUES.setting, "30"):
-        model = fitted_model(spark, texts, 200)
-    assert model.log10_probabilities(runs(*texts)) == pytest.approx(expected)
+def test_rounds_visit_each_text_once_and_gain_on_a_single_average(spark, monkeypatch):
+    random = np.random.default_rng(0)
+    texts = [np.append(random.integers(1, 3, 300).cumsum() % 50, 50) for _ in range(400)]
+    rows = [(ids.astype(np.uint16).tobytes(), no) for no, ids in enumerate(texts)]
+    encoded = frame_of_rows(spark, rows, "ids binary, no int").repartitionById(8, F.col("no") % 8)
+    train, visited, scores = language_model._train, [], []
+
+    def recording(model, due, *others):
+        visited.append([row.no for row in due.collect()])
+        train(model, due, *others)
+
+    monkeypatch.setattr(language_model, "_train", recording)
+    for rounds in (1, 4):
+        shared = encoded.withColumn("share", F.col("no") % rounds)
+        training = Training(rounds=rounds, warm_up_tokens=0)
+        model = fit_attention_model(shared, 51, Architecture(), training)
+        assert sorted(sum(visited[-rounds:], [])) == list(range(400))
+        scores.append(model.log10_probabilities(runs(*texts[:20])).mean() / 301)
+    assert scores[1] > scores[0] + 0.1
 
 
 def test_awkward_rows_with_few_words_broadcast(spark):
@@ -136,3 +185,11 @@ def test_the_query_has_exact_counts_and_predicts_held_out_texts(spark):
     assert_rows(scored.drop("score", "n_subwords"), base_rows(rows))
     bits = F.sum("score") / F.sum("n_subwords") / -math.log10(2)
     assert scored.where("held_out").agg(bits).first()[0] < 7.5
+
+
+def test_the_model_beats_the_word_counts_on_held_out_texts(spark):
+    held_out = language_model_scores(spark, tables_at("sf0.1")).where("held_out")
+    gain, wins = held_out.selectExpr(
+        "sum(score - base_score) / sum(n_tokens)", "avg(int(score > base_score))"
+    ).first()
+    assert gain > 0.1 and wins > 0.75
