@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallypoint import limits
 from tallypoint.arguments import require_integer
 from tallypoint.llm.boosting import BoostedTrees, Boosting, IsotonicCalibration
 from tallypoint.llm.frames import (
@@ -23,6 +24,7 @@ from tallypoint.llm.frames import (
     combined_counts,
     over_texts,
     records,
+    shared_with_tasks,
     text_slices,
     with_fields,
 )
@@ -56,7 +58,6 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_training_rows: int = 50_000,
-    max_lexicon_terms: int = 50_000,
     insults: Sequence[str] = INSULTS,
     boosting: Boosting = Boosting(),
 ) -> ToxicityModel:
@@ -65,9 +66,11 @@ def fit_toxicity(
     At most ``max_training_rows`` labels are used, chosen by a hash of the id; only the features of
     their texts are collected. Null ids and labels are skipped, conflicting labels count as toxic,
     and a repeated id or text counts once. Without any label, every text scores 0.
+
+    The lexicon holds every term that the labels support. Should it exceed
+    ``limits.BROADCAST_VALUES``, the fit is refused rather than a term left out.
     """
     require_integer("max_training_rows", max_training_rows, 1)
-    require_integer("max_lexicon_terms", max_lexicon_terms, 0)
     with Workspace() as workspace:
         chosen = workspace.store(
             labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)")
@@ -85,7 +88,7 @@ def fit_toxicity(
             .agg(F.max("toxic").alias("toxic"))
             .withColumn("fold", F.pmod(F.xxhash64("text"), _FOLDS))
         )
-        *by_fold, lexicon = _lexicons(examples, max_lexicon_terms, tuple(insults))
+        *by_fold, lexicon = _lexicons(examples, tuple(insults), workspace)
         rows, toxic, folds = _training_features(examples, by_fold)
     margins = np.zeros(len(rows))
     for fold in range(_FOLDS):
@@ -98,21 +101,22 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that ``text`` is toxic, and ``predicted``: 1 from 0.5 up.
 
-    Only the text matters, and nothing is shuffled. A null or empty text scores 0. The new columns
-    replace those of the same names.
+    Only the text matters, and nothing is shuffled. A null or empty text scores 0, a long one is
+    judged whole, and repeated rows alike. The new columns replace those of the same names.
     """
+    shared = shared_with_tasks(docs.sparkSession, model)
 
     def score(texts: pa.Array) -> pa.Array:
-        scores = model.probabilities(texts)
+        scores = shared.value.probabilities(texts)
         return records(score=scores, predicted=(scores >= 0.5).astype(np.int32))
 
     return with_fields(docs, over_texts(score, "struct<score: double, predicted: int>"))
 
 
-def _lexicons(examples: DataFrame, max_terms: int, insults: tuple[str, ...]) -> list[Lexicon]:
+def _lexicons(examples: DataFrame, insults: tuple[str, ...], workspace: Workspace) -> list[Lexicon]:
     """The lexicon without each fold in turn, and then that of all folds."""
     cells = [F.sum(F.col("n") * (F.col("cell") == cell).cast("int")) for cell in range(2 * _FOLDS)]
-    terms = (
+    supported = workspace.store(
         examples.mapInArrow(
             lambda batches: combined_counts(_texts_per_term(batches)),
             "is_stem boolean, term string, cell bigint, n bigint",
@@ -124,10 +128,12 @@ def _lexicons(examples: DataFrame, max_terms: int, insults: tuple[str, ...]) ->
             F.sum("n").alias("in_all"),
         )
         .where(f"in_toxic >= {_LIKELY[0]} AND 3 * in_toxic >= in_all")
-        .orderBy(F.desc("in_toxic"), "in_all", "is_stem", "term")
-        .limit(max_terms)
-        .toArrow()
     )
+    values = supported.agg(F.sum(2 * _FOLDS + F.octet_length("term") / 8)).first()[0] or 0
+    if values > limits.BROADCAST_VALUES.of(examples):
+        setting = limits.BROADCAST_VALUES.setting
+        raise ValueError(f"the lexicon needs {setting} of {values:.0f}, or fewer training rows")
+    terms = supported.select("is_stem", "term", "cells").toArrow().sort_by("term")
     counts = terms["cells"].combine_chunks().flatten().to_numpy().reshape(-1, _FOLDS, 2)
     is_stem = terms["is_stem"].to_numpy()
 

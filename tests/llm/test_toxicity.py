@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallypoint import limits
 from tallypoint.llm.boosting import BoostedTrees, Boosting, IsotonicCalibration
 from tallypoint.llm.queries import toxicity_scores
 from tallypoint.llm.tables import read_table
@@ -11,7 +12,7 @@ from tallypoint.llm.toxicity import fit_toxicity, score_toxicity
 from tallypoint.llm.toxicity_features import FEATURES, Lexicon, toxicity_features
 from tallypoint.operators.frames import frame_of_rows
 from tests.llm.corpus import AWKWARD_ROWS, documents, prose, with_clashing_columns
-from tests.support import tables_at
+from tests.support import setting, tables_at
 
 
 def label_frame(spark, labels):
@@ -24,6 +25,21 @@ def abusive(seed):
     return " ".join([prose(60, seed), *slurs])
 
 
+def brute_force_tree(rows, slopes, curves, depth, settings):
+    """What a tree adds to each row's margin, with every split of every node tried."""
+
+    def worth(side):
+        return slopes[side].sum() ** 2 / (curves[side].sum() + settings.l2)
+
+    steps = np.full(len(rows), -settings.learning_rate * slopes.sum() / (curves.sum() + settings.l2))
+    if depth and len(rows):
+        splits = (column <= value for column in rows.T for value in np.unique(column))
+        left = max(splits, key=lambda left: worth(left) + worth(~left))
+        for own in (left, ~left):
+            steps[own] = brute_force_tree(rows[own], slopes[own], curves[own], depth - 1, settings)
+    return steps
+
+
 def test_features_of_a_hand_worked_text():
     # A made-up insult.
     texts = pa.array(["YOU are an 1d1ot, grolk!", "you", "idiots", ""])
@@ -45,6 +61,47 @@ def test_trees_learn_an_interaction():
     assert ((model.margins(rows[2000:]) > 0) == labels[2000:]).mean() > 0.97
 
 
+def test_boosting_matches_trying_every_split():
+    random, settings = np.random.default_rng(1), Boosting(trees=6)
+    rows = random.integers(0, 40, (500, 4)) / 7
+    labels = (np.sin(rows[:, 0]) + rows[:, 1] * rows[:, 2] / 9 > random.normal(1, 1, 500)) * 1
+    margins = np.full(500, np.log((labels.sum() + 0.5) / (500 - labels.sum() + 0.5)))
+    for _ in range(settings.trees):
+        chances = 1 / (1 + np.exp(-margins))
+        slopes, curves = chances - labels, chances * (1 - chances)
+        margins += brute_force_tree(rows, slopes, curves, settings.depth, settings)
+    assert BoostedTrees.fit(rows, labels, settings).margins(rows) == pytest.approx(margins)
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_calibration_matches_the_min_max_formula(seed):
+    random = np.random.default_rng(seed)
+    margins = random.integers(0, 15, 80).astype(float)
+    labels, values = (random.random(80) < margins / 15) * 1, np.unique(margins)
+
+    def share(low, high):
+        return labels[(low <= margins) & (margins <= high)].mean()
+
+    def level(margin):
+        lows, highs = values[values <= margin], values[values >= margin]
+        return max(min(share(low, high) for high in highs) for low in lows)
+
+    levels, fitted = np.array(list(map(level, margins))), IsotonicCalibration.fit(margins, labels)
+    assert fitted.shares == pytest.approx(np.unique(levels))
+    centres = [margins[levels == own].mean() for own in np.unique(levels)]
+    assert fitted.margins == pytest.approx(centres)
+
+
+def test_no_term_is_cut_from_a_large_lexicon(spark):
+    slurs = [f"grolk{no}" for no in range(60_000)]
+    docs = documents(spark, [" ".join([*slurs, f"own{no}"]) for no in range(4)] + [prose(60, 0)])
+    labels = label_frame(spark, [(no, int(no < 4)) for no in range(5)])
+    assert set(fit_toxicity(docs, labels).lexicon.sure_words) == set(slurs)
+    with setting(spark, limits.BROADCAST_VALUES.setting, "1000"):
+        with pytest.raises(ValueError, match="lexicon"):
+            fit_toxicity(docs, labels)
+
+
 def test_calibration_pools_margins_that_are_out_of_order():
     fitted = IsotonicCalibration.fit(np.array([1.0, 2, 3, 4, 4, 6]), np.array([0, 1, 0, 0, 1, 1]))
     assert fitted.margins.tolist() == [1, 3.25, 6] and fitted.shares.tolist() == [0, 0.5, 1]
