@@ -39,6 +39,7 @@ class Evolution:
     epochs: int = 3
     population: int = 6
     children: int = 80
+    migration: bool = True
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -169,7 +170,8 @@ def _epoch(epoch: int, capacity: int, evolution: Evolution):
         if epoch + 1 == evolution.epochs or island.is_optimal(elite):
             others = []
         packings = [elite, elite, *others]
-        homes = [(number + 1) % evolution.islands] + [number] * (len(packings) - 1)
+        neighbour = (number + 1) % evolution.islands if evolution.migration else number
+        homes = [neighbour] + [number] * (len(packings) - 1)
         return pa.table(
             {
                 "shard": [shard] * len(packings),

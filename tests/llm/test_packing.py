@@ -1,6 +1,7 @@
 import math
 import zlib
 from collections import defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -39,6 +40,15 @@ def lengths_frame(spark, lengths):
     return frame_of_rows(spark, [(int(n),) for n in lengths], "length bigint").coalesce(2)
 
 
+def fewest_bins(sizes, capacity, loads=()):
+    """By trying every bin for every item."""
+    if not sizes:
+        return len(loads)
+    size, *rest = sizes
+    joined = {(*loads[:no], load + size, *loads[no + 1 :]) for no, load in enumerate((*loads, 0))}
+    return min(fewest_bins(rest, capacity, own) for own in joined if max(own) <= capacity)
+
+
 def test_sequences_hold_every_id_of_awkward_rows(spark):
     rows = AWKWARD_ROWS + [(1, "a " * 63), (2, "a " * 64)]
     docs = with_clashing_columns(documents(spark, rows))
@@ -74,6 +84,29 @@ def test_the_bound_counts_room_that_nothing_can_use():
     assert lower_bound(np.array([5, 5, 5, 5]), 10) == 2
 
 
+def test_the_optimum_of_tiny_inputs_lies_between_bound_and_result_and_is_mostly_reached():
+    random, counts = np.random.default_rng(0), []
+    for _ in range(300):
+        sizes = random.integers(5, random.choice([16, 22, 31]), 8)
+        island = Island(sizes, 30, random)
+        founders = island.founders(6)
+        found = (island.cost(own)[0] for own in (island.evolve(founders, 80)[0], founders[0]))
+        counts.append([lower_bound(sizes, 30), fewest_bins(sizes.tolist(), 30), *found])
+    bound, fewest, evolved, best_fit = np.transpose(counts)
+    assert (np.diff(counts) >= 0).all() and (bound == fewest).mean() > 0.9
+    assert 3 * (evolved - fewest).sum() < (best_fit - fewest).sum()
+
+
+def test_crossover_and_migration_each_save_sequences_that_no_founder_does(spark):
+    pieces = lengths_frame(spark, np.random.default_rng(1).integers(250, 500, 1500))
+    full = Evolution(islands=4, epochs=6)
+    together, isolated, founded = (
+        count_gapless_sequences(pack_pieces(pieces, 1000, evolution), 1000)
+        for evolution in (full, replace(full, migration=False), replace(full, children=0))
+    )
+    assert together < isolated < founded
+
+
 def test_small_shards_cost_hardly_a_sequence(spark):
     lengths = np.random.default_rng(0).integers(1, 50, 1200)
     pieces = lengths_frame(spark, lengths).withColumns({"row": F.lit("mine"), "offset": F.lit(-1)})
