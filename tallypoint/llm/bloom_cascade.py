@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallypoint import limits
-from tallypoint.llm.frames import Workspace, stored
+from tallypoint.llm.frames import Relay, Workspace
 
 _LATER_PROBES = 6
 _MOST_PROBES = 28
@@ -105,8 +105,9 @@ def keep_listed(frame: DataFrame, column: str, listed: DataFrame) -> DataFrame:
     listed = listed.where(F.col("key").isNotNull()).select("key").distinct()
     per_share = _KEYS_PER_BROADCAST_VALUE * limits.BROADCAST_VALUES.of(frame)
     shares = max(1, math.ceil(listed.count() / per_share))
+    relay = Relay()
     for share in range(shares):
-        frame = _sift(stored(frame) if share else frame, column, listed, share, shares)
+        frame = _sift(relay.store(frame) if share else frame, column, listed, share, shares)
     return frame
 
 

@@ -41,7 +41,8 @@ def judge_urls(
 
     A null URL, or one without ``://``, has an empty host and path and is allowed. A rule without a
     host is ignored, a null path is empty, and another verdict is an error. Repeated rules count
-    once and repeated pages are judged alike. The new columns replace those of the same names.
+    once, repeated pages are judged alike, and a long URL is judged whole. The new columns replace
+    those of the same names.
     """
     verdict = F.when(F.col("verdict").isin(_ALLOW, _BLOCK), F.col("verdict")).otherwise(
         F.raise_error("a rule's verdict must be allow or block")

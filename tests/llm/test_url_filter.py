@@ -1,3 +1,6 @@
+import random
+import re
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +41,19 @@ def rule_frame(spark, rules):
     return frame_of_rows(spark, rules, "host string, path string, verdict string")
 
 
+def brute_force_verdict(url, rules, sites):
+    host, path = re.match("([^/?#]*)([^?#]*)", url.partition("://")[2]).groups()
+    host = host.lower()
+    fitting = [
+        (len(domain + prefix), verdict, domain + prefix)
+        for domain, prefix, verdict in rules
+        if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+    ]
+    is_listed = any(f".{host}".endswith(f".{site}") for site in sites)
+    length, verdict, _ = max(fitting, default=(None, "block" if is_listed else "allow", None))
+    return url, host, path, length, verdict
+
+
 def test_a_cascade_is_exact_over_its_universe_and_small(spark):
     universe = spark.range(60_000).selectExpr("string(id % 40000) AS key")
     listed = spark.range(0, 50_000, 10).selectExpr("string(id) AS key")
@@ -59,6 +75,28 @@ def test_the_longest_rule_wins_and_the_list_decides_the_rest(spark, limit):
     assert not runs_python(judged) and "Join" not in plan_of(judged)
 
 
+def test_random_rules_and_addresses_match_brute_force(spark):
+    draw = random.Random(0)
+
+    def host(least):
+        return ".".join(draw.choices(["a", "b", "ab", "c", "org"], k=draw.randint(least, 4)))
+
+    def path():
+        return "/".join(["", *draw.choices(["x", "y", "xy", ""], k=draw.randint(0, 3))])
+
+    rules = [(host(1), path(), draw.choice(["allow", "block"])) for _ in range(60)]
+    sites, schemes = [host(2) for _ in range(30)], ["http://", "s://", "https://", "x:/"]
+    urls = [
+        draw.choice(schemes) + draw.choice([str, str.upper])(host(1)) + path() + tail
+        for tail in ["", "?x", "#/y"] * 700
+    ]
+    pages, listed = (frame_of_rows(spark, zip(own), "url string") for own in (urls, sites))
+    judged = judge_urls(pages, rule_frame(spark, rules), listed.toDF("host"))
+    expected = [brute_force_verdict(url, rules, sites) for url in urls]
+    assert len({(length is None, verdict) for *_, length, verdict in expected}) == 4
+    assert_rows(judged.select("url", "host", "path", F.length("rule"), "verdict"), expected)
+
+
 def test_empty_tables_and_bad_verdicts(spark):
     pages = frame_of_rows(spark, [("http://example.org/es/",)], "url string")
     assert judge_urls(pages, rule_frame(spark, [])).first().verdict == "allow"
