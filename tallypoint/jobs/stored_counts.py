@@ -13,9 +13,6 @@ from tallypoint.storage.commits import CommitLog
 from tallypoint.storage.scratch import cached
 from tallypoint.storage.tables import GrowingTable
 
-# Loads that are stored side by side before they are merged into one segment.
-_LOADS_PER_REWRITE = 16
-
 # A load's ids are covered by about this many ranges, which are all of the ledger that is read.
 _ID_RANGES = 128
 
@@ -35,11 +32,9 @@ class StoredCounts(ABC):
     def __init__(self, spark: SparkSession, store: str):
         self._log = CommitLog(spark, store)
         self._log.require_settings(schema=self.schema)
-        key, merge = self.id_column, dict.fromkeys(self.count_columns, "sum")
-        self._ledger = GrowingTable(
-            self._log, "ledger", f"{key} bigint", rewrite_at=_LOADS_PER_REWRITE, sort_by=key
-        )
-        self._counts = GrowingTable(self._log, "counts", self.schema, merge, _LOADS_PER_REWRITE)
+        self._ledger = GrowingTable(self._log, "ledger", f"{self.id_column} bigint")
+        sums = dict.fromkeys(self.count_columns, "sum")
+        self._counts = GrowingTable(self._log, "counts", self.schema, sums)
 
     @abstractmethod
     def _count(self, rows: DataFrame) -> DataFrame:
@@ -50,12 +45,22 @@ class StoredCounts(ABC):
         with cached(self._unseen(load)) as fresh:
             rows = fresh.count()
             if rows:
-                self._log.commit(self._counts.add(self._count(fresh)), self._ledger.add(fresh))
+                counts = self._counts.add(self._count(fresh))
+                self._log.commit(counts, self._ledger.add(self._sorted_ids(fresh)))
         return rows
 
+    def compact(self) -> None:
+        """Rewrite all loads as one. No result changes, but reading gets cheaper."""
+        ledger = self._ledger.replace(self._sorted_ids(self._ledger.read()))
+        self._log.commit(self._counts.replace(self._counts.read()), ledger)
+
     def read(self) -> DataFrame:
         return self._counts.read()
 
+    def _sorted_ids(self, rows: DataFrame) -> DataFrame:
+        """Sorted, so that Parquet can skip the ranges of ids that a load does not touch."""
+        return rows.select(self.id_column).orderBy(self.id_column)
+
     def _unseen(self, load: DataFrame) -> DataFrame:
         key = self.id_column
         rows = load.select(key, *self.content_columns).dropDuplicates([key])
@@ -68,7 +73,7 @@ class StoredCounts(ABC):
         ranges = load.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
         touched = " OR ".join(f"{key} BETWEEN {first} AND {last}" for _, first, last in ranges)
         known = self._ledger.read().where(touched)
-        if self._ledger.is_large and size <= limits.BROADCAST_VALUES.of(load):
+        if size <= limits.BROADCAST_VALUES.of(load):
             # A small load filters the ledger where it lies, instead of having it shuffled.
             known = known.join(F.broadcast(load.select(key)), key, "left_semi")
         return rows.join(known, key, "left_anti")

@@ -8,84 +8,49 @@ from pyspark.sql.types import StructType
 
 from tallypoint.storage.commits import Change, CommitLog
 
-# A segment up to this size is cheaper to rewrite than to keep apart.
-SMALL_SEGMENT_BYTES = 32 * 2**20
-
 
 class GrowingTable:
-    """A table to which rows are appended or, given ``merge``, upserted.
-
-    ``merge`` maps each value column to the aggregate that combines it, such as ``{"n": "sum"}``;
-    the other columns are the key. New rows are merged with the stored ones as they are written.
-    Only segments that outweigh all newer data are left alone and merged on reading instead, so
-    a small load never rewrites a huge table and the segments stay logarithmically few.
+    """A Parquet folder per load, read together. Adding a load never touches an earlier one.
 
-    With ``rewrite_at``, new rows are stored on their own until that many segments are due to be
-    rewritten. Rows kept in the order of ``sort_by`` let Parquet skip by ranges of that column.
+    ``merge`` maps each value column to the aggregate that combines it, such as ``{"n": "sum"}``.
+    The other columns are then a key, by which a read groups the loads, so adding is an upsert.
     """
 
     def __init__(
-        self,
-        log: CommitLog,
-        name: str,
-        schema: str,
-        merge: Mapping[str, str] | None = None,
-        rewrite_at: int = 1,
-        sort_by: str | None = None,
+        self, log: CommitLog, name: str, schema: str, merge: Mapping[str, str] | None = None
     ):
         self._log = log
         self._name = name
         self._schema = StructType.fromDDL(schema)
         self._merge = merge
-        self._rewrite_at = rewrite_at
-        self._sort_by = sort_by
 
     @property
-    def _segments(self) -> list[dict]:
+    def _folders(self) -> list[str]:
         return self._log.state.get(self._name, [])
 
     @property
     def is_new(self) -> bool:
-        return not self._segments
-
-    @property
-    def is_large(self) -> bool:
-        return sum(segment["bytes"] for segment in self._segments) > SMALL_SEGMENT_BYTES
+        return not self._folders
 
     def read(self) -> DataFrame:
-        rows = self._scan(self._segments)
-        return self._merged(rows) if len(self._segments) > 1 else rows
+        paths = [str(self._log.data / folder) for folder in self._folders]
+        rows = self._log.spark.read.schema(self._schema).parquet(*paths)
+        return self._merged(rows) if len(paths) > 1 else rows
 
     def add(self, rows: DataFrame) -> Change:
         """Append or upsert ``rows``."""
-        kept = self._count_kept([segment["bytes"] for segment in self._segments])
-        rows = rows.selectExpr(*self._schema.names)
-        if len(due := self._segments[kept:]) < self._rewrite_at:
-            return self._write_after(len(self._segments), rows)
-        return self._write_after(kept, rows.unionByName(self._scan(due)))
+        folder = self._write(rows)
+        return Change({self._name: [*self._folders, folder]}, [folder], [])
 
     def replace(self, rows: DataFrame) -> Change:
         """Make ``rows`` the whole table; they may be derived from its present content."""
-        return self._write_after(0, rows.selectExpr(*self._schema.names))
-
-    def _write_after(self, kept: int, rows: DataFrame) -> Change:
-        segments, folder = self._segments, self._log.new_folder()
-        rows = self._merged(rows)
-        (rows.orderBy(self._sort_by) if self._sort_by else rows).write.parquet(str(folder))
-        written = {"folder": folder.name, "bytes": folder.size()}
-        dropped = [segment["folder"] for segment in segments[kept:]]
-        return Change({self._name: [*segments[:kept], written]}, [folder.name], dropped)
-
-    def _count_kept(self, sizes: list[int]) -> int:
-        for index, size in enumerate(sizes):
-            outweighed = self._merge is not None and size <= sum(sizes[index + 1 :])
-            if outweighed or size <= SMALL_SEGMENT_BYTES:
-                return index
-        return len(sizes)
-
-    def _scan(self, segments: list[dict]) -> DataFrame:
-        folders = [str(self._log.data / segment["folder"]) for segment in segments]
-        return self._log.spark.read.schema(self._schema).parquet(*folders)
+        folder = self._write(rows)
+        return Change({self._name: [folder]}, [folder], self._folders)
+
+    def _write(self, rows: DataFrame) -> str:
+        folder = self._log.new_folder()
+        self._merged(rows.selectExpr(*self._schema.names)).write.parquet(str(folder))
+        return folder.name
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         if self._merge is None:

@@ -1,6 +1,7 @@
 """What all stream jobs share: a store that holds both the checkpoint and the result."""
 
 from abc import ABC, abstractmethod
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallypoint.functions.evaluation import over_arrow
 from tallypoint.settings import session_defaults
 from tallypoint.storage.commits import Change, CommitLog
+from tallypoint.storage.tables import GrowingTable
 
 # State kept on disk rather than on the heap. A value already set in the session takes precedence.
 _STATE_DEFAULTS = {
@@ -51,16 +53,24 @@ class StreamJob(ABC):
 
 
 class FoldingJob(StreamJob):
-    """A stream that folds each batch into stored tables.
+    """A stream that folds each batch into a stored table.
 
-    The totals live in those tables rather than in Spark's state, so no watermark is needed to
+    The totals live in that table rather than in Spark's state, so no watermark is needed to
     bound memory and no row is too late. A commit records its batch number, and a batch that Spark
     delivers again after a stop is recognised by it.
     """
 
+    _table: GrowingTable
+
     def __init__(self, spark: SparkSession, store: str):
         super().__init__(spark, store)
         self._log = CommitLog(spark, store)
+        self._writing = Lock()
+
+    def compact(self) -> None:
+        """Rewrite the batches so far as one. While this job runs, that happens between two."""
+        with self._writing:
+            self._log.commit(self._table.replace(self._table.read()))
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return stream
@@ -78,7 +88,8 @@ class FoldingJob(StreamJob):
             # Run for its effect on Spark's own state, which did not commit the first time.
             batch.write.format("noop").mode("append").save()
         elif batch_no == last_batch + 1:
-            self._log.commit(self._fold(batch, batch_no), last_batch=batch_no)
+            with self._writing:
+                self._log.commit(self._fold(batch, batch_no), last_batch=batch_no)
         else:
             raise RuntimeError(f"the checkpoint in {self._store} does not match its tables")
 

@@ -81,7 +81,7 @@ class AdaptiveKMeansStream(FoldingJob):
         self._given = collect_centers(centers)
         self._log.require_settings(centers=self._given.fingerprint)
         schema = "point_id bigint, batch_no bigint, cluster_no int, distance double"
-        self._labels = GrowingTable(self._log, "labels", schema)
+        self._table = GrowingTable(self._log, "labels", schema)
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return point_columns(valid_weights(valid_vectors(stream, self._given.dimension)))
@@ -90,7 +90,7 @@ class AdaptiveKMeansStream(FoldingJob):
         current = self._current_centers()
         with SparkScan.cached(declare_dimension(batch, current.dimension)) as scan:
             labels = scan.labels(current).withColumn("batch_no", F.lit(batch_no).cast("bigint"))
-            change = self._labels.add(labels)
+            change = self._table.add(labels)
             if not current.size:
                 return change
             (tally,) = scan.tallies({Model(): current.vectors}).values()
@@ -120,7 +120,7 @@ class AdaptiveKMeansStream(FoldingJob):
 
     def read(self) -> DataFrame:
         """``point_id``, ``batch_no``, ``cluster_no`` and ``distance``, as labelled on arrival."""
-        return self._labels.read()
+        return self._table.read()
 
     def centers(self) -> DataFrame:
         """The centers that will label the next batch."""

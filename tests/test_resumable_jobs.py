@@ -8,13 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallypoint import limits
-from tallypoint.jobs import requested_runs, stored_counts
+from tallypoint.jobs import requested_runs
 from tallypoint.jobs.daily_coresets import DailyCoresets
 from tallypoint.jobs.refinement import Refinement
 from tallypoint.jobs.stored_counts import StoredValueCounts, StoredWordCounts
 from tallypoint.operators.frames import frame_of_rows
 from tallypoint.sources.text_files import read_vectors
-from tallypoint.storage import tables
 from tallypoint.storage.commits import CommitLog
 from tests import brute_force
 from tests.support import (
@@ -32,9 +31,13 @@ from tests.support import (
 CLOUD = np.random.default_rng(0).normal(size=(300, 2))
 
 
-@pytest.mark.parametrize("small_bytes", [2**20, 0], ids=["small store", "large store"])
-def test_each_document_counts_once_across_stops_and_repeats(spark, store, monkeypatch, small_bytes):
-    monkeypatch.setattr(tables, "SMALL_SEGMENT_BYTES", small_bytes)
+@pytest.fixture(params=["4000000", "1"], ids=["broadcast loads", "shuffled loads"])
+def either_plan(spark, request):
+    with setting(spark, limits.BROADCAST_VALUES.setting, request.param):
+        yield
+
+
+def test_each_document_counts_once_across_stops_and_repeats(spark, store, either_plan):
     schema = "doc_id bigint, body string"
     first = frame_of_rows(spark, [(1, "a a b"), (1, "a a b"), (9, None)], schema)
     second = frame_of_rows(spark, [(1, "a a b"), (2, "a a b"), (3, "c")], schema)
@@ -49,14 +52,19 @@ def test_each_document_counts_once_across_stops_and_repeats(spark, store, monkey
     assert CommitLog(spark, store).version == 2
 
 
-def test_separate_loads_leave_no_dead_copies_until_they_are_merged(spark, store, monkeypatch):
-    monkeypatch.setattr(stored_counts, "_LOADS_PER_REWRITE", 5)
-    for doc_id in range(6):
-        assert not CommitLog(spark, store).unused_folders()
-        load = frame_of_rows(spark, [(doc_id, "a")], "doc_id bigint, body string")
+def test_only_compaction_rewrites_and_it_changes_no_result(spark, store):
+    loads = [frame_of_rows(spark, [(no, "a")], "doc_id bigint, body string") for no in range(4)]
+    for load in loads[:3]:
         StoredWordCounts(spark, store).apply(load)
-    assert len(CommitLog(spark, store).state["counts"]) == 1
-    assert_rows(StoredWordCounts(spark, store).read(), [("a", 6, 6)])
+    assert not CommitLog(spark, store).unused_folders()
+    with stop_at_commit(4), pytest.raises(Stopped):
+        StoredWordCounts(spark, store).compact()
+    assert len(CommitLog(spark, store).state["counts"]) == 3
+
+    StoredWordCounts(spark, store).compact()
+    assert [len(CommitLog(spark, store).state[name]) for name in ("counts", "ledger")] == [1, 1]
+    assert [StoredWordCounts(spark, store).apply(load) for load in loads[2:]] == [0, 1]
+    assert_rows(StoredWordCounts(spark, store).read(), [("a", 4, 4)])
 
 
 def test_one_very_old_id_does_not_have_the_whole_ledger_read(spark, store):
@@ -68,7 +76,8 @@ def test_one_very_old_id_does_not_have_the_whole_ledger_read(spark, store):
     load = lines(spark.range(1).union(spark.range(400_000, 400_010)))
     with recorded_work(spark) as work:
         assert StoredValueCounts(spark, store).apply(load) == 10
-    assert work.bytes_read < CommitLog(spark, store).state["ledger"][0]["bytes"] / 3
+    log = CommitLog(spark, store)
+    assert work.bytes_read < (log.data / log.state["ledger"][0]).size() / 3
     assert "LessThanOrEqual(line_id,0)" in work.plans
 
 

@@ -8,7 +8,7 @@ from tallypoint.settings import session_defaults
 from tallypoint.storage import tables
 from tallypoint.storage.commits import CommitLog
 from tallypoint.storage.scratch import scratch_folder, scratch_root
-from tests.support import assert_rows
+from tests.support import assert_rows, recorded_work
 
 COUNTS = "key string, n bigint"
 
@@ -51,15 +51,15 @@ def test_data_is_invisible_until_it_is_committed(spark, store):
     assert not log.unused_folders()
 
 
-def test_small_loads_leave_a_large_segment_alone_and_stay_few(spark, store, monkeypatch):
-    monkeypatch.setattr(tables, "SMALL_SEGMENT_BYTES", 0)
-    log = CommitLog(spark, store)
-    log.commit(counts_in(log).add(spark.range(5000).selectExpr("string(id) AS key", "1L AS n")))
-    (large,) = log.state["counts"]
-    for _ in range(8):
-        log.commit(counts_in(log).add(frame_of_rows(spark, [("0", 1), (None, 1)], COUNTS)))
-    assert log.state["counts"][0] == large and len(log.state["counts"]) <= 4
-    assert_rows(counts_in(log).read().where("n > 1"), [("0", 9), (None, 8)])
+def test_a_load_neither_reads_nor_rewrites_an_earlier_one(spark, store):
+    log, folders = CommitLog(spark, store), []
+    for _ in range(20):
+        with recorded_work(spark) as work:
+            log.commit(counts_in(log).add(frame_of_rows(spark, [("0", 1), (None, 2)], COUNTS)))
+        assert "Scan parquet" not in work.plans and log.state["counts"][:-1] == folders
+        folders = log.state["counts"]
+    assert sorted(folders) == log.data.names()
+    assert_rows(counts_in(log).read(), [("0", 20), (None, 40)])
 
 
 def test_only_superseded_folders_of_the_same_run_are_deleted(spark, store):
@@ -68,12 +68,12 @@ def test_only_superseded_folders_of_the_same_run_are_deleted(spark, store):
     earlier.commit(counts_in(earlier).add(rows))
     log = CommitLog(spark, store)
     for _ in range(2):
-        log.commit(counts_in(log).add(rows))
+        log.commit(counts_in(log).replace(counts_in(log).read().union(rows)))
     assert len(log.unused_folders()) == 2
     for _ in range(10):
         log.commit()
     unused = [Path(folder).name for folder in log.unused_folders()]
-    assert unused == [earlier.state["counts"][0]["folder"]]
+    assert unused == earlier.state["counts"]
     assert_rows(counts_in(log).read(), [("a", 3)])
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallypoint.sources.streams import read_document_stream, read_table_stream
+from tallypoint.storage.commits import CommitLog
 from tallypoint.streaming.clustering import AdaptiveKMeansStream, CoresetStream
 from tallypoint.streaming.counts import NumberSummaryStream, WordCountStream
 from tallypoint.streaming.labelling import HourlyClusterStream, LabellingStream
@@ -64,6 +65,23 @@ def test_number_lines_count_once_across_a_stop(spark, tmp_path, store, after):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_batches_lie_side_by_side_until_a_running_stream_is_compacted(spark, tmp_path, store):
+    for number in range(2):
+        text_file(tmp_path, "a b", f"in/{number}")
+    job = WordCountStream(spark, store)
+    query = job.start(read_document_stream(spark, str(tmp_path / "in"), 1))
+    try:
+        query.processAllAvailable()
+        assert len(CommitLog(spark, store).state["counts"]) == 2
+        job.compact()
+        assert len(CommitLog(spark, store).state["counts"]) == 1
+        os.rename(text_file(tmp_path, "a", "draft"), tmp_path / "in/2")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(WordCountStream(spark, store).read(), [("a", 3), ("b", 2)])
+
+
 def test_a_first_delivery_counts_however_old_it_is(spark, tmp_path, store):
     inbox = Inbox(spark, tmp_path, "number_lines")
     old = [(line_id, 7, "1", START, START) for line_id in (1, 2)]
