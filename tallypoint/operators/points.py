@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallypoint.arguments import require_integer
+from tallypoint.functions.draws import uniform
 from tallypoint.functions.vectors import DIMENSION_KEY, all_finite
 
 
@@ -69,6 +70,16 @@ def count_points(points: DataFrame) -> int:
     return point_columns(points).selectExpr("coalesce(sum(copies), 0)").collect()[0][0]
 
 
+def draw_points(points: DataFrame, count: int, total: int, seed: int) -> DataFrame:
+    """``count`` of about ``total`` rows, or all if there are fewer, drawn evenly by their ids.
+
+    Only the rows with a chance to be drawn leave their task.
+    """
+    luck = uniform(seed, "point_id")
+    likely = points.where(luck < (2 * count + 50) / max(total, 1))
+    return likely.orderBy(luck, "point_id").limit(count)
+
+
 def fingerprint_points(points: DataFrame) -> list[int]:
     """``count_points``, and a hash of all ids, weights and vectors that ignores their order."""
     totals = point_columns(points).selectExpr(

@@ -10,6 +10,7 @@ from tallypoint.arguments import require_fraction, require_integer
 from tallypoint.functions.draws import uniform
 from tallypoint.operators.assignment import distances_to_sets, score_center_sets
 from tallypoint.operators.frames import frame_of_rows
+from tallypoint.operators.points import draw_points
 
 _SCHEMA = "set_name string, total_points bigint, points_used bigint, objective double"
 
@@ -17,7 +18,7 @@ _SCHEMA = "set_name string, total_points bigint, points_used bigint, objective d
 _RISK = 1e-4
 _SAMPLE_GROWTH = 8
 
-# The first points, which show roughly where the rest lie. A poor guess costs time, not accuracy.
+# Points drawn evenly, which show roughly where the rest lie. A poor guess costs time, not accuracy.
 _PILOT_POINTS = 1000
 
 
@@ -36,13 +37,15 @@ def approx_score_center_sets(
     2018). That bounds what any one point can add to the error, however far out it lies. A set
     whose Bernstein bound is too wide is scored again on a larger sample, and at last on all points.
 
-    One scan both counts and samples, given a rough number of ``expected_points`` such as the row
-    count of their table.
+    One scan finds the middle. Another both counts and samples, given a rough number of
+    ``expected_points`` such as the row count of their table.
     """
     require_fraction("tolerance", tolerance)
     require_integer("first_sample", first_sample, 1)
-    rate = first_sample / max(points.count() if expected_points is None else expected_points, 1)
-    pilot = [row.vector for row in points.select("vector").take(_PILOT_POINTS if rate < 1 else 0)]
+    total = points.count() if expected_points is None else expected_points
+    rate = first_sample / max(total, 1)
+    drawn = draw_points(points, _PILOT_POINTS if rate < 1 else 0, total, seed + 1)
+    pilot = [row.vector for row in drawn.select("vector").collect()]
     accepted = []
     while pilot and rate < 1:
         estimates = _estimates(points, center_sets, np.array(pilot), rate, seed)
