@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallypoint.operators import sketches, vocabulary, words
+from tallypoint.operators import keywords, sketches, vocabulary, words
 from tallypoint.plans.inputs import (
     CORPUS_WORDS_SQL,
     SEED,
@@ -13,6 +13,7 @@ from tallypoint.plans.inputs import (
     words_sql,
 )
 from tallypoint.sources.tables import read_table
+from tallypoint.storage.scratch import checkpointed
 
 _DISTINCT_DOCUMENTS_SQL = f"""(
     SELECT doc_id, {words_sql("body")} AS words
@@ -56,6 +57,23 @@ GROUP BY doc_id
 """
 
 
+def document_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five words of each distinct document that are most frequent in it and rare elsewhere."""
+    return keywords.document_keywords(checkpointed(_distinct_documents(spark, data_dir)))
+
+
+DOCUMENT_KEYWORDS_SQL = f"""
+WITH counted AS (
+    SELECT *, count(*) OVER (PARTITION BY word) AS n_docs FROM ({TERM_FREQUENCIES_SQL})),
+scored AS (
+    SELECT *, n * ln((SELECT count(DISTINCT doc_id) + 1 FROM counted) / (n_docs + 1)) AS score
+    FROM counted)
+SELECT doc_id, (row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, word))::INTEGER AS rank,
+       word, n, n_docs, score
+FROM scored QUALIFY rank <= 5
+"""
+
+
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The occurrences of every word of the corpus."""
     return words.word_count(corpus(spark, data_dir))
