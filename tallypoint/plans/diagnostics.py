@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallypoint.operators import diagnostics, pruning, silhouette, sketches
+from tallypoint.operators import diagnostics, hierarchy, pruning, silhouette, sketches
 from tallypoint.operators.assignment import assign_clusters
 from tallypoint.plans.inputs import (
     EMBEDDING_DIMENSION,
@@ -15,6 +15,7 @@ from tallypoint.plans.inputs import (
     ranked_sql,
     unit_points,
     valid_vector_sql,
+    weighted_points,
 )
 from tallypoint.storage.scratch import scratch_folder
 
@@ -142,3 +143,9 @@ def prune_centers(
     steps, remaining = pruning.prune_centers(points, centers, k)
     remaining.coalesce(1).write.parquet(output or str(scratch_folder(spark, "pruned-centers")))
     return steps
+
+
+def cluster_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the fine clusters nest: their merges, each raising the squared error least."""
+    centers = center_set(spark, data_dir, "fine")
+    return hierarchy.cluster_hierarchy(weighted_points(spark, data_dir), centers)
