@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallypoint.jobs import point_tables
 from tallypoint.operators import assignment, codebook, sampled_scores
 from tallypoint.plans.inputs import (
     HEAVY_WORK,
@@ -12,6 +13,7 @@ from tallypoint.plans.inputs import (
     unit_points,
 )
 from tallypoint.sources.tables import read_table
+from tallypoint.storage.scratch import scratch_folder
 
 _ASSIGNMENT = ("point_id", "cluster_no", "distance")
 
@@ -80,3 +82,24 @@ def approx_assign_codebook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point with a codebook center that is at most 1% farther than its nearest."""
     points, centers = unit_points(spark, data_dir), center_set(spark, data_dir, "codebook")
     return codebook.approx_assign_clusters(points, centers, tolerance=0.01).select(*_ASSIGNMENT)
+
+
+def balanced_assignment_job(
+    spark: SparkSession, data_dir: str, capacity: int | None = None, output: str | None = None
+) -> DataFrame:
+    """Every point with an alt center, none taking over ``capacity``; clusters go to ``output``.
+
+    By default that is a tenth more than an even share.
+    """
+    points, centers = unit_points(spark, data_dir), center_set(spark, data_dir, "alt")
+    output = output or str(scratch_folder(spark, "balanced-clusters"))
+    stored = point_tables.store_balanced_clusters(points, centers, output, capacity, SEED)
+    return stored.drop("vector")
+
+
+def nearest_neighbors_job(
+    spark: SparkSession, data_dir: str, k: int = 5, output: str | None = None
+) -> DataFrame:
+    """Every point's ``k`` nearest or nearly nearest other points, as stored in ``output``."""
+    output = output or str(scratch_folder(spark, "neighbors"))
+    return point_tables.store_neighbors(unit_points(spark, data_dir), output, k, SEED)
