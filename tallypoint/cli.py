@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallypoint.jobs.clustering import coreset_kmedian_job, kmeans_job
 from tallypoint.jobs.numbers import number_statistics_job, sum_of_squares_job
 from tallypoint.jobs.point_files import LabelledPoints, load_point_files
-from tallypoint.jobs.stored_counts import StoredValueCounts, StoredWordCounts
+from tallypoint.jobs.point_tables import store_balanced_clusters, store_neighbors
+from tallypoint.jobs.stored_counts import StoredCounts, StoredValueCounts, StoredWordCounts
 from tallypoint.jobs.word_counts import word_count_job
 from tallypoint.operators.frames import frame_of_rows
+from tallypoint.operators.points import dimension_of, valid_vectors
 from tallypoint.plans import (
     assignment,
     clustering,
@@ -24,7 +26,7 @@ from tallypoint.plans import (
 )
 from tallypoint.sources.streams import read_document_stream, read_table_stream
 from tallypoint.storage.commits import CommitLog
-from tallypoint.streaming.base import StreamJob
+from tallypoint.streaming.base import FoldingJob
 from tallypoint.streaming.clustering import AdaptiveKMeansStream, CoresetStream
 from tallypoint.streaming.counts import NumberSummaryStream, WordCountStream
 from tallypoint.streaming.labelling import HourlyClusterStream, LabellingStream
@@ -49,49 +51,76 @@ def _label_points(
     return labelled.listing()
 
 
-def _merge_value_counts(spark: SparkSession, load: str, store: str) -> DataFrame:
+def _balance_points(
+    spark: SparkSession, points: str, centers: str, output: str, capacity: int | None, seed: int
+) -> DataFrame:
+    given = spark.read.parquet(centers)
+    valid = valid_vectors(spark.read.parquet(points), dimension_of(given, "center"))
+    stored = store_balanced_clusters(valid, given, output, capacity, seed)
+    return stored.groupBy("cluster_no", "capacity").count()
+
+
+def _nearest_neighbors(
+    spark: SparkSession, points: str, output: str, dimension: int, k: int, seed: int
+) -> DataFrame:
+    return store_neighbors(valid_vectors(spark.read.parquet(points), dimension), output, k, seed)
+
+
+def _merge(counts: StoredCounts, load: DataFrame, compact: bool) -> DataFrame:
+    counts.apply(load)
+    if compact:
+        counts.compact()
+    return counts.read()
+
+
+def _merge_value_counts(spark: SparkSession, load: str, store: str, compact: bool) -> DataFrame:
     counts = StoredValueCounts(spark, store)
-    counts.apply(spark.read.parquet(load))
+    _merge(counts, spark.read.parquet(load), compact)
     return counts.distribution()
 
 
-def _merge_word_counts(spark: SparkSession, load: str, store: str) -> DataFrame:
-    counts = StoredWordCounts(spark, store)
-    counts.apply(spark.read.parquet(load))
-    return counts.read()
+def _merge_word_counts(spark: SparkSession, load: str, store: str, compact: bool) -> DataFrame:
+    return _merge(StoredWordCounts(spark, store), spark.read.parquet(load), compact)
 
 
 def _unused_folders(spark: SparkSession, store: str) -> DataFrame:
     return frame_of_rows(spark, zip(CommitLog(spark, store).unused_folders()), "folder string")
 
 
-def _caught_up(job: StreamJob, stream: DataFrame) -> DataFrame:
+def _caught_up(job: FoldingJob, stream: DataFrame, compact: bool) -> DataFrame:
     job.catch_up(stream)
+    if compact:
+        job.compact()
     return job.read()
 
 
-def _stream_numbers(spark: SparkSession, inbox: str, store: str) -> DataFrame:
+def _stream_numbers(spark: SparkSession, inbox: str, store: str, compact: bool) -> DataFrame:
     lines = read_table_stream(spark, inbox, "number_lines")
-    return _caught_up(NumberSummaryStream(spark, store), lines)
+    return _caught_up(NumberSummaryStream(spark, store), lines, compact)
 
 
-def _stream_words(spark: SparkSession, inbox: str, store: str) -> DataFrame:
-    return _caught_up(WordCountStream(spark, store), read_document_stream(spark, inbox))
+def _stream_words(spark: SparkSession, inbox: str, store: str, compact: bool) -> DataFrame:
+    return _caught_up(WordCountStream(spark, store), read_document_stream(spark, inbox), compact)
 
 
 def _stream_labels(spark: SparkSession, inbox: str, centers: str, store: str) -> DataFrame:
-    lines = read_table_stream(spark, inbox, "point_lines")
-    return _caught_up(LabellingStream(spark.read.parquet(centers), store), lines)
+    job = LabellingStream(spark.read.parquet(centers), store)
+    job.catch_up(read_table_stream(spark, inbox, "point_lines"))
+    return job.read()
 
 
-def _stream_hours(spark: SparkSession, inbox: str, centers: str, store: str) -> DataFrame:
+def _stream_hours(
+    spark: SparkSession, inbox: str, centers: str, store: str, compact: bool
+) -> DataFrame:
     points = read_table_stream(spark, inbox, "weighted_points")
-    return _caught_up(HourlyClusterStream(spark.read.parquet(centers), store), points)
+    return _caught_up(HourlyClusterStream(spark.read.parquet(centers), store), points, compact)
 
 
-def _stream_adaptive(spark: SparkSession, inbox: str, centers: str, store: str) -> DataFrame:
+def _stream_adaptive(
+    spark: SparkSession, inbox: str, centers: str, store: str, compact: bool
+) -> DataFrame:
     job = AdaptiveKMeansStream(spark.read.parquet(centers), store)
-    job.catch_up(read_table_stream(spark, inbox, "weighted_points"))
+    _caught_up(job, read_table_stream(spark, inbox, "weighted_points"), compact)
     return job.centers()
 
 
@@ -107,12 +136,13 @@ _ARGUMENTS = {
     "path": {"help": "a text file, or a folder of them"},
     "inbox": {"help": "the folder in which files arrive"},
     "load": {"help": "Parquet files with the new rows"},
+    "points": {"help": "Parquet files with a unique point_id and a vector"},
     "centers": {"help": "Parquet files with cluster_no and center"},
     "store": {"help": "the folder that keeps the job's tables and progress"},
     "output": {"help": "a new folder"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
     "data_dir": {"help": "the folder that holds the typed tables"},
-    "k": {"type": int, "help": "number of centers, or of buckets for a word count"},
+    "k": {"type": int, "help": "number of centers or neighbours, or of buckets for a word count"},
     "parts": {"type": int, "help": "number of parts to split the points into"},
     "iterations": {"type": int, "help": "number of Lloyd iterations"},
     "dimension": {"type": int, "help": "coordinates per point"},
@@ -120,6 +150,8 @@ _ARGUMENTS = {
     "--output": {"help": "a new folder for the full counts"},
     "--datasets": {"type": int, "nargs": "+", "help": "replace only the output of these datasets"},
     "--seed": {"type": int, "default": 0, "help": "fixes the random draws"},
+    "--capacity": {"type": int, "help": "most points per cluster; by default 110%% of their mean"},
+    "--compact": {"action": "store_true", "help": "afterwards, rewrite the stored loads as one"},
     "--strict": {"action": "store_true", "help": "fail on bad input instead of setting it aside"},
     "--carry-previous": {"action": "store_true", "help": "add the previous center into each sum"},
 }
@@ -140,14 +172,26 @@ _COMMANDS = [
     ),
     ("load-points", load_point_files, "path output dimension --strict", "parse points to Parquet"),
     ("label-points", _label_points, "path centers store --datasets", "store points by cluster"),
-    ("merge-value-counts", _merge_value_counts, "load store", "add number lines to stored counts"),
-    ("merge-word-counts", _merge_word_counts, "load store", "add documents to stored counts"),
+    (
+        "balance-points",
+        _balance_points,
+        "points centers output --capacity --seed",
+        "store points in clusters of limited size",
+    ),
+    (
+        "nearest-neighbors",
+        _nearest_neighbors,
+        "points output dimension k --seed",
+        "store every point's nearest others",
+    ),
+    ("merge-value-counts", _merge_value_counts, "load store --compact", "count more number lines"),
+    ("merge-word-counts", _merge_word_counts, "load store --compact", "count more documents"),
     ("unused-folders", _unused_folders, "store", "list what can be removed from an idle store"),
-    ("stream-numbers", _stream_numbers, "inbox store", "update the daily number summaries"),
-    ("stream-words", _stream_words, "inbox store", "update word counts from new text files"),
+    ("stream-numbers", _stream_numbers, "inbox store --compact", "update daily number summaries"),
+    ("stream-words", _stream_words, "inbox store --compact", "count the words of new text files"),
     ("stream-labels", _stream_labels, "inbox centers store", "label new point lines"),
-    ("stream-hours", _stream_hours, "inbox centers store", "update hourly cluster statistics"),
-    ("stream-adaptive", _stream_adaptive, "inbox centers store", "let centers follow new points"),
+    ("stream-hours", _stream_hours, "inbox centers store --compact", "update clusters by hour"),
+    ("stream-adaptive", _stream_adaptive, "inbox centers store --compact", "let centers drift"),
     ("stream-coreset", _stream_coreset, "inbox store dimension k", "cluster all points so far"),
     ("query", _query, "name data_dir", "run a ready-made query over the typed tables"),
 ]

@@ -32,6 +32,10 @@ def run(spark, tmp_path):
         ("coreset-kmedian @/text 1 2 1 --seed 5", "objective", [1]),
         ("load-points @/text @/out 1", "vector", [[3], [5]]),
         ("label-points @/text @/centers @/out --datasets 7", "distance_sum", [8]),
+        ("balance-points @/points @/centers @/out --capacity 4", "capacity", [4]),
+        ("nearest-neighbors @/points @/out 1 2", "rank", []),
+        ("merge-word-counts @/corpus_lines @/out --compact", "n", [1]),
+        ("stream-hours @/points @/centers @/out --compact", "n", [1]),
         ("merge-value-counts @/number_lines @/out", "value", [3]),
         ("merge-word-counts @/corpus_lines @/out", "word", ["3"]),
         ("stream-numbers @/number_lines @/out", "sum_of_squares", [9]),
