@@ -9,13 +9,15 @@ rarest first, those are a text's own words and not its boilerplate.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallypoint.llm.components import connected_components
-from tallypoint.llm.frames import Workspace, broadcast_if_small, join_by_frequency
+from tallypoint.llm.frames import Workspace, frequent_keys, join_by_frequency, shared_with_tasks
 
 
 def candidate_groups(
@@ -71,19 +73,53 @@ def _prefixes(sets: DataFrame, min_percent: int, workspace: Workspace) -> DataFr
     """``node, bucket`` for each shingle of a set's prefix that another set of its crowd has.
 
     A link needs ``min_percent`` of a set in common, so the first common shingle cannot lie among
-    fewer last ones than that. Shingles without a second holder come first and need no bucket.
+    fewer last ones than that. Shingles without a second holder come first and need no bucket. The
+    frequent ones come last and are ranked in the tasks. Only those between take a join.
     """
-    entries = workspace.store(sets).select(
-        "node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    sets = workspace.store(
+        sets.selectExpr(
+            "node",
+            "transform(shingles, shingle -> xxhash64(component, shingle)) AS buckets",
+            f"int(size(shingles) - ({min_percent}L * size(shingles) + 99) div 100 + 1) AS prefix",
+        )
     )
-    entries = entries.select("node", "size", F.xxhash64("component", "shingle").alias("bucket"))
-    holders = entries.groupBy("bucket").agg(F.count("*").alias("holders")).where("holders > 1")
-    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "bucket")))["bucket"]
-    in_prefix = F.expr(f"int(size(shared) - ({min_percent}L * size + 99) div 100 + 1)")
+    holders = sets.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count()
+    holders = workspace.store(holders.where("count > 1"))
+    is_frequent = frequent_keys(holders, "count")
+    ranked = _rank_frequent(sets, holders if is_frequent is None else holders.where(is_frequent))
+    last = ranked.select("node", F.explode("frequent").alias("bucket"))
+    if is_frequent is None:
+        return last
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "bucket")))["bucket"]
     return (
-        join_by_frequency(entries, workspace.store(holders), ["bucket"], "holders")
-        .groupBy("node", "size")
+        ranked.selectExpr("node", "size(others) - prefix AS surplus", "explode(others) AS bucket")
+        .join(holders.where(~is_frequent), "bucket")
+        .groupBy("node", "surplus")
         .agg(rarest_first.alias("shared"))
-        .select("node", F.explode(F.slice("shared", 1, F.greatest(in_prefix, F.lit(0)))))
-        .toDF("node", "bucket")
+        .selectExpr("node", "explode(slice(shared, 1, greatest(size(shared) - surplus, 0))) bucket")
+        .unionByName(last)
     )
+
+
+def _rank_frequent(sets: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Per set: those of the ``frequent`` buckets that its prefix reaches, and all its ``others``."""
+    table = frequent.toArrow().sort_by("bucket")
+    shared = shared_with_tasks(sets.sparkSession, [own.to_numpy() for own in table.columns])
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, counts = shared.value
+        for batch in batches:
+            reached, others = [], []
+            for buckets, prefix in zip(batch["buckets"], batch["prefix"].to_pylist()):
+                own = np.sort(buckets.values)
+                places = np.searchsorted(known, own)
+                is_known = places < np.searchsorted(known, own, side="right")
+                others.append(own[~is_known])
+                rarest_first = own[is_known][counts[places[is_known]].argsort(kind="stable")]
+                reached.append(rarest_first[: max(prefix - len(others[-1]), 0)])
+            lists = (pa.array(own, pa.list_(pa.int64())) for own in (reached, others))
+            columns = [batch["node"], batch["prefix"], *lists]
+            yield pa.record_batch(columns, ["node", "prefix", "frequent", "others"])
+
+    schema = "node bigint, prefix int, frequent array<bigint>, others array<bigint>"
+    return sets.mapInArrow(rank, schema)
