@@ -1,7 +1,7 @@
 """A one-layer causal self-attention model over subword ids: forward pass, gradients and training.
 
-Masked attention over a window is followed by a gated feed-forward layer, both with residual
-connections, and by a two-level softmax in which the network picks the class and the subword in it.
+Masked attention over a window is added to each subword's vector. From that sum, together with a
+layer of rectified neurons on it, a two-level softmax picks the class and the subword within it.
 """
 
 from __future__ import annotations
@@ -16,10 +16,13 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tallypoint.arguments import require_integer
-from tallypoint.llm.two_level_softmax import TwoLevelSoftmax, is_moderate
+from tallypoint.llm.two_level_softmax import TwoLevelSoftmax
 from tallypoint.llm.words import Runs, offsets_of, ranges
 
-_SCORING_WINDOWS = 320
+_SCORING_WINDOWS = 425
+
+# Attention logits are squashed into this many bits either way, so no odds overflow or vanish.
+_LOGIT_CAP = 10
 
 # What damps a parameter's first steps, and the pace of the weights that every target moves.
 _FIRST_SQUARES = 10
@@ -34,11 +37,11 @@ class Architecture:
     number of ``embeddings``, all but the ``embeddings - 1`` most frequent subwords share it.
     """
 
-    width: int = 16
+    width: int = 12
     window: int = 16
     overlap: int = 4
     embeddings: int | None = None
-    neurons: int = 16
+    neurons: int = 4
 
     def __post_init__(self) -> None:
         require_integer("neurons", self.neurons, 1)
@@ -74,7 +77,6 @@ class Weights(NamedTuple):
     value: np.ndarray
     lag_bias: np.ndarray
     expand: np.ndarray
-    contract: np.ndarray
     output: np.ndarray
 
 
@@ -83,10 +85,10 @@ class _Activations(NamedTuple):
     across: np.ndarray
     current: np.ndarray
     queries: np.ndarray
+    squashed: np.ndarray
     attention: np.ndarray
     context: np.ndarray
     mixed: np.ndarray
-    neurons: np.ndarray
     hidden: np.ndarray
 
 
@@ -104,17 +106,18 @@ class AttentionModel:
         self._log_shares_of_row = np.log((counts + 0.1) / by_row[self._rows]).astype(np.float32)
         self._softmax = TwoLevelSoftmax(by_row)
         self._lags = np.arange(shape.overlap, shape.window)[:, None] - np.arange(shape.window)
+        floors = np.repeat(np.float32([0, -np.inf]), [shape.neurons, shape.width])
+        self._floors = np.tile(floors, shape.stride)
 
         random, width = np.random.default_rng(seed), shape.width
-        biases = self._softmax.unigram_logits
+        biases, features = self._softmax.unigram_logits, shape.neurons + width - 1
         initial = Weights(
             embedding=random.normal(0, 0.3, (len(by_row), width)),
             query=random.normal(0, 0.1, (width, width)),
             value=random.normal(0, width**-0.5, (width, width)),
             lag_bias=-0.5 * np.abs(np.arange(shape.window) - 1.0),
             expand=random.normal(0, width**-0.5, (width, shape.neurons)),
-            contract=random.normal(0, 0.1, (shape.neurons, width)),
-            output=np.column_stack([random.normal(0, 0.05, (len(biases), width - 1)), biases]),
+            output=np.column_stack([random.normal(0, 0.05, (len(biases), features)), biases]),
         )
         self._shapes = [array.shape for array in initial]
         self._spans = list(pairwise(offsets_of([array.size for array in initial]).tolist()))
@@ -153,24 +156,23 @@ class AttentionModel:
         """Of the bits that the real targets cost in all, with respect to ``parameters``."""
         weights, (width, overlap) = self.weights(), (self.shape.width, self.shape.overlap)
         rows = self._rows.take(batch.ids[:, :-1])
-        activations = self._forward(weights, rows)
-        inputs, across, current, queries, attention, context, mixed, neurons, hidden = activations
+        *attended, mixed, hidden = self._forward(weights, rows)
+        inputs, across, current, queries, squashed, attention, context = attended
         importance = batch.is_real.ravel().astype(np.float32)
         targets = self._rows.take(batch.ids[:, overlap + 1 :]).ravel()
         by_output, by_hidden = self._softmax.gradients(weights.output, hidden, targets, importance)
 
-        by_hidden[:, -1] = 0
-        by_neuron = by_hidden @ weights.contract.T.copy()
-        by_neuron *= neurons > 0
-        by_mixed = by_neuron @ weights.expand.T.copy()
-        by_mixed += by_hidden
+        by_hidden *= hidden != 0
+        by_mixed = by_hidden @ _with_shortcut(weights.expand).T.copy()
         by_mixed[:, -1] = 0
 
         by_context = (by_mixed @ weights.value.T.copy()).reshape(queries.shape)
         by_score = by_context @ across
         by_score *= attention
         by_score -= attention * _row_sums(by_score)
+        by_score *= np.subtract(1, np.square(squashed, out=squashed), out=squashed)
         by_score *= math.log(2)
+        queries *= _LOGIT_CAP
         by_query = (by_score @ inputs).reshape(-1, width)
         by_input = attention.mT @ by_context
         by_input += by_score.mT @ queries
@@ -185,8 +187,7 @@ class AttentionModel:
                 query=current.T @ by_query,
                 value=context.T @ by_mixed,
                 lag_bias=np.bincount(self._lags[visible], by_score.sum(axis=0)[visible]),
-                expand=mixed.T @ by_neuron,
-                contract=neurons.T @ by_hidden,
+                expand=(mixed.T @ by_hidden)[:, :-width],
                 output=by_output,
             )
         )
@@ -222,13 +223,11 @@ class AttentionModel:
         """With a single head, the key matrix is part of ``query`` and ``value`` can come last."""
         inputs = weights.embedding.take(rows, axis=0)
         current = weights.embedding.take(rows[:, self.shape.overlap :].ravel(), axis=0)
-        queries = (current @ weights.query).reshape(len(rows), -1, self.shape.width)
-        across = inputs.mT.copy()
-        attention = queries @ across
-        attention += weights.lag_bias[self._lags]
-        if not is_moderate(attention):
-            attention[:, self._lags < 0] = -np.inf
-            attention -= attention.max(axis=2, keepdims=True)
+        queries = current @ (weights.query / _LOGIT_CAP)
+        queries, across = queries.reshape(len(rows), -1, self.shape.width), inputs.mT.copy()
+        squashed = queries @ across
+        squashed += weights.lag_bias[self._lags] / _LOGIT_CAP
+        attention = _LOGIT_CAP * np.tanh(squashed, out=squashed)
         np.exp2(attention, out=attention)
         attention *= (self._lags >= 0).astype(attention.dtype)
         attention /= _row_sums(attention)
@@ -236,13 +235,12 @@ class AttentionModel:
         mixed = context @ weights.value
         mixed += current
         mixed[:, -1] = 1
-        neurons = mixed @ weights.expand
-        np.maximum(neurons, 0, out=neurons)
-        hidden = neurons @ weights.contract
-        hidden += mixed
-        hidden[:, -1] = 1
-        attended = inputs, across, current, queries, attention, context
-        return _Activations(*attended, mixed, neurons, hidden)
+        hidden = mixed @ _with_shortcut(weights.expand)
+        by_window = hidden.reshape(len(rows), -1)
+        np.maximum(by_window, self._floors, out=by_window)
+        return _Activations(
+            inputs, across, current, queries, squashed, attention, context, mixed, hidden
+        )
 
 
 def embedding_rows(counts: np.ndarray, shape: Architecture) -> np.ndarray:
@@ -251,6 +249,11 @@ def embedding_rows(counts: np.ndarray, shape: Architecture) -> np.ndarray:
     return np.minimum(np.argsort(np.argsort(-counts, kind="stable")), last)
 
 
+def _with_shortcut(expand: np.ndarray) -> np.ndarray:
+    """Gives the neurons' inputs, followed by the unchanged vector, in one product."""
+    return np.hstack([expand, np.eye(len(expand), dtype=expand.dtype)])
+
+
 def _ones(*shape: int) -> np.ndarray:
     return np.ones(shape, np.float32)
 

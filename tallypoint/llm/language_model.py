@@ -40,7 +40,7 @@ class Training:
 
     epochs: int = 1
     rounds: int = 4
-    batch_tokens: int = 3840
+    batch_tokens: int = 5100
     learning_rate: float = 0.25
     warm_up_tokens: int = 2_000_000
     warm_up_batch_tokens: int = 1024

@@ -13,15 +13,17 @@ from tallypoint.llm.words import offsets_of
 
 _ROWS_AT_ONCE = 1024
 
-# Within this bound on logits no odds overflow, and no ratio of two vanishes in single precision.
-_LOGIT_BOUND = 54
+# Logits are kept within this many bits of a likely outcome's. Products of smaller odds would be
+# subnormal numbers, on which processors are many times slower.
+_LOGIT_BOUND = 36
 
 
 class _Choices:
     """One softmax per row of ``inputs``, in blocks that each choose among some rows of ``weights``.
 
     Block ``b`` takes the next ``sizes[b]`` inputs and the rows from ``spans[b, 0]`` up to
-    ``spans[b, 1]``. ``chosen`` counts from a block's first row. All odds share one buffer.
+    ``spans[b, 1]``. ``chosen`` counts from a block's first row. So do the logits, which nearly
+    always spares the search for each one's maximum. All odds share one buffer.
     """
 
     def __init__(
@@ -38,12 +40,13 @@ class _Choices:
         self._odds, across = np.empty(offsets[-1], inputs.dtype), inputs.T.copy()
         for top, bottom, left, right, start, end in bounds[sizes > 0].tolist():
             odds = self._odds[start:end].reshape(bottom - top, -1)
-            np.matmul(weights[top:bottom], across[:, left:right], odds)
+            np.matmul(weights[top:bottom] - weights[top], across[:, left:right], odds)
             self._blocks.append((slice(top, bottom), slice(left, right), odds))
-        if not is_moderate(self._odds):
+        if self._odds.max() > _LOGIT_BOUND:
             for *_, odds in self._blocks:
-                np.maximum(odds - odds.max(axis=0), -2 * _LOGIT_BOUND, out=odds)
-        np.exp2(self._odds, out=self._odds)
+                if odds.max() > _LOGIT_BOUND:
+                    odds -= odds.max(axis=0)
+        np.exp2(self._odds.clip(-_LOGIT_BOUND, _LOGIT_BOUND, out=self._odds), out=self._odds)
         self._totals, ones = np.empty(len(inputs), inputs.dtype), np.ones_like(weights[:, 0])
         for rows, columns, odds in self._blocks:
             np.dot(ones[rows], odds, self._totals[columns])
@@ -116,8 +119,3 @@ class TwoLevelSoftmax:
         order, sizes = classes.argsort(kind="stable"), np.bincount(classes, None, len(self._spans))
         places = self._places.take(wanted.take(order))
         return order, _Choices(weights, hidden.take(order, axis=0), places, sizes, self._spans)
-
-
-def is_moderate(logits: np.ndarray) -> bool:
-    """Whether a softmax can do without subtracting each maximum, which takes far longer."""
-    return max(logits.max(), -logits.min()) <= _LOGIT_BOUND

@@ -57,11 +57,11 @@ def naive_log10_probability(model, ids):
         shown = padded[place - place % SHAPE.stride : place + SHAPE.overlap + 1]
         vectors = [weights.embedding[rows[no]].astype(float) for no in reversed(shown)]
         query = vectors[0] @ weights.query
-        attention = softmax([query @ own + bias for own, bias in zip(vectors, weights.lag_bias)])
+        logits = (query @ own + bias for own, bias in zip(vectors, weights.lag_bias))
+        attention = softmax([10 * math.tanh(logit / 10) for logit in logits])
         mixed = vectors[0] + sum(map(np.multiply, attention, vectors)) @ weights.value
         mixed[-1] = 1
-        hidden = mixed + np.maximum(mixed @ weights.expand, 0) @ weights.contract
-        hidden[-1] = 1
+        hidden = np.append(np.maximum(mixed @ weights.expand, 0), mixed)
         row = rows[target]
         members = [other for other, own in enumerate(classes) if own == classes[row]]
         chance = softmax(of_classes @ hidden)[classes[row]]
@@ -187,9 +187,19 @@ def test_the_query_has_exact_counts_and_predicts_held_out_texts(spark):
     assert scored.where("held_out").agg(bits).first()[0] < 7.5
 
 
+def gain_and_wins(scored):
+    """Over the word counts, on the held-out texts: per word, and as a share of the texts."""
+    measures = "sum(score - base_score) / sum(n_tokens)", "avg(int(score > base_score))"
+    return scored.where("held_out").selectExpr(*measures).first()
+
+
 def test_the_model_beats_the_word_counts_on_held_out_texts(spark):
-    held_out = language_model_scores(spark, tables_at("sf0.1")).where("held_out")
-    gain, wins = held_out.selectExpr(
-        "sum(score - base_score) / sum(n_tokens)", "avg(int(score > base_score))"
-    ).first()
+    gain, wins = gain_and_wins(language_model_scores(spark, tables_at("sf0.1")))
+    assert gain > 0.1 and wins > 0.5
+
+
+def test_a_wider_model_beats_them_on_three_texts_in_four(spark):
+    docs, shape = read_table(spark, tables_at("sf0.1"), "documents"), Architecture(16, neurons=16)
+    scored = score_documents(docs, tokenizer_file(SCORING_TOKENIZER), in_fold("doc_id", 10), shape)
+    gain, wins = gain_and_wins(scored)
     assert gain > 0.1 and wins > 0.75
