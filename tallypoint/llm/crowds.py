@@ -50,7 +50,7 @@ def _small_buckets_and_crowds(
 ) -> tuple[DataFrame, DataFrame | None]:
     """The members of the shared buckets that fit a block, and the components of any larger ones.
 
-    Buckets with the same members form a single group.
+    Small buckets with the same members form one group. A large one is named after its lowest node.
     """
     buckets = entries.groupBy("bucket").agg(
         F.count("*").alias("size"),
@@ -66,7 +66,8 @@ def _small_buckets_and_crowds(
         return members.drop("is_large"), None
     members = workspace.store(members)
     to_leaders = members.where("is_large").selectExpr("node", "group AS other")
-    return members.where("NOT is_large").drop("is_large"), connected_components(to_leaders, workspace)
+    small = members.where("NOT is_large").drop("is_large")
+    return small, connected_components(to_leaders, workspace)
 
 
 def _prefixes(sets: DataFrame, min_percent: int, workspace: Workspace) -> DataFrame:
@@ -102,7 +103,7 @@ def _prefixes(sets: DataFrame, min_percent: int, workspace: Workspace) -> DataFr
 
 
 def _rank_frequent(sets: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Per set: those of the ``frequent`` buckets that its prefix reaches, and all its ``others``."""
+    """Per set: the ``frequent`` buckets that its prefix reaches, and all its ``others``."""
     table = frequent.toArrow().sort_by("bucket")
     shared = shared_with_tasks(sets.sparkSession, [own.to_numpy() for own in table.columns])
 

@@ -123,7 +123,7 @@ def resample_by_importance(
 ) -> DataFrame:
     """Per row of ``docs``: ``doc_id, n_features, weight, score, rank, n_words``.
 
-    ``weight`` sums the ``bucket_gains`` of all ``target`` texts over all of ``docs``. ``score`` adds
+    ``weight`` sums the ``bucket_gains`` of all ``target`` texts over all ``docs``. ``score`` adds
     Gumbel noise drawn from ``seed`` and the id, so the highest scores are a sample without
     replacement in proportion to the likelihood ratios. Of the rows with ``min_words`` words,
     ``percent`` are drawn, rounded down, and get the ``rank`` 1, 2, ...; that of the others is null.

@@ -186,7 +186,7 @@ GROUP BY doc_id
 
 
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per language, order of the ``AUDITED_FILTERS`` and step: what is removed, and at what cost."""
+    """Per language, order of the ``AUDITED_FILTERS`` and step: what is removed at what cost."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     return audit_filters(
         with_labels(filter_signals(docs), labels),

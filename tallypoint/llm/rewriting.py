@@ -48,8 +48,8 @@ def rewritten(text: Column, rewrites: Mapping[str, Rewrite], guard: str, reach:
 
         starts = _running_sums(F.transform(chunks, lambda chunk: F.octet_length(chunk)))
         granted = bind(F.sort_array(bind(starts, claims)), _first_per_byte)
-        raw = F.array_join(chunks, "").cast("binary")
-        return bind(granted, lambda won: bind(raw, lambda raw: _assembled(raw, won, list(rewrites))))
+        raw, kinds = F.array_join(chunks, "").cast("binary"), list(rewrites)
+        return bind(granted, lambda won: bind(raw, lambda raw: _assembled(raw, won, kinds)))
 
     return bind(F.split(padded, begins), rewrite)
 

@@ -79,7 +79,7 @@ def test_the_query_on_awkward_rows_and_texts_at_each_limit(spark, tmp_path):
     texts += ["A" + "é" * 9, "A" + "😀" * 8, "ÄÖÜ", "a|b", prose(150, 0), prose(150, 0), "", None]
     rows = [*enumerate(texts), *AWKWARD_ROWS, (None, texts[0])]
     docs = [(*row, ["en", None, "", "de"][no % 4], None, None) for no, row in enumerate(rows)]
-    labels = [(0, 1, 1), (0, 1, 0), (2, None, 1), (5, 1, None), (9, 0, 0), (777, 1, 1), (None, 1, 1)]
+    labels = [(0, 1, 1), (0, 1, 0), (2, None, 1), (5, 1, None), (9, 0, 0), (77, 1, 1), (None, 1, 1)]
     write_table(spark, tmp_path, "documents", docs)
     write_table(spark, tmp_path, "labels", labels)
     judged = [

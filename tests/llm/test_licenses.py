@@ -139,7 +139,8 @@ def test_spans_cut_the_license_out_of_a_long_text(spark):
     texts = [f"{before}{ISC_TEXT}. After.", ISC_TEXT, ISC_TEXT[:300], ISC_TEXT[300:]]
     long, whole, *halves = scan_licenses(documents(spark, texts).coalesce(1)).collect()
     (match,) = long.licenses
-    assert (match.label, match.form, long.text[match.start : match.end]) == ("isc", "text", ISC_TEXT)
+    assert (match.label, match.form) == ("isc", "text")
+    assert long.text[match.start : match.end] == ISC_TEXT
     assert (match.first_word, match.n_words) == (60_002, whole.n_words)
     assert (long.license_share, whole.license_share) == (match.n_words / long.n_words, 1)
     assert [half.licenses for half in halves] == [[], []]
@@ -154,7 +155,7 @@ def test_overlapping_matches_are_ordered_and_cover_a_word_once(spark):
 
 def test_awkward_rows_have_no_license_and_nothing_is_shuffled(spark):
     scanned = scan_licenses(with_clashing_columns(documents(spark, AWKWARD_ROWS)))
-    expected = [(no, "mine", len(alphanumeric_words_of(text)), 0.0, []) for no, text in AWKWARD_ROWS]
+    expected = [(no, "mine", len(alphanumeric_words_of(own)), 0.0, []) for no, own in AWKWARD_ROWS]
     assert_rows(scanned.select("doc_id", "row", "n_words", "license_share", "licenses"), expected)
     assert "Exchange" not in plan_of(scanned) and plan_of(scanned).count("ArrowEvalPython") == 1
     assert scan_licenses(documents(spark, [])).count() == 0

@@ -65,7 +65,8 @@ def histograms(text, common):
     words = Counter(filter(None, (word.lower().strip(punctuation) for word in words_of(text))))
     common = common or sorted(words, key=lambda word: (-words[word], word))[:16]
     uses = [words[word] for word in common]
-    return [len(re.findall(own, text)) for own in classes], [*uses, words.total() - sum(uses)], common
+    chars = [len(re.findall(own, text)) for own in classes]
+    return chars, [*uses, words.total() - sum(uses)], common
 
 
 def distance(counts, others):
@@ -150,7 +151,8 @@ def test_distances_and_verdicts_match_brute_force(spark):
     for no in range(120):
         # Made-up prose, deliberately corrupted to a random degree.
         words = foreign_prose(draw.choice([20, 40, 150, 600]), no, draw.choice([0, 7])).split()
-        noise, rate = draw.choice([["###", "1984!", "A+B"], gibberish(999, no).split()]), draw.random()
+        noise = draw.choice([["###", "1984!", "A+B"], gibberish(999, no).split()])
+        rate = draw.random()
         text = " ".join(draw.choice(noise) if draw.random() < rate else word for word in words)
         rows.append((draw.choice(["en", "xx", None]), text))
     references = fit_references(in_languages(spark, [(lang, f"{text} ") for lang, text in clean]))

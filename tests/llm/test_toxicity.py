@@ -31,7 +31,8 @@ def brute_force_tree(rows, slopes, curves, depth, settings):
     def worth(side):
         return slopes[side].sum() ** 2 / (curves[side].sum() + settings.l2)
 
-    steps = np.full(len(rows), -settings.learning_rate * slopes.sum() / (curves.sum() + settings.l2))
+    leaf = -settings.learning_rate * slopes.sum() / (curves.sum() + settings.l2)
+    steps = np.full(len(rows), leaf)
     if depth and len(rows):
         splits = (column <= value for column in rows.T for value in np.unique(column))
         left = max(splits, key=lambda left: worth(left) + worth(~left))
