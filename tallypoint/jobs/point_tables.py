@@ -1,4 +1,4 @@
-"""Jobs that lay points out for later readers: in clusters of even size, or with their neighbours."""
+"""Jobs that store points for later readers: in clusters of even size, or with their neighbours."""
 
 from pyspark.sql import DataFrame
 
