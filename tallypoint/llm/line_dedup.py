@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from tallypoint.arguments import require_integer
 from tallypoint.llm.edit_distance import MAX_EDITS, fixed_width, selections
 from tallypoint.llm.edit_join import near_repeats
-from tallypoint.llm.frames import Workspace, bind, broadcast_if_small, spare_name, stored
+from tallypoint.llm.frames import (
+    Workspace,
+    bind,
+    broadcast_if_small,
+    frequent_keys,
+    join_by_frequency,
+    spare_name,
+    stored,
+)
 
 _LINE_ID = ["line_hash", "line_check"]
 _LAST_ID = 2**63 - 1
@@ -26,7 +34,7 @@ def dedup_lines(
     Lines end at ``\\n``, are compared without surrounding white space, and are ordered by
     ``doc_id`` and position. A line goes if an earlier one equals it, or if both have ``min_length``
     characters and lie within ``max_edits`` insertions, deletions and substitutions. Blank lines
-    stay, and so do null and empty texts.
+    stay, and so do null and empty texts. Long texts and lines are compared whole.
 
     Rows without an id come last, different texts under one id are ordered by their hash, and
     repeated rows get equal results. The two counts replace columns of the same names.
@@ -60,7 +68,9 @@ def _with_removed_lines(
     lines, key = _lines(docs), spare_name(docs, "doc")
     with Workspace() as workspace:
         hashed = workspace.store(_hashed(lines, max_edits, min_length))
-        sharing = _lines_sharing_a_segment(hashed.where("is_long"), max_edits, workspace)
+        repeated = workspace.store(_repeated_lines(hashed))
+        probing = _without_later_copies(hashed.where("is_long"), repeated)
+        sharing = _lines_sharing_a_segment(probing, max_edits, workspace)
         suspects = (
             lines.join(broadcast_if_small(workspace.store(sharing)), "line_hash", "left_semi")
             .groupBy("line")
@@ -68,7 +78,8 @@ def _with_removed_lines(
             .where(F.length("line") >= min_length)
         )
         near = near_repeats(suspects, max_edits, block_rows, workspace)
-        exact = _exact_repeats(hashed, workspace)
+        copies = join_by_frequency(hashed, repeated, _LINE_ID, "n")
+        exact = copies.where("place > first").select("place").distinct()
         repeats = exact.withColumn("is_near", F.lit(False)).unionByName(
             near.withColumn("is_near", F.lit(True))
         )
@@ -119,11 +130,19 @@ def _hashed(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     )
 
 
-def _exact_repeats(hashed: DataFrame, workspace: Workspace) -> DataFrame:
+def _repeated_lines(hashed: DataFrame) -> DataFrame:
     firsts = hashed.groupBy(*_LINE_ID).agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    repeated = workspace.store(firsts.where("n > 1").drop("n"))
-    matched = hashed.join(broadcast_if_small(repeated, F.lit(6)), _LINE_ID)
-    return matched.where("place > first").select("place").distinct()
+    return firsts.where("n > 1")
+
+
+def _without_later_copies(hashed: DataFrame, repeated: DataFrame) -> DataFrame:
+    """A copy finds nothing that its first occurrence does not, so it need not probe the index.
+
+    If too many lines repeat for one broadcast, copies of the rarer ones stay, which is harmless.
+    """
+    is_hot = frequent_keys(repeated, "n")
+    known = F.broadcast(repeated if is_hot is None else repeated.where(is_hot))
+    return hashed.join(known, _LINE_ID, "left").where("first IS NULL OR place = first")
 
 
 def _lines_sharing_a_segment(hashed: DataFrame, max_edits: int, workspace: Workspace) -> DataFrame:
