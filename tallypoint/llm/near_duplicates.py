@@ -50,7 +50,7 @@ def near_duplicate_classes(
     ``component_id`` is the smallest id that links lead to, and that document is ``kept``.
 
     A long text is compared whole, and repeated rows get equal results. A row without an id is
-    linked like any other, and is kept only if its class has no id at all. Other columns are ignored.
+    linked like any other, and is kept only if its class has no id. Other columns are ignored.
     """
     classes = _classify(docs, shingle_words, min_percent, block_rows)
     return classes.select("doc.doc_id", "n_shingles", "component_id", "kept")
@@ -59,12 +59,26 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, block_rows: int = 256
 ) -> DataFrame:
-    """Exactly one row of each of the ``near_duplicate_classes``, even where ids or rows repeat."""
-    key = spare_name(docs, "doc")
-    classes = _classify(docs, shingle_words, min_percent, block_rows)
+    """Exactly one row of each of the ``near_duplicate_classes``, even where ids or rows repeat.
+
+    The rows to drop are looked up where they lie, as long as their keys fit a broadcast. Only rows
+    that repeat both id and text are shuffled, to keep one of them.
+    """
+    key, classes = spare_name(docs, "doc"), _classify(docs, shingle_words, min_percent, block_rows)
     keepers = classes.where("kept").groupBy("component").agg(F.min("doc").alias(key))
-    distinct = docs.withColumn(key, _document_key()).dropDuplicates([key])
-    return distinct.join(keepers.select(key), key, "left_semi").drop(key)
+    fates = (
+        classes.selectExpr(f"doc AS `{key}`", "1 AS n_rows", "false AS stays")
+        .unionByName(keepers.selectExpr(f"`{key}`", "0 AS n_rows", "true AS stays"))
+        .groupBy(key)
+        .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("bool_or(stays) AS stays"))
+    )
+    affected = stored(fates.where("NOT stays OR n_rows > 1"))
+    keyed, repeated = docs.withColumn(key, _document_key()), affected.where("stays")
+    kept = keyed.join(broadcast_if_small(affected), key, "left_anti")
+    if not repeated.isEmpty():
+        copies = keyed.join(broadcast_if_small(repeated), key, "left_semi")
+        kept = kept.unionByName(copies.dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Runs:

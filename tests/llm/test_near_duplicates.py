@@ -22,6 +22,7 @@ from tests.llm.corpus import (
     AWKWARD_ROWS,
     documents,
     lower_words_of,
+    plan_of,
     prose,
     reworded,
     with_clashing_columns,
@@ -124,7 +125,7 @@ def test_a_large_group_around_the_threshold_loses_no_link(spark):
     assert_rows(found, brute_force_classes(rows, 3, 85))
 
 
-@pytest.mark.parametrize("width, percent, limit", [(3, 85, "4000000"), (5, 80, "100")])
+@pytest.mark.parametrize("width, percent, limit", [(3, 85, "4000000"), (5, 80, "4000")])
 def test_links_amid_shared_boilerplate_match_brute_force(spark, width, percent, limit):
     draw, banner = random.Random(width), prose(125, "boilerplate")
     texts = [f"{banner} {prose(draw.choice([5, 10, 15, 25, 75]), no)}" for no in range(200)]
@@ -181,6 +182,12 @@ def test_one_row_of_each_class_stays(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [3, 8, 10, 11, 12]
 
 
+def test_dropping_shuffles_no_text_unless_rows_repeat(spark):
+    kept = drop_near_duplicates(documents(spark, [prose(50, no % 3) for no in range(5)]))
+    assert_rows(kept.select("doc_id"), [(0,), (1,), (2,)])
+    assert "hashpartitioning" not in plan_of(kept)
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).count() == 0
 
