@@ -1,13 +1,14 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of ``docs``.
+Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of ``docs``,
+whatever they are named. Every stage reads long texts whole and turns an empty table into another.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallypoint.llm.decontamination import drop_contaminated
-from tallypoint.llm.frames import stored
+from tallypoint.llm.frames import Relay, Workspace
 from tallypoint.llm.line_dedup import drop_repeated_lines
 from tallypoint.llm.near_duplicates import drop_near_duplicates
 from tallypoint.llm.packing import cut_pieces, pack_pieces
@@ -18,12 +19,20 @@ from tallypoint.llm.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, too short, repetitive or unlike every language of the corpus."""
+    """Drop texts that are too short, repetitive or unlike every language of the corpus.
+
+    Null and empty texts go. A text with a null or wrong ``lang`` may pass as any established
+    language, and other null columns do not matter. Repeated rows share their verdict.
+    """
     return keep_quality(docs, fit_references(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of lines within two edits, drop emptied documents, and update ``n_chars``."""
+    """Keep the first of lines within two edits, drop emptied documents, and update ``n_chars``.
+
+    First means by ``doc_id`` and position. Null ids come last, and texts under one id are ordered
+    by a hash. Null and empty texts stay as they are, and repeated rows get the same new text.
+    """
     cleaned = drop_repeated_lines(docs)
     if "n_chars" not in docs.columns:
         return cleaned
@@ -31,17 +40,29 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of every group linked by a similarity of 0.8 on five-word shingles."""
+    """Keep one row of every group linked by a similarity of 0.8 on five-word shingles.
+
+    That is the row with the smallest id, a null id losing and a hash of the text breaking ties. Of
+    repeated rows one stays. Null and empty texts are linked with nothing and stay.
+    """
     return drop_near_duplicates(docs, shingle_words=5, min_percent=80)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table ``benchmark``."""
+    """Drop the documents that hold half of an item of the table ``benchmark``.
+
+    An item of under five words must be there whole. Null and empty texts stay, and null and empty
+    items match nothing. Repeated rows stay or go together, and ids play no part.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence of 2048."""
+    """One row per piece of a document, with its token ids and its place in a sequence of 2048.
+
+    Only texts of over 2048 ids are cut. A null or empty text is the end id alone. Repeated rows
+    and rows without an id are each packed, and other columns are left behind.
+    """
     pieces = cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER))
     return pack_pieces(pieces).withColumn("ids_crc32", F.crc32("ids"))
 
@@ -56,8 +77,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each result written to the shared folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``, each result written to the shared folder and read back.
+
+    A stage's table is deleted as soon as that of the next one is complete.
+    """
+    docs, relay = read_table(spark, sf_dir, "documents"), Relay()
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        with Workspace.adopting_results():
+            docs = relay.store(stage(spark, docs, sf_dir))
     return docs

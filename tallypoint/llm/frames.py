@@ -2,7 +2,8 @@
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from itertools import accumulate
 
 import numpy as np
@@ -23,14 +24,21 @@ SLICE_BYTES = 4 * 2**20
 # ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
 _ROW_BITS = 33
 
+_adopter: ContextVar[ExitStack | None] = ContextVar("adopter", default=None)
+
 
 def stored(frame: DataFrame, folder: SharedPath | None = None, **options: str) -> DataFrame:
     """Compute ``frame`` now, into a table in the shared scratch space, and read it from there."""
-    path = str(folder or scratch_folder(frame.sparkSession, "result"))
+    path = str(folder or _result_folder(frame, _adopter.get()))
     frame.write.parquet(path, **options)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def _result_folder(frame: DataFrame, adopter: ExitStack | None) -> OwnedFolder:
+    folder = scratch_folder(frame.sparkSession, "result")
+    return folder if adopter is None else adopter.enter_context(folder)
+
+
 class Workspace(ExitStack):
     """Intermediate tables that survive lost executors and are deleted when the block ends."""
 
@@ -38,15 +46,24 @@ class Workspace(ExitStack):
         folder = self.enter_context(scratch_folder(frame.sparkSession, "step"))
         return stored(frame, folder, **options)
 
+    @classmethod
+    @contextmanager
+    def adopting_results(cls) -> Iterator[None]:
+        """Delete, when the block ends, the tables behind what operators return within it."""
+        with cls() as workspace:
+            workspace.callback(_adopter.reset, _adopter.set(workspace))
+            yield
+
 
 class Relay:
     """A chain of tables, each computed from the one before, of which only the latest is kept."""
 
     def __init__(self) -> None:
         self._latest: OwnedFolder | None = None
+        self._adopter = _adopter.get()
 
     def store(self, frame: DataFrame) -> DataFrame:
-        folder = scratch_folder(frame.sparkSession, "result")
+        folder = _result_folder(frame, self._adopter)
         table = stored(frame, folder)
         if self._latest is not None:
             self._latest.delete()

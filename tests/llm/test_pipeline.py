@@ -2,13 +2,16 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallypoint.llm.frames import stored
-from tallypoint.llm.tables import SCHEMAS
-from tallypoint.operators.frames import frame_of_rows
-from tests.llm.corpus import AWKWARD_ROWS, documents, prose, reworded, with_clashing_columns
-
-
-def write_table(spark, folder, name, rows):
-    frame_of_rows(spark, rows, SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+from tallypoint.storage.paths import SharedPath
+from tallypoint.storage.scratch import scratch_root
+from tests.llm.corpus import (
+    AWKWARD_ROWS,
+    documents,
+    prose,
+    reworded,
+    with_clashing_columns,
+    write_table,
+)
 
 
 def test_each_stage_removes_its_own_kind_of_text(spark, tmp_path):
@@ -41,3 +44,14 @@ def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     write_table(spark, tmp_path, "documents", [])
     write_table(spark, tmp_path, "benchmark", [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, tmp_path):
+    rows = [(no, prose(100, no % 9), "en", None, None) for no in range(10)]
+    write_table(spark, tmp_path, "documents", rows)
+    write_table(spark, tmp_path, "benchmark", [(0, rows[3][1])])
+    scratch = SharedPath(spark, scratch_root(spark))
+    before = set(scratch.names())
+    pieces = corpus_pipeline.run(spark, str(tmp_path))
+    assert len(set(scratch.names()) - before) == 1 and before <= set(scratch.names())
+    assert sorted(row.doc_id for row in pieces.collect()) == [0, 1, 2, 4, 5, 6, 7, 8]
