@@ -17,12 +17,15 @@ from tallypoint.kernels.block import to_column, to_finite_matrix
 from tallypoint.kernels.nearest import CenterSearch, nearest
 from tallypoint.operators.centers import (
     Centers,
+    CenterTable,
+    HeldCenters,
     TooManyCenters,
     center_pages,
     collect_center_sets,
     collect_centers,
+    hold_centers,
 )
-from tallypoint.storage.scratch import checkpointed
+from tallypoint.storage.scratch import ScratchTable
 
 _MATCH_FIELDS = ("cluster_no", "distance")
 
@@ -30,32 +33,48 @@ Finder = Callable[[pa.Array], pa.Array]
 
 
 def assign_clusters(
-    points: DataFrame, centers: DataFrame | Centers, runner_up: bool = False
+    points: DataFrame,
+    centers: DataFrame | HeldCenters,
+    runner_up: bool = False,
+    scratch: ScratchTable | None = None,
 ) -> DataFrame:
     """Set the nearest center's ``cluster_no`` and the ``distance`` to it; no centers, no rows.
 
     ``runner_up`` adds ``second_cluster_no`` and ``second_distance``, null with a single center.
     A row whose vector is null gets nulls throughout. Centers too many to broadcast at once are
-    visited page by page.
+    visited page by page; the result then lies in ``scratch``, which lets the caller free it.
     """
     prefixes = ("", "second_") if runner_up else ("",)
-    return assign_by_search(points, centers, partial(_finder, prefixes=prefixes), prefixes)
+    return assign_by_search(points, centers, partial(_finder, prefixes=prefixes), prefixes, scratch)
 
 
 def assign_by_search(
     points: DataFrame,
-    centers: DataFrame | Centers,
+    centers: DataFrame | HeldCenters,
     finder_of: Callable[[Centers], Finder],
     prefixes: Sequence[str] = ("",),
+    scratch: ScratchTable | None = None,
 ) -> DataFrame:
     """``assign_clusters`` with the search that ``finder_of`` builds for each page of centers."""
     points = points.drop(*(prefix + field for prefix in prefixes for field in _MATCH_FIELDS))
-    try:
-        held = centers if isinstance(centers, Centers) else collect_centers(centers)
-    except TooManyCenters:
-        return _assign_page_by_page(points, centers, finder_of, prefixes)
-    find = finder_of(held) if held.size else None
-    return _with_match(points, find, _match_type(prefixes))
+    held = hold_centers(centers)
+    if isinstance(held, Centers):
+        return _with_match(points, finder_of(held) if held.size else None, _match_type(prefixes))
+    added = [
+        f"get(best, {place}).{field} AS {prefix}{field}"
+        for place, prefix in enumerate(prefixes)
+        for field in _MATCH_FIELDS
+    ]
+    matched = _best_of_pages(points, held, finder_of, prefixes, scratch or ScratchTable())
+    return matched.selectExpr("* EXCEPT (best)", *added)
+
+
+def rank_centers(
+    points: DataFrame, centers: CenterTable, places: int, scratch: ScratchTable
+) -> DataFrame:
+    """Set ``best``: the ``distance`` and ``cluster_no`` of the ``places`` nearest, in order."""
+    prefixes = [f"place_{place}_" for place in range(places)]
+    return _best_of_pages(points, centers, partial(_finder, prefixes=prefixes), prefixes, scratch)
 
 
 def assign_twice(points: DataFrame, first: DataFrame, second: DataFrame) -> DataFrame:
@@ -115,11 +134,12 @@ def _finder(centers: Centers, prefixes: Sequence[str] = ("",)) -> Finder:
     return best_matches
 
 
-def _assign_page_by_page(
+def _best_of_pages(
     points: DataFrame,
-    centers: DataFrame,
+    centers: CenterTable,
     finder_of: Callable[[Centers], Finder],
     prefixes: Sequence[str],
+    scratch: ScratchTable,
 ) -> DataFrame:
     """One pass per page, each keeping the best matches so far; structs sort field by field."""
     found = ", ".join(
@@ -129,16 +149,11 @@ def _assign_page_by_page(
     candidates = f"filter(concat(best, array({found})), match -> match.cluster_no IS NOT NULL)"
     best = F.expr(f"slice(sort_array({candidates}), 1, {len(prefixes)})")
     matched = points.withColumn("best", F.array())
-    for page in center_pages(checkpointed(centers)):
+    for page in center_pages(centers.frame):
         match = over_arrow(finder_of(page), "vector", _match_type(prefixes))
         matched = matched.withColumn("match", match).withColumn("best", best)
-        matched = checkpointed(matched.drop("match"))
-    added = [
-        f"get(best, {place}).{field} AS {prefix}{field}"
-        for place, prefix in enumerate(prefixes)
-        for field in _MATCH_FIELDS
-    ]
-    return matched.selectExpr("* EXCEPT (best)", *added)
+        matched = scratch.replace(matched.drop("match"))
+    return matched
 
 
 def cluster_sizes(points: DataFrame, centers: DataFrame) -> DataFrame:

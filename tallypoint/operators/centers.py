@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
+from operator import xor
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +16,7 @@ from tallypoint import limits
 from tallypoint.kernels.race import derive_seed
 from tallypoint.operators.frames import frame_of_rows
 from tallypoint.operators.points import declare_dimension, dimension_of
+from tallypoint.storage.scratch import checkpointed
 
 
 class TooManyCenters(ValueError):
@@ -58,13 +61,44 @@ class Centers(NamedTuple):
     @property
     def fingerprint(self) -> int:
         """A hash by which stored work recognises the centers it was made with."""
-        return derive_seed(self.numbers.tolist(), self.vectors.tolist())
+        return reduce(xor, map(derive_seed, self.numbers.tolist(), self.vectors.tolist()), 0)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         rows = frame_of_rows(spark, zip(*self), "cluster_no int, center array<double>")
         return declare_dimension(rows, self.dimension, "center")
 
 
+class CenterTable(NamedTuple):
+    """Centers too many to collect. They stay in a stored ``frame`` and are read page by page."""
+
+    frame: DataFrame
+    size: int
+    dimension: int
+
+    def moved_to(self, frame: DataFrame) -> CenterTable:
+        """The same clusters, with the centers of another stored table."""
+        return self._replace(frame=declare_dimension(frame, self.dimension, "center"))
+
+    @property
+    def fingerprint(self) -> int:
+        """The same hash as for these centers collected."""
+        return reduce(xor, (page.fingerprint for page in center_pages(self.frame)))
+
+
+HeldCenters = Centers | CenterTable
+
+
+def hold_centers(centers: DataFrame | HeldCenters) -> HeldCenters:
+    """A fixed copy of any number of centers: collected within the limit, else on the cluster."""
+    if not isinstance(centers, DataFrame):
+        return centers
+    try:
+        return collect_centers(centers)
+    except TooManyCenters:
+        frame = checkpointed(centers.selectExpr("int(cluster_no) AS cluster_no", "center"))
+        return CenterTable(frame, frame.count(), dimension_of(frame, "center")).moved_to(frame)
+
+
 def collect_centers(centers: DataFrame) -> Centers:
     """All centers, ready to be sent to every task; raises ``TooManyCenters`` beyond the limit."""
     dimension = dimension_of(centers, "center")

@@ -25,6 +25,10 @@ class Change(NamedTuple):
     def with_state(self, **state: Any) -> Change:
         return self._replace(state=self.state | state)
 
+    def plus(self, other: Change) -> Change:
+        added, dropped = self.added + other.added, self.dropped + other.dropped
+        return Change(self.state | other.state, added, dropped)
+
 
 class CommitLog:
     """A folder of Parquet data and numbered JSON notes, the latest of which is the job's state.

@@ -1,10 +1,12 @@
 """Intermediate results, kept where they survive the loss of any executor."""
 
+from __future__ import annotations
+
 import atexit
 import re
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +46,43 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnedFolder:
     return OwnedFolder(SharedPath(spark, scratch_root(spark)), f"{label}-")
 
 
+class ScratchTable:
+    """A table that is rewritten step by step, and of which only the latest state takes up space.
+
+    As a context manager, it deletes that one too when the block ends.
+    """
+
+    def __init__(self) -> None:
+        self._folder: OwnedFolder | None = None
+
+    def __enter__(self) -> ScratchTable:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._move_to(None)
+
+    def replace(self, frame: DataFrame) -> DataFrame:
+        """Compute ``frame`` now and read it back. It may be derived from the present state."""
+        folder = scratch_folder(frame.sparkSession, "table")
+        frame.write.parquet(str(folder))
+        self._move_to(folder)
+        return frame.sparkSession.read.schema(frame.schema).parquet(str(folder))
+
+    def _move_to(self, folder: OwnedFolder | None) -> None:
+        if self._folder is not None:
+            self._folder.delete()
+        self._folder = folder
+
+
+def concatenated(spark: SparkSession, frames: Iterable[DataFrame], schema: str) -> DataFrame:
+    """Any number of ``frames`` as one table, each written before the next is asked for."""
+    folder, reader, is_empty = scratch_folder(spark, "parts"), spark.read.schema(schema), True
+    for frame in frames:
+        frame.write.parquet(str(folder), mode="append")
+        is_empty = False
+    return reader.parquet() if is_empty else reader.parquet(str(folder))
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, now, and return it with its lineage cut."""
     scratch_root(frame.sparkSession)
