@@ -2,14 +2,26 @@
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallypoint.arguments import require_integer
-from tallypoint.operators.centers import collect_centers
+from tallypoint.operators.assignment import assign_clusters
+from tallypoint.operators.centers import CenterTable, hold_centers
 from tallypoint.operators.frames import frame_of_rows
-from tallypoint.operators.points import fingerprint_points
+from tallypoint.operators.lloyd import cluster_sums
+from tallypoint.operators.points import fingerprint_points, point_columns
 from tallypoint.operators.scans import Model, SparkScan
 from tallypoint.storage.commits import CommitLog
+from tallypoint.storage.scratch import ScratchTable, cached
+from tallypoint.storage.tables import GrowingTable
 
+_CENTER_SCHEMA = "cluster_no int, center array<double>, centroid array<double>"
+_MEASURES = {
+    "n": "sum(copies)",
+    "squared_error": "sum(weight * distance * distance)",
+    "distance_sum": "sum(copies * distance)",
+    "moved": "sum(if(cluster_no != previous_no, copies, 0))",
+}
 _HISTORY_SCHEMA = "round_no int, squared_error double, objective double, moved bigint"
 
 
@@ -18,13 +30,18 @@ class Refinement:
 
     An iteration is one pass over the points. It measures the current centers, compares them with
     the previous ones and yields the next, so no assignment has to be kept or joined.
+
+    Centers too many to broadcast take a pass per page and are stored as a table. Resume a store
+    under a limit that puts its centers on the same side.
     """
 
     def __init__(self, centers: DataFrame, store: str):
         self._spark = centers.sparkSession
-        self._given = collect_centers(centers)
+        self._given = hold_centers(centers)
+        self._is_paged = isinstance(self._given, CenterTable)
         self._log = CommitLog(self._spark, store)
-        self._log.require_settings(centers=self._given.fingerprint)
+        self._log.require_settings(centers=self._given.fingerprint, paged=self._is_paged)
+        self._table = GrowingTable(self._log, "center_table", _CENTER_SCHEMA)
 
     def run_until_stable(
         self, points: DataFrame, tolerance: float = 0.001, most_iterations: int = 20
@@ -39,6 +56,9 @@ class Refinement:
             raise ValueError(f"{self._log.root} holds the refinement of other points")
         if not self._given.size or self._is_done(tolerance, most_iterations):
             return
+        if self._is_paged:
+            self._run_by_pages(points, fingerprint, tolerance, most_iterations)
+            return
         with SparkScan.cached(points) as scan:
             has_points = True
             while has_points and not self._is_done(tolerance, most_iterations):
@@ -54,6 +74,8 @@ class Refinement:
 
     def centers(self) -> DataFrame:
         """The centers that the last row of the history describes."""
+        if self._is_paged:
+            return self._stored("center").frame
         vectors = self._log.state.get("centers", self._given.vectors)
         return self._given.moved_to(vectors).to_frame(self._spark)
 
@@ -83,3 +105,30 @@ class Refinement:
             points=fingerprint,
         )
         return True
+
+    def _stored(self, column: str) -> CenterTable:
+        """The latest ``center`` or ``centroid`` of each cluster; at first, the given center."""
+        if self._table.is_new:
+            return self._given
+        latest = self._table.read().selectExpr("cluster_no", f"{column} AS center")
+        return self._given.moved_to(latest)
+
+    def _run_by_pages(
+        self, points: DataFrame, fingerprint: list[int], tolerance: float, most_iterations: int
+    ) -> None:
+        """Each point carries its last cluster along, which a resumed run first finds again."""
+        with ScratchTable() as scratch:
+            assigned = point_columns(points, "int(NULL) AS cluster_no")
+            if self._history:
+                assigned = assign_clusters(assigned, self._stored("center"), scratch=scratch)
+            while not self._is_done(tolerance, most_iterations):
+                centers, history = self._stored("centroid"), self._history
+                assigned = assigned.withColumn("previous_no", F.col("cluster_no"))
+                assigned = assign_clusters(assigned, centers, scratch=scratch)
+                with cached(cluster_sums(assigned, centers.frame, **_MEASURES)) as sums:
+                    n, error, distance, moved = sums.agg(*map(F.sum, _MEASURES)).first()
+                    if not n:
+                        return
+                    row = [len(history), error, distance / n, moved if history else None]
+                    change = self._table.replace(sums)
+                self._log.commit(change, history=[*history, row], points=fingerprint)

@@ -3,25 +3,53 @@
 A center whose points weigh nothing stays where it is. Cluster numbers are kept as given.
 """
 
-from itertools import repeat
+from collections.abc import Iterable, Iterator
+from itertools import chain, repeat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallypoint import limits
 from tallypoint.arguments import require_integer
 from tallypoint.functions.times import day_of_number, utc_day
 from tallypoint.functions.vectors import vector_sum
 from tallypoint.operators.assignment import assign_clusters
-from tallypoint.operators.centers import TooManyCenters, collect_centers
+from tallypoint.operators.centers import (
+    Centers,
+    CenterTable,
+    TooManyCenters,
+    collect_centers,
+    hold_centers,
+)
 from tallypoint.operators.fitting import FitSpec, refine_models, runs_of
 from tallypoint.operators.frames import frame_of_rows
 from tallypoint.operators.points import declare_dimension, dimension_of, point_columns
 from tallypoint.operators.scans import PACKED_SCHEMA, Model, SparkScan, pack
-from tallypoint.storage.scratch import checkpointed, scratch_folder
+from tallypoint.storage.paths import SharedPath
+from tallypoint.storage.scratch import ScratchTable, checkpointed, concatenated, scratch_folder
 
 # A packed row holds thousands of points, so files stay splittable only with frequent checks.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 1}
 
+_TRACK_SCHEMA = "day date, cluster_no int, center array<double>, day_weight bigint"
+
+
+def cluster_sums(assigned: DataFrame, centers: DataFrame, **further: str) -> DataFrame:
+    """Add to all ``centers`` the ``weight``, ``vector_sum`` and ``centroid`` of their points.
+
+    ``assigned`` has all columns of a point frame. Each keyword names a further column and gives its
+    SQL aggregate. Points are summed within their tasks first, so no cluster is a hot key.
+    """
+    sums = assigned.groupBy("cluster_no").agg(
+        F.expr("sum(weight) AS weight"),
+        F.expr("bool_or(weight > 0 AND distance > 0) AS is_pulled"),
+        vector_sum("vector", dimension_of(centers, "center"), "weight").alias("vector_sum"),
+        *(F.expr(sql).alias(name) for name, sql in further.items()),
+    )
+    centroid = F.expr("if(is_pulled, transform(vector_sum, total -> total / weight), center)")
+    summed = centers.join(sums, "cluster_no", "left").fillna(0, ["weight", *further])
+    return summed.withColumn("centroid", centroid).drop("is_pulled")
+
 
 def update_centroids(
     points: DataFrame, centers: DataFrame, carry_previous: bool = False
@@ -89,22 +117,60 @@ def track_centers_daily(points: DataFrame, centers: DataFrame, time: str) -> Dat
 
     One row per ``day`` with points and ``cluster_no``: the ``center`` and its ``day_weight``. The
     days depend on each other, so the points are first laid out by day and each is then read once.
+    Neither the centers nor the result have to fit into the application.
     """
-    spark, dimension = points.sparkSession, dimension_of(points)
-    schema = "day date, cluster_no int, center array<double>, day_weight bigint"
-    numbers, vectors = collect_centers(centers)
-    if not len(numbers):
-        return frame_of_rows(spark, [], schema)
+    given = hold_centers(centers)
+    if not given.size:
+        return frame_of_rows(points.sparkSession, [], _TRACK_SCHEMA)
     dated = points.where(f"`{time}` IS NOT NULL").withColumn("day", utc_day(time))
-    rows = []
-    with scratch_folder(spark, "points-by-day") as folder:
-        writer = pack(dated, "unix_date(day)").write.options(**_SMALL_ROW_GROUPS)
-        writer.partitionBy("group_no").parquet(str(folder))
-        stored = spark.read.schema(PACKED_SCHEMA).parquet(str(folder))
-        day_numbers = [int(name.partition("=")[2]) for name in folder.names() if "=" in name]
-        for day_no in sorted(day_numbers):
+    with scratch_folder(points.sparkSession, "points-by-day") as folder:
+        track = _track_collected if isinstance(given, Centers) else _track_by_pages
+        return track(dated, given, folder)
+
+
+def _track_collected(dated: DataFrame, given: Centers, folder: SharedPath) -> DataFrame:
+    spark, dimension = dated.sparkSession, dimension_of(dated)
+    writer = pack(dated, "unix_date(day)").write.options(**_SMALL_ROW_GROUPS)
+    writer.partitionBy("group_no").parquet(str(folder))
+    stored, days = spark.read.schema(PACKED_SCHEMA).parquet(str(folder)), _day_numbers(folder)
+
+    def rows_per_day() -> Iterator[Iterable[tuple]]:
+        numbers, vectors = given
+        for day_no in days:
             scan = SparkScan.of_packed(stored.where(f"group_no = {day_no}"), dimension)
             (tally,) = scan.tallies({Model(day_no): vectors}).values()
             vectors = tally.centroids(vectors)
-            rows.extend(zip(repeat(day_of_number(day_no)), numbers, vectors, tally.weight))
-    return frame_of_rows(spark, rows, schema)
+            yield zip(repeat(day_of_number(day_no)), numbers, vectors, tally.weight)
+
+    if len(days) * given.vectors.size <= limits.BROADCAST_VALUES.of(dated):
+        return frame_of_rows(spark, chain.from_iterable(rows_per_day()), _TRACK_SCHEMA)
+    frames = (frame_of_rows(spark, rows, _TRACK_SCHEMA) for rows in rows_per_day())
+    return concatenated(spark, frames, _TRACK_SCHEMA)
+
+
+def _track_by_pages(dated: DataFrame, given: CenterTable, folder: SharedPath) -> DataFrame:
+    spark, rows = dated.sparkSession, point_columns(dated, "unix_date(day) AS day_no")
+    rows.write.partitionBy("day_no").parquet(str(folder))
+    stored = spark.read.schema(rows.schema).parquet(str(folder))
+
+    def table_per_day(scratch: ScratchTable, latest: ScratchTable) -> Iterator[DataFrame]:
+        centers = given
+        for day_no in _day_numbers(folder):
+            assigned = assign_clusters(stored.where(f"day_no = {day_no}"), centers, scratch=scratch)
+            moved = latest.replace(
+                cluster_sums(assigned, centers.frame).selectExpr(
+                    f"date_from_unix_date({day_no}) AS day",
+                    "cluster_no",
+                    "centroid AS center",
+                    "weight AS day_weight",
+                )
+            )
+            centers = centers.moved_to(moved.select("cluster_no", "center"))
+            yield moved
+
+    with ScratchTable() as scratch, ScratchTable() as latest:
+        return concatenated(spark, table_per_day(scratch, latest), _TRACK_SCHEMA)
+
+
+def _day_numbers(folder: SharedPath) -> list[int]:
+    return sorted(int(name.partition("=")[2]) for name in folder.names() if "=" in name)
