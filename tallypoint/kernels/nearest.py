@@ -22,6 +22,11 @@ def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.sqrt(total)
 
 
+def capped_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """``distances`` over all coordinates but the last, which for a point is the most it can get."""
+    return np.minimum(distances(points[..., :-1], centers[..., :-1]), points[..., -1])
+
+
 def nearest(vectors: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Position of each vector's nearest center, the lowest on ties, and the distance to it."""
     return CenterSearch(centers).nearest(vectors)

@@ -25,6 +25,9 @@ _FARTHEST = 1e280
 # Shifts and multipliers of the SplitMix64 finaliser.
 _MIXING_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
 
+# The distances from points to picks.
+Measure = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 def derive_seed(*parts: object) -> int:
     """A 63-bit seed that is unrelated for different ``parts`` and the same in every process."""
@@ -54,9 +57,12 @@ class Race:
     ``vectors`` holds all centers; ``point_ids`` and ``weights`` describe the picked ones.
     """
 
-    def __init__(self, k: int, seed: int, given: Iterable[np.ndarray] = ()):
+    def __init__(
+        self, k: int, seed: int, given: Iterable[np.ndarray] = (), measure: Measure = distances
+    ):
         self.k = k
         self.seed = seed
+        self.measure = measure
         self.leader_count = 12 * k + 128
         self.point_ids: list[int] = []
         self.weights: list[int] = []
@@ -83,7 +89,7 @@ class Race:
         """Steps of at most ``picks`` each that, in turn, give a block its budgets and rates."""
         for start in range(0, len(self.vectors), picks):
             page = slice(start, start + picks)
-            yield partial(_replay, self.seed, self.vectors[page], self._waits[page])
+            yield partial(_replay, self.seed, self.measure, self.vectors[page], self._waits[page])
 
     def advance(self, leaders: Block | None) -> None:
         """Make every pick that the leaders of the whole input decide; always at least one."""
@@ -105,7 +111,8 @@ class Race:
                 return
             horizon -= wait
             self._pick(leaders, row, wait)
-            budget, rate = _after_pick(leaders, budget, rate, self.vectors[-1], wait)
+            distance = self.measure(leaders.vector, self.vectors[-1])
+            budget, rate = _after_pick(leaders, budget, rate, distance, wait)
 
     def _pick(self, block: Block, row: int, wait: float) -> None:
         self.point_ids.append(int(block.point_id[row]))
@@ -115,7 +122,7 @@ class Race:
         self.finished = len(self.vectors) == self.k
 
     def _standing(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        return _replay(self.seed, self.vectors, self._waits, block)
+        return _replay(self.seed, self.measure, self.vectors, self._waits, block)
 
 
 def leading_rows(block: Block, times: np.ndarray, wanted: int) -> np.ndarray:
@@ -128,6 +135,7 @@ def leading_rows(block: Block, times: np.ndarray, wanted: int) -> np.ndarray:
 
 def _replay(
     seed: int,
+    measure: Measure,
     vectors: list[np.ndarray],
     waits: list[float],
     block: Block,
@@ -138,14 +146,14 @@ def _replay(
         standing = _budgets(block.point_id, derive_seed(seed, "later")), block.weight * _FARTHEST
     budget, rate = standing
     for vector, wait in zip(vectors, waits):
-        budget, rate = _after_pick(block, budget, rate, vector, wait)
+        budget, rate = _after_pick(block, budget, rate, measure(block.vector, vector), wait)
     return budget, rate
 
 
 def _after_pick(
-    block: Block, budget: np.ndarray, rate: np.ndarray, vector: np.ndarray, wait: float
+    block: Block, budget: np.ndarray, rate: np.ndarray, distance: np.ndarray, wait: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    distance = np.minimum(distances(block.vector, vector), _FARTHEST)
+    distance = np.minimum(distance, _FARTHEST)
     return np.maximum(budget - wait * rate, 0), np.minimum(rate, block.weight * distance)
 
 

@@ -1,5 +1,8 @@
 """Choosing centers among the points, each by its mass: weight times unsquared distance."""
 
+import sys
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -8,15 +11,15 @@ from pyspark.sql import functions as F
 from tallypoint.arguments import require_integer
 from tallypoint.functions.draws import uniform
 from tallypoint.kernels.block import to_batch
-from tallypoint.kernels.nearest import distances
-from tallypoint.kernels.race import Race
+from tallypoint.kernels.nearest import capped_distances, distances
+from tallypoint.kernels.race import Measure, Race
 from tallypoint.operators.assignment import assign_clusters
-from tallypoint.operators.centers import Centers, collect_centers
+from tallypoint.operators.centers import Centers, HeldCenters, hold_centers
 from tallypoint.operators.fitting import FitSpec, best_fits, frame_of_fits, run_races
 from tallypoint.operators.frames import frame_of_rows
-from tallypoint.operators.points import dimension_of, point_columns
+from tallypoint.operators.points import declare_dimension, dimension_of, point_columns
 from tallypoint.operators.scans import Batches, Blocks, Model, SparkScan
-from tallypoint.storage.scratch import checkpointed
+from tallypoint.storage.scratch import ScratchTable, checkpointed
 
 _SEED_SCHEMA = (
     "cluster_no int, point_id bigint, center array<double>, distance double, "
@@ -24,6 +27,16 @@ _SEED_SCHEMA = (
 )
 
 
+class Pick(NamedTuple):
+    """A row of ``seed_centers``, before it gets its number."""
+
+    point_id: int
+    center: np.ndarray
+    distance: float | None
+    probability: float
+    total_points: int
+
+
 def seed_centers(
     points: DataFrame, k: int, seed: int = 0, existing: DataFrame | None = None
 ) -> DataFrame:
@@ -36,25 +49,48 @@ def seed_centers(
     """
     require_integer("k", k, 1)
     nothing = Centers.numbered([], dimension_of(points))
-    given = nothing if existing is None else collect_centers(existing)
+    given = nothing if existing is None else hold_centers(existing)
     if existing is not None and not given.size:
         return frame_of_rows(points.sparkSession, [], _SEED_SCHEMA)
-    race, rows = Race(given.size + k, seed, given.vectors), []
+    if isinstance(given, Centers):
+        last_no = max(given.numbers.tolist(), default=-1)
+    else:
+        (last_no,) = given.frame.agg(F.max("cluster_no")).first()
+    picks = enumerate(draw_picks(points, k, seed, given), start=last_no + 1)
+    return frame_of_rows(points.sparkSession, ((no, *pick) for no, pick in picks), _SEED_SCHEMA)
+
+
+def draw_picks(points: DataFrame, k: int, seed: int, given: HeldCenters) -> list[Pick]:
+    """Up to ``k`` picks that follow the ``given`` centers.
+
+    Those matter only through each point's distance to the nearest. If they are too many to
+    broadcast, it is found once and travels with the point, and one of them stands for all.
+    """
+    if isinstance(given, Centers):
+        return _race(points, k, seed, given.vectors, distances)
+    stand_in = np.array([[*given.frame.first()["center"], 0.0]])
+    widened = F.array_append("vector", F.least("distance", F.lit(sys.float_info.max)))
+    with ScratchTable() as scratch:
+        assigned = assign_clusters(point_columns(points), given, scratch=scratch)
+        capped = declare_dimension(assigned.withColumn("vector", widened), given.dimension + 1)
+        picks = _race(capped, k, seed, stand_in, capped_distances)
+    return [pick._replace(center=pick.center[:-1]) for pick in picks]
+
+
+def _race(points: DataFrame, k: int, seed: int, given: np.ndarray, measure: Measure) -> list[Pick]:
+    race, picks = Race(len(given) + k, seed, given, measure), []
     with SparkScan.cached(points) as scan:
         run_races(scan, {Model(): race})
         centers = np.array(race.vectors)
-        totals = _total_mass_per_turn(scan, centers) if race.point_ids else []
-
-    first_no = max(given.numbers.tolist(), default=-1) + 1
-    for pick, (point_id, weight) in enumerate(zip(race.point_ids, race.weights)):
-        turn = given.size + pick
-        distance = distances(centers[:turn], centers[turn]).min() if turn else None
+        totals = _total_mass_per_turn(scan, centers, measure) if race.point_ids else []
+    for turn, (point_id, weight) in enumerate(zip(race.point_ids, race.weights), start=len(given)):
+        distance = measure(centers[turn], centers[:turn]).min() if turn else None
         chance = (weight * distance if turn else 1) / totals[turn]
-        rows.append((first_no + pick, point_id, centers[turn], distance, chance, int(totals[0])))
-    return frame_of_rows(points.sparkSession, rows, _SEED_SCHEMA)
+        picks.append(Pick(point_id, centers[turn], distance, chance, int(totals[0])))
+    return picks
 
 
-def _total_mass_per_turn(scan: SparkScan, centers: np.ndarray) -> list[float]:
+def _total_mass_per_turn(scan: SparkScan, centers: np.ndarray, measure: Measure) -> list[float]:
     """One pass for all turns; at the first, every point has mass 1."""
 
     def task_masses(blocks: Blocks) -> Batches:
@@ -63,7 +99,7 @@ def _total_mass_per_turn(scan: SparkScan, centers: np.ndarray) -> list[float]:
             masses[0] += block.copies.sum()
             least = np.inf
             for turn, earlier in enumerate(centers[:-1], start=1):
-                least = np.minimum(least, distances(block.vector, earlier))
+                least = np.minimum(least, measure(block.vector, earlier))
                 masses[turn] += block.weight @ least
         yield to_batch(turn=np.arange(len(centers)), mass=masses)
 
