@@ -3,14 +3,19 @@
 A pass sums the points by their few nearest centers. Those sums give the cost of removing a center
 exactly while its points still have a known next choice, and a lower bound after that. Removals go
 on without another pass for as long as the cheapest one is exact.
+
+While the centers are too many to broadcast, each point keeps its nearest in a table instead, and
+only the cheapest centers are collected. A removal lowers no other center's cost, and changes only
+those of its neighbours, so centers go in the order of their costs up to the first such neighbour.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
-from math import perm
+from math import isqrt, perm
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallypoint import limits
@@ -19,12 +24,18 @@ from tallypoint.functions.evaluation import map_in_bursts
 from tallypoint.functions.vectors import vector_sum
 from tallypoint.kernels.block import Block, to_batch, to_matrix
 from tallypoint.kernels.nearest import CenterSearch
-from tallypoint.operators.centers import Centers, collect_centers
+from tallypoint.operators.assignment import rank_centers
+from tallypoint.operators.centers import Centers, CenterTable, collect_centers, hold_centers
 from tallypoint.operators.frames import frame_of_rows
+from tallypoint.operators.points import point_columns
 from tallypoint.operators.scans import Batches, Blocks, SparkScan
+from tallypoint.storage.scratch import ScratchTable, concatenated
 
 _STEP_SCHEMA = "step int, removed_cluster_no int, moved bigint, centers_left int, objective double"
 
+# A point searches the pages again only when it has lost all but one of this many nearest centers.
+_STORED_CHOICES = 8
+
 
 def prune_centers(points: DataFrame, centers: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
     """The steps down to ``k`` centers, and the centers that remain, under their given numbers.
@@ -34,8 +45,79 @@ def prune_centers(points: DataFrame, centers: DataFrame, k: int) -> tuple[DataFr
     Without points there are no steps, and all centers remain.
     """
     require_integer("k", k, 1)
-    spark, remaining, steps = points.sparkSession, collect_centers(centers), []
-    limit = limits.BROADCAST_VALUES.of(points)
+    given = hold_centers(centers)
+    if isinstance(given, Centers):
+        return _prune_collected(points, given, k)
+    few = max(k, limits.BROADCAST_VALUES.of(points) // given.dimension)
+    steps = concatenated(points.sparkSession, _steps_by_pages(points, given, few), _STEP_SCHEMA)
+    removed = steps.selectExpr("removed_cluster_no AS cluster_no")
+    remaining, last = given.frame.join(removed, "cluster_no", "left_anti"), given.size - few
+    if few == k or steps.isEmpty():
+        return steps, remaining
+    later, remaining = _prune_collected(points, collect_centers(remaining), k)
+    # The objective is summed afresh from here on, and must not seem to fall through rounding.
+    objective = F.greatest("objective", F.lit(steps.agg(F.max("objective")).first()[0]))
+    continued = {"step": F.col("step") + last, "objective": objective}
+    return steps.unionByName(later.where("step > 0").withColumns(continued)), remaining
+
+
+def _steps_by_pages(points: DataFrame, centers: CenterTable, k: int) -> Iterator[DataFrame]:
+    """The steps down to ``k`` centers, as many at a time as one pass over the points decides."""
+    spark, given_size = points.sparkSession, centers.size
+    most_candidates = max(isqrt(limits.BROADCAST_VALUES.of(points) // 2), 1)
+    with ScratchTable() as point_table, ScratchTable() as center_table:
+        ranked = rank_centers(point_columns(points), centers, _STORED_CHOICES, point_table)
+        n, distance = ranked.selectExpr("sum(copies)", "sum(copies * best[0].distance)").first()
+        if not n:
+            return
+        yield frame_of_rows(spark, [(0, None, None, given_size, distance / n)], _STEP_SCHEMA)
+        while centers.size > k:
+            steps, removed, left = [], [], centers.size
+            for no, moved, cost in _cheapest_apart(ranked, centers, min(most_candidates, left - k)):
+                distance, left = distance + cost, left - 1
+                steps.append((given_size - left, no, moved, left, distance / n))
+                removed.append(no)
+            yield frame_of_rows(spark, steps, _STEP_SCHEMA).coalesce(1)
+            if left == k:
+                return
+            staying = center_table.replace(centers.frame.where(~F.col("cluster_no").isin(removed)))
+            centers = CenterTable(staying, left, centers.dimension)
+            ranked = _reranked(ranked, centers, removed, point_table)
+
+
+def _cheapest_apart(ranked: DataFrame, centers: CenterTable, most: int) -> list[Row]:
+    """The next removals, each a ``cluster_no`` with its points and cost; always at least one."""
+    owner, heir = F.expr("best[0].cluster_no AS cluster_no"), F.expr("best[1].cluster_no AS heir")
+    cost = F.expr("sum(copies * (best[1].distance - best[0].distance)) AS cost")
+    with ScratchTable() as scratch:
+        links = scratch.replace(ranked.groupBy(owner, heir).agg(F.expr("sum(copies) AS n"), cost))
+        sums = links.groupBy("cluster_no").agg(F.expr("sum(n) AS n"), F.expr("sum(cost) AS cost"))
+        costs = centers.frame.select("cluster_no").join(sums, "cluster_no", "left").fillna(0)
+        cheapest = costs.orderBy("cost", F.desc("cluster_no")).take(most)
+        numbers, neighbours = [row["cluster_no"] for row in cheapest], defaultdict(set)
+        among = links.where(F.col("cluster_no").isin(numbers) & F.col("heir").isin(numbers))
+        for one, other in among.select("cluster_no", "heir").collect():
+            neighbours[one].add(other)
+            neighbours[other].add(one)
+    touched = (place for place, no in enumerate(numbers) if neighbours[no] & set(numbers[:place]))
+    return cheapest[: next(touched, None)]
+
+
+def _reranked(
+    ranked: DataFrame, centers: CenterTable, removed: list[int], table: ScratchTable
+) -> DataFrame:
+    """Strike the ``removed`` centers from every list, and refill those that run short."""
+    staying = F.filter("best", lambda match: ~match["cluster_no"].isin(removed))
+    ranked, is_short = ranked.withColumn("best", staying), F.size("best") < 2
+    with ScratchTable() as scratch:
+        if not ranked.where(is_short).isEmpty():
+            refilled = rank_centers(ranked.where(is_short), centers, _STORED_CHOICES, scratch)
+            ranked = ranked.where(~is_short).unionByName(refilled)
+        return table.replace(ranked)
+
+
+def _prune_collected(points: DataFrame, remaining: Centers, k: int) -> tuple[DataFrame, DataFrame]:
+    spark, limit, steps = points.sparkSession, limits.BROADCAST_VALUES.of(points), []
     with SparkScan.cached(points) as scan:
         while remaining.size > (k if steps else 0):
             choices, n, increases = _choice_sums(scan, remaining, limit)
