@@ -5,12 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallypoint.kernels.nearest import distances
 from tallypoint.kernels.pairing import cheapest_pairing
+from tallypoint.kernels.tally import Tally
 from tallypoint.operators.assignment import assign_twice
-from tallypoint.operators.centers import collect_centers
+from tallypoint.operators.centers import Centers, TooManyCenters, center_pages
 from tallypoint.operators.fitting import FitSpec, refine_best_seedings
 from tallypoint.operators.frames import frame_of_rows
+from tallypoint.operators.points import point_columns
 from tallypoint.operators.scans import Model, SparkScan
 from tallypoint.storage.commits import CommitLog
+from tallypoint.storage.scratch import ScratchTable
 from tallypoint.storage.tables import GrowingTable
 
 _MOVE_SCHEMA = "point_id bigint, old_cluster_no int, new_cluster_no int"
@@ -52,27 +55,49 @@ class StoredCenters:
         One row per ``cluster_no``: the new ``center``, its ``shift``, the points of that number
         before, after and in both (``old_n``, ``new_n``, ``kept``), the two objectives and whether
         the set was ``published``. Without points or centers there are no rows and no change.
+
+        As in any fit, the application holds the centers. Tasks see large sets a page at a time.
         """
-        spark, old = points.sparkSession, collect_centers(self.current())
-        specs = [FitSpec(old.size, iterations, seed)] if old.size else []
-        with SparkScan.cached(points) as scan:
-            if not (fits := refine_best_seedings(scan, specs, seedings)):
+        spark, pages = points.sparkSession, list(center_pages(self.current()))
+        if not pages:
+            return frame_of_rows(spark, [], _REPORT_SCHEMA)
+        old = Centers(*map(np.concatenate, zip(*pages)))
+        with SparkScan.cached(points) as scan, ScratchTable() as scratch:
+            fits = refine_best_seedings(scan, [FitSpec(old.size, iterations, seed)], seedings)
+            if not fits:
                 return frame_of_rows(spark, [], _REPORT_SCHEMA)
             fitted = np.resize(fits[0].centers, old.vectors.shape)
             new = old.moved_to(fitted[cheapest_pairing(old.vectors, fitted)])
-            both = {Model(run=0): old.vectors, Model(run=1): new.vectors}
-            before, after = scan.tallies(both, previous=old.vectors).values()
-        published = after.objective < before.objective
-        if published:
-            moves = (
-                assign_twice(points, old.to_frame(spark), new.to_frame(spark))
-                .selectExpr("point_id", "first.cluster_no", "second.cluster_no")
-                .toDF("point_id", "old_cluster_no", "new_cluster_no")
-                .where("old_cluster_no != new_cluster_no")
-            )
-            replaced = self._centers.replace(new.to_frame(spark).coalesce(1))
-            self._log.commit(replaced, self._moves.replace(moves))
+            both, moves = {Model(run=0): old.vectors, Model(run=1): new.vectors}, None
+            try:
+                before, after = scan.tallies(both, previous=old.vectors).values()
+            except TooManyCenters:
+                before, after = scan.tallies(both).values()
+                moves = scratch.replace(_moves(points, old, new))
+                after = _with_arrivals(after, new, moves)
+            if published := after.objective < before.objective:
+                replaced = self._centers.replace(new.to_frame(spark).coalesce(len(pages)))
+                moves = _moves(points, old, new) if moves is None else moves
+                self._log.commit(replaced, self._moves.replace(moves))
         shifts = distances(new.vectors, old.vectors)
         own = zip(*new, shifts, before.n, after.n, after.n - after.moved)
         rows = [(*row, before.objective, after.objective, published) for row in own]
         return frame_of_rows(spark, rows, _REPORT_SCHEMA)
+
+
+def _moves(points: DataFrame, old: Centers, new: Centers) -> DataFrame:
+    spark = points.sparkSession
+    return (
+        assign_twice(point_columns(points), old.to_frame(spark), new.to_frame(spark))
+        .selectExpr("point_id", "copies", "first.cluster_no", "second.cluster_no")
+        .toDF("point_id", "copies", "old_cluster_no", "new_cluster_no")
+        .where("old_cluster_no != new_cluster_no")
+    )
+
+
+def _with_arrivals(tally: Tally, centers: Centers, moves: DataFrame) -> Tally:
+    """Set ``moved`` to the points that ``moves`` brings to each of the ``centers``."""
+    numbers, arrivals = moves.groupBy("new_cluster_no").sum("copies").toArrow().columns
+    moved = np.zeros_like(tally.moved)
+    moved[np.searchsorted(centers.numbers, numbers.to_numpy())] = arrivals.to_numpy()
+    return tally._replace(moved=moved)
