@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 from tallypoint.arguments import require_fraction
 from tallypoint.kernels.race import Race, derive_seed
 from tallypoint.kernels.tally import Tally
-from tallypoint.operators.centers import Centers, collect_centers
+from tallypoint.operators.assignment import assign_clusters
+from tallypoint.operators.centers import Centers, CenterTable, hold_centers
 from tallypoint.operators.fitting import FitSpec, best_fits, frame_of_fits, run_races
+from tallypoint.operators.frames import frame_of_rows
+from tallypoint.operators.lloyd import cluster_sums
 from tallypoint.operators.points import (
     declare_dimension,
     point_columns,
@@ -16,11 +19,15 @@ from tallypoint.operators.points import (
     valid_weights,
 )
 from tallypoint.operators.scans import Model, SparkScan, scan_summary
+from tallypoint.operators.seeding import draw_picks
 from tallypoint.operators.summaries import summarize_points
 from tallypoint.storage.commits import Change
+from tallypoint.storage.scratch import ScratchTable
 from tallypoint.storage.tables import GrowingTable
 from tallypoint.streaming.base import FoldingJob
 
+_MEMORY_SCHEMA = "cluster_no int, center array<double>, remembered double"
+
 
 class CoresetStream(FoldingJob):
     """Keeps a summary of at most ``most_rows`` weighted vectors for all points so far.
@@ -64,6 +71,10 @@ class AdaptiveKMeansStream(FoldingJob):
     A center is the weighted mean of the points it has won, each batch counting ``decay`` times as
     much as the next. A cluster whose weight falls below ``dying_share`` of the average is moved to
     a point of the batch, drawn by weight and distance from the surviving centers.
+
+    Centers too many to broadcast are kept in a table that commits with the labels, and only the
+    newly drawn ones pass through the application. Resume a store under a limit that puts its
+    centers on the same side.
     """
 
     def __init__(
@@ -78,8 +89,10 @@ class AdaptiveKMeansStream(FoldingJob):
         require_fraction("dying_share", dying_share)
         super().__init__(centers.sparkSession, store)
         self._decay, self._dying_share, self._seed = decay, dying_share, seed
-        self._given = collect_centers(centers)
-        self._log.require_settings(centers=self._given.fingerprint)
+        self._given = hold_centers(centers)
+        self._is_paged = isinstance(self._given, CenterTable)
+        self._log.require_settings(centers=self._given.fingerprint, paged=self._is_paged)
+        self._memory = GrowingTable(self._log, "center_table", _MEMORY_SCHEMA)
         schema = "point_id bigint, batch_no bigint, cluster_no int, distance double"
         self._table = GrowingTable(self._log, "labels", schema)
 
@@ -87,6 +100,8 @@ class AdaptiveKMeansStream(FoldingJob):
         return point_columns(valid_weights(valid_vectors(stream, self._given.dimension)))
 
     def _fold(self, batch: DataFrame, batch_no: int) -> Change:
+        if self._is_paged:
+            return self._fold_by_pages(declare_dimension(batch, self._given.dimension), batch_no)
         current = self._current_centers()
         with SparkScan.cached(declare_dimension(batch, current.dimension)) as scan:
             labels = scan.labels(current).withColumn("batch_no", F.lit(batch_no).cast("bigint"))
@@ -115,6 +130,40 @@ class AdaptiveKMeansStream(FoldingJob):
         for position, pick in zip(np.flatnonzero(dying), race.vectors[len(survivors) :]):
             vectors[position], weights[position] = pick, 0.0
 
+    def _fold_by_pages(self, batch: DataFrame, batch_no: int) -> Change:
+        current = self._current_table()
+        faded = current.frame.withColumn("remembered", self._decay * F.col("remembered"))
+        mean = "(old, total) -> (remembered * old + total) / (remembered + weight)"
+        with ScratchTable() as point_table, ScratchTable() as center_table:
+            assigned = assign_clusters(batch, current, scratch=point_table)
+            labels = assigned.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
+            blended = center_table.replace(
+                cluster_sums(assigned, faded).selectExpr(
+                    "cluster_no",
+                    f"if(weight > 0, zip_with(center, vector_sum, {mean}), center) AS center",
+                    "remembered + weight AS remembered",
+                )
+            )
+            renewed = self._with_dying_redrawn(assigned, blended, derive_seed(self._seed, batch_no))
+            return self._table.add(labels).plus(self._memory.replace(renewed))
+
+    def _with_dying_redrawn(self, points: DataFrame, centers: DataFrame, seed: int) -> DataFrame:
+        (average,) = centers.agg(F.avg("remembered")).first()
+        is_dying = F.col("remembered") < self._dying_share * average
+        dying = centers.where(is_dying).select("cluster_no")
+        if not (wanted := dying.count()):
+            return centers
+        picks = draw_picks(points, wanted, seed, hold_centers(centers.where(~is_dying)))
+        numbers = dying.orderBy("cluster_no").take(len(picks))
+        rows = ((no, pick.center, 0.0) for (no,), pick in zip(numbers, picks))
+        redrawn = frame_of_rows(centers.sparkSession, rows, _MEMORY_SCHEMA)
+        return centers.join(redrawn, "cluster_no", "left_anti").unionByName(redrawn)
+
+    def _current_table(self) -> CenterTable:
+        if self._memory.is_new:
+            return self._given.moved_to(self._given.frame.withColumn("remembered", F.lit(0.0)))
+        return self._given.moved_to(self._memory.read())
+
     def _current_centers(self) -> Centers:
         return self._given.moved_to(self._log.state.get("centers", self._given.vectors))
 
@@ -124,4 +173,6 @@ class AdaptiveKMeansStream(FoldingJob):
 
     def centers(self) -> DataFrame:
         """The centers that will label the next batch."""
+        if self._is_paged:
+            return self._current_table().frame.drop("remembered")
         return self._current_centers().to_frame(self._spark)

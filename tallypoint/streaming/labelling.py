@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallypoint import limits
 from tallypoint.functions.times import utc_hour
 from tallypoint.operators.assignment import assign_clusters
-from tallypoint.operators.centers import collect_centers
+from tallypoint.operators.centers import CenterTable, hold_centers
 from tallypoint.operators.points import valid_vectors
 from tallypoint.sources.text_files import parse_vectors
 from tallypoint.storage.commits import Change
+from tallypoint.storage.scratch import ScratchTable
 from tallypoint.storage.tables import GrowingTable
-from tallypoint.streaming.base import FoldingJob, StreamJob, first_deliveries
+from tallypoint.streaming.base import FoldingJob, first_deliveries
 
 _LINE_SCHEMA = (
     "line_id bigint, dataset_id bigint, raw_line string, status string, vector array<double>, "
@@ -19,28 +21,46 @@ _LINE_SCHEMA = (
 )
 
 
-class LabellingStream(StreamJob):
+class LabellingStream(FoldingJob):
     """Appends each distinct line of ``point_lines`` to a table with its nearest center.
 
     Lines that are not points go to a quarantine. One file sink writes both areas, so they commit
-    together, exactly once.
+    together, exactly once. Centers too many to broadcast take several passes over each batch,
+    which is then committed as one folder. A store is resumed in the way it began.
     """
 
     def __init__(self, centers: DataFrame, store: str):
         super().__init__(centers.sparkSession, store)
-        self._centers = collect_centers(centers)
-        self._output = f"{store}/lines"
+        self._centers = hold_centers(centers)
+        self._is_paged = isinstance(self._centers, CenterTable) or self._log.version > 0
+        self._sink = self._log.root / "lines"
+        self._table = GrowingTable(self._log, "lines", _LINE_SCHEMA)
+        if self._is_paged and self._sink.exists():
+            raise ValueError(f"{store} needs centers within {limits.BROADCAST_VALUES.setting}")
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+    def _prepare(self, stream: DataFrame) -> DataFrame:
         lines = stream.where("raw_line IS NOT NULL").select("line_id", "dataset_id", "raw_line")
-        parsed = parse_vectors(first_deliveries(lines), self._centers.dimension).withColumns(
+        return parse_vectors(first_deliveries(lines), self._centers.dimension).withColumns(
             {
                 "area": F.expr("if(status = 'ok', 'points', 'quarantine')"),
                 "raw_line": F.expr("if(status = 'ok', NULL, raw_line)"),
             }
         )
-        writer = assign_clusters(parsed, self._centers).writeStream
-        return writer.format("parquet").partitionBy("area").option("path", self._output)
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        if self._is_paged:
+            return super()._writer(stream)
+        writer = assign_clusters(self._prepare(stream), self._centers).writeStream
+        return writer.format("parquet").partitionBy("area").option("path", str(self._sink))
+
+    def _fold(self, batch: DataFrame, batch_no: int) -> Change:
+        with ScratchTable() as scratch:
+            return self._table.add(assign_clusters(batch, self._centers, scratch=scratch))
+
+    def compact(self) -> None:
+        """Only for paged batches. The files of a file sink belong to Spark, and stay."""
+        if self._is_paged:
+            super().compact()
 
     def read(self) -> DataFrame:
         """``line_id``, ``dataset_id``, ``vector``, ``cluster_no`` and ``distance``."""
@@ -50,7 +70,8 @@ class LabellingStream(StreamJob):
         return self._area("quarantine").select("line_id", "dataset_id", "raw_line", "status")
 
     def _area(self, area: str) -> DataFrame:
-        lines = self._spark.read.schema(_LINE_SCHEMA).parquet(self._output)
+        reader = self._spark.read.schema(_LINE_SCHEMA)
+        lines = self._table.read() if self._is_paged else reader.parquet(str(self._sink))
         return lines.where(F.col("area") == area).drop("area")
 
 
@@ -63,7 +84,7 @@ class HourlyClusterStream(FoldingJob):
 
     def __init__(self, centers: DataFrame, store: str):
         super().__init__(centers.sparkSession, store)
-        self._centers = collect_centers(centers)
+        self._centers = hold_centers(centers)
         self._log.require_settings(centers=self._centers.fingerprint)
         self._table = GrowingTable(
             self._log,
@@ -78,10 +99,11 @@ class HourlyClusterStream(FoldingJob):
         return points.select(utc_hour("created_at").alias("hour_start"), "vector")
 
     def _fold(self, batch: DataFrame, batch_no: int) -> Change:
-        points = assign_clusters(batch, self._centers).selectExpr(
-            "*", "1L AS n", "distance AS distance_sum", "distance AS max_distance"
-        )
-        return self._table.add(points)
+        with ScratchTable() as scratch:
+            points = assign_clusters(batch, self._centers, scratch=scratch).selectExpr(
+                "*", "1L AS n", "distance AS distance_sum", "distance AS max_distance"
+            )
+            return self._table.add(points)
 
     def read(self) -> DataFrame:
         return self._table.read().selectExpr(
