@@ -4,11 +4,13 @@ The markup is that of SPDX license templates:
 
 - ``<<beginOptional>>`` ... ``<<endOptional>>`` may be left out, as a whole. Regions can be nested.
 - ``<<var;match=.+>>`` stands for some words, and ``.*`` for some or none.
-- ``<<var;match=one|or the other>>`` stands for one of the listed wordings.
+- ``<<var;match=one|or the other>>`` stands for one of the listed wordings. They may be written as
+  a pattern, such as ``(holder|author)s?( of .{1,40})?``; see ``wordings_of``.
 
 Other attributes of a tag are ignored. All other words are mandatory and must stand in that order
 with nothing between them. Case, ASCII punctuation and white space never matter, so a text matches
-however it is wrapped or commented out.
+however it is wrapped or commented out. A template that can begin with any words is tried at every
+word of a text, which is far slower than one that begins with a wording.
 """
 
 from __future__ import annotations
@@ -21,11 +23,11 @@ import numpy as np
 import pyarrow as pa
 
 from tallypoint.arguments import require_integer
+from tallypoint.llm.wordings import Gap, wordings_of
 from tallypoint.llm.words import Runs, Words, alphanumeric, ranges
 
 _TAG = re.compile(r"<<(.*?)>>", re.DOTALL)
-_MATCH = re.compile(r';\s*match="?(.*?)"?\s*(?:;|$)', re.DOTALL)
-_ANY_WORDS = re.compile(r"\.(?:[*+]|\{\d+,\d*\})")
+_MATCH = re.compile(r';\s*match=("?)(.*?)\1\s*(?:;\s*\w+=|;?$)', re.DOTALL)
 
 # The symbols of a word that no template has, and of a move that takes any word.
 _UNKNOWN, _ANY = 0, 1
@@ -134,13 +136,17 @@ class _Builder:
         return ends
 
     def _replaceable(self, ends: set[int], tag: str) -> set[int]:
-        pattern = found[1] if (found := _MATCH.search(tag)) else ".+"
-        if not _ANY_WORDS.fullmatch(pattern):
-            if re.search(r"[\\()\[\]{}*+?]", pattern):
-                raise ValueError(f"<<{tag}>> must match any words or list plain wordings")
-            return set().union(*(self._wording(ends, option) for option in pattern.split("|")))
-        reached = set(ends) if pattern.startswith((".*", ".{0,")) else set()
-        for _ in range(self._max_replaced_words):
+        pattern, reached = found[2] if (found := _MATCH.search(tag)) else ".+", set()
+        for wording in wordings_of(pattern):
+            own = ends
+            for piece in wording:
+                own = self._gap(own, piece) if isinstance(piece, Gap) else self._wording(own, piece)
+            reached |= own
+        return reached
+
+    def _gap(self, ends: set[int], gap: Gap) -> set[int]:
+        reached, most = set(ends) if gap.is_optional else set(), self._max_replaced_words
+        for _ in range(most if gap.most_words is None else min(gap.most_words, most)):
             ends = self._word(ends, _ANY)
             reached |= ends
         return reached

@@ -1,6 +1,7 @@
 import random
 import re
 import textwrap
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -73,6 +74,27 @@ def random_template(draw, depth=0):
     return markup, pattern
 
 
+def random_pattern(draw, depth=0):
+    """A regular expression over the letters a and b and spaces, without unbounded repeats."""
+
+    def part():
+        if depth < 1 and draw.random() < 0.4:
+            return f"{draw.choice(['(', '(?:'])}{random_pattern(draw, depth + 1)})"
+        return draw.choice(["a", "b", "[ab]", " ", r"\s"])
+
+    def branch():
+        return "".join(part() + draw.choice(["", "", "?"]) for _ in range(2))
+
+    return "|".join(branch() for _ in range(draw.randint(1, 2)))
+
+
+def accepted_whole(markup, texts):
+    words = Words.of(alphanumeric(pa.array(texts)))
+    found, offsets = TokenAutomaton([markup]).matches(words), words.codes.offsets
+    whole = set(zip(found.start, found.end))
+    return [text for text, *span in zip(texts, offsets, offsets[1:]) if tuple(span) in whole]
+
+
 def filled_in(markup, with_optional):
     innermost = r"(?s)<<beginOptional>>((?:(?!<<beginOptional>>).)*?)<<endOptional>>"
     while "<<beginOptional>>" in markup:
@@ -104,6 +126,38 @@ def test_the_automaton_accepts_what_a_regular_expression_does(seed):
     assert spans(compiled, list(map(" ".join, texts))) == sorted(expected)
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_a_region_takes_the_words_of_every_string_that_its_pattern_matches(seed):
+    draw = random.Random(seed)
+    strings = ["".join(letters) for size in range(5) for letters in product("ab ", repeat=size)]
+    framed = {string: " ".join(["x", *string.split(), "y"]) for string in strings}
+    for pattern in (random_pattern(draw) for _ in range(40)):
+        expected = {text for string, text in framed.items() if re.fullmatch(pattern, string)}
+        markup = f'x <<var;match="{pattern}">> y'
+        assert set(accepted_whole(markup, list(framed.values()))) == expected, pattern
+
+
+@pytest.mark.parametrize(
+    "pattern, fitting, others",
+    [
+        (r"EXPRESS(ED)?\s+OR", ["express or", "Expressed\nor"], ["express ed or", "expressor"]),
+        (r"holders?( and .+)?", ["holder", "holders and all heirs"], ["holder and", "and heirs"]),
+        (r"v\d\.[0-1]|\(c\); ok", ["v2.1", "(C) ok"], ["v2.2", "c"]),
+        (r".{0,5}", ["", "iv.", "1 a b"], ["and not for any profit"]),
+    ],
+)
+def test_patterns_of_replaceable_regions(pattern, fitting, others):
+    texts = [f"x {text} y" for text in fitting + others]
+    markup = f'x <<var;name="a";match="{pattern}";original="b">> y'
+    assert accepted_whole(markup, texts) == texts[: len(fitting)]
+
+
+@pytest.mark.parametrize("pattern", ["(a", "a)", "?", "(?=a)", "[^a]", r"\w", "a{2}", r"\d" * 4])
+def test_a_pattern_that_cannot_be_spelt_out_is_refused(pattern):
+    with pytest.raises(ValueError):
+        TokenAutomaton([f"a <<var;match={pattern}>>"])
+
+
 @pytest.mark.parametrize("with_optional", [False, True])
 def test_every_template_accepts_its_own_wording_whole(automaton, with_optional):
     for no, template in enumerate(LICENSE_TEMPLATES):
