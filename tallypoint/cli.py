@@ -103,10 +103,11 @@ def _stream_words(spark: SparkSession, inbox: str, store: str, compact: bool) ->
     return _caught_up(WordCountStream(spark, store), read_document_stream(spark, inbox), compact)
 
 
-def _stream_labels(spark: SparkSession, inbox: str, centers: str, store: str) -> DataFrame:
+def _stream_labels(
+    spark: SparkSession, inbox: str, centers: str, store: str, compact: bool
+) -> DataFrame:
     job = LabellingStream(spark.read.parquet(centers), store)
-    job.catch_up(read_table_stream(spark, inbox, "point_lines"))
-    return job.read()
+    return _caught_up(job, read_table_stream(spark, inbox, "point_lines"), compact)
 
 
 def _stream_hours(
@@ -189,7 +190,7 @@ _COMMANDS = [
     ("unused-folders", _unused_folders, "store", "list what can be removed from an idle store"),
     ("stream-numbers", _stream_numbers, "inbox store --compact", "update daily number summaries"),
     ("stream-words", _stream_words, "inbox store --compact", "count the words of new text files"),
-    ("stream-labels", _stream_labels, "inbox centers store", "label new point lines"),
+    ("stream-labels", _stream_labels, "inbox centers store --compact", "label new point lines"),
     ("stream-hours", _stream_hours, "inbox centers store --compact", "update clusters by hour"),
     ("stream-adaptive", _stream_adaptive, "inbox centers store --compact", "let centers drift"),
     ("stream-coreset", _stream_coreset, "inbox store dimension k", "cluster all points so far"),
