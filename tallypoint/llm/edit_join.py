@@ -16,12 +16,15 @@ from tallypoint.llm.edit_distance import (
     fixed_width,
     selections,
 )
-from tallypoint.llm.frames import Workspace
+from tallypoint.llm.frames import Workspace, is_small, salted_join
 
 # A segment is crowded if its lines fill more than this many blocks.
 _CROWD_BLOCKS = 8
 _MOST_SPLITS = 8
 
+# No table that lines look up has more numbers than this in a row.
+_NUMBERS_PER_ROW = 10
+
 
 def near_repeats(
     lines: DataFrame, max_edits: int, block_rows: int, workspace: Workspace
@@ -39,7 +42,7 @@ def near_repeats(
             F.min("place").alias("first"), F.ceil((F.count("*") - 1) / block_rows).alias("blocks")
         )
     )
-    hits = workspace.store(probes.join(heads, "key").where("first < place"))
+    hits = workspace.store(_look_up(probes, heads, "key", workspace).where("first < place"))
 
     def matched(visits: DataFrame) -> DataFrame:
         found = F.exists("entries", lambda other: _repeats(other, max_edits))
@@ -47,7 +50,8 @@ def near_repeats(
         return verdicts.where("found").select("place").distinct()
 
     firsts = lines.select(F.col("place").alias("first"), entry.alias("entry"))
-    leads = hits.select("place", "first").distinct().join(firsts, "first").groupBy("place")
+    pairs, text_bytes = hits.select("place", "first").distinct(), F.octet_length("entry.line")
+    leads = _look_up(pairs, firsts, "first", workspace, text_bytes=text_bytes).groupBy("place")
     by_line = leads.agg(F.collect_list("entry").alias("entries")).join(lines, "place")
     early = workspace.store(matched(by_line))
 
@@ -73,11 +77,26 @@ def keyed_lines(lines: DataFrame, max_edits: int, crowd: int, workspace: Workspa
         crowded = workspace.store(_keys_worth_splitting(keyed, max_edits, crowd))
         if crowded.isEmpty():
             break
-        settled.append(keyed.join(crowded, "key", "left_anti"))
-        keyed = _partitioned(_differing_parts(keyed.join(crowded, "key"), workspace), max_edits)
+        settled.append(_look_up(keyed, crowded, "key", workspace, "left_anti"))
+        crowds = _look_up(keyed, crowded, "key", workspace)
+        keyed = _partitioned(_differing_parts(crowds, workspace), max_edits)
     return reduce(DataFrame.unionByName, [*settled, keyed]).select("place", "key", "is_indexed")
 
 
+def _look_up(
+    lines: DataFrame,
+    table: DataFrame,
+    key: str,
+    workspace: Workspace,
+    how: str = "inner",
+    text_bytes: Column | int = 0,
+) -> DataFrame:
+    """Join lines with a stored table on a ``key`` that any share of them may have in common."""
+    if is_small(table, _NUMBERS_PER_ROW + F.lit(text_bytes) / 8):
+        return lines.join(F.broadcast(table), key, how)
+    return salted_join(lines, table, key, "place", workspace, how)
+
+
 def _keys_worth_splitting(keyed: DataFrame, max_edits: int, crowd: int) -> DataFrame:
     """Crowded keys with their ``n`` lines, unless the last split only multiplied their crowd.
 
@@ -125,7 +144,8 @@ def _differing_parts(crowds: DataFrame, workspace: Workspace) -> DataFrame:
         {end: common_prefix_length(F.col(end)[0], F.col(end)[1]) for end in texts}
     )
     middle = "substr(rest, prefix + 1, length(rest) - least(prefix + suffix, shortest))"
-    return rests.join(workspace.store(shared), "key").withColumn("rest", F.expr(middle))
+    with_ends = _look_up(rests, workspace.store(shared), "key", workspace)
+    return with_ends.withColumn("rest", F.expr(middle))
 
 
 def _repeats(other: Column, max_edits: int) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallypoint import limits
 from tallypoint.operators.frames import frame_of_rows
+from tallypoint.settings import shuffle_partitions
 from tallypoint.storage.paths import OwnedFolder, SharedPath
 from tallypoint.storage.scratch import scratch_folder
 
@@ -24,6 +25,9 @@ SLICE_BYTES = 4 * 2**20
 # ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
 _ROW_BITS = 33
 
+# Hot keys are recognised from one row in this many.
+_ROWS_PER_WITNESS = 64
+
 _adopter: ContextVar[ExitStack | None] = ContextVar("adopter", default=None)
 
 
@@ -71,11 +75,49 @@ class Relay:
         return table
 
 
-def broadcast_if_small(table: DataFrame, values_per_row: Column | None = None) -> DataFrame:
-    """Mark a stored table of numbers for broadcast if it is within ``limits.BROADCAST_VALUES``."""
+def is_small(table: DataFrame, values_per_row: Column | None = None) -> bool:
+    """Whether a stored table, by default one of numbers, is within ``limits.BROADCAST_VALUES``."""
     per_row = F.lit(len(table.columns)) if values_per_row is None else values_per_row
-    values = table.agg(F.sum(per_row)).first()[0] or 0
-    return F.broadcast(table) if values <= limits.BROADCAST_VALUES.of(table) else table
+    return (table.agg(F.sum(per_row)).first()[0] or 0) <= limits.BROADCAST_VALUES.of(table)
+
+
+def broadcast_if_small(table: DataFrame, values_per_row: Column | None = None) -> DataFrame:
+    """Mark a stored table for broadcast if it ``is_small``."""
+    return F.broadcast(table) if is_small(table, values_per_row) else table
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread: str,
+    workspace: Workspace,
+    how: str = "inner",
+) -> DataFrame:
+    """An inner, left or anti join in which no ``key`` of ``rows`` is left to one task.
+
+    The rows of a hot key are dealt over several salts by their column ``spread``, and the rows of
+    ``table`` with that key go to all of them. How hot a key is gets estimated, which changes no
+    result. A key needs over a quarter of a partition's even share to be salted, so at most four
+    keys per shuffle partition are broadcast.
+    """
+    shares = 4 * shuffle_partitions(rows.sparkSession)
+    salt, salts = (spare_name(rows, spare_name(table, name)) for name in ("salt", "salts"))
+    draw = F.xxhash64(spread)
+    witnesses = rows.where(F.pmod(draw, _ROWS_PER_WITNESS) == 0)
+    needed = F.ceil(F.col("count") * shares / witnesses.agg(F.count("*")).scalar()).alias(salts)
+    counted = witnesses.groupBy(key).count().where("count > 1")
+    hot = workspace.store(counted.select(key, needed).where(F.col(salts) > 1))
+    if hot.isEmpty():
+        return rows.join(table, key, how)
+
+    def salted(side: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
+        known = side.join(F.broadcast(hot), key, "left")
+        return known.withColumn(salt, choose(F.coalesce(salts, F.lit(1)))).drop(salts)
+
+    dealt = salted(rows, lambda count: F.pmod(draw, count))
+    copied = salted(table, lambda count: F.explode(F.sequence(F.lit(0), count - 1)))
+    return dealt.join(copied, [key, salt], how).drop(salt)
 
 
 def frequent_keys(table: DataFrame, uses: str) -> Column | None:

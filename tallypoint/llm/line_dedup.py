@@ -18,6 +18,7 @@ from tallypoint.llm.frames import (
     broadcast_if_small,
     frequent_keys,
     join_by_frequency,
+    salted_join,
     spare_name,
     stored,
 )
@@ -156,7 +157,8 @@ def _lines_sharing_a_segment(hashed: DataFrame, max_edits: int, workspace: Works
         (F.min("line_hash") < F.max("line_hash")).alias("is_shared"),
     )
     probes = hashed.select("line_hash", F.explode("keys").alias("key"))
-    hits = probes.join(workspace.store(index), "key").where("is_shared OR line_hash != holder")
+    found = salted_join(probes, workspace.store(index), "key", "line_hash", workspace)
+    hits = found.where("is_shared OR line_hash != holder")
     return hits.select(F.explode(F.array("line_hash", "holder")).alias("line_hash")).distinct()
 
 
