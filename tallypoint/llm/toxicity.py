@@ -15,43 +15,49 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallypoint import limits
 from tallypoint.arguments import require_integer
 from tallypoint.llm.boosting import BoostedTrees, Boosting, IsotonicCalibration
 from tallypoint.llm.frames import (
+    Relay,
     Workspace,
     broadcast_if_small,
-    combined_counts,
+    is_small,
     over_texts,
     records,
     shared_with_tasks,
+    spare_name,
+    stored,
     text_slices,
     with_fields,
 )
-from tallypoint.llm.toxicity_features import (
-    FEATURES,
-    INSULTS,
-    Lexicon,
-    stems_of,
-    toxicity_features,
+from tallypoint.llm.toxic_terms import (
+    FOLDS,
+    collect_terms,
+    extended,
+    learn_terms,
+    term_values,
+    with_held_terms,
 )
-from tallypoint.llm.words import Words
+from tallypoint.llm.toxicity_features import FEATURES, INSULTS, Lexicon, toxicity_features
 
-_FOLDS = 5
-
-# The least toxic texts that must hold a term, and their least share of all texts that hold it.
-_SURE, _LIKELY = (4, 0.75), (2, 0.5)
+_VERDICT = "struct<score: double, predicted: int>"
 
 
 class ToxicityModel(NamedTuple):
+    """The learnt terms are in the ``lexicon``, or in ``stored_terms`` if too many to broadcast."""
+
     lexicon: Lexicon
     trees: BoostedTrees
     calibration: IsotonicCalibration
+    stored_terms: DataFrame | None = None
 
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
-        features = toxicity_features(texts, self.lexicon)
+    def verdicts(self, texts: pa.Array, held: pa.ListArray | None = None) -> pa.StructArray:
+        """``score`` and ``predicted`` of texts, given the stored terms that they hold."""
+        lexicon = self.lexicon if held is None else extended(self.lexicon, held.flatten())
+        features = toxicity_features(texts, lexicon)
         has_words = features[:, FEATURES.index("n_words")] > 0
-        return self.calibration.probabilities(self.trees.margins(features)) * has_words
+        scores = self.calibration.probabilities(self.trees.margins(features)) * has_words
+        return records(score=scores, predicted=(scores >= 0.5).astype(np.int32))
 
 
 def fit_toxicity(
@@ -68,7 +74,7 @@ def fit_toxicity(
     and a repeated id or text counts once. Without any label, every text scores 0.
 
     The lexicon holds every term that the labels support. Should it exceed
-    ``limits.BROADCAST_VALUES``, the fit is refused rather than a term left out.
+    ``limits.BROADCAST_VALUES``, it stays in a table and is read in pages, with the same scores.
     """
     require_integer("max_training_rows", max_training_rows, 1)
     with Workspace() as workspace:
@@ -86,16 +92,22 @@ def fit_toxicity(
             .agg(F.max("text").alias("text"))
             .groupBy("text")
             .agg(F.max("toxic").alias("toxic"))
-            .withColumn("fold", F.pmod(F.xxhash64("text"), _FOLDS))
+            .withColumn("fold", F.pmod(F.xxhash64("text"), FOLDS))
         )
-        *by_fold, lexicon = _lexicons(examples, tuple(insults), workspace)
+        terms, given = workspace.store(learn_terms(examples)), Lexicon(tuple(insults))
+        if is_small(terms, term_values()):
+            known, stored_terms = collect_terms(terms), None
+            *by_fold, lexicon = (extended(given, known, fold) for fold in range(FOLDS + 1))
+        else:
+            by_fold, lexicon, stored_terms = [given] * FOLDS, given, stored(terms)
+            examples = with_held_terms(examples, terms, "held", workspace.store)
         rows, toxic, folds = _training_features(examples, by_fold)
     margins = np.zeros(len(rows))
-    for fold in range(_FOLDS):
+    for fold in range(FOLDS):
         own = folds == fold
         margins[own] = BoostedTrees.fit(rows[~own], toxic[~own], boosting).margins(rows[own])
     trees = BoostedTrees.fit(rows, toxic, boosting)
-    return ToxicityModel(lexicon, trees, IsotonicCalibration.fit(margins, toxic))
+    return ToxicityModel(lexicon, trees, IsotonicCalibration.fit(margins, toxic), stored_terms)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -104,68 +116,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Only the text matters, and nothing is shuffled. A null or empty text scores 0, a long one is
     judged whole, and repeated rows alike. The new columns replace those of the same names.
     """
-    shared = shared_with_tasks(docs.sparkSession, model)
-
-    def score(texts: pa.Array) -> pa.Array:
-        scores = shared.value.probabilities(texts)
-        return records(score=scores, predicted=(scores >= 0.5).astype(np.int32))
+    shared = shared_with_tasks(docs.sparkSession, model._replace(stored_terms=None))
+    if model.stored_terms is None:
+        return with_fields(docs, over_texts(lambda texts: shared.value.verdicts(texts), _VERDICT))
 
-    return with_fields(docs, over_texts(score, "struct<score: double, predicted: int>"))
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in text_slices(map(pa.RecordBatch.from_struct_array, batches)):
+            yield shared.value.verdicts(part["text"], part["held"])
 
-
-def _lexicons(examples: DataFrame, insults: tuple[str, ...], workspace: Workspace) -> list[Lexicon]:
-    """The lexicon without each fold in turn, and then that of all folds."""
-    cells = [F.sum(F.col("n") * (F.col("cell") == cell).cast("int")) for cell in range(2 * _FOLDS)]
-    supported = workspace.store(
-        examples.mapInArrow(
-            lambda batches: combined_counts(_texts_per_term(batches)),
-            "is_stem boolean, term string, cell bigint, n bigint",
-        )
-        .groupBy("is_stem", "term")
-        .agg(
-            F.array(*cells).alias("cells"),
-            F.expr("sum(n * (cell % 2)) AS in_toxic"),
-            F.sum("n").alias("in_all"),
-        )
-        .where(f"in_toxic >= {_LIKELY[0]} AND 3 * in_toxic >= in_all")
-    )
-    values = supported.agg(F.sum(2 * _FOLDS + F.octet_length("term") / 8)).first()[0] or 0
-    if values > limits.BROADCAST_VALUES.of(examples):
-        setting = limits.BROADCAST_VALUES.setting
-        raise ValueError(f"the lexicon needs {setting} of {values:.0f}, or fewer training rows")
-    terms = supported.select("is_stem", "term", "cells").toArrow().sort_by("term")
-    counts = terms["cells"].combine_chunks().flatten().to_numpy().reshape(-1, _FOLDS, 2)
-    is_stem = terms["is_stem"].to_numpy()
-
-    def lexicon(clean: np.ndarray, toxic: np.ndarray) -> Lexicon:
-        members = (
-            kind & (toxic >= least) & (toxic >= share * (clean + toxic))
-            for kind in (~is_stem, is_stem)
-            for least, share in (_SURE, _LIKELY)
-        )
-        return Lexicon(insults, *(tuple(terms["term"].filter(own).to_pylist()) for own in members))
-
-    totals = counts.sum(axis=1)
-    return [*(lexicon(*(totals - counts[:, fold]).T) for fold in range(_FOLDS)), lexicon(*totals.T)]
-
-
-def _texts_per_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many texts of each ``cell``, which is ``2 * fold + toxic``, hold each word and stem."""
-    for part in text_slices(batches):
-        cells = 2 * part["fold"].to_numpy() + part["toxic"].to_numpy()
-        words = Words.of(part["text"]).normalized()
-        for is_stem, terms in ((False, words), (True, words.respelled(stems_of(words.vocabulary)))):
-            held = terms.codes.distinct()
-            pairs = held.values.astype(np.int64) * 2 * _FOLDS + cells[held.owners]
-            pairs, counts = np.unique(pairs, return_counts=True)
-            yield pa.record_batch(
-                {
-                    "is_stem": pa.repeat(is_stem, len(pairs)),
-                    "term": terms.vocabulary.take(pairs // (2 * _FOLDS)),
-                    "cell": pairs % (2 * _FOLDS),
-                    "n": counts,
-                }
-            )
+    held = spare_name(docs, "held")
+    holding = with_held_terms(docs, model.stored_terms, held, Relay().store)
+    inputs = F.struct(F.col("text").cast("string").alias("text"), F.col(held).alias("held"))
+    return with_fields(holding, F.arrow_udf(score, _VERDICT)(inputs)).drop(held)
 
 
 def _training_features(examples: DataFrame, by_fold: list[Lexicon]) -> tuple[np.ndarray, ...]:
@@ -175,6 +137,8 @@ def _training_features(examples: DataFrame, by_fold: list[Lexicon]) -> tuple[np.
         for part in text_slices(batches):
             for fold, lexicon in enumerate(by_fold):
                 own = part.filter(part["fold"].to_numpy() == fold)
+                if "held" in own.column_names:
+                    lexicon = extended(lexicon, own["held"].flatten(), fold)
                 columns = toxicity_features(own["text"], lexicon), own["toxic"], own["fold"]
                 rows = list(np.column_stack(columns))
                 yield pa.record_batch({"row": pa.array(rows, pa.list_(pa.float64()))})

@@ -8,6 +8,7 @@ from tallypoint import limits
 from tallypoint.llm.boosting import BoostedTrees, Boosting, IsotonicCalibration
 from tallypoint.llm.queries import toxicity_scores
 from tallypoint.llm.tables import read_table
+from tallypoint.llm.toxic_terms import FOLDS, collect_terms, extended, learn_terms
 from tallypoint.llm.toxicity import fit_toxicity, score_toxicity
 from tallypoint.llm.toxicity_features import FEATURES, Lexicon, toxicity_features
 from tallypoint.operators.frames import frame_of_rows
@@ -98,9 +99,46 @@ def test_no_term_is_cut_from_a_large_lexicon(spark):
     docs = documents(spark, [" ".join([*slurs, f"own{no}"]) for no in range(4)] + [prose(60, 0)])
     labels = label_frame(spark, [(no, int(no < 4)) for no in range(5)])
     assert set(fit_toxicity(docs, labels).lexicon.sure_words) == set(slurs)
-    with setting(spark, limits.BROADCAST_VALUES.setting, "1000"):
-        with pytest.raises(ValueError, match="lexicon"):
-            fit_toxicity(docs, labels)
+    with setting(spark, limits.BROADCAST_VALUES.setting, "400000"):
+        paged = fit_toxicity(docs, labels)
+    assert not paged.lexicon.sure_words
+    assert set(extended(paged.lexicon, collect_terms(paged.stored_terms)).sure_words) == set(slurs)
+
+
+def test_a_lexicon_read_in_pages_gives_the_same_scores(spark):
+    texts = [abusive(no) if no % 4 == 0 else prose(60, no) for no in range(200)]
+    docs = with_clashing_columns(documents(spark, [*texts, "Zarnixes!", *AWKWARD_ROWS]))
+    docs = docs.withColumn("held", docs["doc_id"])
+    labels = label_frame(spark, [(no, int(no % 4 == 0)) for no in range(150)])
+    whole = fit_toxicity(docs, labels)
+    expected, terms = score_toxicity(docs, whole).collect(), set().union(*whole.lexicon[1:])
+    with setting(spark, limits.BROADCAST_VALUES.setting, str(9 * len(terms))):
+        paged = fit_toxicity(docs, labels)
+        found = score_toxicity(docs, paged).collect()
+        assert score_toxicity(documents(spark, []), paged).isEmpty()
+    assert paged.stored_terms is not None and {row.predicted for row in found} == {0, 1}
+    assert sorted(map(repr, found)) == sorted(map(repr, expected))
+
+
+def test_the_terms_of_every_fold_match_counting_the_other_texts(spark):
+    draw = random.Random(0)
+    words = [f"{stem}{ending}" for stem in range(100_000, 100_040) for ending in ("", "a", "b")]
+    texts = [(" ".join(draw.sample(words, 9)), draw.randint(0, 1), no % FOLDS) for no in range(90)]
+    examples = frame_of_rows(spark, texts, "text string, toxic int, fold bigint")
+    terms = collect_terms(learn_terms(examples))
+
+    def members(chars, left_out, least, share):
+        for term in sorted({word[:chars] for word in words}):
+            holders = [own for own in texts if term in {word[:chars] for word in own[0].split()}]
+            labels = [toxic for _, toxic, fold in holders if fold != left_out]
+            is_supported = 3 * sum(toxic for _, toxic, _ in holders) >= len(holders)
+            if is_supported and sum(labels) >= max(least, share * len(labels)):
+                yield term
+
+    for left_out in range(FOLDS + 1):
+        bars = [(chars, left_out, *bar) for chars in (None, 6) for bar in ((4, 0.75), (2, 0.5))]
+        expected = tuple(tuple(members(*bar)) for bar in bars)
+        assert extended(Lexicon(), terms, left_out)[1:] == expected and any(expected)
 
 
 def test_calibration_pools_margins_that_are_out_of_order():
