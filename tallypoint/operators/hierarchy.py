@@ -1,17 +1,25 @@
 """Merging clusters pair by pair into one tree, by the least rise in squared error (Ward, 1963).
 
 That rise depends only on two groups' weights and means, so one pass over the points is enough.
+Groups too many to collect stay in a table and are merged there, in rounds.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallypoint.arguments import require_integer
-from tallypoint.operators.centers import collect_centers
+from tallypoint.operators.agglomeration import merge_costs, reciprocal_merges
+from tallypoint.operators.assignment import assign_clusters
+from tallypoint.operators.centers import CenterTable, hold_centers
 from tallypoint.operators.frames import frame_of_rows
+from tallypoint.operators.lloyd import cluster_sums
+from tallypoint.operators.points import point_columns
+from tallypoint.operators.ranks import running_totals
 from tallypoint.operators.scans import Model, SparkScan
+from tallypoint.storage.scratch import ScratchTable
 
 _SCHEMA = (
     "step int, cluster_no int, merged_cluster_no int, weight bigint, increase double, "
@@ -27,7 +35,9 @@ def cluster_hierarchy(points: DataFrame, centers: DataFrame) -> DataFrame:
     distances to the groups' means, and ``squared_error`` their new total. Ties go to the lowest
     pair of numbers.
     """
-    given, rows = collect_centers(centers), []
+    given, rows = hold_centers(centers), []
+    if isinstance(given, CenterTable):
+        return _hierarchy_in_rounds(points, given)
     if given.size > 1:
         (tally,) = SparkScan.once(points).tallies({Model(): given.vectors}).values()
         means, filled = tally.centroids(given.vectors), tally.weight > 0
@@ -41,13 +51,42 @@ def cluster_hierarchy(points: DataFrame, centers: DataFrame) -> DataFrame:
 
 
 def cut_hierarchy(merges: DataFrame, groups: int) -> DataFrame:
-    """Each ``cluster_no`` of a ``cluster_hierarchy`` with its ``group_no`` among ``groups``."""
+    """Each ``cluster_no`` of a ``cluster_hierarchy`` with its ``group_no`` among ``groups``.
+
+    Every merged cluster points to the one it joined, and each join of the table with itself
+    doubles the reach of those pointers, until all have arrived at a cluster that stays.
+    """
     require_integer("groups", groups, 1)
-    pairs = merges.orderBy("step").select("cluster_no", "merged_cluster_no").collect()
-    group_of = {number: number for pair in pairs for number in pair}
-    for staying, merged in reversed(pairs[: max(len(pairs) + 1 - groups, 0)]):
-        group_of[merged] = group_of[staying]
-    return frame_of_rows(merges.sparkSession, group_of.items(), "cluster_no int, group_no int")
+    steps, table = merges.count(), ScratchTable()
+    joined = f"if(step <= {steps + 1 - groups}, cluster_no, merged_cluster_no) AS group_no"
+    root = merges.where(f"step = {steps}").selectExpr("cluster_no", "cluster_no AS group_no")
+    links = root.union(merges.selectExpr("merged_cluster_no", joined))
+    links = table.replace(links.withColumn("has_arrived", F.expr("cluster_no = group_no")))
+    while not (open_links := links.where("NOT has_arrived")).isEmpty():
+        onward = links.withColumnRenamed("cluster_no", "via")
+        moved = open_links.selectExpr("cluster_no", "group_no AS via").join(onward, "via")
+        links = table.replace(links.where("has_arrived").unionByName(moved.drop("via")))
+    return links.drop("has_arrived")
+
+
+def _hierarchy_in_rounds(points: DataFrame, given: CenterTable) -> DataFrame:
+    squares = "zip_with(centroid, center, (x, y) -> (x - y) * (x - y))"
+    around_mean = f"around_center - weight * aggregate({squares}, 0D, (total, x) -> total + x)"
+    with ScratchTable() as scratch:
+        assigned = assign_clusters(point_columns(points), given, scratch=scratch)
+        sums = cluster_sums(assigned, given.frame, around_center="sum(weight * pow(distance, 2))")
+        filled = scratch.replace(sums.where("weight > 0"))
+        error = filled.agg(F.expr(f"sum(greatest({around_mean}, 0))")).first()[0] or 0.0
+        merges = reciprocal_merges(filled.withColumnRenamed("centroid", "mean"), given.dimension)
+    costed = merges.withColumn("value", F.col("level.increase"))
+    return running_totals(costed, ties=["level", "round_no"]).select(
+        F.col("rank").cast("int").alias("step"),
+        "cluster_no",
+        "merged_cluster_no",
+        "weight",
+        F.col("value").alias("increase"),
+        (error + F.col("running_total")).alias("squared_error"),
+    )
 
 
 def _merges(means: np.ndarray, weights: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
@@ -55,8 +94,7 @@ def _merges(means: np.ndarray, weights: np.ndarray) -> Iterator[tuple[int, int,
     partners, costs = np.zeros(len(means), np.int64), np.full(len(means), np.inf)
 
     def rises(group: int, others: slice) -> np.ndarray:
-        mass = weights[others] * float(weights[group]) / (weights[others] + weights[group])
-        return np.where(mass > 0, mass * _squares(means[others] - means[group]), np.inf)
+        return merge_costs(means[others], weights[others], means[group], weights[group])
 
     def find_partner(group: int) -> None:
         later = np.append(rises(group, slice(group + 1, None)), np.inf)

@@ -84,6 +84,25 @@ def daily_distribution_shift(
     )
 
 
+def running_totals(rows: DataFrame, ties: Sequence[str]) -> DataFrame:
+    """Add the ``rank`` from 1 by ``value`` and then ``ties``, and the values' ``running_total``."""
+    ranged = _with_range_no(rows)
+    before = Window.partitionBy().orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranged.groupBy("range_no").agg(F.expr("count(*) AS n"), F.expr("sum(value) AS total"))
+    offsets = sizes.select(
+        "range_no",
+        F.zeroifnull(F.sum("n").over(before)).alias("rank"),
+        F.zeroifnull(F.sum("total").over(before)).alias("running_total"),
+    )
+    piece = Window.partitionBy("range_no").orderBy("value", *ties)
+    so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {
+        "rank": F.col("rank") + F.count("*").over(so_far),
+        "running_total": F.col("running_total") + F.sum("value").over(so_far),
+    }
+    return ranged.join(F.broadcast(offsets), "range_no").withColumns(running).drop("range_no")
+
+
 def _running_counts(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     return _running_sums(_ranged_counts(rows, column, by), by)
 

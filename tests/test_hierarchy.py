@@ -3,10 +3,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from tallypoint import limits
 from tallypoint.operators.hierarchy import cluster_hierarchy, cut_hierarchy
 from tallypoint.plans import diagnostics
 from tests import brute_force
-from tests.support import assert_rows, center_frame, point_frame, tables_at
+from tests.support import assert_rows, center_frame, point_frame, setting, tables_at
 
 
 def merges_from_the_points(points, weights, centers):
@@ -54,5 +55,31 @@ def test_any_number_of_groups_can_be_read_from_the_tree(merges, groups, names):
     assert_rows(cut_hierarchy(merges, groups), zip([3, 5, 7, 9], names))
 
 
+def test_a_cut_follows_a_long_chain_of_merges(spark):
+    numbers = "int(id) AS step", "int(9 - id) AS cluster_no", "int(10 - id) AS merged_cluster_no"
+    groups = cut_hierarchy(spark.range(1, 10).selectExpr(*numbers), 3)
+    assert_rows(groups, [(no, min(no, 2)) for no in range(10)])
+
+
+def test_rounds_on_the_cluster_match_merging_the_points_themselves(spark):
+    random = np.random.default_rng(0)
+    vectors, weights = random.normal(size=(300, 2)), random.integers(0, 9, 300)
+    centers = [*random.normal(size=(14, 2)), np.array([50.0, 50.0])]
+    points = point_frame(spark, vectors, weights.tolist())
+    with setting(spark, limits.BROADCAST_VALUES.setting, "21"):
+        found = cluster_hierarchy(points, center_frame(spark, centers))
+    assert_rows(found, merges_from_the_points(vectors, weights, dict(enumerate(centers))))
+
+
+def test_rounds_on_the_cluster_break_ties_in_the_same_way(spark, merges):
+    places = [[0], [2], [4], [6], [50], [90]]
+    centers = center_frame(spark, [*places, [2]], [7, 3, 5, 9, 1, 2, 8])
+    with setting(spark, limits.BROADCAST_VALUES.setting, "6"):
+        found = cluster_hierarchy(point_frame(spark, places[:5], [1, 1, 1, 1, 0]), centers)
+        assert cluster_hierarchy(point_frame(spark, places[:1]), centers).isEmpty()
+    assert found.dtypes == merges.dtypes
+    assert_rows(found, merges.collect())
+
+
 def test_a_single_group_has_no_merges(spark):
     assert cluster_hierarchy(point_frame(spark, [[0]]), center_frame(spark, [[0], [9]])).isEmpty()
