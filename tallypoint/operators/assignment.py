@@ -4,7 +4,7 @@ Distances are Euclidean and unsquared, and a tie goes to the lowest ``cluster_no
 travel to the points, which are never shuffled and never paired with more than their winners.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 
 import numpy as np
@@ -25,7 +25,7 @@ from tallypoint.operators.centers import (
     collect_centers,
     hold_centers,
 )
-from tallypoint.storage.scratch import ScratchTable
+from tallypoint.storage.scratch import ScratchTable, concatenated
 
 _MATCH_FIELDS = ("cluster_no", "distance")
 
@@ -193,13 +193,18 @@ def distances_to_sets(points: DataFrame, center_sets: DataFrame) -> DataFrame:
 
 
 def _distances_set_by_set(points: DataFrame, center_sets: DataFrame) -> DataFrame:
-    per_set = (
-        assign_clusters(points, center_sets.where(F.col("set_name") == name))
-        .withColumn("set_name", F.lit(name))
-        .drop("cluster_no")
-        for (name,) in center_sets.select("set_name").distinct().toLocalIterator()
-    )
-    return reduce(DataFrame.unionByName, per_set)
+    """Each set is appended to one table in turn, so that no plan grows with the number of sets."""
+    points = points.drop(*_MATCH_FIELDS)
+
+    def table_per_set(scratch: ScratchTable) -> Iterator[DataFrame]:
+        for (name,) in center_sets.select("set_name").distinct().toLocalIterator():
+            centers = center_sets.where(F.col("set_name") == name)
+            assigned = assign_clusters(points, centers, scratch=scratch)
+            yield assigned.withColumn("set_name", F.lit(name)).drop("cluster_no")
+
+    schema = points.withColumns({"distance": F.lit(0.0), "set_name": F.lit("")}).schema
+    with ScratchTable() as scratch:
+        return concatenated(points.sparkSession, table_per_set(scratch), schema)
 
 
 def score_center_sets(points: DataFrame, center_sets: DataFrame) -> DataFrame:

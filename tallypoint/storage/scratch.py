@@ -10,6 +10,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallypoint.settings import session_defaults
 from tallypoint.storage.paths import OwnedFolder, SharedPath
@@ -74,7 +75,9 @@ class ScratchTable:
         self._folder = folder
 
 
-def concatenated(spark: SparkSession, frames: Iterable[DataFrame], schema: str) -> DataFrame:
+def concatenated(
+    spark: SparkSession, frames: Iterable[DataFrame], schema: str | StructType
+) -> DataFrame:
     """Any number of ``frames`` as one table, each written before the next is asked for."""
     folder, reader, is_empty = scratch_folder(spark, "parts"), spark.read.schema(schema), True
     for frame in frames:
