@@ -16,7 +16,7 @@ from tallypoint.llm.edit_distance import (
     fixed_width,
     selections,
 )
-from tallypoint.llm.frames import Workspace, is_small, salted_join
+from tallypoint.llm.frames import Workspace, fits_when_hashed, salted_join, shuffled
 
 # A segment is crowded if its lines fill more than this many blocks.
 _CROWD_BLOCKS = 8
@@ -52,15 +52,20 @@ def near_repeats(
     firsts = lines.select(F.col("place").alias("first"), entry.alias("entry"))
     pairs, text_bytes = hits.select("place", "first").distinct(), F.octet_length("entry.line")
     leads = _look_up(pairs, firsts, "first", workspace, text_bytes=text_bytes).groupBy("place")
-    by_line = leads.agg(F.collect_list("entry").alias("entries")).join(lines, "place")
+    by_line = leads.agg(F.collect_list("entry").alias("entries")).join(shuffled(lines), "place")
     early = workspace.store(matched(by_line))
 
-    followers = hits.where("is_indexed").join(lines, "place")
+    followers = hits.where("is_indexed").join(shuffled(lines), "place")
     block = F.pmod(F.xxhash64("place"), F.col("blocks")).alias("block")
     blocks = followers.groupBy("key", block).agg(F.collect_list(entry).alias("entries"))
-    unmatched = hits.where("blocks > 0").join(early, "place", "left_anti").join(lines, "place")
-    visits = unmatched.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return early.unionByName(matched(visits.join(workspace.store(blocks), ["key", "block"])))
+    visits = (
+        hits.where("blocks > 0")
+        .join(shuffled(early), "place", "left_anti")
+        .join(shuffled(lines), "place")
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .join(shuffled(workspace.store(blocks)), ["key", "block"])
+    )
+    return early.unionByName(matched(visits))
 
 
 def keyed_lines(lines: DataFrame, max_edits: int, crowd: int, workspace: Workspace) -> DataFrame:
@@ -92,7 +97,7 @@ def _look_up(
     text_bytes: Column | int = 0,
 ) -> DataFrame:
     """Join lines with a stored table on a ``key`` that any share of them may have in common."""
-    if is_small(table, _NUMBERS_PER_ROW + F.lit(text_bytes) / 8):
+    if fits_when_hashed(table, _NUMBERS_PER_ROW + F.lit(text_bytes) / 8):
         return lines.join(F.broadcast(table), key, how)
     return salted_join(lines, table, key, "place", workspace, how)
 

@@ -28,6 +28,9 @@ _ROW_BITS = 33
 # Hot keys are recognised from one row in this many.
 _ROWS_PER_WITNESS = 64
 
+# What a broadcast row takes beside its values: a header, its key and slots in the hash table.
+_VALUES_PER_ENTRY = 12
+
 _adopter: ContextVar[ExitStack | None] = ContextVar("adopter", default=None)
 
 
@@ -86,6 +89,24 @@ def broadcast_if_small(table: DataFrame, values_per_row: Column | None = None) -
     return F.broadcast(table) if is_small(table, values_per_row) else table
 
 
+def fits_when_hashed(table: DataFrame, values_per_row: Column | int) -> bool:
+    """Whether a stored table ``is_small`` as the hash table that a broadcast join makes of it."""
+    return is_small(table, F.lit(values_per_row) + _VALUES_PER_ENTRY)
+
+
+def shuffled(table: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting either side of the next join.
+
+    It judges them by their compressed size, and similar rows take many times that in memory.
+    """
+    return table.hint("merge")
+
+
+def lookup_table(table: DataFrame, values_per_row: Column | int) -> DataFrame:
+    """A stored table as the hashed side of a join: broadcast if it fits, otherwise by partition."""
+    return table.hint("broadcast" if fits_when_hashed(table, values_per_row) else "shuffle_hash")
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
@@ -109,7 +130,7 @@ def salted_join(
     counted = witnesses.groupBy(key).count().where("count > 1")
     hot = workspace.store(counted.select(key, needed).where(F.col(salts) > 1))
     if hot.isEmpty():
-        return rows.join(table, key, how)
+        return rows.join(shuffled(table), key, how)
 
     def salted(side: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
         known = side.join(F.broadcast(hot), key, "left")
@@ -117,7 +138,7 @@ def salted_join(
 
     dealt = salted(rows, lambda count: F.pmod(draw, count))
     copied = salted(table, lambda count: F.explode(F.sequence(F.lit(0), count - 1)))
-    return dealt.join(copied, [key, salt], how).drop(salt)
+    return dealt.join(shuffled(copied), [key, salt], how).drop(salt)
 
 
 def frequent_keys(table: DataFrame, uses: str) -> Column | None:
@@ -139,9 +160,9 @@ def join_by_frequency(rows: DataFrame, table: DataFrame, keys: list[str], uses:
     is_hot = frequent_keys(table, uses)
     if is_hot is None:
         return rows.join(F.broadcast(table), keys)
-    hot = table.where(is_hot)
+    hot, rare = table.where(is_hot), shuffled(table.where(~is_hot))
     others = rows.join(F.broadcast(hot.select(keys)), keys, "left_anti")
-    return rows.join(F.broadcast(hot), keys).unionByName(others.join(table.where(~is_hot), keys))
+    return rows.join(F.broadcast(hot), keys).unionByName(others.join(rare, keys))
 
 
 def numbered(frame: DataFrame, order: list[Column], name: str, workspace: Workspace) -> DataFrame:

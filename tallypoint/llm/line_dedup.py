@@ -15,9 +15,9 @@ from tallypoint.llm.edit_join import near_repeats
 from tallypoint.llm.frames import (
     Workspace,
     bind,
-    broadcast_if_small,
     frequent_keys,
     join_by_frequency,
+    lookup_table,
     salted_join,
     spare_name,
     stored,
@@ -73,7 +73,7 @@ def _with_removed_lines(
         probing = _without_later_copies(hashed.where("is_long"), repeated)
         sharing = _lines_sharing_a_segment(probing, max_edits, workspace)
         suspects = (
-            lines.join(broadcast_if_small(workspace.store(sharing)), "line_hash", "left_semi")
+            lines.join(lookup_table(workspace.store(sharing), 1), "line_hash", "left_semi")
             .groupBy("line")
             .agg(F.min("place").alias("place"))
             .where(F.length("line") >= min_length)
@@ -93,7 +93,7 @@ def _with_removed_lines(
         owner = F.struct("place.doc_id", "place.text_hash").alias(key)
         by_document = stored(repeats.groupBy(owner).agg(summary.alias(removed)))
     line_nos = F.col(removed)["line_nos"]
-    by_document = broadcast_if_small(by_document, 8 + F.size(line_nos))
+    by_document = lookup_table(by_document, 8 + F.size(line_nos))
     marked = docs.withColumn(key, _document_key()).join(by_document, key, "left").drop(key)
     return marked.withColumn("text", _without_lines(F.col("text").cast("string"), line_nos))
 
