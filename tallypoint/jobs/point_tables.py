@@ -24,5 +24,5 @@ def store_neighbors(points: DataFrame, output: str, k: int = 5, seed: int = 0) -
     They are sorted by ``point_id``, so that looking up one point skips all files but its own.
     """
     lists = nearest_neighbors(points, k, seed=seed)
-    lists.orderBy("point_id", "rank").write.parquet(output)
+    lists.sortWithinPartitions("point_id", "rank").write.parquet(output)
     return points.sparkSession.read.schema(lists.schema).parquet(output)

@@ -1,10 +1,18 @@
 """The few nearest of a block of targets for each of a block of queries."""
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from tallypoint.kernels.nearest import distances
 
 _PAIRS_AT_ONCE = 2**18
+_PAIRS_IN_CACHE = 2**17
+_TARGETS_AT_ONCE = 16
+_BISECTING_ITERATIONS = 5
+
+# More than the relative error of a sum of products in double precision.
+_ROUNDING = 1e-10
 
 
 def closest(queries: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -23,3 +31,144 @@ def closest(queries: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.nd
         best = positions[start : start + step] = scores.argpartition(count - 1, axis=1)[:, :count]
         lengths[start : start + step] = distances(own[:, None], targets[best])
     return positions, lengths
+
+
+def reach_of(queries: np.ndarray, targets: np.ndarray, count: int) -> np.ndarray:
+    """Per query, the distance to the ``count``-th nearest target, rounded up.
+
+    It is accurate for queries near the first target.
+    """
+    own, shifted = queries - targets[0], targets - targets[0]
+    factors = np.vstack([-2 * shifted.T, (shifted * shifted).sum(axis=1)])
+    squares, step = (1 + _ROUNDING) * (own * own).sum(axis=1), _PAIRS_IN_CACHE // len(targets) + 1
+    for start in range(0, len(own), step):
+        some = own[start : start + step]
+        scores = np.column_stack([some, np.ones(len(some))]) @ factors
+        scores.partition(count - 1, axis=1)
+        squares[start : start + step] += scores[:, count - 1]
+    return (1 + _ROUNDING) * np.sqrt(np.abs(squares))
+
+
+class Balls:
+    """A ball around each query, and the targets in it, found by matrix products.
+
+    A ball is widened by the products' error bound, so no target in it is missed. Single precision
+    serves unless that would widen many of them by much.
+    """
+
+    def __init__(self, queries: np.ndarray, radii: np.ndarray):
+        count, dimension = queries.shape
+        self._origin = np.median(queries[:: 1 + count // 256], axis=0)
+        shifted, squares = queries - self._origin, radii * radii
+        self._norms = np.einsum("ij,ij->i", shifted, shifted)
+        roundings = 2 * (dimension + 4)
+        slack = roundings * np.finfo(np.float32).eps * self._norms + 1e-30
+        is_coarse = np.mean((100 * slack > squares) & (radii > 0)) > 0.01
+        is_huge = max(self._norms.max(), squares.max(initial=0, where=radii < np.inf)) > 1e30
+        precision = np.finfo(np.float64 if is_coarse or is_huge else np.float32)
+        self._error, self._floor = (roundings * float(x) for x in (precision.eps, precision.tiny))
+        self._factors = np.ones((count, dimension + 2), precision.dtype)
+        self._factors[:, :dimension] = shifted
+        self._all = np.arange(count)
+        self.resize(self._all, radii)
+
+    def resize(self, rows: np.ndarray, radii: np.ndarray) -> None:
+        widened = (1 + self._error) * radii * radii + self._floor
+        self._factors[rows, -1] = (1 - self._error) * self._norms[rows] - widened
+
+    def pairs(
+        self, targets: np.ndarray, rows: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Any of ``rows`` with the position of each target in its ball, so many at a time."""
+        shifted = targets - self._origin
+        norms = (1 - self._error) * np.einsum("ij,ij->i", shifted, shifted)
+        factors = np.vstack([-2 * shifted.T, norms, np.ones(len(targets))])
+        factors = factors.astype(self._factors.dtype, order="C")
+        step, held, count = max(1, _PAIRS_IN_CACHE // max(factors.shape)), [], 0
+        for start in range(0, len(rows), step):
+            with np.errstate(invalid="ignore", over="ignore"):
+                excess = self._factors.take(rows[start : start + step], axis=0) @ factors
+            # Negated, so that the NaN of an overflow counts as inside.
+            held.append(_rare_positions(~(excess > 0)) + start * len(targets))
+            count += len(held[-1])
+            if count >= _PAIRS_IN_CACHE or start + step >= len(rows):
+                places, positions = np.divmod(np.concatenate(held), len(targets))
+                yield rows[places], positions
+                held, count = [], 0
+
+    def holding_any(self, targets: np.ndarray) -> np.ndarray:
+        """The rows with at least one of ``targets`` in their ball."""
+        holds = np.zeros(len(self._all), bool)
+        for rows, _ in self.pairs(targets, self._all):
+            holds[rows] = True
+        return np.flatnonzero(holds)
+
+    def holding_each(self, targets: np.ndarray) -> Iterator[np.ndarray]:
+        """Per target, the rows that have it in their ball."""
+        for start in range(0, len(targets), _TARGETS_AT_ONCE):
+            some = targets[start : start + _TARGETS_AT_ONCE]
+            rows, positions = map(np.concatenate, zip(*self.pairs(some, self._all)))
+            yield from (rows[positions == position] for position in range(len(some)))
+
+
+class Shortlists:
+    """Per query, the ``positions`` and ``lengths`` of its nearest targets so far, in no order.
+
+    A free place has the position -1, and the length that a target must beat to take it.
+    """
+
+    def __init__(
+        self, queries: np.ndarray, targets: np.ndarray, positions: np.ndarray, lengths: np.ndarray
+    ):
+        self.positions, self.lengths, self.bounds = positions, lengths, lengths.max(axis=1)
+        self._queries, self._targets = queries, targets
+        self._balls = Balls(queries, self.bounds)
+
+    def offer(self, rows: np.ndarray, members: np.ndarray) -> None:
+        """Improve the lists of ``rows`` with the targets at positions they have not met yet."""
+        step = max(1, _PAIRS_AT_ONCE // self._queries.shape[1])
+        for owners, places in self._balls.pairs(self._targets[members], rows):
+            for start in range(0, len(owners), step):
+                self._insert(owners[start : start + step], members[places[start : start + step]])
+
+    def _insert(self, rows: np.ndarray, positions: np.ndarray) -> None:
+        """In rounds, in each of which a list trades its farthest entry for its nearest offer."""
+        lengths = distances(self._queries.take(rows, axis=0), self._targets.take(positions, axis=0))
+        order = lengths.argsort()
+        order = order[rows[order].argsort(kind="stable")]
+        while len(order := order[lengths[order] < self.bounds[rows[order]]]):
+            owners, is_first = rows[order], np.ones(len(order), bool)
+            is_first[1:] = owners[1:] != owners[:-1]
+            owners, chosen, order = owners[is_first], order[is_first], order[~is_first]
+            farthest = owners, self.lengths.take(owners, axis=0).argmax(axis=1)
+            self.positions[farthest], self.lengths[farthest] = positions[chosen], lengths[chosen]
+            self.bounds[owners] = self.lengths.take(owners, axis=0).max(axis=1)
+        self._balls.resize(rows, self.bounds[rows])
+
+
+def nearby_groups(centers: np.ndarray, sizes: np.ndarray, capacity: int) -> list[np.ndarray]:
+    """Positions of ``centers``, split by 2-means until a group is single or fits the capacity."""
+    groups, pending = [], [np.arange(len(centers))]
+    while pending:
+        group = pending.pop()
+        if len(group) == 1 or sizes[group].sum() <= capacity:
+            groups.append(group)
+            continue
+        own, weights = centers[group], sizes[group]
+        axis = np.subtract(*np.quantile(own, [0.9, 0.1], axis=0)).argmax()
+        is_left = own[:, axis].argsort().argsort() < len(group) // 2
+        for _ in range(_BISECTING_ITERATIONS):
+            left, right = (np.average(own[side], 0, weights[side]) for side in (is_left, ~is_left))
+            is_nearer = distances(own, left) < distances(own, right)
+            if 0 < is_nearer.sum() < len(group):
+                is_left = is_nearer
+        pending += [group[is_left], group[~is_left]]
+    return groups
+
+
+def _rare_positions(mask: np.ndarray) -> np.ndarray:
+    """``np.flatnonzero``, passing over eight false entries at a time."""
+    packed = np.packbits(mask.ravel())
+    filled = np.flatnonzero(packed != 0)
+    bits = np.flatnonzero(np.unpackbits(packed[filled]).view(bool))
+    return 8 * filled[bits >> 3] + (bits & 7)

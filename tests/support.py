@@ -69,6 +69,13 @@ def recorded_work(spark):
         work.plans += run.physicalPlanDescription()
 
 
+def bytes_shuffled(spark):
+    """By this local session so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 class Stopped(Exception):
     """Stands in for the loss of the application."""
 

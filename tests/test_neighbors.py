@@ -1,10 +1,13 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tallypoint.jobs.point_tables import store_neighbors
+from tallypoint.kernels.neighbors import Shortlists
 from tallypoint.operators.neighbors import nearest_neighbors
 from tallypoint.plans import assignment
 from tests import brute_force
-from tests.support import assert_rows, point_frame, tables_at
+from tests.support import assert_rows, bytes_shuffled, point_frame, setting, tables_at
 
 
 def assert_nearly_nearest(lists, ids, vectors, k):
@@ -35,6 +38,33 @@ def test_a_shapeless_cloud_with_a_third_of_its_points_on_one_spot(spark):
     assert_nearly_nearest(lists, np.arange(6000), vectors, 3)
 
 
+def test_a_point_is_not_shuffled_once_for_each_cell_that_it_visits(spark):
+    vectors = np.random.default_rng(0).normal(size=(6000, 24))
+    before = bytes_shuffled(spark)
+    lists = nearest_neighbors(point_frame(spark, vectors), k=2, block_rows=4096)
+    assert_nearly_nearest(lists, np.arange(6000), vectors, 2)
+    assert vectors.nbytes < bytes_shuffled(spark) - before < 6 * vectors.nbytes
+
+
+def test_each_stored_file_has_its_own_range_of_points(spark, store):
+    points = point_frame(spark, np.random.default_rng(0).normal(size=(300, 2))).repartition(3)
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        files = store_neighbors(points, store).groupBy("_metadata.file_name")
+    spans = sorted(row[1:] for row in files.agg(F.min("point_id"), F.max("point_id")).collect())
+    assert len(spans) > 1 and (np.diff(np.ravel(spans)) > 0).all()
+
+
+@pytest.mark.parametrize("spread, gap", [(1, 0), (1, 1e9), (1e-30, 0), (1e25, 0)])
+def test_shortlists_are_exact_at_any_scale(spread, gap):
+    vectors = spread * np.random.default_rng(0).normal(size=(400, 3))
+    vectors[::2] += gap
+    lists = Shortlists(vectors, vectors, np.full((400, 4), -1), np.full((400, 4), np.inf))
+    for members in np.split(np.arange(400), 8):
+        lists.offer(np.arange(400), members)
+    exact = np.linalg.norm(vectors[:, None] - vectors, axis=2).argsort(axis=1)[:, :4]
+    assert np.array_equal(np.sort(lists.positions), np.sort(exact))
+
+
 def test_with_few_points_all_others_are_neighbours(spark):
     lists = nearest_neighbors(point_frame(spark, [[0], [1], [4]]), block_rows=1)
     nearest = [(0, 1, 1, 1.0), (1, 1, 0, 1.0), (2, 1, 1, 3.0)]
