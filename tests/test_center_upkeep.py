@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallypoint import limits
 from tallypoint.jobs.center_refresh import StoredCenters
 from tallypoint.kernels.pairing import cheapest_pairing
+from tallypoint.operators import scans
 from tallypoint.operators.pruning import prune_centers
 from tallypoint.operators.silhouette import silhouette_scores
 from tallypoint.plans import clustering, diagnostics
@@ -62,6 +63,23 @@ def test_silhouettes_of_few_points_are_exact(spark):
         assert (row.clusters, row.silhouette) == pytest.approx(exact_silhouette(points, centers))
 
 
+def test_silhouettes_read_the_points_in_small_batches(spark, monkeypatch):
+    unpack = scans._blocks_of_packed
+
+    def unpack_small(batches):
+        for batch in batches:
+            if batch.nbytes > 4 * 2**20:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield from unpack([batch])
+
+    monkeypatch.setattr(scans, "_blocks_of_packed", unpack_small)
+    vector = "array_repeat(double(id % 2), 8) AS vector"
+    points = spark.range(100_000, numPartitions=1).selectExpr("id AS point_id", vector)
+    centers = spark.range(2).selectExpr("'two' AS set_name", "int(id) AS cluster_no", vector)
+    row = silhouette_scores(points, centers.withColumnRenamed("vector", "center"), 0, 100).first()
+    assert row == ("two", 2, 100_000, 1)
+
+
 def test_sampled_silhouettes_allow_for_an_outlier_that_is_not_drawn(spark):
     points = np.random.default_rng(0).normal(size=(4000, 2))
     points[::2] += 5

@@ -128,3 +128,15 @@ def test_bursts_are_bounded_and_lose_nothing(monkeypatch):
 
     results = evaluation.map_in_bursts(first_value, (pa.array([number]) for number in range(8)))
     assert [(value, len(read)) for value in results] == list(enumerate([3, 3, 3, 6, 6, 6, 8, 8]))
+
+
+def test_large_results_are_not_held_for_a_whole_burst():
+    megabyte, read = pa.array(np.zeros(2**17)), []
+
+    def unchanged(batch):
+        read.append(batch)
+        return batch
+
+    results = evaluation.map_in_bursts(unchanged, [megabyte] * 100)
+    held = [len(read) - given for given, _ in enumerate(results)]
+    assert len(held) == 100 and max(held) == 16
