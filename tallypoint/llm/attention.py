@@ -19,7 +19,9 @@ from tallypoint.arguments import require_integer
 from tallypoint.llm.two_level_softmax import TwoLevelSoftmax
 from tallypoint.llm.words import Runs, offsets_of, ranges
 
-_SCORING_WINDOWS = 425
+# Attention is fastest within the CPU cache, and the softmax when even its rare classes are filled.
+_ATTENDING_WINDOWS = 192
+_SCORING_WINDOWS = 24 * _ATTENDING_WINDOWS
 
 # Attention logits are squashed into this many bits either way, so no odds overflow or vanish.
 _LOGIT_CAP = 10
@@ -108,6 +110,9 @@ class AttentionModel:
         self._lags = np.arange(shape.overlap, shape.window)[:, None] - np.arange(shape.window)
         floors = np.repeat(np.float32([0, -np.inf]), [shape.neurons, shape.width])
         self._floors = np.tile(floors, shape.stride)
+        self._is_visible = (self._lags >= 0).astype(np.float32)
+        self._shortcut = np.eye(shape.width, dtype=np.float32)
+        self._summing = np.ones((shape.window, shape.window), np.float32)
 
         random, width = np.random.default_rng(seed), shape.width
         biases, features = self._softmax.unigram_logits, shape.neurons + width - 1
@@ -145,38 +150,42 @@ class AttentionModel:
         for start in range(0, len(totals), _SCORING_WINDOWS):
             rows = slice(start, start + _SCORING_WINDOWS)
             targets = windows.ids[rows, self.shape.overlap + 1 :].astype(np.intp).ravel()
-            hidden = self._forward(weights, self._rows.take(windows.ids[rows, :-1])).hidden
+            hidden = self._hidden(weights, self._rows.take(windows.ids[rows, :-1]))
             logs = self._softmax.log_chances(weights.output, hidden, self._rows.take(targets))
             logs += self._log_shares_of_row.take(targets)
             real = windows.is_real[rows]
-            totals[rows] = (logs.reshape(real.shape) * real) @ _ones(self.shape.stride)
+            totals[rows] = (logs.reshape(real.shape) * real) @ np.ones(real.shape[1], np.float32)
         return np.bincount(windows.owners, totals, len(texts.sizes)) / np.log(10)
 
     def gradient(self, batch: Windows) -> np.ndarray:
         """Of the bits that the real targets cost in all, with respect to ``parameters``."""
         weights, (width, overlap) = self.weights(), (self.shape.width, self.shape.overlap)
-        rows = self._rows.take(batch.ids[:, :-1])
+        known = self._rows.take(batch.ids)
+        rows, targets = known[:, :-1].copy(), known[:, overlap + 1 :].ravel()
         *attended, mixed, hidden = self._forward(weights, rows)
         inputs, across, current, queries, squashed, attention, context = attended
         importance = batch.is_real.ravel().astype(np.float32)
-        targets = self._rows.take(batch.ids[:, overlap + 1 :]).ravel()
         by_output, by_hidden = self._softmax.gradients(weights.output, hidden, targets, importance)
 
         by_hidden *= hidden != 0
-        by_mixed = by_hidden @ _with_shortcut(weights.expand).T.copy()
+        by_mixed = by_hidden @ self._with_shortcut(weights.expand).T.copy()
+        by_expand = (mixed.T @ by_hidden)[:, :-width]
         by_mixed[:, -1] = 0
+        by_value = context.T @ by_mixed
 
-        by_context = (by_mixed @ weights.value.T.copy()).reshape(queries.shape)
+        # Activations that have served take the next results, since they are still in the cache.
+        by_context = np.matmul(by_mixed, weights.value.T.copy(), context).reshape(queries.shape)
         by_score = by_context @ across
+        by_input = np.matmul(attention.mT, by_context, across.reshape(inputs.shape))
         by_score *= attention
-        by_score -= attention * _row_sums(by_score)
+        attention *= self._row_sums(by_score)
+        by_score -= attention
         by_score *= np.subtract(1, np.square(squashed, out=squashed), out=squashed)
         by_score *= math.log(2)
         queries *= _LOGIT_CAP
-        by_query = (by_score @ inputs).reshape(-1, width)
-        by_input = attention.mT @ by_context
-        by_input += by_score.mT @ queries
-        by_current = by_query @ weights.query.T.copy()
+        by_query = np.matmul(by_score, inputs, by_context).reshape(-1, width)
+        by_input += np.matmul(by_score.mT, queries, inputs)
+        by_current = np.matmul(by_query, weights.query.T.copy(), queries.reshape(-1, width))
         by_current += by_mixed
         by_input.reshape(len(rows), -1)[:, overlap * width :] += by_current.reshape(len(rows), -1)
 
@@ -185,9 +194,9 @@ class AttentionModel:
             Weights(
                 embedding=_sums_by_row(rows.ravel(), by_input, len(weights.embedding)),
                 query=current.T @ by_query,
-                value=context.T @ by_mixed,
+                value=by_value,
                 lag_bias=np.bincount(self._lags[visible], by_score.sum(axis=0)[visible]),
-                expand=(mixed.T @ by_hidden)[:, :-width],
+                expand=by_expand,
                 output=by_output,
             )
         )
@@ -201,11 +210,12 @@ class AttentionModel:
         self.parameters, self.squares, seen = self.parameters.copy(), self.squares.copy(), 0
         rates = np.full_like(self.parameters, learning_rate)
         rates[self._spans[0][1] : self._spans[-1][0]] *= _SHARED_PACE
+        spare = np.empty_like(self.squares)
         for batch in batches:
             slopes = self.gradient(batch)
-            self.squares += slopes * slopes
+            self.squares += np.square(slopes, out=spare)
             slopes *= rates
-            self.parameters -= np.divide(slopes, np.sqrt(self.squares), out=slopes)
+            self.parameters -= np.divide(slopes, np.sqrt(self.squares, out=spare), out=slopes)
             seen += np.count_nonzero(batch.is_real)
         return seen
 
@@ -213,35 +223,52 @@ class AttentionModel:
         """All windows of ``texts`` in random order, with about ``tokens`` targets at a time."""
         windows = self.windows(texts)
         order, size = random.permutation(len(windows.ids)), max(1, tokens // self.shape.stride)
-        return (windows.rows(order[start : start + size]) for start in range(0, len(order), size))
+        shuffled, starts = windows.rows(order), range(0, len(order), size)
+        return (Windows(*(field[start : start + size] for field in shuffled)) for start in starts)
 
     def weights(self) -> Weights:
         parts = (self.parameters[start:end] for start, end in self._spans)
         return Weights(*map(np.ndarray.reshape, parts, self._shapes))
 
+    def _hidden(self, weights: Weights, rows: np.ndarray) -> np.ndarray:
+        parts = np.split(rows, range(_ATTENDING_WINDOWS, len(rows), _ATTENDING_WINDOWS))
+        return np.concatenate([self._forward(weights, part).hidden for part in parts])
+
     def _forward(self, weights: Weights, rows: np.ndarray) -> _Activations:
         """With a single head, the key matrix is part of ``query`` and ``value`` can come last."""
         inputs = weights.embedding.take(rows, axis=0)
-        current = weights.embedding.take(rows[:, self.shape.overlap :].ravel(), axis=0)
+        current = inputs[:, self.shape.overlap :].copy().reshape(-1, self.shape.width)
         queries = current @ (weights.query / _LOGIT_CAP)
         queries, across = queries.reshape(len(rows), -1, self.shape.width), inputs.mT.copy()
         squashed = queries @ across
         squashed += weights.lag_bias[self._lags] / _LOGIT_CAP
         attention = _LOGIT_CAP * np.tanh(squashed, out=squashed)
         np.exp2(attention, out=attention)
-        attention *= (self._lags >= 0).astype(attention.dtype)
-        attention /= _row_sums(attention)
+        attention *= self._is_visible
+        attention /= self._row_sums(attention)
         context = (attention @ inputs).reshape(current.shape)
         mixed = context @ weights.value
         mixed += current
         mixed[:, -1] = 1
-        hidden = mixed @ _with_shortcut(weights.expand)
+        hidden = mixed @ self._with_shortcut(weights.expand)
         by_window = hidden.reshape(len(rows), -1)
         np.maximum(by_window, self._floors, out=by_window)
         return _Activations(
             inputs, across, current, queries, squashed, attention, context, mixed, hidden
         )
 
+    def _with_shortcut(self, expand: np.ndarray) -> np.ndarray:
+        """Gives the neurons' inputs, followed by the unchanged vector, in one product."""
+        return np.concatenate([expand, self._shortcut], axis=1)
+
+    def _row_sums(self, scores: np.ndarray) -> np.ndarray:
+        """Each entry replaced by its row's sum: for short rows, a product beats broadcasting."""
+        sums, rows = np.empty_like(scores), (-1, self.shape.window)
+        for start in range(0, len(scores), _ATTENDING_WINDOWS):
+            part = slice(start, start + _ATTENDING_WINDOWS)
+            np.matmul(scores[part].reshape(rows), self._summing, sums[part].reshape(rows))
+        return sums
+
 
 def embedding_rows(counts: np.ndarray, shape: Architecture) -> np.ndarray:
     """For every id, its rank by frequency, or the last row if it has no vector of its own."""
@@ -249,21 +276,6 @@ def embedding_rows(counts: np.ndarray, shape: Architecture) -> np.ndarray:
     return np.minimum(np.argsort(np.argsort(-counts, kind="stable")), last)
 
 
-def _with_shortcut(expand: np.ndarray) -> np.ndarray:
-    """Gives the neurons' inputs, followed by the unchanged vector, in one product."""
-    return np.hstack([expand, np.eye(len(expand), dtype=expand.dtype)])
-
-
-def _ones(*shape: int) -> np.ndarray:
-    return np.ones(shape, np.float32)
-
-
-def _row_sums(array: np.ndarray) -> np.ndarray:
-    """Each entry replaced by the sum of its row: for short rows, a product beats broadcasting."""
-    size = array.shape[-1]
-    return (array.reshape(-1, size) @ _ones(size, size)).reshape(array.shape)
-
-
 def _sums_by_row(rows: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
     """Two coordinates at a time, as one complex number, which halves the scattered additions."""
     paired = vectors.reshape(len(rows), -1).view(np.result_type(vectors, np.complex64))

@@ -7,6 +7,9 @@ in bits.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 
 from tallypoint.llm.words import offsets_of
@@ -19,53 +22,58 @@ _LOGIT_BOUND = 36
 
 
 class _Choices:
-    """One softmax per row of ``inputs``, in blocks that each choose among some rows of ``weights``.
+    """One softmax per row of ``inputs``, in blocks that each choose among some rows of the weights.
 
-    Block ``b`` takes the next ``sizes[b]`` inputs and the rows from ``spans[b, 0]`` up to
-    ``spans[b, 1]``. ``chosen`` counts from a block's first row. So do the logits, which nearly
-    always spares the search for each one's maximum. All odds share one buffer.
+    Block ``b`` takes the next ``sizes[b]`` inputs and the rows ``spans[b]``. ``chosen`` counts from
+    a block's first row. So do the ``relative`` weights, which nearly always spares the search for
+    each input's largest logit. A block is finished before the next begins, within the CPU cache.
     """
 
     def __init__(
         self,
-        weights: np.ndarray,
+        relative: np.ndarray,
         inputs: np.ndarray,
         chosen: np.ndarray,
-        sizes: np.ndarray,
-        spans: np.ndarray,
+        spans: list[slice],
+        sizes: list[int],
     ):
-        firsts, offsets = offsets_of(sizes), offsets_of(sizes * (spans[:, 1] - spans[:, 0]))
-        bounds = np.column_stack([spans, firsts[:-1], firsts[1:], offsets[:-1], offsets[1:]])
-        self._weights, self._inputs, self._blocks = weights, inputs, []
-        self._odds, across = np.empty(offsets[-1], inputs.dtype), inputs.T.copy()
-        for top, bottom, left, right, start, end in bounds[sizes > 0].tolist():
-            odds = self._odds[start:end].reshape(bottom - top, -1)
-            np.matmul(weights[top:bottom] - weights[top], across[:, left:right], odds)
-            self._blocks.append((slice(top, bottom), slice(left, right), odds))
-        if self._odds.max() > _LOGIT_BOUND:
-            for *_, odds in self._blocks:
-                if odds.max() > _LOGIT_BOUND:
-                    odds -= odds.max(axis=0)
-        np.exp2(self._odds.clip(-_LOGIT_BOUND, _LOGIT_BOUND, out=self._odds), out=self._odds)
-        self._totals, ones = np.empty(len(inputs), inputs.dtype), np.ones_like(weights[:, 0])
-        for rows, columns, odds in self._blocks:
-            np.dot(ones[rows], odds, self._totals[columns])
-        self._cells = np.repeat((offsets - firsts)[:-1], sizes) + np.repeat(sizes, sizes) * chosen
+        self._relative, self._inputs, self._spans, self._sizes = relative, inputs, spans, sizes
+        sizes = np.array(sizes)
+        self._cells = sizes.repeat(sizes) * chosen
         self._cells += np.arange(len(inputs))
+        self._cells -= (sizes.cumsum() - sizes).repeat(sizes)
 
     def log_chances(self) -> np.ndarray:
-        return np.log(self._odds.take(self._cells) / self._totals)
-
-    def backward(self, importance: np.ndarray, by_weight: np.ndarray) -> np.ndarray:
-        """Add to ``by_weight``, and return the gradient by the inputs. This uses up the odds."""
-        self._odds[self._cells] -= self._totals
-        scales, by_input = importance / self._totals, np.empty_like(self._inputs)
-        for rows, columns, odds in self._blocks:
-            odds *= scales[columns]
-            by_weight[rows] += odds @ self._inputs[columns]
-            np.matmul(odds.T, self._weights[rows], by_input[columns])
+        chances = np.empty(len(self._inputs), self._inputs.dtype)
+        for _, columns, odds, totals in self._blocks():
+            np.divide(odds.take(self._cells[columns]), totals, chances[columns])
+        return np.log(chances, chances)
+
+    def backward(
+        self, weights: np.ndarray, importance: np.ndarray, by_weight: np.ndarray
+    ) -> np.ndarray:
+        """Add to ``by_weight``, and return the gradient by the inputs."""
+        by_input = np.empty_like(self._inputs)
+        for rows, columns, odds, totals in self._blocks():
+            np.subtract.at(odds.ravel(), self._cells[columns], totals)
+            odds *= np.divide(importance[columns], totals, totals)
+            own = by_weight[rows]
+            own += odds.dot(self._inputs[columns])
+            np.matmul(odds.T, weights[rows], by_input[columns])
         return by_input
 
+    def _blocks(self) -> Iterator[tuple[slice, slice, np.ndarray, np.ndarray]]:
+        """Each one's rows and inputs, its odds with a column per input, and the columns' totals."""
+        ones, end = np.ones(len(self._relative), self._inputs.dtype), 0
+        for rows, size in zip(self._spans, self._sizes):
+            columns = slice(end, end := end + size)
+            odds = self._relative[rows] @ self._inputs[columns].T.copy()
+            if odds.item(odds.argmax()) > _LOGIT_BOUND:
+                odds -= odds.max(axis=0)
+            if odds.item(odds.argmin()) < -_LOGIT_BOUND:
+                odds[odds < -_LOGIT_BOUND] = -_LOGIT_BOUND
+            yield rows, columns, odds, ones[rows].dot(np.exp2(odds, odds))
+
 
 class TwoLevelSoftmax:
     """Its weights have a row per class, followed by a row per outcome, class after class."""
@@ -80,7 +88,9 @@ class TwoLevelSoftmax:
         roots = np.sqrt(shares)
         _, classes = np.unique(np.floor(np.cumsum(roots) - roots), return_inverse=True)
         class_shares, starts = np.bincount(classes, shares), offsets_of(np.bincount(classes))
-        self._spans = len(class_shares) + np.column_stack([starts[:-1], starts[1:]])
+        tops = len(class_shares) + starts
+        self._spans = [slice(*span) for span in pairwise(tops.tolist())]
+        self._first_rows = np.append(np.zeros(len(class_shares), int), tops[classes])
         self._classes = classes.astype(np.min_scalar_type(len(class_shares)))
         self._places = np.arange(len(counts)) - starts[classes]
         self.unigram_logits = np.log2(np.append(class_shares, shares / class_shares[classes]))
@@ -89,8 +99,9 @@ class TwoLevelSoftmax:
         self, weights: np.ndarray, hidden: np.ndarray, wanted: np.ndarray
     ) -> np.ndarray:
         """The natural log of each ``wanted`` outcome's probability, given its ``hidden`` row."""
-        logs = self._of_class(weights, hidden, wanted).log_chances()
-        order, within = self._within_class(weights, hidden, wanted)
+        relative, classes = self._relative(weights), self._classes.take(wanted)
+        logs = self._of_class(relative, hidden, classes).log_chances()
+        order, within = self._within_class(relative, hidden, classes, wanted, _ROWS_AT_ONCE)
         logs[order] += within.log_chances()
         return logs
 
@@ -98,24 +109,43 @@ class TwoLevelSoftmax:
         self, weights: np.ndarray, hidden: np.ndarray, wanted: np.ndarray, importance: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Of the surprisals in bits, summed by ``importance``: by ``weights`` and by ``hidden``."""
-        by_weight = np.zeros_like(weights)
-        by_hidden = self._of_class(weights, hidden, wanted).backward(importance, by_weight)
-        order, within = self._within_class(weights, hidden, wanted)
+        relative, classes = self._relative(weights), self._classes.take(wanted)
+        by_weight = np.zeros(weights.shape, weights.dtype)
+        of_class = self._of_class(relative, hidden, classes)
+        by_hidden = of_class.backward(weights, importance, by_weight)
+        order, within = self._within_class(relative, hidden, classes, wanted, len(wanted))
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
-        by_hidden += within.backward(importance.take(order), by_weight).take(back, axis=0)
+        by_hidden += within.backward(weights, importance.take(order), by_weight).take(back, axis=0)
         return by_weight, by_hidden
 
-    def _of_class(self, weights: np.ndarray, hidden: np.ndarray, wanted: np.ndarray) -> _Choices:
-        sizes = np.diff(np.arange(0, len(wanted), _ROWS_AT_ONCE), append=len(wanted))
-        spans = np.tile([0, len(self._spans)], (len(sizes), 1))
-        return _Choices(weights, hidden, self._classes.take(wanted), sizes, spans)
+    def _relative(self, weights: np.ndarray) -> np.ndarray:
+        firsts = weights.take(self._first_rows, axis=0)
+        return np.subtract(weights, firsts, firsts)
+
+    def _of_class(self, relative: np.ndarray, hidden: np.ndarray, classes: np.ndarray) -> _Choices:
+        blocks = _cut([slice(len(self._spans))], [len(classes)], _ROWS_AT_ONCE)
+        return _Choices(relative, hidden, classes, *blocks)
 
     def _within_class(
-        self, weights: np.ndarray, hidden: np.ndarray, wanted: np.ndarray
+        self,
+        relative: np.ndarray,
+        hidden: np.ndarray,
+        classes: np.ndarray,
+        wanted: np.ndarray,
+        most: int,
     ) -> tuple[np.ndarray, _Choices]:
-        """In the order of their classes, which is returned too, so that a class is one block."""
-        classes = self._classes.take(wanted)
-        order, sizes = classes.argsort(kind="stable"), np.bincount(classes, None, len(self._spans))
-        places = self._places.take(wanted.take(order))
-        return order, _Choices(weights, hidden.take(order, axis=0), places, sizes, self._spans)
+        """In the order of their classes, which is returned too, so that a block has one class."""
+        order, sizes = classes.argsort(kind="stable"), np.bincount(classes).tolist()
+        places, blocks = self._places.take(wanted.take(order)), _cut(self._spans, sizes, most)
+        return order, _Choices(relative, hidden.take(order, axis=0), places, *blocks)
+
+
+def _cut(spans: list[slice], sizes: list[int], most: int) -> tuple[list[slice], list[int]]:
+    """The same inputs in blocks of at least one and at most ``most``."""
+    blocks = [
+        (span, min(most, size - start))
+        for span, size in zip(spans, sizes)
+        for start in range(0, size, most)
+    ]
+    return [span for span, _ in blocks], [size for _, size in blocks]

@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -14,6 +15,7 @@ from tallypoint.llm.language_model import Training, fit_attention_model, score_d
 from tallypoint.llm.queries import SCORING_TOKENIZER, language_model_scores
 from tallypoint.llm.subwords import tokenizer_file
 from tallypoint.llm.tables import read_table
+from tallypoint.llm.two_level_softmax import TwoLevelSoftmax
 from tallypoint.llm.words import Runs, offsets_of
 from tallypoint.operators.frames import frame_of_rows
 from tests.llm.corpus import AWKWARD_ROWS, documents, lower_words_of, prose, with_clashing_columns
@@ -104,6 +106,20 @@ def test_batched_windows_agree_with_a_naive_forward_pass(shift):
     assert model.log10_probabilities(runs(*texts)) == pytest.approx(expected, rel=1e-4)
 
 
+def test_the_softmax_holds_the_odds_of_one_block_at_a_time():
+    softmax, random = TwoLevelSoftmax(np.ones(128 * 128)), np.random.default_rng(0)
+    weights = random.normal(size=(len(softmax.unigram_logits), 4)).astype(np.float32)
+    hidden = random.normal(size=(50_000, 4)).astype(np.float32)
+    wanted = random.integers(300, size=len(hidden))
+    tracemalloc.start()
+    logs = softmax.log_chances(weights, hidden, wanted)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < len(hidden) * 128 * hidden.itemsize / 4
+    apart = softmax.log_chances(weights, hidden[::997], wanted[::997])
+    assert logs[::997] == pytest.approx(apart, rel=1e-5)
+
+
 def test_the_gradient_matches_finite_differences():
     model, texts = random_model(), runs(np.random.default_rng(1).integers(9, size=17), [3, 8])
     gradient = model.gradient(model.windows(texts))
