@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tallypoint import limits
 from tallypoint.arguments import require_fraction, require_integer
-from tallypoint.llm.frames import Relay, over_texts, shared_with_tasks, spare_name
+from tallypoint.llm.frames import THIN_SLICE_BYTES, Relay, over_texts, shared_with_tasks, spare_name
 from tallypoint.llm.words import Runs, Words, permutations, ranges, shingles
 
 _LEAK = pa.struct({"item_id": pa.int64(), "containment": pa.float64()})
@@ -177,6 +177,7 @@ def _leaks_of(docs: DataFrame, index: ItemIndex) -> Column:
     return over_texts(
         lambda texts: shared.value.leaks(texts),
         "array<struct<item_id: bigint, containment: double>>",
+        THIN_SLICE_BYTES,
     )
 
 

@@ -1,6 +1,8 @@
 """DataFrame plumbing that the corpus operators share."""
 
+import ctypes
 import pickle
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -22,6 +24,9 @@ from tallypoint.storage.scratch import scratch_folder
 # Text that a task works on at once. Its arrays take some twenty times as much memory.
 SLICE_BYTES = 4 * 2**20
 
+# For work on each text by itself, which larger slices do not speed up.
+THIN_SLICE_BYTES = SLICE_BYTES // 4
+
 # ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
 _ROW_BITS = 33
 
@@ -220,6 +225,13 @@ def in_fold(identifier: str, folds: int) -> Column:
     return F.coalesce(checksum % folds == 0, F.lit(False))
 
 
+def release_freed_memory() -> None:
+    """Hand back what this process has freed. glibc keeps all that lies below a block in use."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -241,6 +253,8 @@ def over_texts(
     """``function`` applied to slices of the column ``text``, in which null reads as empty."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # A reused worker would otherwise stay as large as its earlier tasks made it.
+        release_freed_memory()
         for part in text_slices((pa.record_batch({"text": texts}) for texts in batches), size):
             yield function(part["text"].fill_null(""))
 

@@ -18,6 +18,7 @@ from tallypoint.arguments import require_integer
 from tallypoint.llm.components import connect_within_groups
 from tallypoint.llm.crowds import candidate_groups
 from tallypoint.llm.frames import (
+    THIN_SLICE_BYTES,
     Workspace,
     broadcast_if_small,
     over_texts,
@@ -208,7 +209,7 @@ def _profiles(texts: DataFrame, shingle_words: int, sketcher: OddSketcher) -> Da
             sketch=pa.array(map(bytes, sketcher.sketches(minhashes))),
         )
 
-    profiled = texts.select("doc", over_texts(profile, _PROFILE).alias("profile"))
+    profiled = texts.select("doc", over_texts(profile, _PROFILE, THIN_SLICE_BYTES).alias("profile"))
     return profiled.select(F.monotonically_increasing_id().alias("row"), "doc", "profile.*")
 
 

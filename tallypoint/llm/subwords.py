@@ -17,7 +17,7 @@ import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
-from tallypoint.llm.words import Runs, WordIndex, Words, offsets_of
+from tallypoint.llm.words import GrowingRuns, Runs, WordIndex, Words, offsets_of
 
 _WORDS_PER_CALL = 200
 
@@ -43,7 +43,7 @@ class WordEncoder(ABC):
 
     def __init__(self) -> None:
         self._known = WordIndex(pa.array([], pa.string()))
-        self._known_ids = _runs_of([])
+        self._known_ids = GrowingRuns(np.uint32)
 
     @abstractmethod
     def _tokenize(self, words: list[str]) -> Runs:
@@ -62,24 +62,25 @@ class WordEncoder(ABC):
         positions = self.positions(words) if positions is None else positions
         is_new = positions < 0
         new_words = words.vocabulary.filter(is_new)
-        new_ids = self._ids_of(new_words)
-        ids = self._known_ids.take(positions[~is_new]).followed_by(*new_ids)
-        if sum(part.nbytes for part in (self._known.words, *self._known_ids)) < self.memory_bytes:
+        known_ids, new_ids = self._known_ids.runs, self._ids_of(new_words)
+        ids = known_ids.take(positions[~is_new]).followed_by(new_ids)
+        if sum(part.nbytes for part in (self._known.words, *known_ids)) < self.memory_bytes:
             self._remember(new_words, new_ids)
         runs = np.empty_like(positions)
         runs[np.argsort(is_new, kind="stable")] = np.arange(len(runs))
         by_word = ids.take(runs.take(words.codes.values))
         return Runs(by_word.values, by_word.offsets[words.codes.offsets])
 
-    def _ids_of(self, words: pa.Array) -> list[Runs]:
-        return [
+    def _ids_of(self, words: pa.Array) -> Runs:
+        parts = [
             self._tokenize(words.slice(start, _WORDS_PER_CALL).to_numpy(False).tolist())
             for start in range(0, len(words), _WORDS_PER_CALL)
         ]
+        return _runs_of([]).followed_by(*parts)
 
-    def _remember(self, words: pa.Array, ids: list[Runs]) -> None:
+    def _remember(self, words: pa.Array, ids: Runs) -> None:
         self._known.extend(words)
-        self._known_ids = self._known_ids.followed_by(*ids)
+        self._known_ids.extend(ids)
 
 
 class JsonEncoder(WordEncoder):

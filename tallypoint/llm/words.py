@@ -93,6 +93,33 @@ class Runs(NamedTuple):
         return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+class GrowingRuns:
+    """``runs`` that grow in place, into spare room that takes no memory until it is written."""
+
+    def __init__(self, value_type: type, offset_type: type = np.int64):
+        self._values, self._offsets = np.empty(0, value_type), np.zeros(1, offset_type)
+        self._count = 0
+
+    @property
+    def runs(self) -> Runs:
+        return Runs(self._values[: self._offsets[self._count]], self._offsets[: self._count + 1])
+
+    def extend(self, more: Runs) -> None:
+        end = int(self._offsets[self._count])
+        self._values = _written_at(self._values, end, more.values)
+        self._offsets = _written_at(self._offsets, self._count + 1, end + more.offsets[1:])
+        self._count += len(more.sizes)
+
+
+def _written_at(room: np.ndarray, start: int, more: np.ndarray) -> np.ndarray:
+    end = start + len(more)
+    if end > len(room):
+        filled, room = room[:start], np.empty(max(end, 2 * len(room)), room.dtype)
+        room[:start] = filled
+    room[start:end] = more
+    return room
+
+
 class Words(NamedTuple):
     """Texts as runs of ``codes`` into a ``vocabulary``, so that work is done per distinct word."""
 
@@ -148,15 +175,20 @@ class WordIndex:
     """Finds words in a long and growing list, at a cost that does not depend on its length."""
 
     def __init__(self, words: pa.Array):
-        self.words = words[:0]
+        self._spellings = GrowingRuns(np.uint8, np.int32)
         self._hashes, self._positions = np.empty(0, np.uint64), np.empty(0, np.int32)
         self.extend(words)
 
+    @property
+    def words(self) -> pa.Array:
+        raw, offsets = map(pa.py_buffer, self._spellings.runs)
+        return pa.StringArray.from_buffers(len(self._positions), offsets, raw)
+
     def extend(self, words: pa.Array) -> None:
         order, hashes, places = self._places(words)
         self._hashes = np.insert(self._hashes, places, hashes)
-        self._positions = np.insert(self._positions, places, len(self.words) + order)
-        self.words = pa.concat_arrays([self.words, words])
+        self._positions = np.insert(self._positions, places, len(self._positions) + order)
+        self._spellings.extend(utf8_bytes(words))
 
     def positions(self, words: pa.Array) -> np.ndarray:
         """Where each of ``words`` stands in the list, or -1. Equal hashes are only a lead."""
